@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
 from lapsewise.features.members import ATTRIBUTES
-from lapsewise.functions.columns import derive, literal, named, only_if, recode
+from lapsewise.functions.columns import derive, named, only_if, recode
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
 from lapsewise.functions.numbers import floored
 from lapsewise.operators.joins import attach_labels, join_users, restrict_to_users
 from lapsewise.operators.quantiles import QUARTILES, box_stats, user_medians
 from lapsewise.operators.ranking import top_rows
 from lapsewise.operators.reshape import dated_rows, densify, to_long
-from lapsewise.operators.statistics import histogram, kernel_density, with_rate_interval
+from lapsewise.operators.sketches import (
+    approx_quantiles,
+    distinct_sketches,
+    merge_distinct_sketches,
+)
+from lapsewise.operators.statistics import CHURN_COUNTS, histogram, kernel_density, with_churn_rate
 from lapsewise.periods import Calendar
 from lapsewise.sources.schemas import COUNTERS, METRICS, PLAY_BANDS
 
@@ -37,16 +42,12 @@ PLAYS_BIN_WIDTH = 0.05
 DAILY_PLAYS_BANDWIDTH = 0.1
 MEDIAN_PLAYS_BANDWIDTH = 0.2
 
-# A standard error of 0.8% for distinct counts, and a rank error of 0.02% for quartiles.
-_DISTINCT_SKETCH_BITS = 14
-_QUARTILE_ACCURACY = 5000
-
 
 def most_active(log_counts: DataFrame, members: DataFrame, count: int = TOP_USERS) -> DataFrame:
-    """The ``count`` users with the most ``log_rows``, with their member details if they have any."""
+    """The ``count`` users with the most ``log_rows``, with any member details they have."""
     top = checkpoint(top_rows(log_counts, [F.desc("log_rows"), "msno"], count, "activity_rank"))
-    details = restrict_to_users(members, top)
-    return top.join(details, "msno", "left").select("msno", "activity_rank", "log_rows", *ATTRIBUTES)
+    detailed = top.join(restrict_to_users(members, top), "msno", "left")
+    return detailed.select("msno", "activity_rank", "log_rows", *ATTRIBUTES)
 
 
 def extreme_seconds(logs: DataFrame, count: int = TOP_EXTREMES) -> DataFrame:
@@ -84,14 +85,9 @@ def play_band_densities(logs: DataFrame) -> DataFrame:
 
 
 def churn_by_log_count(log_counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Users per number of ``log_rows``, and the churn rate of the labelled ones with its interval."""
-    sizes = {
-        "all_users": "count(*)",
-        "users": "count(is_churn)",
-        "churners": "count_if(is_churn = 1)",
-    }
-    counts = log_counts.join(labels, "msno", "left").groupBy("log_rows").agg(*named(sizes))
-    return with_rate_interval(counts, "churners", "users", "churn_pct")
+    """Users per number of ``log_rows``, and the labelled ones' churn rate with its interval."""
+    sizes = named({"all_users": "count(*)", **CHURN_COUNTS})
+    return with_churn_rate(log_counts.join(labels, "msno", "left").groupBy("log_rows").agg(*sizes))
 
 
 def daily_medians(
@@ -104,7 +100,7 @@ def daily_medians(
 def median_density(
     medians: DataFrame, column: str, bandwidth: float | None = None, log_scale: bool = True
 ) -> DataFrame:
-    """Per label, the density of one of the ``daily_medians``; ``med_secs`` runs over ``log_secs``."""
+    """Per label, the density of a ``daily_medians`` column, over an axis like ``log_secs``."""
     axis = column.replace("med_", "log_" if log_scale else "")
     curves = kernel_density(medians, ["is_churn"], column, bandwidth, log_scale)
     return curves.withColumnRenamed("point", axis)
@@ -120,14 +116,20 @@ def median_play_densities(medians: DataFrame) -> DataFrame:
     return curves.withColumnRenamed("point", "log_plays")
 
 
+def listening_profiles(logs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled listener's number of logs and mean of every metric."""
+    profile = {"log_count": "count(*)", **{f"{name}_mean": f"avg({name})" for name in METRICS}}
+    return labels.join(logs.groupBy("msno").agg(*named(profile)), "msno")
+
+
 def listening_boxes(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """Box-plot statistics of users' log count and mean listening, per label."""
-    measures = {"log_count": "count(*)"} | {
-        name: only_if(f"avg({name}) < {limit}", f"avg({name})")
+    means = {
+        name: only_if(f"{name}_mean < {limit}", f"{name}_mean")
         for name, limit in BOX_PLOT_LIMITS.items()
     }
-    users = logs.groupBy("msno").agg(*named(measures)).join(labels, "msno")
-    values = to_long(users, ["is_churn"], list(measures), "measure")
+    users = derive(listening_profiles(logs, labels), means)
+    values = to_long(users, ["is_churn"], ["log_count", *means], "measure")
     return box_stats(values, ["measure", "is_churn"], "value", "users")
 
 
@@ -147,7 +149,7 @@ def cohort_trend(
     totals = (
         attach_labels(dated_rows(in_range.select("msno", "log_date", metric), "log_date"), cohort)
         .groupBy("is_churn", *named({"log_date": period_start("log_date", calendar.unit)}))
-        .agg(*named({"total": f"sum({floored(metric)})"}))
+        .agg(*named({"total": f"sum(double({floored(metric)}))"}))
     )
     name = metric.removeprefix("num_")
     return densify(totals, sizes, "log_date", calendar).selectExpr(
@@ -160,37 +162,21 @@ def cohort_trend(
 
 
 def approx_active_users(logs: DataFrame) -> DataFrame:
-    """Rows and estimated distinct listeners per month and overall; only sketches are shuffled."""
-    # Ids are hashed first because the sketch would pass over an empty one.
-    sketch = f"hll_sketch_agg(xxhash64(msno), {_DISTINCT_SKETCH_BITS})"
-    months = checkpoint(
-        logs.where(is_real_date("log_date"))
-        .groupBy(F.expr("log_date div 100 AS month"))
-        .agg(*named({"log_rows": "count(*)", "sketch": sketch}))
-    )
-    overall = months.selectExpr(
-        "'all' AS log_month", "coalesce(sum(log_rows), 0) AS log_rows", "hll_union_agg(sketch) AS sketch"
-    )
-    return (
-        derive(months, {"month": "format_string('%04d-%02d', month div 100, month % 100)"})
-        .toDF(*overall.columns)
-        .union(overall)
-        .selectExpr("log_month", "log_rows", "hll_sketch_estimate(sketch) AS active_users")
+    """Rows and estimated distinct listeners per month and overall."""
+    dated = logs.where(is_real_date("log_date")).selectExpr("msno", "log_date div 100 AS month")
+    months = checkpoint(distinct_sketches(dated, ["month"], "msno"))
+    name = "format_string('%04d-%02d', month div 100, month % 100)"
+    return months.unionByName(merge_distinct_sketches(months), allowMissingColumns=True).selectExpr(
+        f"IF(month IS NULL, 'all', {name}) AS log_month",
+        "row_count AS log_rows",
+        "hll_sketch_estimate(sketch) AS active_users",
     )
 
 
 def approx_quartiles(logs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Estimated quartiles of each metric per label, from one sketch per metric and task."""
-    ranks = f"array({', '.join(map(literal, QUARTILES.values()))})"
-    summaries = {
-        metric: f"named_struct('size', count({metric}), 'quartiles', "
-        f"percentile_approx(double({metric}), {ranks}, {_QUARTILE_ACCURACY}))"
-        for metric in METRICS
-    }
-    per_label = attach_labels(logs.drop("log_date"), labels).groupBy("is_churn").agg(*named(summaries))
-    quartiles = {name: f"value.quartiles[{i}]" for i, name in enumerate(QUARTILES)}
-    return (
-        to_long(per_label, ["is_churn"], METRICS, "metric")
-        .where("value.size > 0")
-        .select("is_churn", "metric", *named({"value_count": "value.size", **quartiles}))
+    """Estimated quartiles of each metric per label."""
+    labelled = attach_labels(logs.drop("log_date"), labels)
+    quartiles = {name: f"quantiles[{position}]" for position, name in enumerate(QUARTILES)}
+    return approx_quantiles(labelled, ["is_churn"], METRICS, QUARTILES.values()).select(
+        "is_churn", F.col("column_name").alias("metric"), "value_count", *named(quartiles)
     )

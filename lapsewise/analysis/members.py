@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.features.labels import STATUS_NAMES
 from lapsewise.functions.columns import derive
 from lapsewise.operators.quantiles import box_stats, exact_quantiles
 from lapsewise.operators.reshape import count_crosstab, to_long
 from lapsewise.operators.statistics import (
-    churn_rates,
+    churn_counts,
     ecdf,
     kernel_density,
     rank_categories,
     rank_sum_test,
+    with_churn_rate,
     with_rate_interval,
 )
-from lapsewise.features.labels import STATUS_NAMES
 
 # Ages are self-reported: 0 means "not given", and the extremes are typing errors.
 HAS_AGE = "bd > 0 AND bd < 100"
@@ -32,14 +33,16 @@ def _labelled_ages(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def churn_by_demographic(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The ranked churn rate, with its interval, per gender, city and registration channel."""
-    as_text = derive(members.join(labels, "msno"), {name: f"string({name})" for name in DEMOGRAPHICS})
+    as_text = {name: f"string({name})" for name in DEMOGRAPHICS}
+    labelled = derive(members.join(labels, "msno"), as_text)
     categories = (
-        to_long(as_text, ["is_churn"], DEMOGRAPHICS, "attribute")
+        to_long(labelled, ["is_churn"], DEMOGRAPHICS, "attribute")
         .where("value != ''")
         .withColumnRenamed("value", "category")
     )
-    rates = churn_rates(categories, ["attribute", "category"])
-    return rank_categories(rates, "churners / users", "churn_rank")
+    counts = churn_counts(categories, ["attribute", "category"])
+    rates = with_churn_rate(rank_categories(counts, "churners / users", "churn_rank"))
+    return rates.select(*counts.columns, "churn_pct", "lower_pct", "upper_pct", "churn_rank")
 
 
 def gender_by_label(members: DataFrame, labels: DataFrame) -> DataFrame:

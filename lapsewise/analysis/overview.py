@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from lapsewise.analysis.listening import IS_JUNK_SECONDS
 from lapsewise.execution import concurrently
+from lapsewise.features.payments import PLAN_DETAILS
 from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import derive, literal, only_if
 from lapsewise.functions.dates import is_real_date
 from lapsewise.functions.payments import DISCOUNT, IS_OVERPAID
-from lapsewise.features.payments import PLAN_DETAILS
 from lapsewise.operators.profiling import profile, rule_failures
 from lapsewise.operators.reshape import to_long, with_dates
-from lapsewise.operators.statistics import frequency_table
+from lapsewise.operators.statistics import category_counts, frequency_table
 from lapsewise.operators.tallies import tally
 
 
@@ -63,12 +63,12 @@ def quality_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def category_frequencies(members: DataFrame, payments: DataFrame, labels: DataFrame) -> DataFrame:
     """The ranked frequency table of every categorical attribute."""
     discounted = derive(payments, {"discount_amount": DISCOUNT})
-    tables = [
-        frequency_table(members, {"gender": "NA", "city": "unknown", "registered_via": "unknown"}),
-        frequency_table(labels, {"is_churn": "unknown"}),
-        frequency_table(discounted, dict.fromkeys([*PLAN_DETAILS, "discount_amount"], "unknown")),
+    counts = [
+        category_counts(members, {"gender": "NA", "city": "unknown", "registered_via": "unknown"}),
+        category_counts(labels, {"is_churn": "unknown"}),
+        category_counts(discounted, dict.fromkeys([*PLAN_DETAILS, "discount_amount"], "unknown")),
     ]
-    return reduce(DataFrame.unionByName, tables)
+    return frequency_table(reduce(DataFrame.unionByName, counts))
 
 
 def calendar_volume(rows: DataFrame, column: str, after: date | None, before: date) -> DataFrame:

@@ -13,7 +13,7 @@ from lapsewise.operators.joins import join_lookup, join_users
 from lapsewise.operators.quantiles import box_stats, exact_quantiles
 from lapsewise.operators.ranking import value_codes
 from lapsewise.operators.reshape import to_long, with_dates
-from lapsewise.operators.statistics import churn_rates
+from lapsewise.operators.statistics import churn_counts, with_churn_rate
 from lapsewise.operators.tallies import tally
 
 PAYMENT_TERMS = ("payment_method_id", "payment_plan_days", "is_auto_renew", "is_cancel")
@@ -44,7 +44,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 def churn_by_habit(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """The churn rate, with its interval, per usual value of each of the ``PAYMENT_TERMS``."""
     habits = payment_habits(payments, PAYMENT_TERMS).join(labels, "msno")
-    return churn_rates(habits, ["attribute", "habit"])
+    return with_churn_rate(churn_counts(habits, ["attribute", "habit"]))
 
 
 def spending_boxes(payments: DataFrame, labels: DataFrame) -> DataFrame:

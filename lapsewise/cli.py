@@ -59,6 +59,9 @@ def _add_job(commands, name: str, job: Job) -> None:
     _spark, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         _add_option(parser, parameter)
+    parser.add_argument_group("session").add_argument(
+        "--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting"
+    )
     result = parser.add_argument_group("result")
     result.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
     result.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
@@ -80,7 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
 
-    result = all_jobs()[name](build_session(f"lapsewise {name}"), **options)
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
+    result = all_jobs()[name](build_session(f"lapsewise {name}", settings=settings), **options)
     if save:
         result = write_table(result, save)
     if show:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from lapsewise.execution import checkpoint
 from lapsewise.functions.columns import derive, flag, literal, named, only_if, recode
 from lapsewise.functions.dates import coded_between, days_between, month_number, month_start
-from lapsewise.functions.payments import IS_COMPLETE
+from lapsewise.functions.payments import IS_COMPLETE, expires_in
 from lapsewise.operators.joins import join_lookup, restrict_to_users
 from lapsewise.operators.reshape import dated_rows
 from lapsewise.periods import ONE_DAY, Month, date_code
@@ -24,11 +24,6 @@ RENEWAL_DAYS = 30
 STATUS_NAMES = {0: "retained", 1: "churned"}
 
 
-def expires_in(month: Month) -> str:
-    """True for a raw payment row whose expiry, read as a plain integer, falls in ``month``."""
-    return coded_between("membership_expire_date", month.first_day, month.last_day)
-
-
 def renews_into(target: Month, grace: Month) -> str:
     """True for a complete raw payment, made from the target month on, that reaches ``grace``."""
     made_in_time = coded_between("transaction_date", target.first_day, grace.last_day)
@@ -48,7 +43,7 @@ def window_label_aggregates(target: Month, grace: Month | None = None) -> dict[s
 
 
 def labels_by_window(payments: DataFrame, target: Month, grace: Month | None = None) -> DataFrame:
-    """``is_churn`` for each user with an expiry in ``target``. Grace is the next month by default."""
+    """``is_churn`` for each user with an expiry in ``target``; by default grace follows it."""
     return (
         payments.where(f"membership_expire_date >= {date_code(target.first_day)}")
         .groupBy("msno")
@@ -76,31 +71,24 @@ def purchases(payments: DataFrame, first: Month, last: Month, renewal_days: int)
     return dated_rows(relevant, "transaction_date", "membership_expire_date")
 
 
-def labels_by_gap(
-    payments: DataFrame, months: Sequence[Month], renewal_days: int = RENEWAL_DAYS
-) -> DataFrame:
-    """``target_month``, ``msno``, ``anchor_date``, ``anchor_expiry`` and ``is_churn``.
-
-    A user's anchor is their latest purchase made before the month and expiring in it. It is renewed
-    by a purchase that is no older, comes less than ``renewal_days`` after the expiry, and expires
-    later.
+def _bearings(payments: DataFrame, months: Sequence[Month], renewal_days: int) -> DataFrame:
+    """Each purchase once per target month in which it could anchor or renew a plan.
 
-    That reads like a self-join, but three numbers per user and month settle it in one shuffle: the
-    anchor; the latest purchase before the month that outlasts it; and one bit for each day of the
-    month on which an expiry would be renewed by a later purchase.
+    ``made`` and ``expires`` count days from that month's first day.
     """
     first, last = min(months), max(months)
     earliest_renewed = month_number(f"date_sub(transaction_date, {renewal_days - 1})")
-    bearings = (
-        derive(
-            purchases(payments, first, last, renewal_days),
-            {
-                "expiry_month": month_number("membership_expire_date"),
-                "from_month": f"greatest({earliest_renewed}, {first.number})",
-            },
-        )
-        .where("from_month <= expiry_month")
-        .selectExpr("*", f"explode(sequence(from_month, least(expiry_month, {last.number}))) month")
+    reach = {
+        "expiry_month": month_number("membership_expire_date"),
+        "from_month": f"greatest({earliest_renewed}, {first.number})",
+    }
+    # As a filter, this test would be pushed below the date arithmetic and repeat all of it.
+    reached = only_if(
+        "from_month <= expiry_month", f"sequence(from_month, least(expiry_month, {last.number}))"
+    )
+    return (
+        derive(purchases(payments, first, last, renewal_days), reach)
+        .selectExpr("*", f"explode({reached}) AS month")
         .where(f"month IN ({', '.join(str(month.number) for month in months)})")
         .selectExpr("*", f"{month_start('month')} AS target_month")
         .selectExpr(
@@ -112,8 +100,23 @@ def labels_by_gap(
         )
     )
 
+
+def labels_by_gap(
+    payments: DataFrame, months: Sequence[Month], renewal_days: int = RENEWAL_DAYS
+) -> DataFrame:
+    """``target_month``, ``msno``, ``anchor_date``, ``anchor_expiry`` and ``is_churn``.
+
+    A user's anchor is their latest purchase made before the month and expiring in it. It is renewed
+    by a purchase that is no older, comes less than ``renewal_days`` after the expiry, and expires
+    later.
+
+    That reads like a self-join, but three numbers per user and month settle it in one shuffle: the
+    anchor; the latest purchase before the month that outlasts it; and one bit for each day of the
+    month on which an expiry would be renewed by a later purchase.
+    """
     days_before_expiry = "(shiftleft(1L, least(expires, 31)) - 1)"
     days_in_reach = f"shiftleft(-1L, greatest(made - {renewal_days - 1}, 0))"
+    # An anchor expires on day 0 to 30, so one integer holds both its dates and sorts by them.
     evidence = {
         "anchor": f"max({only_if('made < 0 AND NOT outlasts', 'made * 32 + expires')})",
         "renewed_early": f"max({only_if('made < 0 AND outlasts', 'made')})",
@@ -122,7 +125,8 @@ def labels_by_gap(
     anchor_made, anchor_expires = "shiftright(anchor, 5)", "pmod(anchor, 32)"
     is_renewed = f"renewed_early >= {anchor_made} OR getbit(renewed_days, {anchor_expires}) = 1"
     return (
-        bearings.groupBy("target_month", "msno")
+        _bearings(payments, months, renewal_days)
+        .groupBy("target_month", "msno")
         .agg(*named(evidence))
         .where("anchor IS NOT NULL")
         .selectExpr(

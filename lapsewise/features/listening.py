@@ -23,7 +23,10 @@ FLOORED_SUMS = {metric: f"sum({floored(metric)})" for metric in METRICS}
 
 
 def log_features(logs: DataFrame) -> DataFrame:
-    """Per user: dated rows, first date, and each metric's sum, mean and deviation (0 if undefined)."""
+    """Per user: dated rows, first date, and each metric's sum, mean and deviation.
+
+    A statistic that is undefined for lack of values is 0.
+    """
     moments = {
         f"{metric}_{kind}": or_zero(f"{function}({metric})")
         for metric in METRICS

@@ -36,7 +36,7 @@ def member_features(members: DataFrame, labels: DataFrame, as_of: date = AS_OF)
 
 @dataclass(frozen=True)
 class MemberMatrix:
-    """Members as numbers. ``codes`` tells which code each entry of a ``_flags`` array stands for."""
+    """Members as numbers. ``codes`` tells what each entry of a ``_flags`` array stands for."""
 
     table: DataFrame
     codes: dict[str, list[int]]

@@ -10,11 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.features.labels import expires_in
 from lapsewise.functions import aggregates as tallied
 from lapsewise.functions.aggregates import COPIES, or_zero
 from lapsewise.functions.columns import derive, flag, named, only_if
-from lapsewise.functions.dates import days_between
+from lapsewise.functions.dates import all_real_dates, days_between
 from lapsewise.functions.numbers import floored
 from lapsewise.functions.payments import (
     AMOUNT_PER_DAY,
@@ -28,9 +27,10 @@ from lapsewise.functions.payments import (
     plan_days_for,
     used_method,
 )
+from lapsewise.operators.joins import join_users
 from lapsewise.operators.ranking import number_rows
-from lapsewise.operators.reshape import dated_rows, to_long, with_dates
-from lapsewise.operators.tallies import expand_copies, tally
+from lapsewise.operators.reshape import to_long, with_dates
+from lapsewise.operators.tallies import expand_copies, modes_per_user, tally
 from lapsewise.periods import TARGET_MONTH, Month
 from lapsewise.sources.schemas import PAYMENTS
 
@@ -72,7 +72,13 @@ REPAIRED_LAYOUT: Layout = {
 
 IS_UNREPAIRABLE = "(repaired AND payment_plan_days <=> 0)"
 
-_IN_DATE_ORDER = f"PARTITION BY msno ORDER BY {', '.join(DATES)}"
+_PLAN_VALUES = {
+    "discount_amount": DISCOUNT,
+    "discount_positive": floored(DISCOUNT),
+    "free": IS_FREE,
+    "amtperday": AMOUNT_PER_DAY,
+}
+_COUNTING_STATISTICS = ("nunique", "most_common", "change_or_not")
 
 
 def feature_names(layout: Layout) -> list[str]:
@@ -110,12 +116,15 @@ def payment_history(releases: DataFrame) -> DataFrame:
     return numbered.select("msno", "txn_no", "release_no", *PAYMENTS.names[1:])
 
 
-def _date_pairs(dated: DataFrame) -> DataFrame:
-    """Each user's distinct date pairs, with the positive gaps that lead up to their first copy."""
-    steps = {gap: days_between(f"lag({day}) OVER ({_IN_DATE_ORDER})", day) for gap, day in GAPS.items()}
-    earlier = f"sum({COPIES}) OVER ({_IN_DATE_ORDER} ROWS UNBOUNDED PRECEDING) - {COPIES}"
-    pairs = derive(tally(dated, "msno", *DATES), {**steps, "earlier_rows": earlier})
-    return derive(pairs, {gap: only_if(f"{gap} > 0", gap) for gap in GAPS})
+def _date_pairs(payments: DataFrame) -> DataFrame:
+    """Each user's distinct pairs of real dates, with the positive gaps before their first copy."""
+    in_order = f"PARTITION BY msno ORDER BY {', '.join(DATES)}"
+    steps = {gap: days_between(f"lag({day}) OVER ({in_order})", day) for gap, day in GAPS.items()}
+    earlier = f"sum({COPIES}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - {COPIES}"
+    pairs = with_dates(tally(payments.where(all_real_dates(DATES)), "msno", *DATES), *DATES)
+    pairs = derive(pairs, {**steps, "earlier_rows": earlier})
+    positive = {gap: only_if(f"{gap} > 0", gap) for gap in GAPS}
+    return derive(pairs, {**positive, "is_first": "d_transaction IS NULL"})
 
 
 def transaction_gaps(payments: DataFrame) -> DataFrame:
@@ -125,21 +134,14 @@ def transaction_gaps(payments: DataFrame) -> DataFrame:
     """
     gaps = {gap: only_if("copy_no = 1", gap) for gap in GAPS}
     floors = {f"{gap}_floored": floored(value) for gap, value in gaps.items()}
-    return expand_copies(_date_pairs(dated_rows(payments, *DATES))).select(
+    return expand_copies(_date_pairs(payments)).select(
         "msno", F.expr("earlier_rows + copy_no AS txn_no"), *DATES, *named(gaps | floors)
     )
 
 
 def _statistic(value: str, kind: str) -> str:
-    """The aggregate behind the feature ``<value>_<kind>``."""
-    frequency = f"{value}_frequency"
+    """The aggregate over a user's tallied plans behind the feature ``<value>_<kind>``."""
     match kind:
-        case "nunique":
-            return tallied.distinct_count(value, frequency)
-        case "change_or_not":
-            return f"{tallied.distinct_count(value, frequency)} - 1"
-        case "most_common":
-            return tallied.most_common(value, frequency)
         case "mean":
             return or_zero(tallied.mean(value))
         case "sum":
@@ -158,59 +160,70 @@ def _statistic(value: str, kind: str) -> str:
     raise ValueError(f"unknown statistic {kind!r}")
 
 
-def _plan_features(dated: DataFrame, layout: Layout, target: Month) -> DataFrame:
-    at_risk = named({"potential_churn": flag(is_at_risk(target))})
-    # One shuffle by user serves all the windows and the aggregation below.
-    plans = derive(
-        tally(dated, "msno", *PLAN_DETAILS, *at_risk).repartition("msno"),
-        {
-            "discount_amount": DISCOUNT,
-            "discount_positive": floored(DISCOUNT),
-            "free": IS_FREE,
-            "amtperday": AMOUNT_PER_DAY,
-        },
-    )
+def _choice_features(plans: DataFrame) -> DataFrame:
+    """The ``_COUNTING_STATISTICS`` of every plan detail."""
+    changes = {f"{value}_change_or_not": f"{value}_nunique - 1" for value in PLAN_DETAILS}
+    return derive(modes_per_user(plans, PLAN_DETAILS), changes)
+
+
+def _amount_features(plans: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's sums, means and spreads of prices, discounts and flags."""
+    plans = derive(plans, _PLAN_VALUES)
     wanted = {value: kinds for value, kinds in layout.items() if value in plans.columns}
-    context = {f"{value}_frequency": tallied.frequency(value, "msno") for value in PLAN_DETAILS}
-    for value, kinds in wanted.items():
-        if "std" in kinds:
-            context[f"{value}_centre"] = tallied.mean(value, "OVER (PARTITION BY msno)")
+    centres = {
+        f"{value}_centre": tallied.mean(value, "OVER (PARTITION BY msno)")
+        for value, kinds in wanted.items()
+        if "std" in kinds
+    }
     features = {
-        f"{value}_{kind}": _statistic(value, kind) for value in wanted for kind in wanted[value]
+        f"{value}_{kind}": _statistic(value, kind)
+        for value, kinds in wanted.items()
+        for kind in kinds
+        if kind not in _COUNTING_STATISTICS
     }
-    return derive(plans, context).groupBy("msno").agg(*named(features))
+    return derive(plans, centres).groupBy("msno").agg(*named(features))
 
 
-def _gap_features(gap: str, floor_gaps: bool) -> dict[str, str]:
-    """Mean and deviation of a gap; floored, every payment without a gap adds a 0."""
-    if floor_gaps:
-        payments, total = f"sum({COPIES})", f"sum(double({gap}))"
-        squares = f"sum(pow({gap}, 2)) - {total} * {total} / {payments}"
-        mean, deviation = f"{total} / {payments}", f"sqrt(try_divide({squares}, {payments} - 1))"
-    else:
-        mean, deviation = f"avg({gap})", f"stddev_samp({gap})"
-    return {f"{gap}_mean": or_zero(mean), f"{gap}_std": or_zero(deviation)}
+def _per_payment_moments(days: str, copies: str) -> dict[str, str]:
+    """Mean and deviation over all payments, where a date pair gives ``days`` to ``copies`` of them.
 
+    The pair's other payments count as 0 days.
+    """
+    payments = f"sum({COPIES})"
+    total, squares = f"sum(double({copies}) * {days})", f"sum(double({copies}) * {days} * {days})"
+    return {
+        f"{days}_mean": or_zero(f"{total} / {payments}"),
+        f"{days}_std": or_zero(tallied.std_from_sums(payments, total, squares)),
+    }
 
-def _timing_features(dated: DataFrame, layout: Layout, floor_gaps: bool) -> DataFrame:
-    length = days_between(*DATES)
-    all_pairs = f"OVER ({_IN_DATE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    pairs = derive(
-        _date_pairs(dated), {"length": length, "length_centre": tallied.mean(length, all_pairs)}
-    )
-    features = {f"length_{kind}": _statistic("length", kind) for kind in layout["length"]}
+
+def _timing_features(payments: DataFrame, floor_gaps: bool) -> DataFrame:
+    """Plan lengths, gaps between payments, and the days of membership they add up to."""
+    features = {
+        **_per_payment_moments("length", COPIES),
+        "length_sum": tallied.total("length"),
+        "transaction_date_first": "min(transaction_date)",
+        "membership_days": "sum(IF(is_first, length, d_expire_date))",
+    }
     for gap in GAPS:
-        features |= _gap_features(gap, floor_gaps)
-    features["transaction_date_first"] = "min(transaction_date)"
-    features["membership_days"] = "sum(IF(earlier_rows = 0, length, d_expire_date))"
+        if floor_gaps:
+            features |= _per_payment_moments(gap, "1")
+        else:
+            features[f"{gap}_mean"] = or_zero(f"avg({gap})")
+            features[f"{gap}_std"] = or_zero(f"stddev_samp({gap})")
+    pairs = derive(_date_pairs(payments), {"length": days_between(*DATES)})
     return pairs.groupBy("msno").agg(*named(features))
 
 
 def _features(complete: DataFrame, layout: Layout, target: Month, floor_gaps: bool) -> DataFrame:
-    dated = dated_rows(complete, *DATES)
-    plans = _plan_features(dated, layout, target)
-    timing = _timing_features(dated, layout, floor_gaps)
-    return plans.join(timing, "msno").selectExpr("msno", *feature_names(layout))
+    at_risk = named({"potential_churn": flag(is_at_risk(target))})
+    dated = complete.where(all_real_dates(DATES))
+    plans = tally(dated, "msno", *PLAN_DETAILS, *at_risk).repartition("msno")
+    return join_users(
+        _choice_features(plans),
+        _amount_features(plans, layout),
+        _timing_features(complete, floor_gaps),
+    ).selectExpr("msno", *feature_names(layout))
 
 
 def transaction_features(payments: DataFrame, target: Month = TARGET_MONTH) -> DataFrame:
@@ -254,9 +267,8 @@ def at_risk_payments(payments: DataFrame, members: DataFrame, target: Month) ->
 
     Also runs on a stream of payments, where the batch size bounds any one user's share of a task.
     """
-    flagged = payments.where(f"is_auto_renew = 0 AND {expires_in(target)}")
     return (
-        with_dates(flagged, *DATES)
+        with_dates(payments.where(is_at_risk(target)), *DATES)
         .join(members, "msno", "left")
         .select("msno", *DATES, "payment_method_id", "is_cancel", "city", "registered_via")
     )

@@ -29,14 +29,20 @@ PAYMENT_CHANNELS = {
 }
 
 
+def _as_doubles(logs: DataFrame) -> DataFrame:
+    """Sequences hold doubles, and summed as such even absurd counters cannot overflow."""
+    return derive(logs, {metric: f"double({metric})" for metric in METRICS})
+
+
 def daily_sequences(
     logs: DataFrame, members: DataFrame, calendar: Calendar = LISTENING_DAYS
 ) -> DataFrame:
     """Per listening member, ``steps`` of the seven floored, unscaled metrics for each day."""
     in_range = coded_between("log_date", calendar.origin, calendar.last_day)
+    dated = _as_doubles(logs).where(is_real_date("log_date"))
     # Days outside the range only show that a user exists, so they share one null day.
     days = (
-        derive(logs.where(is_real_date("log_date")), {"day": only_if(in_range, "log_date")})
+        derive(dated, {"day": only_if(in_range, "log_date")})
         .groupBy("msno", "day")
         .agg(*named(FLOORED_SUMS))
     )
@@ -50,7 +56,7 @@ def weekly_sequences(
     metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
     """Per listening member, ``steps`` of each week's metric sums, log-normalised from 0 to 1."""
-    weeks = weekly_activity(logs).select("msno", "week_start", *metrics)
+    weeks = weekly_activity(_as_doubles(logs)).select("msno", "week_start", *metrics)
     weeks = checkpoint(weeks.join(members.select("msno"), "msno"))
     normalised = log_normalize(weeks, {name: name for name in metrics}, LISTENING_OFFSET)
     return to_sequences(normalised, "week_start", calendar, metrics)

@@ -51,6 +51,20 @@ FULL_FEATURES = (
     *_LISTENING_INTERACTION,
     *_MEMBERSHIP_INTERACTIONS,
 )
+CATEGORICAL_FEATURES = (
+    "city",
+    "gender",
+    "registered_via",
+    "payment_method_id_most_common",
+    "payment_plan_days_most_common",
+    "is_auto_renew_change_or_not",
+    "is_auto_renew_most_common",
+    "is_cancel_change_or_not",
+    "discount_positive_binary_has",
+    "free_binary_has",
+    "potential_churn_binary_has",
+)
+NUMERIC_FEATURES = tuple(name for name in FULL_FEATURES if name not in CATEGORICAL_FEATURES)
 
 
 def compact_features(

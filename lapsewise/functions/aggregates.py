@@ -34,14 +34,10 @@ def sample_std(value: str, group_mean: str) -> str:
     return f"sqrt(try_divide({squares}, sum({_counted(value)}) - 1))"
 
 
-def frequency(value: str, group: str) -> str:
-    """Window function: how often this row's value occurs in its group."""
-    return f"sum({COPIES}) OVER (PARTITION BY {group}, {value})"
-
-
-def distinct_count(value: str, value_frequency: str) -> str:
-    """The number of distinct values. The rows of each value have shares that add up to 1."""
-    return f"int(rint(coalesce(sum({_counted(value)} / {value_frequency}), 0)))"
+def std_from_sums(count: str, total: str, squares: str) -> str:
+    """The sample standard deviation of small whole numbers, such as days, whose sums are exact."""
+    spread = f"greatest({count} * {squares} - {total} * {total}, 0)"
+    return f"sqrt(try_divide({spread}, double({count}) * ({count} - 1)))"
 
 
 def most_common(value: str, value_frequency: str, *tie_breakers: str) -> str:

@@ -1,30 +1,42 @@
 """Dates. The raw tables store them as ``yyyyMMdd`` integers, not all of which name a real day."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from lapsewise.functions.columns import literal, only_if
 from lapsewise.periods import Calendar, Month, date_code
 
 
+# The days in each month of a common year, by month number; there is no month 0.
+_MONTH_LENGTHS = "array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+
+
 def _parts(code: str) -> tuple[str, str, str]:
     return f"int({code} div 10000)", f"int({code} div 100 % 100)", f"int({code} % 100)"
 
 
+def _is_leap_day(code: str) -> str:
+    def in_year_divisible_by(years: int) -> str:
+        return f"{code} % {years * 10000} = 229"
+
+    fourth, hundredth, four_hundredth = map(in_year_divisible_by, (4, 100, 400))
+    return f"({fourth} AND (NOT {hundredth} OR {four_hundredth}))"
+
+
 def is_real_date(code: str) -> str:
-    """True if the integer has eight digits and names a calendar day.
+    """True if the integer has eight digits and names a calendar day; null for null.
 
     Plain arithmetic is used because a parser throws internally on every bad value and builds a
     string for every good one.
     """
-    year, month, day = _parts(code)
-    month_length = (
-        f"CASE WHEN {month} IN (4, 6, 9, 11) THEN 30 WHEN {month} != 2 THEN 31 "
-        f"WHEN {year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0) THEN 29 ELSE 28 END"
-    )
-    return (
-        f"({code} >= 10000101 AND {code} <= 99991231 AND {month} >= 1 AND {month} <= 12 "
-        f"AND {day} >= 1 AND {day} <= {month_length})"
-    )
+    _, month, day = _parts(code)
+    fits_month = f"{day} <= coalesce(get({_MONTH_LENGTHS}, {month}), 0) OR {_is_leap_day(code)}"
+    return f"({code} >= 10000101 AND {code} <= 99991231 AND {day} >= 1 AND ({fits_month}))"
+
+
+def all_real_dates(codes: Iterable[str]) -> str:
+    """True if every one of the integers names a calendar day."""
+    return " AND ".join(map(is_real_date, codes))
 
 
 def to_date(code: str) -> str:
@@ -37,11 +49,6 @@ def coded_between(code: str, first: date, last: date) -> str:
     return f"({code} >= {date_code(first)} AND {code} <= {date_code(last)})"
 
 
-def in_month(day: str, month: Month) -> str:
-    """True if the date lies in ``month``."""
-    return f"({day} >= {literal(month.first_day)} AND {day} <= {literal(month.last_day)})"
-
-
 def days_between(earlier: str, later: str) -> str:
     """Whole days from one date to another; negative if they are the other way about."""
     return f"datediff({later}, {earlier})"

@@ -1,7 +1,7 @@
 """What a single payment row says, and the per-user summaries that batch and stream share."""
 
 from lapsewise.functions.columns import all_present, flag, recode
-from lapsewise.functions.dates import in_month
+from lapsewise.functions.dates import coded_between
 from lapsewise.periods import Month
 from lapsewise.sources.schemas import PAYMENTS
 
@@ -30,9 +30,14 @@ AMOUNT_PER_DAY = (
 )
 
 
+def expires_in(month: Month) -> str:
+    """True for a raw payment row whose expiry, read as a plain integer, falls in ``month``."""
+    return coded_between("membership_expire_date", month.first_day, month.last_day)
+
+
 def is_at_risk(month: Month) -> str:
-    """True for a dated payment that runs out in ``month`` and will not renew by itself."""
-    return f"(is_auto_renew = 0 AND {in_month('membership_expire_date', month)})"
+    """True for a raw payment row that runs out in ``month`` and will not renew by itself."""
+    return f"(is_auto_renew = 0 AND {expires_in(month)})"
 
 
 def plan_days_for(price: str, otherwise: str) -> str:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import concurrently
 from lapsewise.features.listening import LOG_FEATURES
-from lapsewise.features.tables import COMPACT_LISTENING, FULL_FEATURES, METHOD_FLAGS
+from lapsewise.features.tables import (
+    CATEGORICAL_FEATURES,
+    COMPACT_LISTENING,
+    METHOD_FLAGS,
+    NUMERIC_FEATURES,
+)
 from lapsewise.functions.arrays import array_of
 from lapsewise.functions.columns import named
 from lapsewise.operators.scaling import Moments, fit_categories, fit_moments, indicators, z_score
@@ -101,31 +106,15 @@ class FeatureSet:
             ],
         )
         skipped = int(self.drop_first)
+        flagged = {name: seen[skipped:] for name, seen in categories.items()}
         encoding = FeatureEncoding()
-        encoding.set(encoding.categories, {name: seen[skipped:] for name, seen in categories.items()})
+        encoding.set(encoding.categories, flagged)
         encoding.set(encoding.moments, {name: astuple(found) for name, found in moments.items()})
         encoding.set(encoding.unscaled, list(self.unscaled))
         return encoding
 
 
-_FULL_CATEGORICAL = (
-    "city",
-    "gender",
-    "registered_via",
-    "payment_method_id_most_common",
-    "payment_plan_days_most_common",
-    "is_auto_renew_change_or_not",
-    "is_auto_renew_most_common",
-    "is_cancel_change_or_not",
-    "discount_positive_binary_has",
-    "free_binary_has",
-    "potential_churn_binary_has",
-)
-
-FULL_SET = FeatureSet(
-    categorical=_FULL_CATEGORICAL,
-    scaled=tuple(name for name in FULL_FEATURES if name not in _FULL_CATEGORICAL),
-)
+FULL_SET = FeatureSet(categorical=CATEGORICAL_FEATURES, scaled=NUMERIC_FEATURES)
 LOG_ONLY_SET = FULL_SET.only(LOG_FEATURES)
 COMPACT_SET = FeatureSet(
     categorical=("city",),

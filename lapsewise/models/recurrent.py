@@ -7,10 +7,11 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
+from lapsewise.functions.arrays import arg_max
 from lapsewise.functions.columns import derive
 from lapsewise.operators.metrics import PREDICTION
 
@@ -21,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # every user the same arithmetic, to the last bit, wherever they fall in a batch.
 BLOCK_SIZE = 192
 
+# Any network: from a users-by-steps-by-channels array to one output, or row of outputs, per user.
+Predictor = Callable[[np.ndarray], np.ndarray]
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
@@ -78,21 +82,33 @@ def load_lstm(weights: DataFrame, channels: int) -> Lstm:
     return network
 
 
-def score_sequences(
-    sequences: DataFrame, network: Callable[[np.ndarray], np.ndarray], steps: int, channels: int
-) -> DataFrame:
-    """``msno``, ``probability`` and ``prediction`` from any network that reads ``steps``.
-
-    ``network`` maps a users-by-steps-by-channels array to one churn probability per user.
-    """
+def _outputs(network: Predictor, steps: int, channels: int) -> Column:
+    """The network's outputs for each row's ``steps``, as an array."""
 
-    @F.arrow_udf("double")
-    def churn_probability(batch: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<double>")
+    def forward(batch: pa.Array) -> pa.Array:
         users = len(batch)
         values = np.asarray(batch.flatten().flatten()).reshape(users, steps, channels)
-        padded = np.pad(values, [(0, -users % BLOCK_SIZE), (0, 0), (0, 0)])
+        padded = np.pad(values, [(0, BLOCK_SIZE - users % BLOCK_SIZE), (0, 0), (0, 0)])
         blocks = padded.reshape(-1, BLOCK_SIZE, steps, channels)
-        return pa.array(np.ravel([network(block) for block in blocks])[:users], pa.float64())
+        outputs = np.vstack([network(block).reshape(BLOCK_SIZE, -1) for block in blocks])[:users]
+        offsets = np.arange(users + 1) * outputs.shape[1]
+        return pa.ListArray.from_arrays(offsets, outputs.ravel().astype(float))
+
+    return forward("steps")
+
 
-    scored = sequences.select("msno", churn_probability("steps").alias("probability"))
+def score_sequences(
+    sequences: DataFrame, network: Predictor, steps: int, channels: int
+) -> DataFrame:
+    """``msno``, ``probability`` and ``prediction`` from a network with one output per user."""
+    scored = sequences.select("msno", _outputs(network, steps, channels)[0].alias("probability"))
     return derive(scored, {"prediction": PREDICTION})
+
+
+def classify_sequences(
+    sequences: DataFrame, network: Predictor, steps: int, channels: int
+) -> DataFrame:
+    """``msno``, the ``probabilities`` of several classes, and the likeliest as ``prediction``."""
+    scored = sequences.select("msno", _outputs(network, steps, channels).alias("probabilities"))
+    return derive(scored, {"prediction": arg_max("probabilities")})

@@ -29,9 +29,6 @@ CLASSIFIER_COLUMNS = {
 CELLS_PER_TASK = 1_000_000
 MAX_CELLS_PER_TASK = 16_000_000
 
-# Tells MLlib that there are two classes, even if training happens to see only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -77,7 +74,6 @@ def training_set(train: DataFrame, features: FeatureSet) -> TrainingSet:
         .select("msno", "is_churn", FEATURES, F.expr(f"double({weight or 1}) AS {COPIES}"))
         .repartition(_task_count(train, users * len(encoding.names())), "msno")
         .sortWithinPartitions("msno")
-        .withMetadata("is_churn", _TWO_CLASSES)
     )
     return TrainingSet(encoding, checkpoint(rows.drop("msno")), size)
 

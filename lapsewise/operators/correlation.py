@@ -21,8 +21,6 @@ from lapsewise.functions.numbers import clip
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HIGH_CORRELATION = 0.8
-
 _SIDED = ("mean", "squares", "low", "high")
 _PARTIAL_SCHEMA = "feature_a string, feature_b string, size double, products double, " + ", ".join(
     f"{name}_{side} double" for side in "ab" for name in _SIDED
@@ -107,14 +105,11 @@ def correlations(rows: DataFrame, columns: Sequence[str], count_name: str = "row
 
     pair = "OVER (PARTITION BY feature_a, feature_b)"
     shifts = {
-        f"shift_{side}": f"mean_{side} - try_divide(sum(size * mean_{side}) {pair}, sum(size) {pair})"
-        for side in "ab"
+        f"shift_{s}": f"mean_{s} - try_divide(sum(size * mean_{s}) {pair}, sum(size) {pair})"
+        for s in "ab"
     }
     spread_a, spread_b = [f"sqrt(sum(squares_{s} + size * shift_{s} * shift_{s}))" for s in "ab"]
     r = f"try_divide(sum(products + size * shift_a * shift_b), {spread_a} * {spread_b})"
     both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    return (
-        derive(partials, shifts)
-        .groupBy("feature_a", "feature_b")
-        .agg(*named({count_name: "bigint(sum(size))", "r": only_if(both_vary, clip(r, "-1D", "1D"))}))
-    )
+    merged = {count_name: "bigint(sum(size))", "r": only_if(both_vary, clip(r, "-1D", "1D"))}
+    return derive(partials, shifts).groupBy("feature_a", "feature_b").agg(*named(merged))

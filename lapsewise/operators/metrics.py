@@ -10,6 +10,7 @@ from lapsewise.functions.columns import derive, flag, literal, named
 from lapsewise.functions.numbers import clip, ratio_or_zero
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.ranking import running_totals
+from lapsewise.operators.sketches import approx_quantiles
 
 PREDICTS_CHURN = "probability > 0.5D"
 PREDICTION = flag(PREDICTS_CHURN)
@@ -17,10 +18,9 @@ PREDICTION = flag(PREDICTS_CHURN)
 PROBABILITY_CLIP = 1e-15
 F1_SMOOTHING = 1e-7
 
-# Each class is summarised by 2000 quantiles with a rank error of 1/10000. That moves each
-# distribution function by at most 0.00035, and so the ROC area by at most 0.0007.
-_SKETCH_QUANTILES = 2000
-_SKETCH_ACCURACY = 10_000
+# Each class is summarised by this many quantiles. With the sketch's own error, that moves each
+# distribution function by at most 0.00065, and so the ROC area by at most 0.0013.
+_STAND_INS = 2000
 
 CONFUSION_COUNTS = {
     "tp": f"count_if(is_churn = 1 AND {PREDICTS_CHURN})",
@@ -43,7 +43,7 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts, accuracy, and the churn class's precision, recall and F1; 0 if undefined."""
+    """Confusion counts, accuracy, and churners' precision, recall and F1; 0 if undefined."""
     return derive(
         scored.groupBy(*by).agg(*named(CONFUSION_COUNTS)),
         {
@@ -107,16 +107,14 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ROC area within 0.001, from one pass that shuffles only a quantile sketch per class.
+    """The ROC area within 0.002, from one pass that shuffles only a quantile sketch per class.
 
     Unlike with fixed bins, the bound holds however closely the probabilities crowd together.
     """
-    ranks = ", ".join(f"{(i + 0.5) / _SKETCH_QUANTILES}D" for i in range(_SKETCH_QUANTILES))
-    sketch = f"percentile_approx(probability, array({ranks}), {_SKETCH_ACCURACY})"
+    ranks = [(position + 0.5) / _STAND_INS for position in range(_STAND_INS)]
     stand_ins = (
-        scored.groupBy(*by, "is_churn")
-        .agg(*named({"class_rows": "count(*)", "sketch": sketch}))
-        .selectExpr(*by, "is_churn", "class_rows", "explode(sketch) AS probability")
+        approx_quantiles(scored, [*by, "is_churn"], ["probability"], ranks)
+        .selectExpr(*by, "is_churn", "value_count", "explode(quantiles) AS probability")
         .repartition(*by)
     )
     counts = stand_ins.groupBy(*by, "probability").agg(
@@ -124,8 +122,8 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             {
                 "churned": "count_if(is_churn = 1)",
                 "retained": "count_if(is_churn = 0)",
-                "churn_rows": "max(IF(is_churn = 1, class_rows, 0))",
-                "retained_rows": "max(IF(is_churn = 0, class_rows, 0))",
+                "churn_rows": "max(IF(is_churn = 1, value_count, 0))",
+                "retained_rows": "max(IF(is_churn = 0, value_count, 0))",
             }
         )
     )

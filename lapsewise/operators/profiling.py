@@ -59,12 +59,10 @@ def user_presence(tables: Mapping[str, DataFrame], labels: str) -> DataFrame:
 
     All tables meet in a single aggregation, which replaces a join per table.
     """
-    tagged = [
-        table.selectExpr(
-            "msno", f"{number} AS table_no", "is_churn" if name == labels else "int(NULL) AS is_churn"
-        )
-        for number, (name, table) in enumerate(tables.items())
-    ]
+    tagged = []
+    for number, (name, table) in enumerate(tables.items()):
+        label = "is_churn" if name == labels else "int(NULL)"
+        tagged.append(table.selectExpr("msno", f"{number} AS table_no", f"{label} AS is_churn"))
     counts = {name: f"count_if(table_no = {number})" for number, name in enumerate(tables)}
     return (
         reduce(DataFrame.union, tagged)

@@ -27,7 +27,7 @@ MAX_BUFFERED_ROWS = 100_000
 
 
 def value_positions(rows: DataFrame, by: Sequence[str], value: str, weight: str = "1") -> DataFrame:
-    """Per group and distinct non-null ``value``: its ``weight``, ``weight_up_to`` and ``_total``."""
+    """Per group and distinct non-null ``value``: its ``weight`` and the ``running_totals``."""
     counts = (
         rows.selectExpr(*by, f"{value} AS value", f"{weight} AS weight")
         .where("value IS NOT NULL")
@@ -38,7 +38,7 @@ def value_positions(rows: DataFrame, by: Sequence[str], value: str, weight: str
 
 
 def quantile(probability: float) -> str:
-    """Aggregate over ``value_positions``: the quantile, interpolated at position ``p * (n - 1)``."""
+    """Aggregate over ``value_positions``: the quantile, interpolated at ``p * (n - 1)``."""
 
     def value_at(position: str) -> str:
         return f"double(min({only_if(f'weight_up_to > {position}', 'value')}))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.arrays import array_of, pad_left
 from lapsewise.functions.columns import derive, literal, named, only_if
-from lapsewise.functions.dates import calendar_spine, calendar_step, is_real_date, to_date
+from lapsewise.functions.dates import all_real_dates, calendar_spine, calendar_step, to_date
 from lapsewise.periods import Calendar
 
 
@@ -19,7 +19,7 @@ def with_dates(rows: DataFrame, *columns: str) -> DataFrame:
 
 def dated_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows whose ``yyyyMMdd`` columns all name real days, with those columns as dates."""
-    return with_dates(rows.where(" AND ".join(map(is_real_date, columns))), *columns)
+    return with_dates(rows.where(all_real_dates(columns)), *columns)
 
 
 def to_long(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
 from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import derive, flag, literal, named, only_if
+from lapsewise.functions.columns import derive, flag, literal, only_if
 from lapsewise.functions.numbers import clip
 
 MAX_CATEGORIES = 10_000

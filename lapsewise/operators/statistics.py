@@ -12,10 +12,12 @@ from lapsewise.functions.columns import derive, literal, named, only_if
 from lapsewise.functions.intervals import exact_interval
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.quantiles import quantile, value_positions
-from lapsewise.operators.ranking import running_totals
+from lapsewise.operators.ranking import number_rows, running_totals
 from lapsewise.operators.reshape import to_long
 from lapsewise.operators.tallies import tally
 
+CHURN_COUNTS = {"users": "count(is_churn)", "churners": "count_if(is_churn = 1)"}
+
 DENSITY_POINTS = 512
 # Values closer than 1/64 bandwidth are merged, and a kernel is cut off after 10 bandwidths.
 # Together that changes a density by far less than 0.1%.
@@ -23,22 +25,33 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10
 
 
-def frequency_table(rows: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
-    """Count, percentage and rank of every category of each ``column: text that stands for null``."""
-    as_text = {name: f"coalesce(string({name}), {literal(null)})" for name, null in attributes.items()}
-    counts = (
+def category_counts(rows: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
+    """``row_count`` per ``attribute`` and ``category``, for each ``column: text for null``."""
+    as_text = {
+        name: f"coalesce(string({name}), {literal(null)})" for name, null in attributes.items()
+    }
+    return (
         to_long(derive(tally(rows, *attributes), as_text), [COPIES], list(attributes), "attribute")
         .groupBy("attribute", F.expr("value AS category"))
         .agg(F.expr(f"sum({COPIES}) AS row_count"))
     )
-    share = "100D * row_count / sum(row_count) OVER (PARTITION BY attribute)"
-    return rank_categories(derive(counts, {"pct": share}), "row_count", "frequency_rank")
+
+
+def frequency_table(counts: DataFrame) -> DataFrame:
+    """Add to ``category_counts`` each category's percentage and ``frequency_rank``."""
+    order = [F.desc("row_count"), "category"]
+    ranked = running_totals(counts, ["attribute"], order, {"rows": "row_count", "rank": "1"})
+    return ranked.selectExpr(
+        *counts.columns,
+        "100D * row_count / rows_total AS pct",
+        "int(rank_up_to) AS frequency_rank",
+    )
 
 
 def rank_categories(table: DataFrame, statistic: str, name: str) -> DataFrame:
     """Number each ``attribute``'s rows from 1 by descending statistic, ties by ``category``."""
-    rank = f"row_number() OVER (PARTITION BY attribute ORDER BY {statistic} DESC, category)"
-    return derive(table, {name: rank})
+    ranked = number_rows(table, ["attribute"], [F.expr(statistic).desc(), "category"], name)
+    return derive(ranked, {name: f"int({name})"})
 
 
 def with_rate_interval(
@@ -51,11 +64,13 @@ def with_rate_interval(
     return derive(bounded, percentages).drop("_b")
 
 
-def churn_rates(users: DataFrame, by: Sequence[str], level: float = 0.95) -> DataFrame:
-    """Per group of labelled users: ``users``, ``churners``, ``churn_pct`` and its interval."""
-    counts = users.groupBy(*by).agg(
-        *named({"users": "count(*)", "churners": "count_if(is_churn = 1)"})
-    )
+def churn_counts(users: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of labelled ``users`` and of ``churners`` per group."""
+    return users.groupBy(*by).agg(*named(CHURN_COUNTS))
+
+
+def with_churn_rate(counts: DataFrame, level: float = 0.95) -> DataFrame:
+    """Add ``churn_pct`` and its exact interval to ``churn_counts``."""
     return with_rate_interval(counts, "churners", "users", "churn_pct", level)
 
 

@@ -1,10 +1,13 @@
 """Collapsing equal rows into counts before a shuffle, and restoring them afterwards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.aggregates import COPIES
+from lapsewise.functions.columns import named, only_if
 
 COPIES_PER_TASK_ROW = 50_000
 
@@ -14,19 +17,44 @@ def tally(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr(f"count(*) AS {COPIES}"))
 
 
+def modes_per_user(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each user's ``<column>_nunique`` and ``<column>_most_common``, the smallest value on ties.
+
+    Equally frequent values are merged first. That leaves no ties to sort out, so every step is a
+    hash aggregation, and none needs a shuffle if ``tallied`` is partitioned by user.
+    """
+    statistics = {}
+    for position, column in enumerate(columns):
+        is_own = f"position = {position}"
+        statistics[f"{column}_nunique"] = f"int(sum(IF({is_own}, tied, 0)))"
+        statistics[f"{column}_most_common"] = f"max_by(smallest, {only_if(is_own, 'frequency')})"
+    return (
+        tallied.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (position, value)")
+        .where("value IS NOT NULL")
+        .groupBy("msno", "position", "value")
+        .agg(*named({"frequency": f"sum({COPIES})"}))
+        .groupBy("msno", "position", "frequency")
+        .agg(*named({"smallest": "min(value)", "tied": "count(*)"}))
+        .groupBy("msno")
+        .agg(*named(statistics))
+    )
+
+
 def expand_copies(tallied: DataFrame, chunk: int = COPIES_PER_TASK_ROW) -> DataFrame:
     """Repeat each row ``copies`` times; ``copy_no`` counts the repeats from 1.
 
-    A row with very many copies is first cut into chunks that are dealt to all tasks.
+    A row with very many copies is first cut into chunks that are dealt to all tasks in turn.
     """
     columns = [name for name in tallied.columns if name != COPIES]
     few = tallied.where(f"{COPIES} >= 1 AND {COPIES} <= {chunk}").selectExpr(
         *columns, f"explode(sequence(1L, {COPIES})) AS copy_no"
     )
+    tasks = shuffle_partitions(tallied.sparkSession)
+    turn = F.pmod(F.hash(*columns) + F.expr(f"_first div {chunk}"), F.lit(tasks)).cast("int")
     many = (
         tallied.where(f"{COPIES} > {chunk}")
         .selectExpr("*", f"explode(sequence(1L, {COPIES}, {chunk}L)) AS _first")
-        .repartition(shuffle_partitions(tallied.sparkSession), *columns, "_first")
+        .repartitionById(tasks, turn)
         .selectExpr(
             *columns, f"explode(sequence(_first, least(_first + {chunk - 1}, {COPIES}))) AS copy_no"
         )

@@ -10,5 +10,6 @@ sums AS (
            coalesce(sum(is_churn * mean_rank), 0) - a * (a + 1) / 2 AS w, sum(tied * tied - 1) AS t
     FROM ranked)
 SELECT a AS churners, b AS retained, w,
-       (w - a * b / 2 + 0.5) / nullif(sqrt(a * b / 12 * (n + 1 - t / nullif(n * (n - 1), 0))), 0) AS z
+       (w - a * b / 2 + 0.5)
+           / nullif(sqrt(a * b / 12 * (n + 1 - t / nullif(n * (n - 1), 0))), 0) AS z
 FROM sums

@@ -1,13 +1,4 @@
-WITH cells AS MATERIALIZED (
-    SELECT *
-    FROM (SELECT msno, COLUMNS(* EXCLUDE (
-                     msno, is_churn, city, gender, registered_via, payment_method_id_most_common,
-                     payment_plan_days_most_common, is_auto_renew_change_or_not,
-                     is_auto_renew_most_common, is_cancel_change_or_not,
-                     discount_positive_binary_has, free_binary_has, potential_churn_binary_has
-                 ))::DOUBLE
-          FROM {full_feature_table})
-    UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (msno)))))
+WITH cells AS MATERIALIZED (SELECT * FROM {numeric_feature_cells})
 SELECT *, coalesce(r > 0.8, false) AS is_high
 FROM (SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS users,
              CASE WHEN min(a.x + 0 * b.x) < max(a.x + 0 * b.x)

@@ -4,12 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.analysis import listening, members, payments
+from lapsewise.analysis import features, listening, members, payments
 from lapsewise.execution import checkpoint
 from lapsewise.features.tables import full_features
-from lapsewise.functions.columns import derive, literal
-from lapsewise.models.encoding import FULL_SET
-from lapsewise.operators.correlation import HIGH_CORRELATION, correlations
 from lapsewise.operators.joins import rows_per_user
 from lapsewise.periods import AS_OF, LISTENING_START, Calendar
 from lapsewise.sources.schemas import checked_metric
@@ -24,6 +21,11 @@ def _logs_and_labels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "user_logs", "churn_labels")
 
 
+def _full_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = read_tables(spark, data_dir, "members", "payments", "user_logs", "churn_labels")
+    return full_features(*inputs)
+
+
 def churn_rate_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare churn rates, with exact intervals, by gender, city and registration channel."""
     return members.churn_by_demographic(*_members_and_labels(spark, data_dir))
@@ -95,6 +97,12 @@ def listening_density_by_label(
     return listening.median_density(medians, column, bandwidth, log_scale)
 
 
+def user_listening_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each labelled user's number of logs and mean listening in the newest log release."""
+    logs, labels = read_tables(spark, data_dir, "user_logs_v2", "churn_labels")
+    return listening.listening_profiles(logs, labels)
+
+
 def listening_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare churned and retained users' listening in the newest log release by box plots."""
     return listening.listening_boxes(*read_tables(spark, data_dir, "user_logs_v2", "churn_labels"))
@@ -132,10 +140,23 @@ def cohort_listening_trend(
     return listening.cohort_trend(*inputs, checked_metric(metric), Calendar(period, start, end))
 
 
+def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare churned and retained users on each of the 53 numeric features by box plots."""
+    return features.feature_boxes(_full_table(spark, data_dir))
+
+
+def feature_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count retained and churned users per category of the 11 categorical features."""
+    return features.feature_crosstabs(_full_table(spark, data_dir))
+
+
+def tenure_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per label the density of membership days and of days until the first payment."""
+    return features.tenure_densities(_full_table(spark, data_dir))
+
+
 def feature_correlations(
-    spark: SparkSession, data_dir: str, threshold: float = HIGH_CORRELATION
+    spark: SparkSession, data_dir: str, threshold: float = features.HIGH_CORRELATION
 ) -> DataFrame:
     """Correlate the 53 numeric features pairwise and flag the pairs above ``threshold``."""
-    inputs = read_tables(spark, data_dir, "members", "payments", "user_logs", "churn_labels")
-    pairs = correlations(full_features(*inputs), FULL_SET.scaled, "users")
-    return derive(pairs, {"is_high": f"coalesce(r > {literal(threshold)}, false)"})
+    return features.correlated_features(_full_table(spark, data_dir), threshold)

@@ -16,7 +16,9 @@ from lapsewise.sources.tables import read_tables
 Chapters = dict[str, dict[str, Callable[[], DataFrame]]]
 
 
-def _chapters(members: DataFrame, payments: DataFrame, logs: DataFrame, labels: DataFrame) -> Chapters:
+def _chapters(
+    members: DataFrame, payments: DataFrame, logs: DataFrame, labels: DataFrame
+) -> Chapters:
     """How to build each table, by chapter. What several need from the logs is computed once."""
     log_counts, medians = concurrently(
         logs.sparkSession,
@@ -30,7 +32,9 @@ def _chapters(members: DataFrame, payments: DataFrame, logs: DataFrame, labels:
         "overview": {
             "column_profile": partial(overview.column_profiles, tables),
             "quality_counts": partial(overview.quality_counts, tables),
-            "category_frequencies": partial(overview.category_frequencies, members, payments, labels),
+            "category_frequencies": partial(
+                overview.category_frequencies, members, payments, labels
+            ),
             "calendar_counts": partial(overview.calendar_counts, members, payments, logs),
         },
         "listening": {
@@ -59,7 +63,9 @@ def _chapters(members: DataFrame, payments: DataFrame, logs: DataFrame, labels:
             "age_density_by_label": partial(demographics.age_density_by_label, members, labels),
             "age_ecdf_by_label": partial(demographics.age_ecdf, members, labels),
             "age_rank_sum_test": partial(demographics.churners_are_younger, members, labels),
-            "churn_rate_by_demographic": partial(demographics.churn_by_demographic, members, labels),
+            "churn_rate_by_demographic": partial(
+                demographics.churn_by_demographic, members, labels
+            ),
             "churn_rate_by_payment_habit": partial(spending.churn_by_habit, payments, labels),
             "churn_rate_by_log_count": partial(listening.churn_by_log_count, log_counts, labels),
             "gender_by_label": partial(demographics.gender_by_label, members, labels),

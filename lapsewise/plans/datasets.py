@@ -44,7 +44,9 @@ def balanced_full_users(spark: SparkSession, data_dir: str, seed: int) -> DataFr
     return balanced_split(full_users(spark, data_dir), seed=seed)
 
 
-def _network_input(spark: SparkSession, data_dir: str, source: str) -> tuple[DataFrame, NetworkInput]:
+def _network_input(
+    spark: SparkSession, data_dir: str, source: str
+) -> tuple[DataFrame, NetworkInput]:
     read = partial(read_table, spark, data_dir)
     match source:
         case "members":

@@ -14,8 +14,8 @@ _PER_MODEL = ["model_version"]
 
 def _judged(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     served, labels = read_tables(spark, data_dir, "served_predictions", "churn_labels")
-    answered = served.where("probability IS NOT NULL")
-    return attach_labels(answered.select("msno", "probability", *_PER_MODEL, *extra_columns), labels)
+    answers = served.select("msno", "probability", *_PER_MODEL, *extra_columns)
+    return attach_labels(answers.where("probability IS NOT NULL"), labels)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lapsewise.functions.columns import named, recode
 from lapsewise.operators.joins import attach_labels, restrict_to_users
 from lapsewise.operators.reshape import dated_rows
 from lapsewise.periods import AS_OF, TARGET_MONTH, Month, date_code
-from lapsewise.sources.csv_files import read_csv_inferred, write_csv
+from lapsewise.sources.csv_files import preview_csv, write_csv
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import query_tables, read_table, read_tables
 
@@ -93,11 +93,11 @@ def capped_member_scan(
     members = read_table(spark, data_dir, "members")
     output = Output(spark, output_dir, "capped_member_scan")
     write_csv(members, output.path("members"))
-    scanned = read_csv_inferred(spark, output.path("members"), text=["msno", "gender"])
+    scanned = preview_csv(spark, output.path("members"), max_rows, text=["msno", "gender"])
     output.report(inferred_types=dict(scanned.dtypes))
     # Inference takes a column without any values for text.
     typed = {name: f"CAST({name} AS {sql_type})" for name, sql_type in members.dtypes}
-    return scanned.select(*named(typed)).limit(max_rows)
+    return scanned.select(*named(typed))
 
 
 def expiring_cohort_payments(

@@ -5,7 +5,7 @@ SELECT msno, city, bd, (DATE '2017-02-01' - registered_on)::INTEGER AS registrat
        [list_contains(payment_methods, id)::INTEGER FOR id IN range(1, 46)] AS method_flags
 FROM {dated_members}
 JOIN {label_by_window} USING (msno)
-JOIN {stream_payment_summary} USING (msno)
+JOIN {payment_summary} USING (msno)
 JOIN (SELECT msno,
              trunc(avg(COLUMNS('^num_(?:25|50|75|985|unq)')))::BIGINT AS "avg_\0",
              sum(COLUMNS('^num_(?:25|50|75|985|unq)'))::BIGINT AS "sum_\0"

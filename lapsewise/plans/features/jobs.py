@@ -29,10 +29,9 @@ def churn_feature_table(
     ``feature_cutoff`` hides later payments and logs from the features. The report counts the
     payments and members that were set aside as incomplete.
     """
-    member_rows, payment_rows, logs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    features = tables.compact_features(
-        member_rows, payment_rows, logs, target_month, first_log_cutoff, feature_cutoff
-    )
+    inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
+    features = tables.compact_features(*inputs, target_month, first_log_cutoff, feature_cutoff)
+    member_rows, payment_rows, _ = inputs
     output = Output(spark, output_dir, "churn_feature_table")
     table, bad_payments, bad_members = concurrently(
         spark,
@@ -61,6 +60,16 @@ def log_features(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Output(spark, output_dir, "log_features").csv(features, "log_features")
 
 
+def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum each user's listening per Monday-to-Sunday week, negative values counting as 0."""
+    return listening.weekly_activity(read_table(spark, data_dir, "user_logs"))
+
+
+def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each user always auto-renews, their mean discount and their payment methods."""
+    return payments.payment_summary(read_table(spark, data_dir, "payments"))
+
+
 def transaction_features(
     spark: SparkSession,
     data_dir: str,

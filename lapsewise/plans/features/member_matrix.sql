@@ -12,5 +12,6 @@ SELECT msno, (bd - bd_mean) / bd_unit AS bd_scaled,
        (tenure - tenure_mean) / tenure_unit AS reg_days_scaled,
        [(code IS NOT DISTINCT FROM registered_via)::INTEGER FOR code IN coalesce(channels[2:], [])]
            AS registered_via_flags,
-       [(code IS NOT DISTINCT FROM city)::INTEGER FOR code IN coalesce(cities[2:], [])] AS city_flags
+       [(code IS NOT DISTINCT FROM city)::INTEGER FOR code IN coalesce(cities[2:], [])]
+           AS city_flags
 FROM aged, learnt

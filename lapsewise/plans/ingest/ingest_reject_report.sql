@@ -11,7 +11,8 @@ classified AS (
                 WHEN line_id IN (SELECT line_id FROM accepted) THEN 'accepted'
                 ELSE 'bad_value' END AS outcome
     FROM upload_lines
-    JOIN (VALUES ('payments', 9), ('user_logs', 9), ('members', 6), ('labels', 2)) feeds(feed, width)
+    JOIN (VALUES ('payments', 9), ('user_logs', 9), ('members', 6), ('labels', 2))
+        feeds(feed, width)
         USING (feed))
 SELECT feed, file_name,
        count(*) FILTER (outcome != 'header') AS data_lines,

@@ -94,7 +94,9 @@ def ingest_label_files(
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's accepted lines and its rejected ones by reason."""
     lines = read_table(spark, data_dir, "upload_lines")
-    outcomes = [parse_lines(lines, feed).select("feed", "file_name", "outcome") for feed in feeds.FEEDS]
+    outcomes = [
+        parse_lines(lines, feed).select("feed", "file_name", "outcome") for feed in feeds.FEEDS
+    ]
     counts = {"data_lines": f"count_if(outcome != '{feeds.HEADER}')"} | {
         outcome: f"count_if(outcome = '{outcome}')"
         for outcome in (*feeds.REJECT_REASONS, feeds.ACCEPTED)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.analysis import listening, overview, payments
 from lapsewise.execution import checkpoint
+from lapsewise.operators import profiling
 from lapsewise.operators.joins import rows_per_user
-from lapsewise.operators.profiling import key_coverage, orphan_users, user_presence
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import read_table, read_tables
 
@@ -17,6 +17,10 @@ def _read_named(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> d
     return dict(zip(names, read_tables(spark, data_dir, *names)))
 
 
+def _user_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.user_presence(_read_named(spark, data_dir, USER_TABLES), "churn_labels")
+
+
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise every numeric column: counts, extremes, mean and exact quartiles.
 
@@ -37,10 +41,15 @@ def key_coverage_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show how the tables' users overlap, and list the ``orphans`` that have no member row."""
-    presence = checkpoint(user_presence(_read_named(spark, data_dir, USER_TABLES), "churn_labels"))
+    presence = checkpoint(_user_presence(spark, data_dir))
     output = Output(spark, output_dir, "key_coverage_audit")
-    output.table(orphan_users(presence, "members"), "orphans")
-    return key_coverage(presence, "members")
+    output.table(profiling.orphan_users(presence, "members"), "orphans")
+    return profiling.key_coverage(presence, "members")
+
+
+def orphan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List per table the users who have no member row, with the rows that a join would lose."""
+    return profiling.orphan_users(_user_presence(spark, data_dir), "members")
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

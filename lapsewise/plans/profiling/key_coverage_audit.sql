@@ -6,7 +6,8 @@ WITH ids AS (
     UNION ALL SELECT 'user_logs', msno FROM user_logs
     UNION ALL SELECT 'user_logs_v2', msno FROM user_logs_v2),
 per_user AS (
-    SELECT table_name, msno, count(*) AS user_rows, msno NOT IN (SELECT msno FROM members) AS is_orphan
+    SELECT table_name, msno, count(*) AS user_rows,
+           msno NOT IN (SELECT msno FROM members) AS is_orphan
     FROM ids
     GROUP BY table_name, msno)
 SELECT table_name, sum(user_rows)::BIGINT AS row_count, count(*) AS users,

@@ -11,7 +11,8 @@ WITH checks AS (
     FROM (SELECT COLUMNS(* EXCLUDE (release_no, made, expires, discount, is_complete)) IS NULL
                      AS "null_\0",
                  transaction_date IS NOT NULL AND made IS NULL AS bad_transaction_date,
-                 membership_expire_date IS NOT NULL AND expires IS NULL AS bad_membership_expire_date,
+                 membership_expire_date IS NOT NULL AND expires IS NULL
+                     AS bad_membership_expire_date,
                  discount < 0 AS overpaid
           FROM {dated_payments}
           WHERE release_no = 1)

@@ -43,6 +43,12 @@ def weekly_sequences(
     return Output(spark, output_dir, "weekly_sequences").table(steps, "weekly_sequences")
 
 
+def monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each member's renewal and cancellation flags and normalised plan per month paid in."""
+    payments = sequences.normalised_payments(*read_tables(spark, data_dir, "payments", "members"))
+    return sequences.monthly_payments(payments)
+
+
 def monthly_sequences(
     spark: SparkSession,
     data_dir: str,

@@ -1,24 +1,7 @@
-WITH logged AS (
-    SELECT msno, date_diff('month', DATE '2016-01-01', made) AS step, is_auto_renew, is_cancel,
-           ln(payment_plan_days::DOUBLE + 0.001) AS term, ln(actual_amount_paid::DOUBLE + 0.001) AS paid
-    FROM {dated_payments}
-    WHERE release_no = 1 AND made IS NOT NULL AND payment_plan_days >= 0
-      AND actual_amount_paid >= 0 AND msno IN (SELECT msno FROM members)),
-capped AS (
-    SELECT *, least((term - avg(term) OVER ()) / nullif(stddev_pop(term) OVER (), 0), 2) AS t,
-           least((paid - avg(paid) OVER ()) / nullif(stddev_pop(paid) OVER (), 0), 2) AS p
-    FROM logged),
-scaled AS (
-    SELECT *,
-           coalesce((t - min(t) OVER ()) / nullif(max(t) OVER () - min(t) OVER (), 0), 0) AS term_share,
-           coalesce((p - min(p) OVER ()) / nullif(max(p) OVER () - min(p) OVER (), 0), 0) AS paid_share
-    FROM capped),
-observed AS (
-    SELECT msno, step,
-           [least(count(*) FILTER (is_auto_renew = 1), 1), least(count(*) FILTER (is_cancel = 1), 1),
-            avg(term_share), avg(paid_share)] AS channels
-    FROM scaled
-    GROUP BY msno, step)
+WITH observed AS (
+    SELECT msno, date_diff('month', DATE '2016-01-01', month_start) AS step,
+           [is_auto_renew, is_cancel, payment_plan_days_norm, actual_amount_paid_norm] AS channels
+    FROM {monthly_payments})
 SELECT msno, list(coalesce(channels, [0, 0, 0, 0]) ORDER BY step) AS steps
 FROM (SELECT msno, unnest(range(13)) AS step FROM (SELECT DISTINCT msno FROM observed))
 LEFT JOIN observed USING (msno, step)

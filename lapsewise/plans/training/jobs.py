@@ -102,7 +102,7 @@ def member_logistic_model(
     c: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit the logistic model on member attributes alone: the baseline that other models must beat."""
+    """Fit the logistic model on member attributes alone: the baseline for all other models."""
     output = Output(spark, output_dir, "member_logistic_model")
     members = member_features(*read_tables(spark, data_dir, "members", "churn_labels"))
     users = balanced_split(checkpoint(members), seed=seed)

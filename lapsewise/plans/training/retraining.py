@@ -79,7 +79,8 @@ class RetrainingRun:
         search = LogisticSearch(trials=self._settings.trials)
         candidates = search.draw(self._settings.seed)
         holdout = Fold(self._training, held_out_set(self._training, in_split(self._users, VAL)))
-        scores = [found["f1"] for (found,) in run_trials(candidates, [holdout], search.trials_at_once)]
+        results = run_trials(candidates, [holdout], search.trials_at_once)
+        scores = [found["f1"] for (found,) in results]
         return {
             "trials": [{**asdict(setting), "f1": f1} for setting, f1 in zip(candidates, scores)],
             "best": asdict(candidates[best_position(scores)]),

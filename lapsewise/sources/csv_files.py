@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lapsewise.sources.files import list_names
+
 _DIALECT = {"escape": '"', "lineSep": "\n"}
 
 # Null is written as nothing and empty text as "". Spark reads both as null unless it is told
 # that null looks like something else, so it is given a marker made of Unicode noncharacters.
-_NULL_MARKER = "﷐﷯"
+_NULL_MARKER = "\ufdd0\ufdef"
 
 
 def write_csv(
@@ -32,11 +34,25 @@ def read_csv(
     return _reader(spark, header).schema(schema).csv(path, nullValue=_NULL_MARKER)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, text: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files with a header, inferring the column types. Empty text becomes null.
+def _leading_files(spark: SparkSession, folder: str, rows: int) -> list[str]:
+    """The first CSV files of a folder, doubling their number until they hold this many rows."""
+    files = [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".csv")]
+    counter = _reader(spark, header=True).schema("first_field string")
+    taken = 1
+    while taken < len(files) and counter.csv(files[:taken]).count() < rows:
+        taken *= 2
+    return files[:taken]
+
+
+def preview_csv(
+    spark: SparkSession, folder: str, max_rows: int, text: Sequence[str] = ()
+) -> DataFrame:
+    """At most ``max_rows`` rows of an export with a header, with the column types inferred.
 
-    The ``text`` columns are exempt, so that an id such as ``007`` is not taken for a number.
+    The cost follows the cap, not the export: files beyond it are never opened. Empty text becomes
+    null. The ``text`` columns are exempt from inference, so that an id like ``007`` stays as it is.
     """
-    inferred = _reader(spark, header=True).csv(path, inferSchema=True).schema
+    files = _leading_files(spark, folder, max_rows)
+    inferred = _reader(spark, header=True).csv(files, inferSchema=True).schema
     fields = [StructField(f.name, StringType()) if f.name in text else f for f in inferred]
-    return _reader(spark, header=True).schema(StructType(fields)).csv(path)
+    return _reader(spark, header=True).schema(StructType(fields)).csv(files).limit(max_rows)

@@ -20,6 +20,7 @@ ODD_DATES = [0, -1, 201611, 9991231, 20170229, 20161301, 20160431, 20170200, 999
 RARE_DATES = [10000101, 15821010, 19700101, 20000229, 20041231, 20150101, 20310505, 99991231]
 GENDERS = ["", "NA", "Male", " male", "ｍａｌｅ", "it's", "a\\b", "${x}", "cr\r\nlf", "Unknown"]
 BAD_FIELDS = ["", " ", "abc", "１２", "1e3", "+5", "1.", ".5", "-", "1234567890", "2017-0401", "1\n"]
+NOT_FEATURES = ["is_churn", "BD", "x y"]
 
 
 class _Maker(random.Random):
@@ -64,7 +65,7 @@ class _Maker(random.Random):
         return self.with_nulls(row)
 
     def log(self, msno: str) -> Record:
-        counters = {name: self.sometimes(self.randrange(40), [-128, 10**12], 0.01) for name in COUNTERS}
+        counters = {n: self.sometimes(self.randrange(40), [-128, 10**12], 0.01) for n in COUNTERS}
         junk = [-5.0, 0.0, 1e5, 1e10, self.uniform(-9e15, 9e15)]
         seconds = self.sometimes(round(self.lognormvariate(8, 1), 3), junk, 0.02)
         return self.with_nulls(log(msno, self.coded(self.day()), **counters, total_secs=seconds))
@@ -83,7 +84,8 @@ class _Maker(random.Random):
             text = "" if value is None else str(value)
             if name.endswith(("_date", "_time")):
                 text = self.sometimes(text, [f"{text[:4]}-{text[4:6]}-{text[6:]}"], 0.3)
-            fields.append(self.sometimes(text, [*BAD_FIELDS, f" {text}\r", f"{text}.50", f"\t{text}"]))
+            spoilt = [*BAD_FIELDS, f" {text}\r", f"{text}.50", f"\t{text}"]
+            fields.append(self.sometimes(text, spoilt))
         text = ",".join(fields)
         damaged = [None, "", " \r ", text + ",", text[:9], text * 50, text.replace(",", ";")]
         return self.sometimes(text, damaged, 0.1)
@@ -128,14 +130,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Record]]:
     weighted = "intercept city city_4 city_-3 city_99 bd avg_num_50 sum_num_25 payment_method_id_45"
     return {
         "members": [maker.member(msno) for msno in odd + maker.sample(plain, 175)],
-        "churn_labels": [label(m, int(maker.random() < 0.2)) for m in odd + maker.sample(plain, 150)],
+        "churn_labels": [
+            label(msno, int(maker.random() < 0.2)) for msno in odd + maker.sample(plain, 150)
+        ],
         "payments": maker.facts(maker.payment, 2000),
         "payments_v2": maker.facts(maker.payment, 200),
         "user_logs": maker.facts(maker.log, 3000),
         "user_logs_v2": maker.facts(maker.log, 600),
         "upload_lines": maker.delivery(),
         "served_predictions": [maker.prediction(number) for number in range(900)],
-        "linear_weights": [maker.weight(name) for name in [*weighted.split(), "is_churn", "BD", "x y"]],
+        "linear_weights": [maker.weight(name) for name in weighted.split() + NOT_FEATURES],
         "network_weights": [
             maker.matrix("kernel", 7, 64),
             maker.matrix("recurrent_kernel", 16, 64),

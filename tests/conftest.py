@@ -1,13 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lapsewise.session import build_session
+from lapsewise.sources.outputs import latest_report
 from tests.awkward import awkward_tables
 from tests.helpers import settings, write_tables
 
@@ -43,6 +44,18 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def out(tmp_path) -> Path:
+    """An output folder that does not exist yet."""
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def report(spark, out) -> Callable[[], dict]:
+    """Reads what the last job reported in ``out``."""
+    return lambda: latest_report(spark, str(out))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About a thousand members."""

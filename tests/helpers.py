@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -119,7 +121,8 @@ def assert_same_rows(actual: DataFrame | Sequence[Record], expected: Sequence[Re
         return
     assert sorted(actual[0]) == sorted(expected[0])
     fractions = [name for name in actual[0] if any(isinstance(r[name], float) for r in actual)]
-    exact = [n for n, value in actual[0].items() if n not in fractions and not isinstance(value, list)]
+    scalars = [name for name, value in actual[0].items() if not isinstance(value, list)]
+    exact = [name for name in scalars if name not in fractions]
 
     def order(row: Record):
         numbers = [math.inf if row[name] is None else row[name] for name in fractions]
@@ -139,6 +142,34 @@ def exact_auc(rows: Sequence[Record]) -> float:
     return float((np.sign(churned[:, None] - retained).mean() + 1) / 2)
 
 
+def of_split(rows: Iterable[Record], *splits: str) -> list[Record]:
+    return [row for row in rows if row["split"] in splits]
+
+
+def confusion(rows: Sequence[Record]) -> Record:
+    """The confusion counts and F1 of scored rows."""
+    pairs = Counter((row["is_churn"], row["prediction"]) for row in rows)
+    tp, fp, fn, tn = pairs[1, 1], pairs[0, 1], pairs[1, 0], pairs[0, 0]
+    return {"tp": tp, "fp": fp, "fn": fn, "tn": tn, "f1": 2 * tp / (2 * tp + fp + fn) if tp else 0}
+
+
+def stored(spark: SparkSession, path: Path | str) -> list[Record]:
+    """The rows of a Parquet table."""
+    return records(spark.read.parquet(str(path)))
+
+
+def exported(folder: Path, columns: Sequence[str] | None = None) -> list[dict[str, str]]:
+    """The rows of a CSV export in file order, as another tool reads them.
+
+    ``columns`` names the fields of files without a header.
+    """
+    rows = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text, columns)
+    return rows
+
+
 def physical_plan(result: DataFrame, capsys) -> str:
     result.explain("formatted")
     return capsys.readouterr().out
