@@ -67,7 +67,7 @@ def activity_totals(state: DataFrame, first_log_cutoff: date) -> DataFrame:
 
 
 def weekly_activity(logs: DataFrame) -> DataFrame:
-    """Rows and floored metric sums per user and Monday-to-Sunday week. Also runs on a stream."""
+    """Rows and floored metric sums per user and Monday-to-Sunday week."""
     return (
         dated_rows(logs, "log_date")
         .groupBy("msno", F.expr(f"{period_start('log_date', 'week')} AS week_start"))

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.execution import shuffle_partitions
 from lapsewise.functions import aggregates as tallied
 from lapsewise.functions.aggregates import COPIES, or_zero
 from lapsewise.functions.columns import derive, flag, named, only_if
@@ -112,7 +113,8 @@ def drop_unrepairable(repaired: DataFrame) -> DataFrame:
 def payment_history(releases: DataFrame) -> DataFrame:
     """Number each user's payments by date as ``txn_no``, sorted by user and that number."""
     order = [F.asc_nulls_last(name) for name in (*DATES, "release_no", *PLAN_DETAILS)]
-    numbered = number_rows(releases, ["msno"], order, "txn_no")
+    slices = shuffle_partitions(releases.sparkSession)
+    numbered = number_rows(releases, ["msno"], order, "txn_no", slices)
     return numbered.select("msno", "txn_no", "release_no", *PAYMENTS.names[1:])
 
 

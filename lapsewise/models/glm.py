@@ -130,6 +130,8 @@ def fit_glm(users: DataFrame, features: Sequence[str]) -> GlmFit:
     """Fit ``is_churn`` by maximum likelihood on non-null columns, leaving out constant ones."""
     if len(features) > MAX_TERMS:
         raise ValueError(f"a GLM takes at most {MAX_TERMS} features")
+    if users.isEmpty():
+        raise ValueError("there are no users to train on")
     moments = fit_moments(users, ["is_churn", *map(quoted, features)])
     terms = [INTERCEPT] + [name for name in features if moments[quoted(name)].deviation > 0]
     design = checkpoint(users.selectExpr("is_churn", f"{array_of(map(_term_value, terms))} design"))

@@ -5,7 +5,7 @@ windows that double in length going back from its last step. The network thus se
 in detail and old activity as a level to compare it with, through a few dozen inputs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -41,17 +41,24 @@ class SequenceInput:
             yield end, length
             length *= 2
 
+    def active_steps(self) -> dict[str, str]:
+        """Each window without its silent steps, which add nothing, as ``name: expression``."""
+        is_active = f"step -> step != array_repeat(0D, {self.channels})"
+        return {
+            f"{self.column}_w{n}": f"filter(slice({self.column}, {first + 1}, {size}), {is_active})"
+            for n, (first, size) in enumerate(self.windows())
+        }
+
     def pooled(self) -> dict[str, str]:
-        """The mean of each channel over each window, as ``name: expression``."""
+        """Each channel's mean per window, as ``name: expression`` over the ``active_steps``."""
         means = {}
-        for window, (first, length) in enumerate(self.windows()):
-            steps = f"slice({self.column}, {first + 1}, {length})"
+        for window, (_, length) in zip(self.active_steps(), self.windows()):
             for channel in range(self.channels):
                 value = f"step[{channel}]"
                 if self.is_raw:
                     value = f"log1p(least({value}, {RAW_VALUE_CAP}))"
-                total = f"aggregate({steps}, 0D, (total, step) -> total + {value})"
-                means[f"{self.column}_w{window}_c{channel}"] = f"{total} / {length}"
+                total = f"aggregate({window}, 0D, (total, step) -> total + {value})"
+                means[f"{window}_c{channel}"] = f"{total} / {length}"
         return means
 
 
@@ -67,16 +74,25 @@ class VectorInput:
         return {f"{self.column}_{i}": f"{self.column}[{i}]" for i in range(self.width)}
 
 
+def _adding(columns: Mapping[str, str], source: str) -> str:
+    added = [f"{value} AS {name}" for name, value in columns.items()]
+    return f"SELECT {', '.join(['*', *added])} FROM {source}"
+
+
 def pooling_stage(
     inputs: Sequence[SequenceInput | VectorInput],
 ) -> tuple[SQLTransformer, FeatureSet]:
     """The pipeline stage that adds the pooled columns, and how to encode those."""
-    scaled, unscaled = {}, {}
+    windows, scaled, unscaled = {}, {}, {}
     for source in inputs:
-        (scaled if isinstance(source, SequenceInput) else unscaled).update(source.pooled())
-    columns = ", ".join(f"{value} AS {name}" for name, value in (scaled | unscaled).items())
-    stage = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
-    return stage, FeatureSet(scaled=tuple(scaled), unscaled=tuple(unscaled))
+        if isinstance(source, SequenceInput):
+            windows |= source.active_steps()
+            scaled |= source.pooled()
+        else:
+            unscaled |= source.pooled()
+    statement = _adding(scaled | unscaled, f"({_adding(windows, '__THIS__')})")
+    features = FeatureSet(scaled=tuple(scaled), unscaled=tuple(unscaled))
+    return SQLTransformer(statement=statement), features
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ CLASSIFIER_COLUMNS = {
 }
 
 # Every iteration of a fit is a Spark job, so tasks should be large enough to be worth starting.
-CELLS_PER_TASK = 1_000_000
+CELLS_PER_TASK = 250_000
 MAX_CELLS_PER_TASK = 16_000_000
 
 

@@ -38,17 +38,25 @@ def _carried_totals(sliced: DataFrame, by: Sequence[str], weights: Mapping[str,
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], weights: Mapping[str, str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    weights: Mapping[str, str],
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``<name>_up_to`` and ``<name>_total`` for each ``name: expression`` in ``weights``.
 
     ``_up_to`` sums the weight over the row's group up to and including the row, tied rows taking
     turns; ``_total`` sums it over the whole group. Weights must not be null. The result's
     partitions, one after the other, are sorted by ``by`` and ``order``.
+
+    By default Spark sizes the slices by their compressed bytes, which suits counted values. Raw
+    facts need a fixed number of ``slices``, because one user's sorted rows compress to very little.
     """
     # The input partition breaks ties, so that equal rows can be split between slices too. The
     # checkpoint pins the sampled slice boundaries, which both passes below have to share.
-    ranged = rows.repartitionByRange(*by, *order, F.spark_partition_id())
+    keys = [*by, *order, F.spark_partition_id()]
+    ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
     sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
     slices = sliced.rdd.getNumPartitions()
 
@@ -72,10 +80,14 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    name: str,
+    slices: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, as a 64-bit ``row_number`` would."""
-    numbered = running_totals(rows, by, order, {name: "1L"})
+    numbered = running_totals(rows, by, order, {name: "1L"}, slices)
     return numbered.withColumnRenamed(f"{name}_up_to", name).drop(f"{name}_total")
 
 

@@ -162,8 +162,9 @@ def refresh_activity_totals(
 
     def fold_in(release: str, path: str) -> None:
         state = activity_state(read_release(spark, data_dir, release, like="user_logs"))
-        if stored := next(versions.newest_first(), None):
-            state = merge_activity(spark.read.schema(state.schema).parquet(stored.path), state)
+        if versions.exists():
+            stored = spark.read.schema(state.schema).parquet(versions.latest().path)
+            state = merge_activity(stored, state)
         state.write.parquet(path)
 
     for release in releases:

@@ -25,7 +25,7 @@ from lapsewise.models.training import TrainingSet, held_out_set, oversampled_tra
 from lapsewise.models.tuning import Fold, LogisticSearch, best_position, run_trials
 from lapsewise.operators.sampling import DEFAULT_SEED, TRAIN, VAL, in_split, split_by_weight
 from lapsewise.periods import FIRST_LOG_CUTOFF, TARGET_MONTH, Month
-from lapsewise.sources.outputs import Output
+from lapsewise.sources.outputs import Output, write_table
 from lapsewise.sources.tables import read_tables
 from lapsewise.sources.versions import Versions
 
@@ -71,7 +71,8 @@ class RetrainingRun:
         settings = self._settings
         inputs = read_tables(self._spark, settings.data_dir, "members", "payments", "user_logs")
         features = compact_features(*inputs, settings.target_month, settings.first_log_cutoff)
-        split_by_weight(features, seed=settings.seed).write.partitionBy("split").parquet(path)
+        if write_table(split_by_weight(features, seed=settings.seed), path, ["split"]).isEmpty():
+            raise ValueError(f"no established user's plan expires in {settings.target_month}")
         return settings.as_text()
 
     def tune(self, _path: str) -> dict[str, Any]:

@@ -45,6 +45,10 @@ class Versions:
         path = f"{self._root}/{record['folder']}"
         return Version(record["label"], path, record["details"], record["seconds"])
 
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return bool(self._record_names())
+
     def newest_first(self) -> Iterator[Version]:
         """All versions. Records are read only as far as the caller iterates."""
         return (self._read(name) for name in reversed(self._record_names()))

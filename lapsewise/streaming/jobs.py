@@ -15,7 +15,7 @@ from lapsewise.functions.payments import IS_COMPLETE
 from lapsewise.periods import TARGET_MONTH, Month
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import read_table, stream_table
-from lapsewise.streaming.runner import AppendSink, UpsertSink, catch_up
+from lapsewise.streaming.runner import AppendSink, TotalsSink, UpsertSink, catch_up
 
 FILES_PER_BATCH = 1000
 
@@ -52,7 +52,7 @@ def stream_weekly_activity(
     output = Output(spark, output_dir, "stream_weekly_activity")
     logs = stream_table(spark, data_dir, "user_logs", files_per_batch)
     undated = logs.where(f"log_date IS NULL OR NOT {is_real_date('log_date')}")
-    weeks = UpsertSink(weekly_activity(logs), output, "weeks", ["msno", "week_start"])
+    weeks = TotalsSink(logs, output, "weeks", ["msno", "week_start"], weekly_activity)
     bad_dates = AppendSink(
         undated.selectExpr("log_date", "input_file_name() AS file_name"), output, "bad_dates"
     )

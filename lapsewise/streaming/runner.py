@@ -1,50 +1,94 @@
 """Running streams until they have caught up with the files that have arrived."""
 
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapsewise.sources.outputs import Output
-from lapsewise.streaming.tables import CurrentTable
+from lapsewise.streaming.tables import CurrentTable, LayeredTable, TotalsTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class AppendSink:
-    """Appends a stream's rows to a Parquet folder, each exactly once."""
+class Sink(ABC):
+    """A stream, the table ``name`` that it feeds, and the record of how far it has got."""
 
     def __init__(self, rows: DataFrame, output: Output, name: str) -> None:
         self._rows = rows
         self._path = output.path(name)
-        self.progress_path = output.path(f"progress/{name}")
+        self._progress_path = output.path(f"progress/{name}")
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter:
+        """How batches reach the table."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands; empty if no file has arrived yet."""
+
+    def start(self) -> StreamingQuery:
+        """Begin with the first file not seen yet, and end with the last one that is there now."""
+        writer = self._writer().option("checkpointLocation", self._progress_path)
+        return writer.trigger(availableNow=True).start()
+
+
+def _current_rows(table: LayeredTable, like: DataFrame) -> DataFrame:
+    return table.read() if table.exists() else like.sparkSession.createDataFrame([], like.schema)
+
+
+class AppendSink(Sink):
+    """Appends a stream's rows to a Parquet folder, each exactly once."""
 
-    def writer(self) -> DataStreamWriter:
+    def _writer(self) -> DataStreamWriter:
         return self._rows.writeStream.format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
-        """Everything appended so far."""
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)
 
 
-class UpsertSink:
-    """Keeps the latest result of a streaming aggregation in a ``CurrentTable``."""
+class UpsertSink(Sink):
+    """Keeps the latest result of a stateful aggregation in a ``CurrentTable``."""
 
     def __init__(self, rows: DataFrame, output: Output, name: str, keys: Sequence[str]) -> None:
-        self._rows = rows
-        self._table = CurrentTable(rows.sparkSession, output.path(name), keys)
-        self.progress_path = output.path(f"progress/{name}")
+        super().__init__(rows, output, name)
+        self._table = CurrentTable(rows.sparkSession, self._path, keys)
 
-    def writer(self) -> DataStreamWriter:
+    def _writer(self) -> DataStreamWriter:
         return self._rows.writeStream.outputMode("update").foreachBatch(self._table.upsert)
 
     def read(self) -> DataFrame:
-        """The current rows; none if no file has arrived yet."""
-        if self._table.exists():
-            return self._table.read()
-        return self._rows.sparkSession.createDataFrame([], self._rows.schema)
+        return _current_rows(self._table, like=self._rows)
+
+
+class TotalsSink(Sink):
+    """Sums each batch on its own with ``summarise`` and adds the sums to a ``TotalsTable``.
+
+    The stream needs no state, which matters where there are nearly as many keys as rows.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        output: Output,
+        name: str,
+        keys: Sequence[str],
+        summarise: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(rows, output, name)
+        self._table = TotalsTable(rows.sparkSession, self._path, keys)
+        self._summarise = summarise
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.foreachBatch(
+            lambda batch, batch_id: self._table.add(self._summarise(batch), batch_id)
+        )
+
+    def read(self) -> DataFrame:
+        return _current_rows(self._table, like=self._summarise(self._rows))
 
 
 @contextmanager
@@ -64,14 +108,13 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
-def catch_up(spark: SparkSession, *sinks: AppendSink | UpsertSink) -> None:
+def catch_up(spark: SparkSession, *sinks: Sink) -> None:
     """Feed each sink the files it has not seen, from wherever it last stopped, and return."""
     queries = []
     try:
         with _state_on_disk(spark):
             for sink in sinks:
-                writer = sink.writer().option("checkpointLocation", sink.progress_path)
-                queries.append(writer.trigger(availableNow=True).start())
+                queries.append(sink.start())
         for query in queries:
             query.awaitTermination()
     finally:

@@ -1,60 +1,102 @@
-"""A table with one current row per key, kept up to date by a stream."""
+"""Tables with one current row per key, kept up to date by a stream.
 
+Each batch stores only its own rows, as a new layer of plain Parquet, so it costs as much as its
+changes and not as much as the table. Readers merge the layers, and so does the writer before they
+pile up.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import derive
-from lapsewise.sources.versions import Version, Versions
+from lapsewise.functions.columns import derive, named
+from lapsewise.sources.versions import Versions
 
-SNAPSHOT = "snapshot"
 MAX_LAYERS = 16
 
 
-class CurrentTable:
-    """Upserts on plain Parquet: each batch publishes only the rows it changed.
+class _Layer(NamedTuple):
+    folder: str
+    batches: int
+
 
-    A batch thus costs as much as its changes, not as much as the table. Readers lay the changes
-    over the last snapshot, and a new snapshot is taken before they pile up. Changes are whole rows,
-    so a batch that is replayed after a failure leaves the table as it was.
-    """
+class LayeredTable(ABC):
+    """The layers under one folder. A subclass says how rows with the same key combine."""
 
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str], max_layers: int = MAX_LAYERS
     ) -> None:
         self._spark = spark
+        self._root = root
         self._versions = Versions(spark, root)
         self._keys = list(keys)
         self._max_layers = max_layers
 
-    def _layers(self) -> list[Version]:
-        layers = []
-        for version in self._versions.newest_first():
-            layers.append(version)
-            if version.label == SNAPSHOT:
-                break
-        return layers
+    @abstractmethod
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """One row per key from several layers, given newest first."""
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(*layer) for layer in self._versions.latest().details["layers"]]
+
+    def _merged(self, layers: Sequence[_Layer]) -> DataFrame:
+        stored = [self._spark.read.parquet(f"{self._root}/{layer.folder}") for layer in layers]
+        return stored[0] if len(stored) == 1 else self._combine(stored)
+
+    def _publish(self, label: str, rows: DataFrame, batches: int, below: Sequence[_Layer]) -> None:
+        def write(path: str) -> dict[str, list[_Layer]]:
+            rows.write.parquet(path)
+            return {"layers": [_Layer(path.rpartition("/")[2], batches), *below]}
+
+        self._versions.publish(label, write)
+
+    def _add_layer(self, label: str, rows: DataFrame) -> None:
+        self._publish(label, rows, 1, self._layers() if self.exists() else [])
+        layers = self._layers()
+        if len(layers) <= self._max_layers:
+            return
+        # An old, large layer is rewritten only once the newer ones together have outgrown it.
+        sizes, taken = [layer.batches for layer in layers], 2
+        while taken < len(layers) and sizes[taken] <= sum(sizes[:taken]):
+            taken += 1
+        self._publish(label, self._merged(layers[:taken]), sum(sizes[:taken]), layers[taken:])
 
     def exists(self) -> bool:
-        """Whether anything has been published yet."""
-        return next(self._versions.newest_first(), None) is not None
+        """Whether any batch has been stored yet."""
+        return self._versions.exists()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        layers = [self._spark.read.parquet(version.path) for version in self._layers()]
-        if not layers:
-            raise FileNotFoundError("the stream has not written this table yet")
-        if len(layers) == 1:
-            return layers[0]
+        return self._merged(self._layers())
+
+
+class CurrentTable(LayeredTable):
+    """A newer row replaces an older one."""
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)]
         recency = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _age)"
         ranked = derive(reduce(DataFrame.unionByName, aged), {"_recency": recency})
         return ranked.where("_recency = 1").drop("_age", "_recency")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Make ``changes``, at most one row per key, current. Fits ``foreachBatch``."""
-        self._versions.publish(f"batch {batch_id}", changes.write.parquet)
-        if len(self._layers()) > self._max_layers:
-            self._versions.publish(SNAPSHOT, self.read().write.parquet)
+        """Make ``changes``, at most one row per key, current. A replayed batch changes nothing."""
+        self._add_layer(f"batch {batch_id}", changes)
+
+
+class TotalsTable(LayeredTable):
+    """All columns but the keys add up."""
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        sums = {name: f"sum({name})" for name in layers[0].columns if name not in self._keys}
+        return reduce(DataFrame.unionByName, layers).groupBy(self._keys).agg(*named(sums))
+
+    def add(self, totals: DataFrame, batch_id: int) -> None:
+        """Add a batch's ``totals``, at most one row per key. A replayed batch is skipped."""
+        label = f"batch {batch_id}"
+        if not self.exists() or self._versions.latest().label != label:
+            self._add_layer(label, totals)

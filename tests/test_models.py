@@ -93,6 +93,8 @@ def test_training_without_churners_predicts_no_churn(users, learner):
 def test_training_without_users_is_refused(users):
     with pytest.raises(ValueError, match="no users"):
         training_set(users.limit(0), FEATURES)
+    with pytest.raises(ValueError, match="no users"):
+        fit_glm(users.limit(0), ["signal"])
 
 
 def test_an_unlimited_forest_learns_its_training_rows(users):

@@ -54,6 +54,12 @@ def test_runs_share_a_folder_but_not_a_run_id(spark, small_dir, out):
     assert labels_under(spark, out / "models") == ["churn-2017-01", "churn-2017-02"]
 
 
+def test_a_month_without_users_finishes_no_stage(spark, small_dir, out):
+    with pytest.raises(ValueError, match="expires in 1990-01"):
+        retrain_and_publish(spark, small_dir, str(out), target_month=Month(1990, 1))
+    assert labels_under(spark, out / "runs/1990-01") == []
+
+
 def test_a_run_id_cannot_leave_the_output_folder(spark, small_dir, out):
     with pytest.raises(ValueError, match="run id"):
         retrain_and_publish(spark, small_dir, str(out), run_id="../elsewhere")

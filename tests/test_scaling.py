@@ -12,6 +12,7 @@ from lapsewise.operators.tallies import expand_copies
 from lapsewise.periods import TARGET_MONTH
 from lapsewise.plans.extracts.jobs import logs_in_range
 from lapsewise.plans.labels.jobs import BACKFILL_MONTHS
+from lapsewise.sources.schemas import PAYMENTS
 from lapsewise.sources.tables import read_table, read_tables
 from tests.helpers import physical_plan, settings
 
@@ -83,6 +84,12 @@ def test_a_hot_key_is_numbered_by_many_tasks(skewed):
     assert largest_task_share(number_rows(skewed, ["msno"], ["msno"], "n").where("n > 0")) < 0.2
 
 
+def test_a_hot_users_history_is_not_merged_back_into_one_task(spark, skewed):
+    details = [f"1 AS {name}" for name in ("release_no", *PAYMENTS.names[1:])]
+    history = payments.payment_history(skewed.selectExpr("msno", *details))
+    assert largest_task_share(history.where("txn_no > 0")) < 0.2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_mass_of_copies_is_expanded_by_many_tasks(spark):
     one_row = spark.range(1).selectExpr("id", "200000L AS copies")

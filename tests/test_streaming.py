@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewise.streaming import jobs
-from lapsewise.streaming.tables import CurrentTable
+from lapsewise.streaming.tables import CurrentTable, TotalsTable
 from tests.awkward import awkward_tables
 from tests.helpers import assert_same_rows, by_user, defined, log, payment, write_tables
 
@@ -48,6 +48,23 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, tmp_path
     assert by_user(summary, "valid_rows") == {"a": 3}
 
 
+def test_sums_of_a_replayed_batch_are_added_once(spark, tmp_path, out, monkeypatch):
+    add = TotalsTable.add
+
+    def add_and_stop(table, totals, batch_id):
+        add(table, totals, batch_id)
+        if batch_id == 1:
+            raise InterruptedError
+
+    for day in (20170102, 20170103, 20170104):
+        data_dir = write_tables(tmp_path, user_logs=[log("a", day)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TotalsTable, "add", add_and_stop)
+        jobs.stream_weekly_activity(spark, data_dir, str(out), files_per_batch=1)
+    weeks = jobs.stream_weekly_activity(spark, data_dir, str(out), files_per_batch=1)
+    assert by_user(weeks, "log_rows") == {"a": 3}
+
+
 def test_late_payments_revise_a_label_both_ways(spark, tmp_path, out):
     def after_arrival_of(made: int, expires: int) -> list[tuple]:
         data_dir = write_tables(tmp_path, payments=[payment("a", made, expires)])
@@ -89,3 +106,14 @@ def test_snapshots_keep_the_layers_of_a_current_table_few(spark, out):
         table.upsert(spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS x"), batch)
         assert len(table.read().inputFiles()) <= 2
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+
+
+def test_merging_recent_layers_leaves_a_large_old_one_alone(spark, out):
+    table = TotalsTable(spark, str(out), ["id"], max_layers=3)
+    files = []
+    for batch in range(7):
+        table.add(spark.range(0, 2, 1, 1).selectExpr("id", "id + 1 AS x"), batch)
+        files.append(set(table.read().inputFiles()))
+    assert list(map(len, files)) == [1, 2, 3, 1, 2, 3, 2]
+    assert files[3] < files[6]
+    assert dict(table.read().collect()) == {0: 7, 1: 14}
