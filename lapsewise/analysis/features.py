@@ -1,54 +1,52 @@
-"""How the model's features relate to churn and to each other."""
+"""How the full feature table's columns relate to churn and to each other."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.features.labels import STATUS_NAMES
 from lapsewise.features.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from lapsewise.functions.columns import derive, literal, named, only_if
+from lapsewise.functions.columns import named
+from lapsewise.functions.numbers import if_below
 from lapsewise.operators.correlation import correlations
+from lapsewise.operators.density import kernel_density
 from lapsewise.operators.quantiles import box_stats
-from lapsewise.operators.reshape import count_crosstab, to_long
-from lapsewise.operators.statistics import kernel_density
+from lapsewise.operators.reshape import count_crosstab, stack_named, to_categories
 
 HIGH_CORRELATION = 0.8
-
-# Memberships of a thousand days or more come from mistyped expiries and would flatten the curve.
-TENURE_FEATURES = {
-    "membership_days": only_if("membership_days < 1000", "membership_days"),
-    "register_member_sub": "register_member_sub",
-}
+# Longer memberships come from mistyped expiries and would flatten the curve.
+MEMBERSHIP_DAYS_LIMIT = 1000
 
 
 def feature_boxes(users: DataFrame) -> DataFrame:
-    """Box-plot statistics of every numeric feature of the full table, per label."""
-    values = to_long(users, ["is_churn"], NUMERIC_FEATURES, "feature")
+    """Box-plot statistics of every numeric feature, per label."""
+    values = users.unpivot("is_churn", NUMERIC_FEATURES, "feature", "value")
     return box_stats(values, ["feature", "is_churn"], "value", "users")
 
 
 def feature_crosstabs(users: DataFrame) -> DataFrame:
-    """Retained and churned users per category of every categorical feature of the full table."""
-    as_text = derive(users, {name: f"string({name})" for name in CATEGORICAL_FEATURES})
-    values = to_long(as_text, ["is_churn"], CATEGORICAL_FEATURES, "feature")
-    categories = values.withColumnRenamed("value", "category")
+    """Retained and churned users per category of every categorical feature."""
+    categories = to_categories(users, ["is_churn"], CATEGORICAL_FEATURES, "feature")
     return count_crosstab(categories, ["feature", "category"], "is_churn", STATUS_NAMES)
 
 
 def tenure_densities(users: DataFrame) -> DataFrame:
-    """Per label, the density of each of the ``TENURE_FEATURES``, each on a grid of its own."""
-    tenures = checkpoint(users.select("is_churn", *named(TENURE_FEATURES)))
-
-    def curves(feature: str) -> DataFrame:
-        values = to_long(tenures, ["is_churn"], [feature], "feature")
-        return kernel_density(values, ["feature", "is_churn"], "value")
-
-    drawn = concurrently(users.sparkSession, [partial(curves, name) for name in TENURE_FEATURES])
-    return reduce(DataFrame.union, drawn).withColumnRenamed("point", "days")
+    """Per label, the densities of membership days and of the wait until the first payment."""
+    features = {
+        "membership_days": if_below("membership_days", MEMBERSHIP_DAYS_LIMIT),
+        "register_member_sub": "register_member_sub",
+    }
+    tenures = checkpoint(users.select("is_churn", *named(features)))
+    curves = concurrently(
+        users.sparkSession,
+        [partial(kernel_density, tenures, ["is_churn"], name) for name in features],
+    )
+    return stack_named(dict(zip(features, curves)), "feature").withColumnRenamed("point", "days")
 
 
 def correlated_features(users: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:
     """The correlation of every two numeric features; ``is_high`` marks those above a threshold."""
     pairs = correlations(users, NUMERIC_FEATURES, "users")
-    return derive(pairs, {"is_high": f"coalesce(r > {literal(threshold)}, false)"})
+    return pairs.withColumn("is_high", F.coalesce(F.col("r") > threshold, F.lit(False)))

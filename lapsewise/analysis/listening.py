@@ -2,38 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
 from lapsewise.features.members import ATTRIBUTES
-from lapsewise.functions.columns import derive, named, only_if, recode
+from lapsewise.functions.columns import named, recode
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
-from lapsewise.functions.numbers import floored
+from lapsewise.functions.numbers import as_double, floored, if_below, whole_quotient
+from lapsewise.operators.density import kernel_density
 from lapsewise.operators.joins import attach_labels, join_users, restrict_to_users
 from lapsewise.operators.quantiles import QUARTILES, box_stats, user_medians
 from lapsewise.operators.ranking import top_rows
-from lapsewise.operators.reshape import dated_rows, densify, to_long
+from lapsewise.operators.reshape import dated_rows, densify, stack, to_long
 from lapsewise.operators.sketches import (
     approx_quantiles,
     distinct_sketches,
     merge_distinct_sketches,
 )
-from lapsewise.operators.statistics import CHURN_COUNTS, histogram, kernel_density, with_churn_rate
+from lapsewise.operators.statistics import churn_counts, histogram, with_churn_rate
 from lapsewise.periods import Calendar
 from lapsewise.sources.schemas import COUNTERS, METRICS, PLAY_BANDS
 
-# Overflowed timers log absurd values of either sign. A day has 86,400 seconds.
-IS_JUNK_SECONDS = "(total_secs > 1e10 OR total_secs < -1e10)"
-CREDIBLE_SECONDS = only_if("abs(total_secs) < 1e5", "total_secs")
+# A day has 86,400 seconds. Overflowed timers log absurd values of either sign.
+CREDIBLE_SECONDS_LIMIT = 1e5
+JUNK_SECONDS_LIMIT = 1e10
 
 TOP_USERS = 1000
 TOP_EXTREMES = 4
 
-DAILY_MEDIANS = {
-    **{counter.replace("num_", "med_"): counter for counter in COUNTERS},
-    "med_secs": CREDIBLE_SECONDS,
-}
+PLAY_MEDIANS = {counter.replace("num_", "med_"): counter for counter in COUNTERS}
+DAILY_MEDIANS = (*PLAY_MEDIANS, "med_secs")
+
 # A user's mean enters the box plot only below these limits.
 BOX_PLOT_LIMITS = {"total_secs": 10_000, "num_unq": 100, "num_100": 100}
 
@@ -43,6 +43,15 @@ DAILY_PLAYS_BANDWIDTH = 0.1
 MEDIAN_PLAYS_BANDWIDTH = 0.2
 
 
+def has_junk_seconds() -> Column:
+    """True for a log whose timer overflowed. Parquet can apply this test while scanning."""
+    return ~F.col("total_secs").between(-JUNK_SECONDS_LIMIT, JUNK_SECONDS_LIMIT)
+
+
+def _credible_seconds() -> Column:
+    return F.when(F.abs("total_secs") < CREDIBLE_SECONDS_LIMIT, F.col("total_secs"))
+
+
 def most_active(log_counts: DataFrame, members: DataFrame, count: int = TOP_USERS) -> DataFrame:
     """The ``count`` users with the most ``log_rows``, with any member details they have."""
     top = checkpoint(top_rows(log_counts, [F.desc("log_rows"), "msno"], count, "activity_rank"))
@@ -52,18 +61,18 @@ def most_active(log_counts: DataFrame, members: DataFrame, count: int = TOP_USER
 
 def extreme_seconds(logs: DataFrame, count: int = TOP_EXTREMES) -> DataFrame:
     """The ``count`` largest junk listening times, and how many junk values there are in all."""
-    junk = logs.where(IS_JUNK_SECONDS).select("total_secs")
+    junk = logs.where(has_junk_seconds()).select("total_secs")
     return top_rows(junk, [F.desc("total_secs")], count, "extreme_rank").select(
-        "extreme_rank", "total_secs", junk.selectExpr("count(*)").scalar().alias("extreme_rows")
+        "extreme_rank", "total_secs", junk.agg(F.count("*")).scalar().alias("extreme_rows")
     )
 
 
 def play_histograms(logs: DataFrame, bin_width: float = PLAYS_BIN_WIDTH) -> DataFrame:
     """A log-scale histogram of each counter's daily values."""
-    values = logs.selectExpr(f"posexplode(array({', '.join(COUNTERS)})) AS (position, plays)")
-    return histogram(values, ["position"], "plays", bin_width, log_scale=True).selectExpr(
-        f"{recode('position', dict(enumerate(COUNTERS)))} AS counter",
-        "position + 1 AS counter_order",
+    values = logs.select(F.posexplode(F.array(*COUNTERS)).alias("position", "plays"))
+    return histogram(values, ["position"], "plays", bin_width, log_scale=True).select(
+        recode("position", dict(enumerate(COUNTERS))).alias("counter"),
+        (F.col("position") + 1).alias("counter_order"),
         "bin_no",
         "row_count",
         "share",
@@ -72,8 +81,8 @@ def play_histograms(logs: DataFrame, bin_width: float = PLAYS_BIN_WIDTH) -> Data
 
 def daily_seconds_density(logs: DataFrame) -> DataFrame:
     """The smoothed log-scale distribution of credible daily listening times."""
-    seconds = logs.selectExpr("'total_secs' AS metric", f"{CREDIBLE_SECONDS} AS seconds")
-    curve = kernel_density(seconds, ["metric"], "seconds", log_scale=True)
+    tagged = logs.withColumn("metric", F.lit("total_secs"))
+    curve = kernel_density(tagged, ["metric"], _credible_seconds(), log_scale=True)
     return curve.withColumnRenamed("point", "log_secs")
 
 
@@ -86,15 +95,18 @@ def play_band_densities(logs: DataFrame) -> DataFrame:
 
 def churn_by_log_count(log_counts: DataFrame, labels: DataFrame) -> DataFrame:
     """Users per number of ``log_rows``, and the labelled ones' churn rate with its interval."""
-    sizes = named({"all_users": "count(*)", **CHURN_COUNTS})
-    return with_churn_rate(log_counts.join(labels, "msno", "left").groupBy("log_rows").agg(*sizes))
+    per_count = log_counts.join(labels, "msno", "left").groupBy("log_rows")
+    return with_churn_rate(per_count.agg(F.count("*").alias("all_users"), *churn_counts()))
 
 
 def daily_medians(
-    logs: DataFrame, labels: DataFrame, columns: Sequence[str] = tuple(DAILY_MEDIANS)
+    logs: DataFrame, labels: DataFrame, columns: Sequence[str] = DAILY_MEDIANS
 ) -> DataFrame:
     """The listed ``DAILY_MEDIANS`` of each labelled user who has logs."""
-    return user_medians(logs, labels, {name: DAILY_MEDIANS[name] for name in columns})
+    if not set(columns) <= set(DAILY_MEDIANS):
+        raise ValueError(f"the medians are {', '.join(DAILY_MEDIANS)}")
+    values = {**PLAY_MEDIANS, "med_secs": _credible_seconds()}
+    return user_medians(logs, labels, {name: values[name] for name in columns})
 
 
 def median_density(
@@ -108,8 +120,7 @@ def median_density(
 
 def median_play_densities(medians: DataFrame) -> DataFrame:
     """Per counter and label, the smoothed log-scale distribution of users' ``daily_medians``."""
-    counters = [name for name, source in DAILY_MEDIANS.items() if source in COUNTERS]
-    plays = to_long(medians, ["is_churn"], counters, "measure")
+    plays = to_long(medians, ["is_churn"], PLAY_MEDIANS, "measure")
     curves = kernel_density(
         plays, ["measure", "is_churn"], "value", MEDIAN_PLAYS_BANDWIDTH, log_scale=True
     )
@@ -118,17 +129,14 @@ def median_play_densities(medians: DataFrame) -> DataFrame:
 
 def listening_profiles(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each labelled listener's number of logs and mean of every metric."""
-    profile = {"log_count": "count(*)", **{f"{name}_mean": f"avg({name})" for name in METRICS}}
+    profile = {"log_count": F.count("*"), **{f"{name}_mean": F.avg(name) for name in METRICS}}
     return labels.join(logs.groupBy("msno").agg(*named(profile)), "msno")
 
 
 def listening_boxes(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """Box-plot statistics of users' log count and mean listening, per label."""
-    means = {
-        name: only_if(f"{name}_mean < {limit}", f"{name}_mean")
-        for name, limit in BOX_PLOT_LIMITS.items()
-    }
-    users = derive(listening_profiles(logs, labels), means)
+    means = {name: if_below(f"{name}_mean", limit) for name, limit in BOX_PLOT_LIMITS.items()}
+    users = listening_profiles(logs, labels).withColumns(means)
     values = to_long(users, ["is_churn"], ["log_count", *means], "measure")
     return box_stats(values, ["measure", "is_churn"], "value", "users")
 
@@ -143,40 +151,43 @@ def cohort_trend(
     """
     listeners = logs.where(is_real_date("log_date")).select("msno").distinct()
     cohort = checkpoint(join_users(labels, members.select("msno"), listeners))
-    sizes = cohort.groupBy("is_churn").agg(*named({"users": "count(*)"}))
+    sizes = cohort.groupBy("is_churn").agg(F.count("*").alias("users"))
 
     in_range = logs.where(coded_between("log_date", calendar.origin, calendar.last_day))
     totals = (
         attach_labels(dated_rows(in_range.select("msno", "log_date", metric), "log_date"), cohort)
-        .groupBy("is_churn", *named({"log_date": period_start("log_date", calendar.unit)}))
-        .agg(*named({"total": f"sum(double({floored(metric)}))"}))
+        .groupBy("is_churn", period_start("log_date", calendar.unit).alias("log_date"))
+        .agg(F.sum(as_double(floored(metric))).alias("total"))
     )
-    name = metric.removeprefix("num_")
-    return densify(totals, sizes, "log_date", calendar).selectExpr(
+    name, total, users = metric.removeprefix("num_"), F.col("total"), F.col("users")
+    usual_total = F.avg(total).over(Window.partitionBy("is_churn"))
+    return densify(totals, sizes, "log_date", calendar).select(
         "is_churn",
         "log_date",
-        "users",
-        f"total / users AS mean_{name}",
-        f"(total - avg(total) OVER (PARTITION BY is_churn)) / users AS centered_{name}",
+        users,
+        (total / users).alias(f"mean_{name}"),
+        ((total - usual_total) / users).alias(f"centered_{name}"),
     )
 
 
 def approx_active_users(logs: DataFrame) -> DataFrame:
     """Rows and estimated distinct listeners per month and overall."""
-    dated = logs.where(is_real_date("log_date")).selectExpr("msno", "log_date div 100 AS month")
-    months = checkpoint(distinct_sketches(dated, ["month"], "msno"))
-    name = "format_string('%04d-%02d', month div 100, month % 100)"
-    return months.unionByName(merge_distinct_sketches(months), allowMissingColumns=True).selectExpr(
-        f"IF(month IS NULL, 'all', {name}) AS log_month",
-        "row_count AS log_rows",
-        "hll_sketch_estimate(sketch) AS active_users",
+    dated = logs.where(is_real_date("log_date"))
+    monthly = dated.withColumn("month", whole_quotient("log_date", 100))
+    months = checkpoint(distinct_sketches(monthly, ["month"], "msno"))
+    month = F.col("month")
+    month_name = F.format_string("%04d-%02d", whole_quotient(month, 100), month % 100)
+    return stack([months, merge_distinct_sketches(months)]).select(
+        F.when(month.isNull(), "all").otherwise(month_name).alias("log_month"),
+        F.col("row_count").alias("log_rows"),
+        F.hll_sketch_estimate("sketch").alias("active_users"),
     )
 
 
 def approx_quartiles(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """Estimated quartiles of each metric per label."""
     labelled = attach_labels(logs.drop("log_date"), labels)
-    quartiles = {name: f"quantiles[{position}]" for position, name in enumerate(QUARTILES)}
+    quartiles = {name: F.get("quantiles", position) for position, name in enumerate(QUARTILES)}
     return approx_quantiles(labelled, ["is_churn"], METRICS, QUARTILES.values()).select(
         "is_churn", F.col("column_name").alias("metric"), "value_count", *named(quartiles)
     )

@@ -1,15 +1,16 @@
 """Who the members are, and how churn differs between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapsewise.features.labels import STATUS_NAMES
-from lapsewise.functions.columns import derive
+from lapsewise.features.members import STATED_GENDERS
+from lapsewise.operators.density import kernel_density
 from lapsewise.operators.quantiles import box_stats, exact_quantiles
-from lapsewise.operators.reshape import count_crosstab, to_long
+from lapsewise.operators.reshape import count_crosstab, to_categories
 from lapsewise.operators.statistics import (
     churn_counts,
     ecdf,
-    kernel_density,
     rank_categories,
     rank_sum_test,
     with_churn_rate,
@@ -17,31 +18,42 @@ from lapsewise.operators.statistics import (
 )
 
 # Ages are self-reported: 0 means "not given", and the extremes are typing errors.
-HAS_AGE = "bd > 0 AND bd < 100"
-HAS_CREDIBLE_AGE = "bd > 10 AND bd < 100"
-# Channel 13 has too few members to be broken down further.
-HAS_COMMON_CHANNEL = "registered_via != 13"
+STATED_AGES = range(1, 100)
+CREDIBLE_AGES = range(11, 100)
+BOX_PLOT_AGES = range(11, 65)
+AGE_BANDWIDTH = 1.0
+
+# This channel has too few members to be broken down further.
+RARE_CHANNEL = 13
 
 DEMOGRAPHICS = ("gender", "city", "registered_via")
-AGE_BANDWIDTH = 1.0
-BOX_PLOT_AGE_LIMIT = 65
+_CITY_AND_CHANNEL = ["city", "registered_via"]
+
+
+def aged(members: DataFrame, ages: range) -> DataFrame:
+    """The members whose age lies in the range."""
+    return members.where(F.col("bd").between(ages[0], ages[-1]))
+
+
+def comparable_members(members: DataFrame) -> DataFrame:
+    """The members of credible age who registered through a common channel."""
+    return aged(members, CREDIBLE_AGES).where(F.col("registered_via") != RARE_CHANNEL)
 
 
 def _labelled_ages(members: DataFrame, labels: DataFrame) -> DataFrame:
-    return members.where(HAS_AGE).join(labels, "msno")
+    return aged(members, STATED_AGES).join(labels, "msno")
 
 
 def churn_by_demographic(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The ranked churn rate, with its interval, per gender, city and registration channel."""
-    as_text = {name: f"string({name})" for name in DEMOGRAPHICS}
-    labelled = derive(members.join(labels, "msno"), as_text)
-    categories = (
-        to_long(labelled, ["is_churn"], DEMOGRAPHICS, "attribute")
-        .where("value != ''")
-        .withColumnRenamed("value", "category")
+    counts = (
+        to_categories(members.join(labels, "msno"), ["is_churn"], DEMOGRAPHICS, "attribute")
+        .where(F.col("category") != "")
+        .groupBy("attribute", "category")
+        .agg(*churn_counts())
     )
-    counts = churn_counts(categories, ["attribute", "category"])
-    rates = with_churn_rate(rank_categories(counts, "churners / users", "churn_rank"))
+    ranked = rank_categories(counts, F.col("churners") / F.col("users"), "churn_rank")
+    rates = with_churn_rate(ranked)
     return rates.select(*counts.columns, "churn_pct", "lower_pct", "upper_pct", "churn_rank")
 
 
@@ -53,30 +65,27 @@ def gender_by_label(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def male_share(members: DataFrame) -> DataFrame:
     """The share of men, with its interval, per city and registration channel."""
-    stated = members.where(
-        f"{HAS_CREDIBLE_AGE} AND {HAS_COMMON_CHANNEL} AND city IS NOT NULL"
-        " AND gender IN ('male', 'female')"
-    )
-    counts = count_crosstab(
-        stated, ["city", "registered_via"], "gender", {"male": "males", "female": "females"}
+    stated = comparable_members(members).where(
+        F.isnotnull("city") & F.col("gender").isin(*STATED_GENDERS)
     )
-    counts = derive(counts, {"stated": "males + females"})
-    return with_rate_interval(counts, "males", "stated", "male_pct").drop("stated")
+    headings = {"male": "males", "female": "females"}
+    males, females = map(F.col, headings.values())
+    counts = count_crosstab(stated, _CITY_AND_CHANNEL, "gender", headings)
+    return with_rate_interval(counts, males, males + females, "male_pct")
 
 
 def median_age(members: DataFrame) -> DataFrame:
     """The exact median age per city and registration channel."""
-    places = ["city", "registered_via"]
-    placed = members.where(HAS_CREDIBLE_AGE).dropna(subset=places)
-    medians = exact_quantiles(placed, places, "bd", {"median_age": 0.5})
+    placed = aged(members, CREDIBLE_AGES).dropna(subset=_CITY_AND_CHANNEL)
+    medians = exact_quantiles(placed, _CITY_AND_CHANNEL, "bd", {"median_age": 0.5})
     return medians.withColumnRenamed("value_count", "users")
 
 
 def age_boxes_by_city(members: DataFrame) -> DataFrame:
     """Box-plot statistics of age per city; ``age_rank`` 1 is the city with the highest median."""
-    aged = members.where(f"{HAS_CREDIBLE_AGE} AND bd < {BOX_PLOT_AGE_LIMIT} AND city IS NOT NULL")
-    boxes = box_stats(aged, ["city"], "bd", "users")
-    return derive(boxes, {"age_rank": "row_number() OVER (ORDER BY median_value DESC, city)"})
+    boxes = box_stats(aged(members, BOX_PLOT_AGES).dropna(subset="city"), ["city"], "bd", "users")
+    oldest_first = Window.orderBy(F.desc("median_value"), "city")
+    return boxes.withColumn("age_rank", F.row_number().over(oldest_first))
 
 
 def age_ecdf(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -97,5 +106,5 @@ def age_density_by_label(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def age_density_by_channel(members: DataFrame) -> DataFrame:
     """The smoothed age distribution of each registration channel's members."""
-    aged = members.where(f"{HAS_CREDIBLE_AGE} AND registered_via IS NOT NULL")
-    return kernel_density(aged, ["registered_via"], "bd").withColumnRenamed("point", "age")
+    placed = aged(members, CREDIBLE_AGES).dropna(subset="registered_via")
+    return kernel_density(placed, ["registered_via"], "bd").withColumnRenamed("point", "age")

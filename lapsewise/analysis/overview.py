@@ -2,89 +2,84 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.analysis.listening import IS_JUNK_SECONDS
+from lapsewise.analysis.listening import has_junk_seconds
 from lapsewise.execution import concurrently
-from lapsewise.features.payments import PLAN_DETAILS
+from lapsewise.features.payments import DATES, PLAN_DETAILS
 from lapsewise.functions.aggregates import COPIES
-from lapsewise.functions.columns import derive, literal, only_if
 from lapsewise.functions.dates import is_real_date
-from lapsewise.functions.payments import DISCOUNT, IS_OVERPAID
+from lapsewise.functions.payments import discount, is_overpaid
 from lapsewise.operators.profiling import profile, rule_failures
-from lapsewise.operators.reshape import to_long, with_dates
+from lapsewise.operators.reshape import stack, stack_named, to_long, with_dates
 from lapsewise.operators.statistics import category_counts, frequency_table
 from lapsewise.operators.tallies import tally
 
-
-def _bad_dates(*columns: str) -> dict[str, str]:
-    return {f"bad_{column}": f"NOT {is_real_date(column)}" for column in columns}
-
-
-QUALITY_RULES = {
-    "members": {
-        **_bad_dates("registration_init_time"),
-        "bad_age": "bd <= 0 OR bd > 100",
-        "empty_gender": "gender = ''",
-    },
-    "payments": {
-        **_bad_dates("transaction_date", "membership_expire_date"),
-        "overpaid": IS_OVERPAID,
-    },
-    "user_logs": {**_bad_dates("log_date"), "junk_seconds": IS_JUNK_SECONDS},
-}
-
 # Months of the year are compared over whole years only. Both bounds are exclusive.
 WHOLE_YEARS_BEFORE = date(2017, 1, 1)
 WHOLE_YEARS_AFTER = {"registration": date(2004, 12, 31), "expiry": date(2015, 1, 1)}
 
 
-def _stack_named(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = [frame.selectExpr(f"{literal(key)} AS {name}", "*") for key, frame in frames.items()]
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The profile of every numeric column of the named tables."""
     spark = next(iter(tables.values())).sparkSession
     profiles = concurrently(spark, [partial(profile, table) for table in tables.values()])
-    return _stack_named("table_name", dict(zip(tables, profiles)))
+    return stack_named(dict(zip(tables, profiles)), "table_name")
+
+
+def _bad_dates(*columns: str) -> dict[str, Column]:
+    return {f"bad_{column}": ~is_real_date(column) for column in columns}
+
+
+def quality_rules() -> dict[str, dict[str, Column]]:
+    """Per table, the faults to look for beside missing values. A null has none of them."""
+    return {
+        "members": {
+            **_bad_dates("registration_init_time"),
+            "bad_age": ~F.col("bd").between(1, 100),
+            "empty_gender": F.col("gender") == "",
+        },
+        "payments": {**_bad_dates(*DATES), "overpaid": is_overpaid()},
+        "user_logs": {**_bad_dates("log_date"), "junk_seconds": has_junk_seconds()},
+    }
 
 
 def quality_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls per column and breaches of ``QUALITY_RULES`` in the named tables."""
-    failures = {name: rule_failures(tables[name], QUALITY_RULES.get(name, {})) for name in tables}
-    return _stack_named("table_name", failures)
+    """Nulls per column and breaches of the ``quality_rules`` in the named tables."""
+    rules = quality_rules()
+    failures = {name: rule_failures(rows, rules.get(name, {})) for name, rows in tables.items()}
+    return stack_named(failures, "table_name")
 
 
 def category_frequencies(members: DataFrame, payments: DataFrame, labels: DataFrame) -> DataFrame:
     """The ranked frequency table of every categorical attribute."""
-    discounted = derive(payments, {"discount_amount": DISCOUNT})
+    discounted = payments.withColumn("discount_amount", discount())
     counts = [
         category_counts(members, {"gender": "NA", "city": "unknown", "registered_via": "unknown"}),
         category_counts(labels, {"is_churn": "unknown"}),
         category_counts(discounted, dict.fromkeys([*PLAN_DETAILS, "discount_amount"], "unknown")),
     ]
-    return frequency_table(reduce(DataFrame.unionByName, counts))
+    return frequency_table(stack(counts))
 
 
 def calendar_volume(rows: DataFrame, column: str, after: date | None, before: date) -> DataFrame:
     """Rows per day, per weekday and, between two exclusive bounds, per month of the year."""
-    is_pooled = f"day < {literal(before)}" + (f" AND day > {literal(after)}" if after else "")
+    day = F.col(column)
+    is_pooled = (day < before) & (day > after) if after else day < before
     buckets = {
-        "day": "string(day)",
-        "weekday": "dayname(day)",
-        "month": only_if(is_pooled, "monthname(day)"),
+        "day": day.cast("string"),
+        "weekday": F.dayname(day),
+        "month": F.when(is_pooled, F.monthname(day)),
     }
-    days = with_dates(tally(rows, F.expr(f"{column} AS day")), "day")
+    days = with_dates(tally(rows, column), column).withColumns(buckets)
     return (
-        to_long(derive(days, buckets), [COPIES], list(buckets), "calendar_unit")
-        .where("value IS NOT NULL")
-        .groupBy("calendar_unit", F.expr("value AS bucket"))
-        .agg(F.expr(f"sum({COPIES}) AS row_count"))
+        to_long(days, [COPIES], buckets, "calendar_unit")
+        .where(F.isnotnull("value"))
+        .groupBy("calendar_unit", F.col("value").alias("bucket"))
+        .agg(F.sum(COPIES).alias("row_count"))
     )
 
 
@@ -100,4 +95,4 @@ def calendar_counts(members: DataFrame, payments: DataFrame, logs: DataFrame) ->
         name: calendar_volume(rows, column, WHOLE_YEARS_AFTER.get(name), WHOLE_YEARS_BEFORE)
         for name, (rows, column) in series.items()
     }
-    return _stack_named("series", volumes)
+    return stack_named(volumes, "series")

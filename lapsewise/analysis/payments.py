@@ -1,14 +1,15 @@
 """How users pay, and how that relates to churn and listening."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapsewise.analysis.members import HAS_COMMON_CHANNEL, HAS_CREDIBLE_AGE
+from lapsewise.analysis.members import comparable_members
 from lapsewise.execution import checkpoint
 from lapsewise.features.payments import payment_habits
-from lapsewise.functions.aggregates import COPIES, or_zero
-from lapsewise.functions.columns import named, only_if
+from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.dates import is_real_date
-from lapsewise.functions.payments import DISCOUNT
+from lapsewise.functions.numbers import if_below, or_zero
+from lapsewise.functions.payments import discount
 from lapsewise.operators.joins import join_lookup, join_users
 from lapsewise.operators.quantiles import box_stats, exact_quantiles
 from lapsewise.operators.ranking import value_codes
@@ -28,34 +29,33 @@ def payment_mix(payments: DataFrame) -> DataFrame:
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """One row: the table's size and date span, its net discount, and how prices were met."""
-    real_date = only_if(is_real_date("transaction_date"), "transaction_date")
-    totals = {
-        "row_count": "count(*)",
-        "first_date": f"min({real_date})",
-        "last_date": f"max({real_date})",
-        "net_discount": or_zero(f"sum({DISCOUNT})"),
-        "same_rows": f"count_if({DISCOUNT} = 0)",
-        "discounted_rows": f"count_if({DISCOUNT} > 0)",
-        "overpaid_rows": f"count_if({DISCOUNT} < 0)",
-    }
-    return with_dates(payments.agg(*named(totals)), "first_date", "last_date")
+    made = F.when(is_real_date("transaction_date"), F.col("transaction_date"))
+    saving = discount()
+    totals = payments.agg(
+        F.count("*").alias("row_count"),
+        F.min(made).alias("first_date"),
+        F.max(made).alias("last_date"),
+        or_zero(F.sum(saving)).alias("net_discount"),
+        F.count_if(saving == 0).alias("same_rows"),
+        F.count_if(saving > 0).alias("discounted_rows"),
+        F.count_if(saving < 0).alias("overpaid_rows"),
+    )
+    return with_dates(totals, "first_date", "last_date")
 
 
 def churn_by_habit(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """The churn rate, with its interval, per usual value of each of the ``PAYMENT_TERMS``."""
     habits = payment_habits(payments, PAYMENT_TERMS).join(labels, "msno")
-    return with_churn_rate(churn_counts(habits, ["attribute", "habit"]))
+    return with_churn_rate(habits.groupBy("attribute", "habit").agg(*churn_counts()))
 
 
 def spending_boxes(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """Box-plot statistics of users' total paid and mean plan length, per label."""
-    plan_days = "avg(payment_plan_days)"
-    measures = {
-        "total_paid": "sum(actual_amount_paid)",
-        "mean_plan_days": only_if(f"{plan_days} < {BOX_PLOT_PLAN_DAYS_LIMIT}", plan_days),
-    }
-    users = payments.groupBy("msno").agg(*named(measures)).join(labels, "msno")
-    values = to_long(users, ["is_churn"], list(measures), "measure")
+    spending = payments.groupBy("msno").agg(
+        F.sum("actual_amount_paid").alias("total_paid"),
+        if_below(F.avg("payment_plan_days"), BOX_PLOT_PLAN_DAYS_LIMIT).alias("mean_plan_days"),
+    )
+    values = to_long(spending.join(labels, "msno"), ["is_churn"], spending.columns[1:], "measure")
     return box_stats(values, ["measure", "is_churn"], "value", "users")
 
 
@@ -68,11 +68,10 @@ def activity_by_method(
     extreme accounts. Each payment counts once. ``log_counts`` is read twice.
     """
     levels = checkpoint(value_codes(log_counts, "log_rows", "level"))
-    channels = members.where(f"{HAS_CREDIBLE_AGE} AND {HAS_COMMON_CHANNEL}")
     terms = ["payment_method_id", "is_auto_renew"]
     payers = join_users(
         join_lookup(log_counts, levels, ["log_rows"]),
-        channels,
+        comparable_members(members),
         labels,
         tally(payments.dropna(subset=terms), "msno", *terms),
     )

@@ -3,51 +3,59 @@
 By window: a user whose plan expires in the target month churns unless a payment made in that month
 or the grace month carries them into the grace month.
 
-By gap: a user churns unless they extend their plan within 30 days of its expiry.
+By gap: a user's anchor is their latest purchase made before the target month and expiring in it.
+They churn unless it is renewed by a purchase that is no older, comes less than 30 days after the
+expiry, and expires later. A purchase is a payment with two real dates that is no cancellation.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
-from lapsewise.functions.columns import derive, flag, literal, named, only_if, recode
+from lapsewise.functions.columns import flag, named, recode
 from lapsewise.functions.dates import coded_between, days_between, month_number, month_start
-from lapsewise.functions.payments import IS_COMPLETE, expires_in
+from lapsewise.functions.numbers import bit_at, floored, has_bit
+from lapsewise.functions.payments import expires_in, is_complete
 from lapsewise.operators.joins import join_lookup, restrict_to_users
-from lapsewise.operators.reshape import dated_rows
+from lapsewise.operators.reshape import dated_rows, stack
 from lapsewise.periods import ONE_DAY, Month, date_code
 
 RENEWAL_DAYS = 30
 STATUS_NAMES = {0: "retained", 1: "churned"}
 
+_LONGEST_MONTH = 31
 
-def renews_into(target: Month, grace: Month) -> str:
+
+def _lasts_until(month: Month) -> Column:
+    return F.col("membership_expire_date") >= date_code(month.first_day)
+
+
+def renews_into(target: Month, grace: Month) -> Column:
     """True for a complete raw payment, made from the target month on, that reaches ``grace``."""
     made_in_time = coded_between("transaction_date", target.first_day, grace.last_day)
-    reaches_grace = f"membership_expire_date >= {date_code(grace.first_day)}"
-    return f"(is_cancel = 0 AND {made_in_time} AND {reaches_grace} AND {IS_COMPLETE})"
+    return (F.col("is_cancel") == 0) & made_in_time & _lasts_until(grace) & is_complete()
 
 
-def window_label_aggregates(target: Month, grace: Month | None = None) -> dict[str, str]:
+def window_label_aggregates(target: Month, grace: Month | None = None) -> list[Column]:
     """Per-user aggregates over raw payments: whether the user ``is_expiring``, and ``is_churn``."""
     grace = grace or target + 1
     if grace <= target:
         raise ValueError("the grace month must come after the target month")
-    return {
-        "is_expiring": f"bool_or({expires_in(target)})",
-        "is_churn": f"1 - max({flag(renews_into(target, grace))})",
-    }
+    return [
+        F.bool_or(expires_in(target)).alias("is_expiring"),
+        (1 - F.max(flag(renews_into(target, grace)))).alias("is_churn"),
+    ]
 
 
 def labels_by_window(payments: DataFrame, target: Month, grace: Month | None = None) -> DataFrame:
     """``is_churn`` for each user with an expiry in ``target``; by default grace follows it."""
     return (
-        payments.where(f"membership_expire_date >= {date_code(target.first_day)}")
+        payments.where(_lasts_until(target))
         .groupBy("msno")
-        .agg(*named(window_label_aggregates(target, grace)))
+        .agg(*window_label_aggregates(target, grace))
         .where("is_expiring")
         .drop("is_expiring")
     )
@@ -60,98 +68,104 @@ def expiring_cohort(payments: DataFrame, target: Month) -> DataFrame:
 
 
 def purchases(payments: DataFrame, first: Month, last: Month, renewal_days: int) -> DataFrame:
-    """The dated payments that can anchor or renew a plan expiring from ``first`` to ``last``."""
+    """The purchases that can anchor or renew a plan expiring from ``first`` to ``last``."""
     if renewal_days < 1:
         raise ValueError("renewal_days must be at least 1")
-    too_late = last.last_day + timedelta(days=renewal_days)
-    relevant = payments.where(
-        f"is_cancel = 0 AND membership_expire_date >= {date_code(first.first_day)}"
-        f" AND transaction_date < {date_code(too_late)}"
-    )
+    is_in_time = F.col("transaction_date") < date_code(last.last_day + timedelta(renewal_days))
+    relevant = payments.where((F.col("is_cancel") == 0) & _lasts_until(first) & is_in_time)
     return dated_rows(relevant, "transaction_date", "membership_expire_date")
 
 
-def _bearings(payments: DataFrame, months: Sequence[Month], renewal_days: int) -> DataFrame:
+def _purchases_per_month(
+    payments: DataFrame, months: Sequence[Month], renewal_days: int
+) -> DataFrame:
     """Each purchase once per target month in which it could anchor or renew a plan.
 
     ``made`` and ``expires`` count days from that month's first day.
     """
     first, last = min(months), max(months)
-    earliest_renewed = month_number(f"date_sub(transaction_date, {renewal_days - 1})")
-    reach = {
-        "expiry_month": month_number("membership_expire_date"),
-        "from_month": f"greatest({earliest_renewed}, {first.number})",
-    }
-    # As a filter, this test would be pushed below the date arithmetic and repeat all of it.
-    reached = only_if(
-        "from_month <= expiry_month", f"sequence(from_month, least(expiry_month, {last.number}))"
-    )
+    month, from_month, expiry_month = map(F.col, ["month", "from_month", "expiry_month"])
+    earliest_renewed = month_number(F.date_sub("transaction_date", renewal_days - 1))
+    reached = F.sequence(from_month, F.least(expiry_month, F.lit(last.number)))
     return (
-        derive(purchases(payments, first, last, renewal_days), reach)
-        .selectExpr("*", f"explode({reached}) AS month")
-        .where(f"month IN ({', '.join(str(month.number) for month in months)})")
-        .selectExpr("*", f"{month_start('month')} AS target_month")
-        .selectExpr(
+        purchases(payments, first, last, renewal_days)
+        .withColumn("from_month", F.greatest(earliest_renewed, F.lit(first.number)))
+        .withColumn("expiry_month", month_number("membership_expire_date"))
+        # As a filter, this test would be pushed below the date arithmetic and repeat all of it.
+        .withColumn("month", F.explode(F.when(from_month <= expiry_month, reached)))
+        .where(month.isin([target.number for target in months]))
+        .withColumn("target_month", month_start(month))
+        .select(
             "target_month",
             "msno",
-            "expiry_month > month AS outlasts",
-            f"{days_between('target_month', 'transaction_date')} AS made",
-            f"{days_between('target_month', 'membership_expire_date')} AS expires",
+            (expiry_month > month).alias("outlasts_month"),
+            days_between("target_month", "transaction_date").alias("made"),
+            days_between("target_month", "membership_expire_date").alias("expires"),
         )
     )
 
 
+def _renewal_evidence(renewal_days: int) -> list[Column]:
+    """Three aggregates over ``_purchases_per_month`` that settle a user's label for the month.
+
+    ``anchor`` packs the anchor's two days into one integer that sorts as the pair does.
+    ``renewed_early`` is the day of the latest purchase before the month that outlasts it.
+    ``renewed_days`` has a bit for each day of the month on which an expiry would be renewed by a
+    purchase made in the month or later.
+    """
+    made, expires, outlasts = map(F.col, ["made", "expires", "outlasts_month"])
+    is_before = made < 0
+    days_before_expiry = bit_at(F.least(expires, F.lit(_LONGEST_MONTH))) - 1
+    days_out_of_reach = bit_at(floored(made - (renewal_days - 1))) - 1
+    days_renewed = days_before_expiry.bitwiseAND(F.bitwise_not(days_out_of_reach))
+    return [
+        F.max(F.when(is_before & ~outlasts, made * _LONGEST_MONTH + expires)).alias("anchor"),
+        F.max(F.when(is_before & outlasts, made)).alias("renewed_early"),
+        F.bit_or(F.when(~is_before, days_renewed)).alias("renewed_days"),
+    ]
+
+
 def labels_by_gap(
     payments: DataFrame, months: Sequence[Month], renewal_days: int = RENEWAL_DAYS
 ) -> DataFrame:
     """``target_month``, ``msno``, ``anchor_date``, ``anchor_expiry`` and ``is_churn``.
 
-    A user's anchor is their latest purchase made before the month and expiring in it. It is renewed
-    by a purchase that is no older, comes less than ``renewal_days`` after the expiry, and expires
-    later.
-
-    That reads like a self-join, but three numbers per user and month settle it in one shuffle: the
-    anchor; the latest purchase before the month that outlasts it; and one bit for each day of the
-    month on which an expiry would be renewed by a later purchase.
+    The rule reads like a self-join, which a shared account would blow up. Here it is one
+    aggregation whose state has a fixed size per user and month.
     """
-    days_before_expiry = "(shiftleft(1L, least(expires, 31)) - 1)"
-    days_in_reach = f"shiftleft(-1L, greatest(made - {renewal_days - 1}, 0))"
-    # An anchor expires on day 0 to 30, so one integer holds both its dates and sorts by them.
-    evidence = {
-        "anchor": f"max({only_if('made < 0 AND NOT outlasts', 'made * 32 + expires')})",
-        "renewed_early": f"max({only_if('made < 0 AND outlasts', 'made')})",
-        "renewed_days": f"bit_or(IF(made >= 0, {days_before_expiry} & {days_in_reach}, 0L))",
-    }
-    anchor_made, anchor_expires = "shiftright(anchor, 5)", "pmod(anchor, 32)"
-    is_renewed = f"renewed_early >= {anchor_made} OR getbit(renewed_days, {anchor_expires}) = 1"
+    made = F.floor(F.col("anchor") / _LONGEST_MONTH).cast("int")
+    expires = F.pmod("anchor", F.lit(_LONGEST_MONTH))
+    is_renewed = (F.col("renewed_early") >= made) | has_bit("renewed_days", expires)
     return (
-        _bearings(payments, months, renewal_days)
+        _purchases_per_month(payments, months, renewal_days)
         .groupBy("target_month", "msno")
-        .agg(*named(evidence))
-        .where("anchor IS NOT NULL")
-        .selectExpr(
+        .agg(*_renewal_evidence(renewal_days))
+        .where(F.isnotnull("anchor"))
+        .select(
             "target_month",
             "msno",
-            f"date_add(target_month, {anchor_made}) AS anchor_date",
-            f"date_add(target_month, {anchor_expires}) AS anchor_expiry",
-            f"1 - {flag(is_renewed)} AS is_churn",
+            F.date_add("target_month", made).alias("anchor_date"),
+            F.date_add("target_month", expires).alias("anchor_expiry"),
+            (1 - flag(is_renewed)).alias("is_churn"),
         )
     )
 
 
-def _renews_anchor(made: str, expires: str, renewal_days: int) -> str:
-    return (
-        f"{made} >= anchor_date AND {made} < date_add(anchor_expiry, {renewal_days})"
-        f" AND {expires} > anchor_expiry"
-    )
+def _renews_anchor(made: Column, expires: Column, renewal_days: int) -> Column:
+    last_chance = F.date_add("anchor_expiry", renewal_days - 1)
+    return made.between(F.col("anchor_date"), last_chance) & (expires > F.col("anchor_expiry"))
 
 
 def renewals(payments: DataFrame, month: Month, renewal_days: int = RENEWAL_DAYS) -> DataFrame:
-    """The purchases that renew an anchor of ``month``: why each retained user is retained."""
-    anchors = labels_by_gap(payments, [month], renewal_days).where("is_churn = 0")
-    anchors = checkpoint(anchors.select("msno", "anchor_date", "anchor_expiry"))
-    return join_lookup(purchases(payments, month, month, renewal_days), anchors).where(
-        _renews_anchor("transaction_date", "membership_expire_date", renewal_days)
+    """The purchases that renew an anchor of ``month``, with their ``days_after_expiry``."""
+    retained = labels_by_gap(payments, [month], renewal_days).where(F.col("is_churn") == 0)
+    anchors = checkpoint(retained.select("msno", "anchor_date", "anchor_expiry"))
+    made, expires = F.col("transaction_date"), F.col("membership_expire_date")
+    return (
+        join_lookup(purchases(payments, month, month, renewal_days), anchors)
+        .where(_renews_anchor(made, expires, renewal_days))
+        .select(*anchors.columns, made, expires)
+        .withColumn("days_after_expiry", days_between("anchor_expiry", made))
     )
 
 
@@ -164,32 +178,33 @@ def dated_labels_by_gap(
     pairs of each user are kept. All expiries beyond the month count as one, which bounds a user's
     state by 32 pairs per calendar day however many payments arrive.
     """
-    start, end = literal(month.first_day), literal(month.last_day)
-    expires = f"least(membership_expire_date, {literal(month.last_day + ONE_DAY)})"
-    pairs = f"collect_set(named_struct('made', transaction_date, 'expires', {expires}))"
-    anchor = f"array_max(filter(pairs, p -> p.made < {start} AND p.expires <= {end}))"
-    renewing = f"filter(pairs, p -> {_renews_anchor('p.made', 'p.expires', renewal_days)})"
+    start, end = month.first_day, month.last_day
+    expires = F.least("membership_expire_date", F.lit(end + ONE_DAY))
+    pair = F.struct(F.col("transaction_date").alias("made"), expires.alias("expires"))
+    anchors = F.filter("pairs", lambda p: (p.made < start) & (p.expires <= end))
+    anchor = F.col("anchor")
+    renewing = F.filter("pairs", lambda p: _renews_anchor(p.made, p.expires, renewal_days))
     return (
         purchases(payments, month, month, renewal_days)
         .groupBy("msno")
-        .agg(*named({"pairs": pairs}))
-        .selectExpr("*", f"{anchor} AS anchor")
-        .where("anchor IS NOT NULL")
-        .selectExpr("*", "anchor.made AS anchor_date", "anchor.expires AS anchor_expiry")
-        .selectExpr("msno", "anchor_expiry", f"array_min({renewing}).made AS renewed_on")
-        .selectExpr("*", f"{flag('renewed_on IS NULL')} AS is_churn")
+        .agg(F.collect_set(pair).alias("pairs"))
+        .withColumn("anchor", F.array_max(anchors))
+        .where(anchor.isNotNull())
+        .withColumns({"anchor_date": anchor.made, "anchor_expiry": anchor.expires})
+        .select("msno", "anchor_expiry", F.array_min(renewing).made.alias("renewed_on"))
+        .withColumn("is_churn", flag(F.isnull("renewed_on")))
     )
 
 
 def label_agreement(**sources: DataFrame) -> DataFrame:
     """Users and their percentage per combination of states in the named label tables."""
-    stacked = [labels.selectExpr("msno", f"is_churn AS {name}") for name, labels in sources.items()]
-    states = {name: recode(f"max({name})", STATUS_NAMES, "'none'") for name in sources}
-    combinations = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stacked)
+    votes = [labels.select("msno", labels.is_churn.alias(name)) for name, labels in sources.items()]
+    states = {name: recode(F.max(name), STATUS_NAMES, otherwise="none") for name in sources}
+    return (
+        stack(votes)
         .groupBy("msno")
         .agg(*named(states))
         .groupBy(*sources)
-        .agg(*named({"users": "count(*)"}))
+        .agg(F.count("*").alias("users"))
+        .withColumn("pct", 100.0 * F.col("users") / F.sum("users").over(Window.partitionBy()))
     )
-    return derive(combinations, {"pct": "100D * users / sum(users) OVER ()"})

@@ -1,25 +1,28 @@
 """Per-user listening features.
 
-The logs are by far the largest table. Everything here is one scan and one aggregation whose
-partial results have a fixed size, so a shared account is reduced where it is read.
+The logs are by far the largest table. Everything here starts with one scan and one aggregation
+whose partial results have a fixed size, so a shared account is reduced where it is read.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.aggregates import or_zero
-from lapsewise.functions.columns import named, only_if
+from lapsewise.functions.columns import named
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
-from lapsewise.functions.numbers import floored
+from lapsewise.functions.numbers import floored, or_zero
 from lapsewise.operators.reshape import dated_rows, latest_values, with_dates
 from lapsewise.periods import date_code
 from lapsewise.sources.schemas import COUNTERS, METRICS
 
-_MOMENTS = {"sum": "sum", "mean": "avg", "std": "stddev_samp"}
+_MOMENTS = {"sum": F.sum, "mean": F.avg, "std": F.stddev_samp}
 LOG_FEATURES = ("date_count", *[f"{metric}_{kind}" for metric in METRICS for kind in _MOMENTS])
-FLOORED_SUMS = {metric: f"sum({floored(metric)})" for metric in METRICS}
+
+
+def floored_sums() -> list[Column]:
+    """The sum of each metric, with null and negative values counted as 0."""
+    return [F.sum(floored(metric)).alias(metric) for metric in METRICS]
 
 
 def log_features(logs: DataFrame) -> DataFrame:
@@ -27,12 +30,10 @@ def log_features(logs: DataFrame) -> DataFrame:
 
     A statistic that is undefined for lack of values is 0.
     """
-    moments = {
-        f"{metric}_{kind}": or_zero(f"{function}({metric})")
-        for metric in METRICS
-        for kind, function in _MOMENTS.items()
-    }
-    features = {"date_count": "count(*)", "date_first": "min(log_date)", **moments}
+    features = {"date_count": F.count("*"), "date_first": F.min("log_date")}
+    for metric in METRICS:
+        for kind, aggregate in _MOMENTS.items():
+            features[f"{metric}_{kind}"] = or_zero(aggregate(metric))
     dated = logs.where(is_real_date("log_date"))
     return with_dates(dated.groupBy("msno").agg(*named(features)), "date_first")
 
@@ -42,27 +43,32 @@ def activity_state(logs: DataFrame) -> DataFrame:
 
     Users who do not qualify yet are kept, because a late row can make them qualify.
     """
-    state = {"first_log_date": "min(log_date)", "user_log_entries": "count(*)"}
+    state = {"first_log_date": F.min("log_date"), "user_log_entries": F.count("*")}
     for counter in COUNTERS:
-        state |= {f"sum_{counter}": f"sum({counter})", f"count_{counter}": f"count({counter})"}
+        state |= {f"sum_{counter}": F.sum(counter), f"count_{counter}": F.count(counter)}
     return logs.groupBy("msno").agg(*named(state))
 
 
 def merge_activity(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The ``activity_state`` of two sets of logs together, from the state of each."""
-    merged = {name: f"sum({name})" for name in stored.columns if name != "msno"}
-    merged["first_log_date"] = "min(first_log_date)"
+    merged = {name: F.sum(name) for name in stored.columns if name != "msno"}
+    merged["first_log_date"] = F.min("first_log_date")
     return stored.unionByName(new).groupBy("msno").agg(*named(merged))
 
 
+def listening_since(state: DataFrame, first_log_cutoff: date) -> DataFrame:
+    """The ``activity_state`` of the users whose first log is no later than the cutoff."""
+    return state.where(F.col("first_log_date") <= date_code(first_log_cutoff))
+
+
 def activity_totals(state: DataFrame, first_log_cutoff: date) -> DataFrame:
     """Each counter's sum and mean for the users whose first log is no later than the cutoff."""
-    return state.where(f"first_log_date <= {date_code(first_log_cutoff)}").selectExpr(
+    return listening_since(state, first_log_cutoff).select(
         "msno",
         "first_log_date",
         "user_log_entries",
-        *[f"sum_{counter}" for counter in COUNTERS],
-        *[f"try_divide(sum_{counter}, count_{counter}) AS avg_{counter}" for counter in COUNTERS],
+        *[f"sum_{name}" for name in COUNTERS],
+        *[F.try_divide(f"sum_{name}", f"count_{name}").alias(f"avg_{name}") for name in COUNTERS],
     )
 
 
@@ -70,29 +76,30 @@ def weekly_activity(logs: DataFrame) -> DataFrame:
     """Rows and floored metric sums per user and Monday-to-Sunday week."""
     return (
         dated_rows(logs, "log_date")
-        .groupBy("msno", F.expr(f"{period_start('log_date', 'week')} AS week_start"))
-        .agg(*named({"log_rows": "count(*)", **FLOORED_SUMS}))
+        .groupBy("msno", period_start("log_date", "week").alias("week_start"))
+        .agg(F.count("*").alias("log_rows"), *floored_sums())
     )
 
 
 def recent_history(logs: DataFrame, metric: str, length: int) -> DataFrame:
     """Per user: ``active_days``, and a ``history`` of the metric on the last ``length`` of them."""
     days = logs.where(is_real_date("log_date")).groupBy("msno", "log_date")
-    totals = days.agg(*named({metric: or_zero(f"sum({metric})")}))
+    totals = days.agg(or_zero(F.sum(metric)).alias(metric))
     history = latest_values(totals, "log_date", metric, length)
     return history.withColumnRenamed("entries", "active_days")
 
 
 def established_listening(logs: DataFrame, cutoff: date, start: date, end: date) -> DataFrame:
     """For users with a log before ``cutoff``: rows and metric means from ``start`` to ``end``."""
-    is_early, in_range = f"log_date < {date_code(cutoff)}", coded_between("log_date", start, end)
+    is_early = F.col("log_date") < date_code(cutoff)
+    in_range = coded_between("log_date", start, end)
     summary = {
-        "is_established": f"bool_or({is_early})",
-        "log_count": f"count_if({in_range})",
-        **{f"{metric}_mean": f"avg({only_if(in_range, metric)})" for metric in METRICS},
+        "is_established": F.bool_or(is_early),
+        "log_count": F.count_if(in_range),
+        **{f"{metric}_mean": F.avg(F.when(in_range, F.col(metric))) for metric in METRICS},
     }
     return (
-        logs.where(f"({is_early} OR {in_range}) AND {is_real_date('log_date')}")
+        logs.where((is_early | in_range) & is_real_date("log_date"))
         .groupBy("msno")
         .agg(*named(summary))
         .where("is_established")

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import derive, flag, literal, named
+from lapsewise.functions.columns import flag, named
 from lapsewise.functions.dates import days_between
+from lapsewise.functions.numbers import or_zero
 from lapsewise.operators.reshape import with_dates
 from lapsewise.operators.scaling import fit_categories, fit_moments, indicators, z_score
 from lapsewise.periods import AS_OF
@@ -15,23 +17,22 @@ from lapsewise.sources.schemas import MEMBERS
 
 ATTRIBUTES = tuple(MEMBERS.names[1:])
 MEMBER_FEATURES = ("city", "bd", "gender", "registered_via", "register_days")
+STATED_GENDERS = ("male", "female")
 
 _SCALARS = ("bd_scaled", "gender_male", "gender_unknown", "reg_days_scaled")
 _CODED = ("registered_via", "city")
 
 
-def tenure(as_of: date) -> str:
+def tenure(as_of: date) -> Column:
     """Days from a member's registration date to ``as_of``; negative for later registrations."""
-    return days_between("registration_init_time", literal(as_of))
+    return days_between("registration_init_time", F.lit(as_of))
 
 
 def member_features(members: DataFrame, labels: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Labelled members with missing gender spelt ``Unknown`` and tenure as ``register_days``."""
+    gender = F.when(F.col("gender") != "", F.col("gender")).otherwise("Unknown")
     labelled = with_dates(labels.join(members, "msno"), "registration_init_time")
-    return derive(
-        labelled,
-        {"gender": "coalesce(nullif(gender, ''), 'Unknown')", "register_days": tenure(as_of)},
-    )
+    return labelled.withColumns({"gender": gender, "register_days": tenure(as_of)})
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,9 @@ class MemberMatrix:
     table: DataFrame
     codes: dict[str, list[int]]
 
-    def _flags(self) -> dict[str, str]:
+    def _flags(self) -> dict[str, Column]:
         return {
-            f"{attribute}_{code}": f"{attribute}_flags[{position}]"
+            f"{attribute}_{code}": F.get(f"{attribute}_flags", position)
             for attribute, codes in self.codes.items()
             for position, code in enumerate(codes)
         }
@@ -59,20 +60,20 @@ class MemberMatrix:
 
     def vectors(self) -> DataFrame:
         """The matrix as one ``member_vector`` per user, with 0 for null."""
-        scalars = array_of(f"coalesce({name}, 0)" for name in _SCALARS)
-        flags = ", ".join(f"CAST({attribute}_flags AS array<double>)" for attribute in self.codes)
-        return self.table.selectExpr("msno", f"concat({scalars}, {flags}) AS member_vector")
+        flags = [F.col(f"{attribute}_flags").cast("array<double>") for attribute in self.codes]
+        vector = F.concat(array_of(map(or_zero, _SCALARS)), *flags)
+        return self.table.select("msno", vector.alias("member_vector"))
 
 
 def member_matrix(members: DataFrame, as_of: date = AS_OF) -> MemberMatrix:
     """Z-scores of age and tenure, and drop-first indicators of gender, channel and city."""
-    dated = derive(with_dates(members, "registration_init_time"), {"reg_days": tenure(as_of)})
+    dated = with_dates(members, "registration_init_time").withColumn("reg_days", tenure(as_of))
     moments = fit_moments(dated, ["bd", "reg_days"])
     codes = {name: found[1:] for name, found in fit_categories(members, _CODED).items()}
     encoded = {
         "bd_scaled": z_score("bd", moments["bd"]),
-        "gender_male": flag("gender = 'male'"),
-        "gender_unknown": "1 - " + flag("gender IN ('male', 'female')"),
+        "gender_male": flag(F.col("gender") == "male"),
+        "gender_unknown": 1 - flag(F.col("gender").isin(*STATED_GENDERS)),
         "reg_days_scaled": z_score("reg_days", moments["reg_days"]),
         **{f"{name}_flags": array_of(indicators(name, codes[name]), "int") for name in _CODED},
     }
@@ -82,16 +83,15 @@ def member_matrix(members: DataFrame, as_of: date = AS_OF) -> MemberMatrix:
 def merge_members(stored: DataFrame, release: DataFrame) -> DataFrame:
     """Replace or add each user of a release, whose row with the highest ``line_id`` wins.
 
-    ``outcome`` says whether a user was ``inserted``, ``updated`` or left ``unchanged``.
+    ``outcome`` says whether a user was ``inserted``, ``updated`` or left ``unchanged``. Rows are
+    compared as structs, within which two nulls are equal.
     """
-    row = f"struct({', '.join(ATTRIBUTES)})"
-    newest = release.groupBy("msno").agg(*named({"new": f"max_by({row}, line_id)"}))
-    outcome = (
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END"
-    )
+    row, old, new = F.struct(*ATTRIBUTES), F.col("old"), F.col("new")
+    newest = release.groupBy("msno").agg(F.max_by(row, "line_id").alias("new"))
+    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     return (
-        stored.selectExpr("msno", f"{row} AS old")
+        stored.select("msno", row.alias("old"))
         .join(newest, "msno", "full")
-        .selectExpr("msno", "coalesce(new, old) AS member", f"{outcome} AS outcome")
+        .select("msno", F.coalesce(new, old).alias("member"), outcome.alias("outcome"))
         .select("msno", "member.*", "outcome")
     )

@@ -1,91 +1,40 @@
-"""Per-user payment features.
+"""Working with payment rows: repairs, order in time, summaries and habits.
 
 Anything that needs a user's rows side by side works on tallies: the distinct plans a user bought
 and the distinct date pairs they paid on. The price list and the calendar bound those, so one shared
 account cannot swamp a task however many payments it makes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.execution import shuffle_partitions
-from lapsewise.functions import aggregates as tallied
-from lapsewise.functions.aggregates import COPIES, or_zero
-from lapsewise.functions.columns import derive, flag, named, only_if
+from lapsewise.functions.aggregates import COPIES
+from lapsewise.functions.columns import named
 from lapsewise.functions.dates import all_real_dates, days_between
-from lapsewise.functions.numbers import floored
+from lapsewise.functions.numbers import floored, has_bit, if_positive
 from lapsewise.functions.payments import (
-    AMOUNT_PER_DAY,
-    DISCOUNT,
-    IS_COMPLETE,
-    IS_FREE,
-    IS_OVERPAID,
     PAYMENT_METHODS,
+    discount,
     is_at_risk,
-    methods_used,
+    is_complete,
+    is_overpaid,
+    method_bit,
     plan_days_for,
-    used_method,
 )
-from lapsewise.operators.joins import join_users
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.reshape import to_long, with_dates
-from lapsewise.operators.tallies import expand_copies, modes_per_user, tally
-from lapsewise.periods import TARGET_MONTH, Month
+from lapsewise.operators.tallies import expand_copies, tally
+from lapsewise.periods import Month
 from lapsewise.sources.schemas import PAYMENTS
 
 DATES = ("transaction_date", "membership_expire_date")
 GAPS = {"d_transaction": "transaction_date", "d_expire_date": "membership_expire_date"}
-PRICES = ("plan_list_price", "actual_amount_paid")
 PLAN_DETAILS = tuple(name for name in PAYMENTS.names if name not in ("msno", *DATES))
 
-Layout = Mapping[str, Sequence[str]]
-
-# The statistics taken of each per-payment value. A feature is named <value>_<statistic>.
-PAYMENT_LAYOUT: Layout = {
-    "payment_method_id": ("nunique", "most_common"),
-    "payment_plan_days": ("nunique", "most_common"),
-    "plan_list_price": ("nunique", "most_common", "mean", "std"),
-    "actual_amount_paid": ("nunique", "most_common", "mean", "std"),
-    "is_auto_renew": ("pcet_of_zero", "change_or_not", "most_common"),
-    "is_cancel": ("mean", "change_or_not"),
-    "discount_amount": ("find_positive_pct", "mean", "sum"),
-    "discount_positive": ("binary_has",),
-    "free": ("mean", "binary_has"),
-    "length": ("mean", "sum", "std"),
-    "amtperday": ("mean", "std"),
-    "transaction_date": ("first",),
-    "d_transaction": ("mean", "std"),
-    "d_expire_date": ("mean", "std"),
-    "potential_churn": ("binary_has",),
-}
-REPAIRED_LAYOUT: Layout = {
-    **PAYMENT_LAYOUT,
-    "plan_list_price": ("nunique", "most_common", "mean", "max_min_diff"),
-    "actual_amount_paid": ("nunique", "most_common", "mean", "max_min_diff"),
-    "discount_amount": ("find_positive_pct", "mean", "sum", "has_discount"),
-    "discount_positive": (),
-    "free": ("mean", "has_discount"),
-    "amtperday": ("mean",),
-    "potential_churn": ("has_discount",),
-}
-
-IS_UNREPAIRABLE = "(repaired AND payment_plan_days <=> 0)"
-
-_PLAN_VALUES = {
-    "discount_amount": DISCOUNT,
-    "discount_positive": floored(DISCOUNT),
-    "free": IS_FREE,
-    "amtperday": AMOUNT_PER_DAY,
-}
-_COUNTING_STATISTICS = ("nunique", "most_common", "change_or_not")
-
-
-def feature_names(layout: Layout) -> list[str]:
-    """The feature columns of a layout, in table order."""
-    names = [f"{value}_{kind}" for value, kinds in layout.items() for kind in kinds]
-    return [*names, "membership_days"]
+_AFTER_ANY_DATE_CODE = 2**31
 
 
 def repair_plans(payments: DataFrame) -> DataFrame:
@@ -93,21 +42,31 @@ def repair_plans(payments: DataFrame) -> DataFrame:
 
     Such a row has lost its list price and length. The excess tells which plan was bought.
     """
-    plan_days = plan_days_for(f"-{DISCOUNT}", otherwise="payment_plan_days")
-    return derive(
-        payments,
-        {
-            "payment_plan_days": f"IF({IS_OVERPAID}, {plan_days}, payment_plan_days)",
-            "plan_list_price": f"IF({IS_OVERPAID}, actual_amount_paid, plan_list_price)",
-            "discount_amount": f"IF({IS_OVERPAID}, 0, {DISCOUNT})",
-            "repaired": IS_OVERPAID,
-        },
+    overpaid = is_overpaid()
+    price = F.when(overpaid, F.col("actual_amount_paid")).otherwise(F.col("plan_list_price"))
+    days = F.coalesce(F.when(overpaid, plan_days_for(-discount())), "payment_plan_days")
+    restored = {"payment_plan_days": days, "plan_list_price": price, "repaired": overpaid}
+    return payments.withColumns(restored).select(
+        *payments.columns, discount().alias("discount_amount"), "repaired"
     )
 
 
+def _is_unrepairable() -> Column:
+    return F.col("repaired") & F.col("payment_plan_days").eqNullSafe(0)
+
+
 def drop_unrepairable(repaired: DataFrame) -> DataFrame:
     """Remove the overpaid rows that ``repair_plans`` had to leave with no plan days."""
-    return repaired.where(f"NOT {IS_UNREPAIRABLE}")
+    return repaired.where(~_is_unrepairable())
+
+
+def count_repairs(repaired: DataFrame) -> dict[str, int]:
+    """How many rows of ``repair_plans`` were restored, and how many are beyond repair."""
+    counts = repaired.agg(
+        F.count_if(F.col("repaired") & ~_is_unrepairable()).alias("repaired_rows"),
+        F.count_if(_is_unrepairable()).alias("dropped_rows"),
+    )
+    return counts.first().asDict()
 
 
 def payment_history(releases: DataFrame) -> DataFrame:
@@ -118,15 +77,22 @@ def payment_history(releases: DataFrame) -> DataFrame:
     return numbered.select("msno", "txn_no", "release_no", *PAYMENTS.names[1:])
 
 
-def _date_pairs(payments: DataFrame) -> DataFrame:
-    """Each user's distinct pairs of real dates, with the positive gaps before their first copy."""
-    in_order = f"PARTITION BY msno ORDER BY {', '.join(DATES)}"
-    steps = {gap: days_between(f"lag({day}) OVER ({in_order})", day) for gap, day in GAPS.items()}
-    earlier = f"sum({COPIES}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - {COPIES}"
-    pairs = with_dates(tally(payments.where(all_real_dates(DATES)), "msno", *DATES), *DATES)
-    pairs = derive(pairs, {**steps, "earlier_rows": earlier})
-    positive = {gap: only_if(f"{gap} > 0", gap) for gap in GAPS}
-    return derive(pairs, {**positive, "is_first": "d_transaction IS NULL"})
+def date_pairs(payments: DataFrame) -> DataFrame:
+    """Each user's distinct pairs of real dates, with their ``copies`` and their place in time.
+
+    That is the number of ``earlier_rows``, whether the pair ``is_first``, and the two ``GAPS``
+    since the pair before it, null unless positive.
+    """
+    in_order = Window.partitionBy("msno").orderBy(*DATES)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = {gap: days_between(F.lag(day).over(in_order), day) for gap, day in GAPS.items()}
+    pairs = tally(payments.where(all_real_dates(DATES)), "msno", *DATES)
+    return (
+        with_dates(pairs, *DATES)
+        .withColumns({**steps, "earlier_rows": F.sum(COPIES).over(so_far) - F.col(COPIES)})
+        .withColumn("is_first", F.isnull("d_transaction"))
+        .withColumns({gap: if_positive(gap) for gap in GAPS})
+    )
 
 
 def transaction_gaps(payments: DataFrame) -> DataFrame:
@@ -134,134 +100,32 @@ def transaction_gaps(payments: DataFrame) -> DataFrame:
 
     A gap that is absent or not positive is null, and 0 in its ``_floored`` twin.
     """
-    gaps = {gap: only_if("copy_no = 1", gap) for gap in GAPS}
+    txn_no = (F.col("earlier_rows") + F.col("copy_no")).alias("txn_no")
+    gaps = {gap: F.when(F.col("copy_no") == 1, F.col(gap)) for gap in GAPS}
     floors = {f"{gap}_floored": floored(value) for gap, value in gaps.items()}
-    return expand_copies(_date_pairs(payments)).select(
-        "msno", F.expr("earlier_rows + copy_no AS txn_no"), *DATES, *named(gaps | floors)
-    )
+    return expand_copies(date_pairs(payments)).select("msno", txn_no, *DATES, *named(gaps | floors))
 
 
-def _statistic(value: str, kind: str) -> str:
-    """The aggregate over a user's tallied plans behind the feature ``<value>_<kind>``."""
-    match kind:
-        case "mean":
-            return or_zero(tallied.mean(value))
-        case "sum":
-            return tallied.total(value)
-        case "std":
-            deviation = tallied.sample_std(value, f"{value}_centre")
-            return deviation if value in PRICES else or_zero(deviation)
-        case "max_min_diff":
-            return tallied.value_range(value)
-        case "pcet_of_zero":
-            return tallied.zero_share(value)
-        case "find_positive_pct":
-            return tallied.positive_share(value)
-        case "binary_has" | "has_discount":
-            return tallied.varies(value)
-    raise ValueError(f"unknown statistic {kind!r}")
-
-
-def _choice_features(plans: DataFrame) -> DataFrame:
-    """The ``_COUNTING_STATISTICS`` of every plan detail."""
-    changes = {f"{value}_change_or_not": f"{value}_nunique - 1" for value in PLAN_DETAILS}
-    return derive(modes_per_user(plans, PLAN_DETAILS), changes)
-
-
-def _amount_features(plans: DataFrame, layout: Layout) -> DataFrame:
-    """The layout's sums, means and spreads of prices, discounts and flags."""
-    plans = derive(plans, _PLAN_VALUES)
-    wanted = {value: kinds for value, kinds in layout.items() if value in plans.columns}
-    centres = {
-        f"{value}_centre": tallied.mean(value, "OVER (PARTITION BY msno)")
-        for value, kinds in wanted.items()
-        if "std" in kinds
-    }
-    features = {
-        f"{value}_{kind}": _statistic(value, kind)
-        for value, kinds in wanted.items()
-        for kind in kinds
-        if kind not in _COUNTING_STATISTICS
-    }
-    return derive(plans, centres).groupBy("msno").agg(*named(features))
-
-
-def _per_payment_moments(days: str, copies: str) -> dict[str, str]:
-    """Mean and deviation over all payments, where a date pair gives ``days`` to ``copies`` of them.
-
-    The pair's other payments count as 0 days.
-    """
-    payments = f"sum({COPIES})"
-    total, squares = f"sum(double({copies}) * {days})", f"sum(double({copies}) * {days} * {days})"
-    return {
-        f"{days}_mean": or_zero(f"{total} / {payments}"),
-        f"{days}_std": or_zero(tallied.std_from_sums(payments, total, squares)),
-    }
-
-
-def _timing_features(payments: DataFrame, floor_gaps: bool) -> DataFrame:
-    """Plan lengths, gaps between payments, and the days of membership they add up to."""
-    features = {
-        **_per_payment_moments("length", COPIES),
-        "length_sum": tallied.total("length"),
-        "transaction_date_first": "min(transaction_date)",
-        "membership_days": "sum(IF(is_first, length, d_expire_date))",
-    }
-    for gap in GAPS:
-        if floor_gaps:
-            features |= _per_payment_moments(gap, "1")
-        else:
-            features[f"{gap}_mean"] = or_zero(f"avg({gap})")
-            features[f"{gap}_std"] = or_zero(f"stddev_samp({gap})")
-    pairs = derive(_date_pairs(payments), {"length": days_between(*DATES)})
-    return pairs.groupBy("msno").agg(*named(features))
-
-
-def _features(complete: DataFrame, layout: Layout, target: Month, floor_gaps: bool) -> DataFrame:
-    at_risk = named({"potential_churn": flag(is_at_risk(target))})
-    dated = complete.where(all_real_dates(DATES))
-    plans = tally(dated, "msno", *PLAN_DETAILS, *at_risk).repartition("msno")
-    return join_users(
-        _choice_features(plans),
-        _amount_features(plans, layout),
-        _timing_features(complete, floor_gaps),
-    ).selectExpr("msno", *feature_names(layout))
-
-
-def transaction_features(payments: DataFrame, target: Month = TARGET_MONTH) -> DataFrame:
-    """The 35 features of ``PAYMENT_LAYOUT`` per user, from complete rows with real dates."""
-    return _features(payments.where(IS_COMPLETE), PAYMENT_LAYOUT, target, floor_gaps=False)
-
-
-def repaired_transaction_features(
-    payments: DataFrame,
-    target: Month = TARGET_MONTH,
-    drop_unrepaired: bool = False,
-    floor_gaps: bool = False,
-) -> DataFrame:
-    """The 34 features of ``REPAIRED_LAYOUT`` per user, after restoring lost plan details."""
-    repaired = repair_plans(payments.where(IS_COMPLETE))
-    if drop_unrepaired:
-        repaired = drop_unrepairable(repaired)
-    return _features(repaired, REPAIRED_LAYOUT, target, floor_gaps)
-
-
-def summary_aggregates(counts: str = "true") -> dict[str, str]:
+def summary_aggregates(counts: Column) -> list[Column]:
     """Fixed-size per-user aggregates over the payment rows for which ``counts`` holds."""
-    return {
-        "valid_rows": f"count_if({counts})",
-        "always_auto_renew": f"min({only_if(counts, 'is_auto_renew')})",
-        "discount_mean": f"avg({only_if(counts, DISCOUNT)})",
-        "methods_used": methods_used(only_if(counts, "payment_method_id")),
-    }
+    return [
+        F.count_if(counts).alias("valid_rows"),
+        F.min(F.when(counts, F.col("is_auto_renew"))).alias("always_auto_renew"),
+        F.avg(F.when(counts, discount())).alias("discount_mean"),
+        F.bit_or(F.when(counts, method_bit())).alias("methods_used"),
+    ]
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Per user with complete rows: renewal, mean discount and methods. Also runs on a stream."""
-    methods = f"sequence({PAYMENT_METHODS[0]}, {PAYMENT_METHODS[-1]})"
-    listed = f"filter({methods}, method -> {used_method('methods_used', 'method')} = 1)"
-    summary = payments.where(IS_COMPLETE).groupBy("msno").agg(*named(summary_aggregates()))
-    return derive(summary, {"payment_methods": listed}).drop("methods_used")
+    methods = F.sequence(F.lit(PAYMENT_METHODS[0]), F.lit(PAYMENT_METHODS[-1]))
+    return (
+        payments.where(is_complete())
+        .groupBy("msno")
+        .agg(*summary_aggregates(F.lit(True)))
+        .withColumn("payment_methods", F.filter(methods, lambda m: has_bit("methods_used", m)))
+        .drop("methods_used")
+    )
 
 
 def at_risk_payments(payments: DataFrame, members: DataFrame, target: Month) -> DataFrame:
@@ -281,15 +145,15 @@ def payment_habits(payments: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
     On a tie the value that the user had first wins. Rows without dates count as the latest.
     """
-    seen = ", ".join(f"coalesce({day}, {2**31}L) AS {day}" for day in DATES)
+    seen = F.struct(*named({day: F.ifnull(day, F.lit(_AFTER_ANY_DATE_CODE)) for day in DATES}))
     plans = payments.groupBy("msno", *attributes).agg(
-        *named({COPIES: "count(*)", "first_seen": f"min(struct({seen}))"})
+        F.count("*").alias(COPIES), F.min(seen).alias("first_seen")
     )
     return (
         to_long(plans.repartition("msno"), ["msno", COPIES, "first_seen"], attributes, "attribute")
-        .where("value IS NOT NULL")
+        .where(F.isnotnull("value"))
         .groupBy("msno", "attribute", "value")
-        .agg(*named({COPIES: f"sum({COPIES})", "first_seen": "min(first_seen)"}))
+        .agg(F.sum(COPIES).alias(COPIES), F.min("first_seen").alias("first_seen"))
         .groupBy("msno", "attribute")
-        .agg(*named({"habit": tallied.most_common("value", COPIES, "first_seen")}))
+        .agg(F.min_by("value", F.struct(-F.col(COPIES), "first_seen", "value")).alias("habit"))
     )

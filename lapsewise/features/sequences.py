@@ -6,13 +6,14 @@ Scales are learnt from all observed rows, before the date range is cut out and g
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
-from lapsewise.features.listening import FLOORED_SUMS, weekly_activity
-from lapsewise.functions.columns import derive, flag, named, only_if
+from lapsewise.features.listening import floored_sums, weekly_activity
+from lapsewise.functions.columns import all_of, flag
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
 from lapsewise.operators.joins import join_users, restrict_to_users
-from lapsewise.operators.reshape import dated_rows, to_sequences, with_dates
+from lapsewise.operators.reshape import cast_columns, dated_rows, to_sequences, with_dates
 from lapsewise.operators.scaling import log_normalize
 from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS, Calendar
 from lapsewise.sources.schemas import METRICS
@@ -21,31 +22,24 @@ from lapsewise.sources.schemas import METRICS
 LISTENING_OFFSET = 0.0001
 PAYMENT_OFFSET = 0.001
 
-PAYMENT_CHANNELS = {
-    "is_auto_renew": f"max({flag('is_auto_renew = 1')})",
-    "is_cancel": f"max({flag('is_cancel = 1')})",
-    "payment_plan_days_norm": "avg(payment_plan_days_norm)",
-    "actual_amount_paid_norm": "avg(actual_amount_paid_norm)",
-}
+_PAYMENT_FLAGS = ("is_auto_renew", "is_cancel")
+_PAYMENT_AMOUNTS = {f"{name}_norm": name for name in ("payment_plan_days", "actual_amount_paid")}
+PAYMENT_CHANNELS = (*_PAYMENT_FLAGS, *_PAYMENT_AMOUNTS)
 
 
 def _as_doubles(logs: DataFrame) -> DataFrame:
     """Sequences hold doubles, and summed as such even absurd counters cannot overflow."""
-    return derive(logs, {metric: f"double({metric})" for metric in METRICS})
+    return cast_columns(logs, METRICS, "double")
 
 
 def daily_sequences(
     logs: DataFrame, members: DataFrame, calendar: Calendar = LISTENING_DAYS
 ) -> DataFrame:
     """Per listening member, ``steps`` of the seven floored, unscaled metrics for each day."""
-    in_range = coded_between("log_date", calendar.origin, calendar.last_day)
-    dated = _as_doubles(logs).where(is_real_date("log_date"))
     # Days outside the range only show that a user exists, so they share one null day.
-    days = (
-        derive(dated, {"day": only_if(in_range, "log_date")})
-        .groupBy("msno", "day")
-        .agg(*named(FLOORED_SUMS))
-    )
+    day = F.when(coded_between("log_date", calendar.origin, calendar.last_day), F.col("log_date"))
+    dated = _as_doubles(logs).where(is_real_date("log_date"))
+    days = dated.groupBy("msno", day.alias("day")).agg(*floored_sums())
     return to_sequences(with_dates(days, "day"), "day", calendar, METRICS, users=members)
 
 
@@ -63,23 +57,27 @@ def weekly_sequences(
 
 
 def normalised_payments(payments: DataFrame, members: DataFrame) -> DataFrame:
-    """Members' dated payments with plan days and amount log-normalised into ``_norm`` columns."""
-    usable = payments.where("payment_plan_days >= 0 AND actual_amount_paid >= 0")
+    """Members' dated payments with plan days and amount log-normalised into ``_norm`` columns.
+
+    A payment where either is missing or negative has no logarithm and is left out.
+    """
+    usable = payments.where(all_of(F.col(name) >= 0 for name in _PAYMENT_AMOUNTS.values()))
     rows = restrict_to_users(dated_rows(usable, "transaction_date"), members)
-    columns = {f"{name}_norm": name for name in ("payment_plan_days", "actual_amount_paid")}
-    return log_normalize(checkpoint(rows), columns, PAYMENT_OFFSET)
+    return log_normalize(checkpoint(rows), _PAYMENT_AMOUNTS, PAYMENT_OFFSET)
 
 
 def monthly_payments(normalised: DataFrame) -> DataFrame:
-    """The four ``PAYMENT_CHANNELS`` per user and month, from ``normalised_payments``."""
-    month = named({"month_start": period_start("transaction_date", "month")})
-    return normalised.groupBy("msno", *month).agg(*named(PAYMENT_CHANNELS))
+    """Per user and month of ``normalised_payments``: any of each flag, the mean of each amount."""
+    month = period_start("transaction_date", "month").alias("month_start")
+    return normalised.groupBy("msno", month).agg(
+        *[F.max(flag(F.col(name) == 1)).alias(name) for name in _PAYMENT_FLAGS],
+        *[F.avg(name).alias(name) for name in _PAYMENT_AMOUNTS],
+    )
 
 
 def monthly_sequences(normalised: DataFrame, calendar: Calendar = PAYMENT_MONTHS) -> DataFrame:
-    """Per user of ``normalised_payments``, ``steps`` of the four channels for each month."""
-    months = monthly_payments(normalised)
-    return to_sequences(months, "month_start", calendar, list(PAYMENT_CHANNELS))
+    """Per user of ``normalised_payments``, ``steps`` of the ``PAYMENT_CHANNELS`` for each month."""
+    return to_sequences(monthly_payments(normalised), "month_start", calendar, PAYMENT_CHANNELS)
 
 
 def align_inputs(labels: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:

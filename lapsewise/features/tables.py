@@ -1,55 +1,46 @@
-"""The modelling tables. Each source is reduced to one row per user before anything is joined."""
+"""The modelling tables. Each source is reduced to one row per user before anything is joined.
+
+The compact table feeds the production model and derives its own label. The full table and its two
+reduced variants serve the model studies and use the supplied labels.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.features.labels import window_label_aggregates
-from lapsewise.features.listening import LOG_FEATURES, activity_state, log_features
+from lapsewise.features.listening import LOG_FEATURES, activity_state, listening_since, log_features
 from lapsewise.features.members import MEMBER_FEATURES, member_features, tenure
-from lapsewise.features.payments import (
+from lapsewise.features.payments import summary_aggregates
+from lapsewise.features.transactions import (
     PAYMENT_LAYOUT,
     feature_names,
     repaired_transaction_features,
-    summary_aggregates,
     transaction_features,
 )
-from lapsewise.functions.columns import all_present, derive, named
+from lapsewise.functions.columns import all_present, named
 from lapsewise.functions.dates import days_between, is_real_date
-from lapsewise.functions.numbers import capped_ratio
-from lapsewise.functions.payments import IS_COMPLETE, PAYMENT_METHODS, used_method
+from lapsewise.functions.numbers import capped_ratio, if_positive, whole_quotient
+from lapsewise.functions.payments import PAYMENT_METHODS, is_complete
 from lapsewise.operators.joins import join_users
 from lapsewise.operators.reshape import with_dates
 from lapsewise.periods import FIRST_LOG_CUTOFF, ONE_DAY, TARGET_MONTH, Month, date_code
 
-IS_USABLE_MEMBER = (
-    f"({all_present(['city', 'bd', 'registered_via', 'registration_init_time'])}"
-    f" AND {is_real_date('registration_init_time')})"
-)
-
 _COMPACT_COUNTERS = ("num_25", "num_50", "num_75", "num_985", "num_unq")
-METHOD_FLAGS = {
-    f"payment_method_id_{method}": used_method("methods_used", method) for method in PAYMENT_METHODS
-}
-COMPACT_LISTENING = {
-    **{f"avg_{name}": f"sum_{name} div nullif(count_{name}, 0)" for name in _COMPACT_COUNTERS},
-    **{f"sum_{name}": f"sum_{name}" for name in _COMPACT_COUNTERS},
-}
-
-_LISTENING_INTERACTION = {"listen_member_pct": capped_ratio("date_count", "membership_days")}
-_MEMBERSHIP_INTERACTIONS = {
-    "register_member_sub": days_between("registration_init_time", "transaction_date_first"),
-    "member_register_pct": capped_ratio("membership_days", "register_days"),
-}
+COMPACT_LISTENING = tuple(f"{kind}_{name}" for kind in ("avg", "sum") for name in _COMPACT_COUNTERS)
+METHOD_FLAGS = {f"payment_method_id_{method}": method for method in PAYMENT_METHODS}
+
 _DATE_COLUMNS = ("registration_init_time", "date_first", "transaction_date_first")
 
-NEEDS_LOGS = (*LOG_FEATURES, *_LISTENING_INTERACTION)
+NEEDS_LOGS = (*LOG_FEATURES, "listen_member_pct")
 FULL_FEATURES = (
     *MEMBER_FEATURES,
     *LOG_FEATURES,
     *[name for name in feature_names(PAYMENT_LAYOUT) if name not in _DATE_COLUMNS],
-    *_LISTENING_INTERACTION,
-    *_MEMBERSHIP_INTERACTIONS,
+    "listen_member_pct",
+    "register_member_sub",
+    "member_register_pct",
 )
 CATEGORICAL_FEATURES = (
     "city",
@@ -67,6 +58,28 @@ CATEGORICAL_FEATURES = (
 NUMERIC_FEATURES = tuple(name for name in FULL_FEATURES if name not in CATEGORICAL_FEATURES)
 
 
+def is_usable_member() -> Column:
+    """True for a raw member row that lacks at most the gender and has a real registration date."""
+    required = ["city", "bd", "registered_via", "registration_init_time"]
+    return all_present(required) & is_real_date("registration_init_time")
+
+
+def _compact_columns(target: Month) -> list[Column]:
+    columns = {
+        "registration_length": tenure(target.first_day),
+        "feature_autorenew": "always_auto_renew",
+        "feature_discount_mean": "discount_mean",
+        "is_churn": "is_churn",
+    }
+    for name in _COMPACT_COUNTERS:
+        columns[f"avg_{name}"] = whole_quotient(f"sum_{name}", if_positive(f"count_{name}"))
+    for name in _COMPACT_COUNTERS:
+        columns[f"sum_{name}"] = f"sum_{name}"
+    for name, method in METHOD_FLAGS.items():
+        columns[name] = F.getbit("methods_used", F.lit(method)).cast("int")
+    return named(columns)
+
+
 def compact_features(
     members: DataFrame,
     payments: DataFrame,
@@ -78,31 +91,33 @@ def compact_features(
     """The window label and 60 features for established users whose plan expires in ``target``.
 
     A user needs a usable member row, a complete payment, and a log no later than
-    ``first_log_cutoff``. Features use all history, the label's own months included, unless
-    ``feature_cutoff`` gives the last day they may see.
+    ``first_log_cutoff``. Listening means are cut to whole numbers. Features use all history, the
+    label's own months included, unless ``feature_cutoff`` gives the last day they may see.
     """
-    counts = IS_COMPLETE
+    counts = is_complete()
     if feature_cutoff is not None:
-        counts += f" AND transaction_date <= {date_code(feature_cutoff)}"
-        logs = logs.where(f"log_date <= {date_code(feature_cutoff)}")
+        counts &= F.col("transaction_date") <= date_code(feature_cutoff)
+        logs = logs.where(F.col("log_date") <= date_code(feature_cutoff))
 
     paying = (
-        derive(payments, {"counts": counts})
+        payments.withColumn("counts", counts)
         .groupBy("msno")
-        .agg(*named(window_label_aggregates(target) | summary_aggregates("counts")))
-        .where("is_expiring AND valid_rows > 0")
+        .agg(*window_label_aggregates(target), *summary_aggregates(F.col("counts")))
+        .where(F.col("is_expiring") & (F.col("valid_rows") > 0))
     )
-    listening = activity_state(logs).where(f"first_log_date <= {date_code(first_log_cutoff)}")
-    usable = with_dates(members.where(IS_USABLE_MEMBER), "registration_init_time")
-    features = {
-        "registration_length": tenure(target.first_day),
-        "feature_autorenew": "always_auto_renew",
-        "feature_discount_mean": "discount_mean",
-        "is_churn": "is_churn",
-        **COMPACT_LISTENING,
-        **METHOD_FLAGS,
+    listening = listening_since(activity_state(logs), first_log_cutoff)
+    usable = with_dates(members.where(is_usable_member()), "registration_init_time")
+    users = join_users(paying, listening, usable)
+    return users.select("msno", "city", "bd", *_compact_columns(target))
+
+
+def _with_membership_interactions(users: DataFrame) -> DataFrame:
+    """Add the wait until the first payment and the paid share of the tenure; drop the dates."""
+    interactions = {
+        "register_member_sub": days_between("registration_init_time", "transaction_date_first"),
+        "member_register_pct": capped_ratio("membership_days", "register_days"),
     }
-    return join_users(paying, listening, usable).select("msno", "city", "bd", *named(features))
+    return users.withColumns(interactions).drop(*_DATE_COLUMNS)
 
 
 def full_features(
@@ -113,23 +128,24 @@ def full_features(
     target: Month = TARGET_MONTH,
 ) -> DataFrame:
     """The supplied label and the 64 ``FULL_FEATURES`` for members who both pay and listen."""
-    joined = join_users(
+    users = join_users(
         member_features(members, labels, target.first_day - ONE_DAY),
         log_features(logs),
         transaction_features(payments, target),
     )
-    return derive(joined, _LISTENING_INTERACTION | _MEMBERSHIP_INTERACTIONS).drop(*_DATE_COLUMNS)
+    listening_share = capped_ratio("date_count", "membership_days")
+    return _with_membership_interactions(users.withColumn("listen_member_pct", listening_share))
 
 
 def no_log_features(
     members: DataFrame, payments: DataFrame, labels: DataFrame, target: Month = TARGET_MONTH
 ) -> DataFrame:
     """Member features, repaired payment features and their interactions; no logs are read."""
-    joined = join_users(
+    users = join_users(
         member_features(members, labels, target.first_day - ONE_DAY),
         repaired_transaction_features(payments, target),
     )
-    return derive(joined, _MEMBERSHIP_INTERACTIONS).drop(*_DATE_COLUMNS)
+    return _with_membership_interactions(users)
 
 
 def log_only_features(members: DataFrame, logs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,6 +1 @@
-"""Column-level building blocks.
-
-The builders take and return Spark SQL expression text. Text composes freely, reads like the
-formula it stands for, and lets a table of a hundred features be declared with one call to the
-JVM per column instead of one per operator. ``columns.named`` turns it into Columns.
-"""
+"""Column expressions, built from Spark's own functions so that they run in generated code."""

@@ -5,67 +5,61 @@ user, so even the busiest account arrives as a short list. These aggregates give
 the plain ones would give on the original rows. Null values are skipped.
 """
 
-from lapsewise.functions.columns import flag, only_if
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+from lapsewise.functions.columns import flag
+from lapsewise.functions.numbers import as_double, floored
 
 COPIES = "copies"
 
 
-def _counted(value: str) -> str:
-    return only_if(f"{value} IS NOT NULL", COPIES)
+def count(value: Column) -> Column:
+    """The number of values."""
+    return F.sum(F.when(value.isNotNull(), F.col(COPIES)))
 
 
-def total(value: str) -> str:
+def total(value: Column) -> Column:
     """The sum."""
-    return f"sum({COPIES} * {value})"
+    return F.sum(F.col(COPIES) * value)
 
 
-def mean(value: str, over: str = "") -> str:
-    """The mean; with an ``OVER`` clause, as a window function."""
-    return f"try_divide(sum(double({COPIES}) * {value}) {over}, sum({_counted(value)}) {over})"
+def mean(value: Column, window: WindowSpec | None = None) -> Column:
+    """The mean of the group, or of the ``window`` if one is given."""
+    sums = [total(as_double(value)), count(value)]
+    return F.try_divide(*[part.over(window) if window else part for part in sums])
 
 
-def sample_std(value: str, group_mean: str) -> str:
+def sample_std(value: Column, group_mean: Column) -> Column:
     """The sample standard deviation, null for fewer than two values.
 
     Deviations are taken from a column that holds the group's mean, which avoids the cancellation
     that a sum of raw squares suffers.
     """
-    squares = f"sum({COPIES} * pow({value} - {group_mean}, 2))"
-    return f"sqrt(try_divide({squares}, sum({_counted(value)}) - 1))"
+    return F.sqrt(F.try_divide(total((value - group_mean) ** 2), count(value) - 1))
 
 
-def std_from_sums(count: str, total: str, squares: str) -> str:
+def std_from_sums(size: Column, plain: Column, squares: Column) -> Column:
     """The sample standard deviation of small whole numbers, such as days, whose sums are exact."""
-    spread = f"greatest({count} * {squares} - {total} * {total}, 0)"
-    return f"sqrt(try_divide({spread}, double({count}) * ({count} - 1)))"
-
-
-def most_common(value: str, value_frequency: str, *tie_breakers: str) -> str:
-    """The mode. Ties go to the least ``tie_breakers``, then to the smallest value."""
-    order = ", ".join([f"-{value_frequency}", *tie_breakers, value])
-    return f"min_by({value}, {only_if(f'{value} IS NOT NULL', f'struct({order})')})"
+    size = as_double(size)
+    return F.sqrt(F.try_divide(floored(size * squares - plain * plain), size * (size - 1)))
 
 
-def zero_share(value: str) -> str:
+def zero_share(value: Column) -> Column:
     """For a 0/1 flag, the share of zeros."""
-    return f"(1 - {mean(value)})"
+    return 1 - mean(value)
 
 
-def positive_share(value: str) -> str:
+def positive_share(value: Column) -> Column:
     """The share of values above 0."""
-    return mean(f"int({value} > 0)")
+    return mean(value > 0)
 
 
-def varies(value: str) -> str:
+def varies(value: Column) -> Column:
     """1 if the group holds more than one distinct value, else 0."""
-    return flag(f"min({value}) != max({value})")
+    return flag(F.min(value) != F.max(value))
 
 
-def value_range(value: str) -> str:
+def value_range(value: Column) -> Column:
     """The largest whole number minus the smallest."""
-    return f"(bigint(max({value})) - min({value}))"
-
-
-def or_zero(aggregate: str) -> str:
-    """An aggregate that is 0 where it would be undefined."""
-    return f"coalesce({aggregate}, 0)"
+    return F.max(value).cast("long") - F.min(value)

@@ -2,17 +2,22 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def array_of(items: Iterable[str], element_type: str = "double") -> str:
+from lapsewise.functions.columns import ColumnOrName
+
+
+def array_of(items: Iterable[ColumnOrName], element_type: str = "double") -> Column:
     """An array with a fixed element type, even if there are no items."""
-    return f"CAST(array({', '.join(items)}) AS array<{element_type}>)"
+    return F.array(*items).cast(f"array<{element_type}>")
 
 
-def pad_left(array: str, length: int, filler: str = "0") -> str:
-    """The last ``length`` items of an array, with ``filler`` in front if it has fewer."""
-    return f"slice(concat(array_repeat({filler}, {length}), {array}), -{length}, {length})"
+def pad_left(array: ColumnOrName, length: int) -> Column:
+    """The last ``length`` items of an array, with zeros in front if it has fewer."""
+    return F.slice(F.concat(F.array_repeat(F.lit(0), length), array), -length, length)
 
 
-def arg_max(array: str) -> str:
+def arg_max(array: ColumnOrName) -> Column:
     """The zero-based position of the largest item; the first such position on ties."""
-    return f"int(array_position({array}, array_max({array})) - 1)"
+    return (F.array_position(array, F.array_max(array)) - 1).cast("int")

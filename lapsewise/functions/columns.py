@@ -1,55 +1,51 @@
-"""From expression text to Columns, and from Python values to expression text."""
+"""Naming, flagging and recoding columns."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from functools import reduce
+from operator import and_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def quoted(name: str) -> str:
-    """A column name made safe for use inside an expression."""
-    return "`" + name.replace("`", "``") + "`"
 
+def as_column(value: ColumnOrName) -> Column:
+    """The column of that name, or the Column itself."""
+    return F.col(value) if isinstance(value, str) else value
 
-def literal(value: int | float | str | date) -> str:
-    """An exact SQL constant. Unusual text is spelt as bytes, so data can never act as SQL."""
-    if isinstance(value, date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, float):
-        return f"({float(value)!r}D)"
-    if isinstance(value, str):
-        is_plain = value.isascii() and value.replace("_", "").isalnum()
-        return f"'{value}'" if is_plain else f"CAST(X'{value.encode().hex()}' AS STRING)"
-    return f"({value})"
 
+def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """Each column under its key, for ``select`` and ``agg``."""
+    return [as_column(column).alias(name) for name, column in columns.items()]
 
-def named(expressions: Mapping[str, str]) -> list[Column]:
-    """One Column per ``name: expression`` pair, for ``select`` and ``agg``."""
-    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
-
-def derive(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns. Every expression sees the values from before the call."""
-    return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def flag(condition: str) -> str:
+def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or is unknown."""
-    return f"IF({condition}, 1, 0)"
+    return F.when(condition, 1).otherwise(0)
 
 
-def only_if(condition: str, value: str) -> str:
-    """The value where the condition holds, else null, which aggregates skip."""
-    return f"IF({condition}, {value}, NULL)"
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition holds."""
+    return reduce(and_, conditions)
 
 
-def all_present(columns: Iterable[str]) -> str:
+def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+    return all_of(map(F.isnotnull, columns))
+
+
+def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
+    """The value of the first ``(condition, value)`` pair whose condition holds."""
+    first, *others = cases
+    chain = F.when(*first)
+    for condition, value in others:
+        chain = chain.when(condition, value)
+    return chain.otherwise(otherwise)
 
 
-def recode(value: str, mapping: Mapping, otherwise: str = "NULL") -> str:
+def recode(value: ColumnOrName, mapping: Mapping, otherwise: Any = None) -> Column:
     """Translate the values listed in ``mapping``; all others, null included, give ``otherwise``."""
-    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in mapping.items())
-    return f"CASE {value} {cases} ELSE {otherwise} END"
+    value = as_column(value)
+    return first_match([(value == old, new) for old, new in mapping.items()], otherwise)

@@ -3,83 +3,92 @@
 from collections.abc import Iterable
 from datetime import date
 
-from lapsewise.functions.columns import literal, only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lapsewise.functions.columns import ColumnOrName, all_of, as_column
+from lapsewise.functions.numbers import or_zero, whole_quotient
 from lapsewise.periods import Calendar, Month, date_code
 
+_COMMON_MONTH_LENGTHS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+
 
-# The days in each month of a common year, by month number; there is no month 0.
-_MONTH_LENGTHS = "array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+def _month_part(code: Column) -> Column:
+    return (whole_quotient(code, 100) % 100).cast("int")
 
 
-def _parts(code: str) -> tuple[str, str, str]:
-    return f"int({code} div 10000)", f"int({code} div 100 % 100)", f"int({code} % 100)"
+def _common_month_length(month: Column) -> Column:
+    """The days in that month of a common year; 0 if there is no such month."""
+    return or_zero(F.get(F.lit(_COMMON_MONTH_LENGTHS), month - 1))
 
 
-def _is_leap_day(code: str) -> str:
-    def in_year_divisible_by(years: int) -> str:
-        return f"{code} % {years * 10000} = 229"
+def _is_leap_day(code: Column) -> Column:
+    def is_february_29_every(years: int) -> Column:
+        return code % (years * 10000) == 229
 
-    fourth, hundredth, four_hundredth = map(in_year_divisible_by, (4, 100, 400))
-    return f"({fourth} AND (NOT {hundredth} OR {four_hundredth}))"
+    return is_february_29_every(4) & (~is_february_29_every(100) | is_february_29_every(400))
 
 
-def is_real_date(code: str) -> str:
+def is_real_date(code: ColumnOrName) -> Column:
     """True if the integer has eight digits and names a calendar day; null for null.
 
     Plain arithmetic is used because a parser throws internally on every bad value and builds a
     string for every good one.
     """
-    _, month, day = _parts(code)
-    fits_month = f"{day} <= coalesce(get({_MONTH_LENGTHS}, {month}), 0) OR {_is_leap_day(code)}"
-    return f"({code} >= 10000101 AND {code} <= 99991231 AND {day} >= 1 AND ({fits_month}))"
+    code = as_column(code)
+    fits_month = (code % 100).between(1, _common_month_length(_month_part(code)))
+    return code.between(10000101, 99991231) & (fits_month | _is_leap_day(code))
 
 
-def all_real_dates(codes: Iterable[str]) -> str:
+def all_real_dates(codes: Iterable[ColumnOrName]) -> Column:
     """True if every one of the integers names a calendar day."""
-    return " AND ".join(map(is_real_date, codes))
+    return all_of(map(is_real_date, codes))
 
 
-def to_date(code: str) -> str:
+def to_date(code: ColumnOrName) -> Column:
     """The day that a ``yyyyMMdd`` integer names, or null if it names none."""
-    return only_if(is_real_date(code), f"make_date({', '.join(_parts(code))})")
+    code = as_column(code)
+    year = whole_quotient(code, 10000).cast("int")
+    return F.when(is_real_date(code), F.make_date(year, _month_part(code), code % 100))
 
 
-def coded_between(code: str, first: date, last: date) -> str:
+def coded_between(code: ColumnOrName, first: date, last: date) -> Column:
     """An inclusive range test on the raw integer, which Parquet can apply while scanning."""
-    return f"({code} >= {date_code(first)} AND {code} <= {date_code(last)})"
+    return as_column(code).between(date_code(first), date_code(last))
 
 
-def days_between(earlier: str, later: str) -> str:
+def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole days from one date to another; negative if they are the other way about."""
-    return f"datediff({later}, {earlier})"
+    return F.datediff(later, earlier)
 
 
-def month_number(day: str) -> str:
+def month_number(day: ColumnOrName) -> Column:
     """The date's month as ``Month.number`` counts it."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_start(number: str) -> str:
+def month_start(number: ColumnOrName) -> Column:
     """The first day of the month with that ``Month.number``."""
-    return f"make_date(int({number} div 12), {number} % 12 + 1, 1)"
+    year = whole_quotient(number, 12).cast("int")
+    return F.make_date(year, as_column(number) % 12 + 1, F.lit(1))
 
 
-def period_start(day: str, unit: str) -> str:
+def period_start(day: ColumnOrName, unit: str) -> Column:
     """The first day of the day, Monday-to-Sunday week or month that holds the date."""
-    return day if unit == "day" else f"trunc({day}, '{unit}')"
+    return as_column(day) if unit == "day" else F.trunc(day, unit)
 
 
-def calendar_step(day: str, calendar: Calendar) -> str:
+def calendar_step(day: ColumnOrName, calendar: Calendar) -> Column:
     """The zero-based period of ``calendar`` that holds the date; null outside the calendar."""
-    origin = literal(calendar.origin)
     if calendar.unit == "month":
-        step = f"{month_number(day)} - {Month.of(calendar.origin).number}"
+        step = month_number(day) - Month.of(calendar.origin).number
     else:
-        step = f"int({days_between(origin, day)} div {7 if calendar.unit == 'week' else 1})"
-    return only_if(f"{day} >= {origin} AND {day} <= {literal(calendar.last_day)}", step)
+        days = days_between(F.lit(calendar.origin), day)
+        step = whole_quotient(days, 7).cast("int") if calendar.unit == "week" else days
+    return F.when(as_column(day).between(calendar.origin, calendar.last_day), step)
 
 
-def calendar_spine(calendar: Calendar) -> str:
+def calendar_spine(calendar: Calendar) -> Column:
     """An array of the first days of all periods of ``calendar``."""
     first, last = calendar.origin, calendar.period_start(calendar.length - 1)
-    return f"sequence({literal(first)}, {literal(last)}, INTERVAL 1 {calendar.unit})"
+    return F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL 1 {calendar.unit}"))

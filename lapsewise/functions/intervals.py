@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapsewise.functions.columns import ColumnOrName
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,7 +58,7 @@ def lower_bound(successes: np.ndarray, trials: np.ndarray, tail: float) -> np.nd
     return np.where(successes > 0, 1 / (1 + np.exp(-low)), 0.0)
 
 
-def exact_interval(successes: str, trials: str, level: float = 0.95) -> Column:
+def exact_interval(successes: ColumnOrName, trials: ColumnOrName, level: float = 0.95) -> Column:
     """A struct of the two-sided ``lower`` and ``upper`` bounds, from two non-null counts."""
     if not 0.5 <= level < 1:
         raise ValueError("the confidence level must be at least 0.5 and below 1")

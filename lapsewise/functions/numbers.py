@@ -1,32 +1,74 @@
 """Arithmetic with a stated outcome for nulls, zero divisors and overflow."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def floored(value: str) -> str:
+from lapsewise.functions.columns import ColumnOrName, as_column
+
+
+def as_double(value: ColumnOrName) -> Column:
+    """The value as a double, in which sums and products cannot overflow."""
+    return as_column(value).cast("double")
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """The value, with null counted as 0."""
+    return F.ifnull(value, F.lit(0))
+
+
+def floored(value: ColumnOrName) -> Column:
     """The value, with null and negative ones counted as 0."""
-    return f"greatest({value}, 0)"
+    return F.greatest(value, F.lit(0))
+
+
+def if_positive(value: ColumnOrName) -> Column:
+    """The value where it is above 0, else null, which aggregates skip."""
+    value = as_column(value)
+    return F.when(value > 0, value)
 
 
-def clip(value: str, low: str, high: str) -> str:
+def if_below(value: ColumnOrName, limit: float) -> Column:
+    """The value where it is below ``limit``, else null."""
+    value = as_column(value)
+    return F.when(value < limit, value)
+
+
+def clip(value: ColumnOrName, low: float, high: float) -> Column:
     """The value brought into a closed range. Unlike with ``least``, null stays null."""
-    return (
-        f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-    )
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Integer division, rounded towards 0."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def ratio_or_zero(numerator: str, denominator: str) -> str:
+def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 where it is undefined."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return or_zero(F.try_divide(numerator, denominator))
 
 
-def capped_ratio(numerator: str, denominator: str) -> str:
+def capped_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, capped at 1 from above only.
 
     A positive number over 0 exceeds any cap and gives 1; anything else over 0 gives null.
     """
-    quotient = f"try_divide({numerator}, {denominator})"
-    return f"IF(({denominator} = 0 AND {numerator} > 0) OR {quotient} > 1, 1D, {quotient})"
+    is_infinite = (as_column(denominator) == 0) & (as_column(numerator) > 0)
+    quotient = F.try_divide(numerator, denominator)
+    return F.when(is_infinite | (quotient > 1), 1.0).otherwise(quotient)
 
 
-def sigmoid(margin: str) -> str:
+def sigmoid(margin: ColumnOrName) -> Column:
     """Log odds as a probability. Extreme margins give exactly 0 or 1, never NaN."""
-    return f"(1D / (1D + exp(-({margin}))))"
+    return 1 / (1 + F.exp(-as_column(margin)))
+
+
+def bit_at(position: ColumnOrName) -> Column:
+    """A long with that one bit set. Under ``bit_or`` such bits form a set of fixed size."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
+def has_bit(bits: ColumnOrName, position: Column | int) -> Column:
+    """True if the bit at ``position`` is set."""
+    return F.getbit(bits, F.lit(position)) == 1

@@ -1,7 +1,11 @@
-"""What a single payment row says, and the per-user summaries that batch and stream share."""
+"""What a single raw payment row says."""
 
-from lapsewise.functions.columns import all_present, flag, recode
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lapsewise.functions.columns import all_present, recode
 from lapsewise.functions.dates import coded_between
+from lapsewise.functions.numbers import bit_at
 from lapsewise.periods import Month
 from lapsewise.sources.schemas import PAYMENTS
 
@@ -18,40 +22,50 @@ PLAN_PRICES = {
     365: (1788,),
 }
 
-IS_COMPLETE = all_present(PAYMENTS.names)
-DISCOUNT = "(bigint(plan_list_price) - actual_amount_paid)"
-IS_OVERPAID = "coalesce(actual_amount_paid > plan_list_price, false)"
-IS_FREE = flag("actual_amount_paid = 0")
 
-# A payment for a plan of no days buys nothing per day; no payment for no days says nothing.
-AMOUNT_PER_DAY = (
-    "IF(payment_plan_days = 0 AND actual_amount_paid != 0, 0D, "
-    "try_divide(actual_amount_paid, payment_plan_days))"
-)
+def is_complete() -> Column:
+    """True if no value is missing."""
+    return all_present(PAYMENTS.names)
 
 
-def expires_in(month: Month) -> str:
-    """True for a raw payment row whose expiry, read as a plain integer, falls in ``month``."""
-    return coded_between("membership_expire_date", month.first_day, month.last_day)
+def discount() -> Column:
+    """List price minus amount paid; negative if more was paid than listed."""
+    return F.col("plan_list_price").cast("long") - F.col("actual_amount_paid")
+
+
+def is_overpaid() -> Column:
+    """True if more was paid than listed, and false otherwise, also for a missing price."""
+    return F.coalesce(F.col("actual_amount_paid") > F.col("plan_list_price"), F.lit(False))
+
 
+def is_free() -> Column:
+    """True if nothing was paid, as for a trial."""
+    return F.col("actual_amount_paid") == 0
 
-def is_at_risk(month: Month) -> str:
-    """True for a raw payment row that runs out in ``month`` and will not renew by itself."""
-    return f"(is_auto_renew = 0 AND {expires_in(month)})"
+
+def amount_per_day() -> Column:
+    """The price of one plan day. For a plan of no days it is 0, or null if nothing was paid."""
+    paid, days = F.col("actual_amount_paid"), F.col("payment_plan_days")
+    return F.when((days == 0) & (paid != 0), 0.0).otherwise(F.try_divide(paid, days))
+
+
+def expires_in(month: Month) -> Column:
+    """True if the expiry, read as a plain integer, falls in ``month``."""
+    return coded_between("membership_expire_date", month.first_day, month.last_day)
 
 
-def plan_days_for(price: str, otherwise: str) -> str:
-    """The length of the plan that was sold at this price."""
-    days_by_price = {price: days for days, prices in PLAN_PRICES.items() for price in prices}
-    return recode(price, days_by_price, otherwise)
+def is_at_risk(month: Month) -> Column:
+    """True if the plan runs out in ``month`` and will not renew by itself."""
+    return (F.col("is_auto_renew") == 0) & expires_in(month)
 
 
-def methods_used(method: str) -> str:
-    """Aggregate the known payment methods of a group into one bit each of a single number."""
-    is_known = f"{method} >= {PAYMENT_METHODS[0]} AND {method} <= {PAYMENT_METHODS[-1]}"
-    return f"bit_or(IF({is_known}, shiftleft(1L, {method}), 0L))"
+def plan_days_for(price: Column) -> Column:
+    """The length of the plan that was sold at this price; null for an unknown price."""
+    return recode(price, {sold: days for days, prices in PLAN_PRICES.items() for sold in prices})
 
 
-def used_method(methods: str, method: int | str) -> str:
-    """1 if the result of ``methods_used`` holds this method, else 0."""
-    return f"int(getbit({methods}, {method}))"
+def method_bit() -> Column:
+    """The bit that stands for the payment method; none if the method is unknown."""
+    method = F.col("payment_method_id")
+    is_known = method.between(PAYMENT_METHODS[0], PAYMENT_METHODS[-1])
+    return F.when(is_known, bit_at(method)).otherwise(0)

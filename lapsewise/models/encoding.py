@@ -9,7 +9,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import concurrently
@@ -27,8 +27,8 @@ from lapsewise.operators.scaling import Moments, fit_categories, fit_moments, in
 FEATURES = "features"
 
 
-def _filled(column: str, is_text: bool = False) -> str:
-    return f"coalesce({column}, {repr('0') if is_text else 0})"
+def _filled(column: str, is_text: bool = False) -> Column:
+    return F.ifnull(column, F.lit("0" if is_text else 0))
 
 
 class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -42,26 +42,24 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
     moments = Param(Params._dummy(), "moments", "per z-scored column, its training moments")
     unscaled = Param(Params._dummy(), "unscaled", "the columns that are passed through")
 
-    def _entries(self) -> list[tuple[str, str]]:
+    def names(self) -> list[str]:
+        """The name of each entry of the vector; an indicator is called ``<column>_<value>``."""
+        categories = self.getOrDefault(self.categories)
+        flags = [f"{column}_{value}" for column, values in categories.items() for value in values]
+        return [*flags, *self.getOrDefault(self.moments), *self.getOrDefault(self.unscaled)]
+
+    def as_array(self) -> Column:
+        """The encoded entries as an ``array<double>``."""
         entries = []
         for column, values in self.getOrDefault(self.categories).items():
             is_text = any(isinstance(value, str) for value in values)
-            names = [f"{column}_{value}" for value in values]
-            entries += zip(names, indicators(_filled(column, is_text), values))
+            entries += indicators(_filled(column, is_text), values)
         for column, moments in self.getOrDefault(self.moments).items():
-            entries.append((column, z_score(_filled(column), Moments(*moments))))
-        return entries + [(column, _filled(column)) for column in self.getOrDefault(self.unscaled)]
-
-    def names(self) -> list[str]:
-        """The name of each entry of the vector; an indicator is called ``<column>_<value>``."""
-        return [name for name, _ in self._entries()]
-
-    def as_array(self) -> str:
-        """The encoded entries as an ``array<double>`` expression."""
-        return array_of(f"double({entry})" for _, entry in self._entries())
+            entries.append(z_score(_filled(column), Moments(*moments)))
+        return array_of([*entries, *map(_filled, self.getOrDefault(self.unscaled))])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vector = array_to_vector(F.expr(self.as_array()))
+        vector = array_to_vector(self.as_array())
         metadata = {"ml_attr": {"num_attrs": len(self.names())}}
         return dataset.select("*", vector.alias(FEATURES, metadata=metadata))
 

@@ -7,7 +7,7 @@ the deviance, score and information of its rows, and Spark adds up those small a
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, local_frame
 from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import derive, literal, quoted
 from lapsewise.functions.numbers import sigmoid
 from lapsewise.operators.scaling import fit_moments
 
@@ -57,10 +57,10 @@ class GlmFit:
 
     def predict(self, users: DataFrame) -> DataFrame:
         """Add the fitted ``probability``."""
-        design = array_of(_term_value(term) for term in self.estimates)
-        weights = array_of(literal(estimate) for estimate in self.estimates.values())
-        margin = f"aggregate(zip_with({design}, {weights}, (x, w) -> x * w), 0D, (a, b) -> a + b)"
-        return derive(users, {"probability": sigmoid(margin)})
+        weights = F.lit(list(self.estimates.values()))
+        terms = F.zip_with(_design_row(self.estimates), weights, lambda x, weight: x * weight)
+        margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return users.withColumn("probability", sigmoid(margin))
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """The coefficient table with two-sided normal p-values. Collinear terms have nulls."""
@@ -79,8 +79,8 @@ class GlmFit:
         )
 
 
-def _term_value(term: str) -> str:
-    return "1" if term == INTERCEPT else quoted(term)
+def _design_row(terms: Iterable[str]) -> Column:
+    return array_of(F.lit(1) if term == INTERCEPT else term for term in terms)
 
 
 def _partial_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]):
@@ -132,9 +132,9 @@ def fit_glm(users: DataFrame, features: Sequence[str]) -> GlmFit:
         raise ValueError(f"a GLM takes at most {MAX_TERMS} features")
     if users.isEmpty():
         raise ValueError("there are no users to train on")
-    moments = fit_moments(users, ["is_churn", *map(quoted, features)])
-    terms = [INTERCEPT] + [name for name in features if moments[quoted(name)].deviation > 0]
-    design = checkpoint(users.selectExpr("is_churn", f"{array_of(map(_term_value, terms))} design"))
+    moments = fit_moments(users, ["is_churn", *features])
+    terms = [INTERCEPT] + [name for name in features if moments[name].deviation > 0]
+    design = checkpoint(users.select("is_churn", _design_row(terms).alias("design")))
 
     weights = np.zeros(len(terms))
     if 0 < (rate := moments["is_churn"].mean) < 1:

@@ -1,15 +1,15 @@
 """Applying a linear model that was fitted elsewhere and arrives as a table of weights."""
 
-import math
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
-from lapsewise.functions.columns import derive, flag, literal
-from lapsewise.functions.numbers import sigmoid
+from lapsewise.functions.columns import flag
+from lapsewise.functions.numbers import or_zero, sigmoid
 
 MAX_TERMS = 10_000
 NOT_FEATURES = ("msno", "is_churn", "split")
@@ -19,29 +19,29 @@ NOT_FEATURES = ("msno", "is_churn", "split")
 class LinearModel:
     """The log odds as one expression, and the names of the weights that matched no feature."""
 
-    margin: str
+    margin: Column
     unmatched: list[str]
 
     def score(self, users: DataFrame) -> DataFrame:
         """``msno``, ``margin``, ``probability`` and ``prediction`` for every row."""
-        margins = users.selectExpr("msno", f"{self.margin} AS margin")
-        return derive(margins, {"probability": sigmoid("margin"), "prediction": flag("margin > 0")})
+        verdict = {"probability": sigmoid("margin"), "prediction": flag(F.col("margin") > 0)}
+        return users.select("msno", self.margin.alias("margin")).withColumns(verdict)
 
 
-def _feature_value(name: str, features: Collection[str]) -> str | None:
+def _feature_value(name: str, features: Collection[str]) -> Column | None:
     if name == "intercept":
-        return "1"
+        return F.lit(1)
     if city := re.fullmatch(r"city_(0|-?[1-9][0-9]{0,17})", name):
-        return flag(f"city = {city[1]}")
-    return f"coalesce({name}, 0)" if name in features else None
+        return flag(F.col("city") == int(city[1]))
+    return or_zero(name) if name in features else None
 
 
-def _balanced_sum(terms: list[str]) -> str:
+def _balanced_sum(terms: list[Column]) -> Column:
     """A sum nested like a balanced tree, which stays shallow for thousands of terms."""
     if len(terms) <= 1:
-        return terms[0] if terms else "0D"
-    half = math.ceil(len(terms) / 2)
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+        return terms[0] if terms else F.lit(0.0)
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:])
 
 
 def load_linear_model(weights: DataFrame, columns: Collection[str]) -> LinearModel:
@@ -58,5 +58,5 @@ def load_linear_model(weights: DataFrame, columns: Collection[str]) -> LinearMod
         if value is None:
             unmatched.append(name)
         elif spread != 0:
-            terms.append(f"{literal(weight)} * ({value} - {literal(center)}) / {literal(spread)}")
+            terms.append(weight * (value - center) / spread)
     return LinearModel(_balanced_sum(terms), unmatched)

@@ -5,21 +5,42 @@ windows that double in length going back from its last step. The network thus se
 in detail and old activity as a level to compare it with, through a few dozen inputs.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.models.encoding import FeatureSet
 from lapsewise.models.training import CLASSIFIER_COLUMNS, TrainingSet
 from lapsewise.operators.sampling import DEFAULT_SEED
 
 # No honest daily value exceeds the seconds in a day.
-RAW_VALUE_CAP = 86_400
+RAW_VALUE_CAP = 86_400.0
+
+
+@dataclass(frozen=True)
+class VectorInput:
+    """A column of fixed-length arrays whose entries are already on a small scale."""
+
+    column: str
+    width: int
+
+    def names(self) -> list[str]:
+        """The columns that ``unpack`` adds."""
+        return [f"{self.column}_{position}" for position in range(self.width)]
+
+    def unpack(self, users: DataFrame) -> DataFrame:
+        """Add each entry as a column of its own."""
+        vector = F.col(self.column)
+        return users.withColumns({name: vector[i] for i, name in enumerate(self.names())})
 
 
 @dataclass(frozen=True)
@@ -32,67 +53,69 @@ class SequenceInput:
     shortest_window: int = 1
     is_raw: bool = False
 
-    def windows(self) -> Iterator[tuple[int, int]]:
+    def windows(self) -> list[tuple[int, int]]:
         """The zero-based first step and the length of each window, the latest first."""
-        end, length = self.steps, self.shortest_window
+        windows, end, length = [], self.steps, self.shortest_window
         while end > 0:
             length = min(length, end)
             end -= length
-            yield end, length
+            windows.append((end, length))
             length *= 2
+        return windows
 
-    def active_steps(self) -> dict[str, str]:
-        """Each window without its silent steps, which add nothing, as ``name: expression``."""
-        is_active = f"step -> step != array_repeat(0D, {self.channels})"
-        return {
-            f"{self.column}_w{n}": f"filter(slice({self.column}, {first + 1}, {size}), {is_active})"
-            for n, (first, size) in enumerate(self.windows())
-        }
-
-    def pooled(self) -> dict[str, str]:
-        """Each channel's mean per window, as ``name: expression`` over the ``active_steps``."""
-        means = {}
-        for window, (_, length) in zip(self.active_steps(), self.windows()):
-            for channel in range(self.channels):
-                value = f"step[{channel}]"
-                if self.is_raw:
-                    value = f"log1p(least({value}, {RAW_VALUE_CAP}))"
-                total = f"aggregate({window}, 0D, (total, step) -> total + {value})"
-                means[f"{window}_c{channel}"] = f"{total} / {length}"
-        return means
+    def _pooled(self) -> list[VectorInput]:
+        return [VectorInput(f"{self.column}_{first}", self.channels) for first, _ in self.windows()]
 
+    def _channel_means(self, first: int, length: int) -> Column:
+        def add_value(mean: Column, value: Column) -> Column:
+            scaled = F.log1p(F.least(value, F.lit(RAW_VALUE_CAP))) if self.is_raw else value
+            return mean + scaled / length
 
-@dataclass(frozen=True)
-class VectorInput:
-    """A column of fixed-length arrays whose entries are already on a small scale."""
+        # Most steps are silent, and those add nothing.
+        silence = F.array_repeat(F.lit(0.0), self.channels)
+        active = F.array_remove(F.slice(self.column, first + 1, length), silence)
+        return F.aggregate(active, silence, lambda means, step: F.zip_with(means, step, add_value))
+
+    def names(self) -> list[str]:
+        """The columns that ``unpack`` adds."""
+        return [name for window in self._pooled() for name in window.names()]
+
+    def unpack(self, users: DataFrame) -> DataFrame:
+        """Add the mean of each channel over each window as a column of its own."""
+        for pooled, window in zip(self._pooled(), self.windows()):
+            users = pooled.unpack(users.withColumn(pooled.column, self._channel_means(*window)))
+        return users
+
+
+NetworkInput = SequenceInput | VectorInput
+
+
+class Pooling(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """The pipeline stage that turns sequences and vectors into plain feature columns."""
+
+    sequences = Param(Params._dummy(), "sequences", "the fields of each sequence input")
+    vectors = Param(Params._dummy(), "vectors", "the fields of each vector input")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for fields in self.getOrDefault(self.sequences):
+            dataset = SequenceInput(*fields).unpack(dataset)
+        for fields in self.getOrDefault(self.vectors):
+            dataset = VectorInput(*fields).unpack(dataset)
+        return dataset
 
-    column: str
-    width: int
 
-    def pooled(self) -> dict[str, str]:
-        """Each entry as it is, as ``name: expression``."""
-        return {f"{self.column}_{i}": f"{self.column}[{i}]" for i in range(self.width)}
-
-
-def _adding(columns: Mapping[str, str], source: str) -> str:
-    added = [f"{value} AS {name}" for name, value in columns.items()]
-    return f"SELECT {', '.join(['*', *added])} FROM {source}"
-
-
-def pooling_stage(
-    inputs: Sequence[SequenceInput | VectorInput],
-) -> tuple[SQLTransformer, FeatureSet]:
-    """The pipeline stage that adds the pooled columns, and how to encode those."""
-    windows, scaled, unscaled = {}, {}, {}
-    for source in inputs:
-        if isinstance(source, SequenceInput):
-            windows |= source.active_steps()
-            scaled |= source.pooled()
-        else:
-            unscaled |= source.pooled()
-    statement = _adding(scaled | unscaled, f"({_adding(windows, '__THIS__')})")
-    features = FeatureSet(scaled=tuple(scaled), unscaled=tuple(unscaled))
-    return SQLTransformer(statement=statement), features
+def pooling_stage(inputs: Sequence[NetworkInput]) -> tuple[Pooling, FeatureSet]:
+    """The stage that pools these inputs, and how to encode the columns that it adds."""
+    sequences = [source for source in inputs if isinstance(source, SequenceInput)]
+    vectors = [source for source in inputs if isinstance(source, VectorInput)]
+    stage = Pooling()
+    stage.set(stage.sequences, list(map(astuple, sequences)))
+    stage.set(stage.vectors, list(map(astuple, vectors)))
+    features = FeatureSet(
+        scaled=tuple(name for source in sequences for name in source.names()),
+        unscaled=tuple(name for source in vectors for name in source.names()),
+    )
+    return stage, features
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
 from lapsewise.functions.arrays import arg_max
-from lapsewise.functions.columns import derive
-from lapsewise.operators.metrics import PREDICTION
+from lapsewise.operators.metrics import with_prediction
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,7 +102,7 @@ def score_sequences(
 ) -> DataFrame:
     """``msno``, ``probability`` and ``prediction`` from a network with one output per user."""
     scored = sequences.select("msno", _outputs(network, steps, channels)[0].alias("probability"))
-    return derive(scored, {"prediction": PREDICTION})
+    return with_prediction(scored)
 
 
 def classify_sequences(
@@ -111,4 +110,4 @@ def classify_sequences(
 ) -> DataFrame:
     """``msno``, the ``probabilities`` of several classes, and the likeliest as ``prediction``."""
     scored = sequences.select("msno", _outputs(network, steps, channels).alias("probabilities"))
-    return derive(scored, {"prediction": arg_max("probabilities")})
+    return scored.withColumn("prediction", arg_max("probabilities"))

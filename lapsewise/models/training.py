@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
 from lapsewise.functions.aggregates import COPIES
-from lapsewise.functions.columns import derive
+from lapsewise.functions.numbers import as_double
 from lapsewise.models.encoding import COMPACT_SET, FEATURES, FeatureEncoding, FeatureSet
-from lapsewise.operators.metrics import PREDICTION, binary_metrics
+from lapsewise.operators.metrics import binary_metrics, with_prediction
 from lapsewise.operators.sampling import oversample
 
 CLASS_PROBABILITIES = "class_probabilities"
@@ -62,16 +62,16 @@ def training_set(train: DataFrame, features: FeatureSet) -> TrainingSet:
     repeating them. Rows are laid out by user id, so a fit does not depend on their input order.
     """
     weight = COPIES if COPIES in train.columns else None
-    if weight:
-        train = train.where(f"{weight} > 0")
-    users, size = train.selectExpr("count(*)", f"sum({weight or 1})").first()
+    copies = F.col(weight) if weight else F.lit(1)
+    train = train.where(copies > 0)
+    users, size = train.select(F.count("*"), F.sum(copies)).first()
     if not users:
         raise ValueError("there are no users to train on")
 
     encoding = features.fit(train, weight)
     rows = (
         encoding.transform(train)
-        .select("msno", "is_churn", FEATURES, F.expr(f"double({weight or 1}) AS {COPIES}"))
+        .select("msno", "is_churn", FEATURES, as_double(copies).alias(COPIES))
         .repartition(_task_count(train, users * len(encoding.names())), "msno")
         .sortWithinPartitions("msno")
     )
@@ -92,7 +92,7 @@ def predict(model: Transformer, users: DataFrame) -> DataFrame:
     """Add the churn ``probability`` and the 0/1 ``prediction``."""
     churn_probability = vector_to_array(F.col(CLASS_PROBABILITIES))[1]
     scored = model.transform(users).withColumn("probability", churn_probability)
-    return derive(scored.selectExpr(*users.columns, "probability"), {"prediction": PREDICTION})
+    return with_prediction(scored.select(*users.columns, "probability"))
 
 
 def evaluate(model: Transformer, users: DataFrame) -> dict[str, float]:

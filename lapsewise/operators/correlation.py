@@ -13,10 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import derive, named, only_if
-from lapsewise.functions.numbers import clip
+from lapsewise.functions.numbers import as_double, clip
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,24 +92,37 @@ def _partial_pairs(names: Sequence[str], batches: Iterator[pa.RecordBatch]):
     )
 
 
+def _shift(side: str) -> Column:
+    """How far one task's mean lies from the pair's mean over all tasks."""
+    pair = Window.partitionBy("feature_a", "feature_b")
+    size, mean = F.col("size"), F.col(f"mean_{side}")
+    return mean - F.try_divide(F.sum(size * mean).over(pair), F.sum(size).over(pair))
+
+
+def _merged_moment(moment: str, first_shift: str, second_shift: str) -> Column:
+    return F.sum(F.col(moment) + F.col("size") * F.col(first_shift) * F.col(second_shift))
+
+
 def correlations(rows: DataFrame, columns: Sequence[str], count_name: str = "rows") -> DataFrame:
     """One row per pair ``feature_a < feature_b`` with its number of complete rows and ``r``.
 
     ``r`` is null unless both columns vary among those rows.
     """
     names = sorted(columns)
-    doubles = rows.select(*named({name: f"double({name})" for name in names}))
+    doubles = rows.select(*map(as_double, names))
     # A row without values counts for no pair, but makes every pair appear even for an empty table.
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(names))
+    blank = rows.sparkSession.range(1, numPartitions=1).select([F.lit(None)] * len(names))
     partials = doubles.union(blank).mapInArrow(partial(_partial_pairs, names), _PARTIAL_SCHEMA)
 
-    pair = "OVER (PARTITION BY feature_a, feature_b)"
-    shifts = {
-        f"shift_{s}": f"mean_{s} - try_divide(sum(size * mean_{s}) {pair}, sum(size) {pair})"
-        for s in "ab"
-    }
-    spread_a, spread_b = [f"sqrt(sum(squares_{s} + size * shift_{s} * shift_{s}))" for s in "ab"]
-    r = f"try_divide(sum(products + size * shift_a * shift_b), {spread_a} * {spread_b})"
-    both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    merged = {count_name: "bigint(sum(size))", "r": only_if(both_vary, clip(r, "-1D", "1D"))}
-    return derive(partials, shifts).groupBy("feature_a", "feature_b").agg(*named(merged))
+    spread_a = F.sqrt(_merged_moment("squares_a", "shift_a", "shift_a"))
+    spread_b = F.sqrt(_merged_moment("squares_b", "shift_b", "shift_b"))
+    r = F.try_divide(_merged_moment("products", "shift_a", "shift_b"), spread_a * spread_b)
+    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    return (
+        partials.withColumns({"shift_a": _shift("a"), "shift_b": _shift("b")})
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.sum("size").cast("long").alias(count_name),
+            F.when(both_vary, clip(r, -1.0, 1.0)).alias("r"),
+        )
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import shuffle_partitions
-from lapsewise.functions.columns import quoted
+from lapsewise.functions.numbers import or_zero
 
 # A key is hot if a 1% sample shows it 100 times. Beyond the 1000 hottest, each key holds under
 # 0.1% of the rows. The sample only steers how rows are spread, never which rows are returned.
@@ -35,18 +35,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     limit = _broadcast_limit(frame)
     if limit < 0:
         return False
-    row_bytes = [f"{8 * (len(frame.columns) + 1)}L"] + [
-        f"coalesce(octet_length(string({quoted(name)})), 0)"
-        for name, data_type in frame.dtypes
-        if data_type.startswith(("string", "binary", "array", "map", "struct"))
-    ]
-    (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()
+    row_bytes = F.lit(8 * (len(frame.columns) + 1))
+    for name, data_type in frame.dtypes:
+        if data_type.startswith(("string", "binary", "array", "map", "struct")):
+            row_bytes += or_zero(F.octet_length(F.col(name).cast("string")))
+    (size,) = frame.select(or_zero(F.sum(row_bytes))).first()
     return size <= limit
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_SAMPLE_FRACTION, seed=0)
-    hot = sampled.groupBy("key_hash").count().where(f"count >= {HOT_SAMPLE_ROWS}")
+    hot = sampled.groupBy("key_hash").count().where(F.col("count") >= HOT_SAMPLE_ROWS)
     return [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
@@ -60,7 +59,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
     salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hot_keys)})")
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     dealt = facts.withColumn(_SALT, F.when(is_hot, one_salt).otherwise(0))
@@ -104,4 +103,4 @@ def join_users(*tables: DataFrame, how: str = "inner") -> DataFrame:
 
 def rows_per_user(facts: DataFrame, name: str) -> DataFrame:
     """Each user's number of fact rows, in a column called ``name``."""
-    return facts.groupBy("msno").agg(F.expr(f"count(*) AS {name}"))
+    return facts.groupBy("msno").agg(F.count("*").alias(name))

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
-from lapsewise.functions.columns import derive, flag, literal, named
-from lapsewise.functions.numbers import clip, ratio_or_zero
+from lapsewise.functions.columns import flag
+from lapsewise.functions.numbers import as_double, clip, ratio_or_zero
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.ranking import running_totals
 from lapsewise.operators.sketches import approx_quantiles
 
-PREDICTS_CHURN = "probability > 0.5D"
-PREDICTION = flag(PREDICTS_CHURN)
-
+CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
+CHURN_THRESHOLD = 0.5
 PROBABILITY_CLIP = 1e-15
 F1_SMOOTHING = 1e-7
 
@@ -22,86 +21,104 @@ F1_SMOOTHING = 1e-7
 # distribution function by at most 0.00065, and so the ROC area by at most 0.0013.
 _STAND_INS = 2000
 
-CONFUSION_COUNTS = {
-    "tp": f"count_if(is_churn = 1 AND {PREDICTS_CHURN})",
-    "fp": f"count_if(is_churn = 0 AND {PREDICTS_CHURN})",
-    "fn": f"count_if(is_churn = 1 AND NOT {PREDICTS_CHURN})",
-    "tn": f"count_if(is_churn = 0 AND NOT {PREDICTS_CHURN})",
-}
 
-# Every retained row is outscored by the churners above it and by half of those it ties with.
-_AREA = (
-    "try_divide(sum(retained * (churned_up_to - churned / 2)), "
-    "double(sum(churned)) * sum(retained))"
-)
+def _has_churned() -> Column:
+    return F.col("is_churn") == 1
+
+
+def _predicts_churn() -> Column:
+    return F.col("probability") > CHURN_THRESHOLD
+
+
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the 0/1 ``prediction``. A probability of exactly one half predicts retention."""
+    return scored.withColumn("prediction", flag(_predicts_churn()))
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` per group, true label and predicted label."""
-    predicted = derive(scored, {"prediction": PREDICTION})
-    return predicted.groupBy(*by, "is_churn", "prediction").agg(F.expr("count(*) AS row_count"))
+    cells = with_prediction(scored).groupBy(*by, "is_churn", "prediction")
+    return cells.agg(F.count("*").alias("row_count"))
+
+
+def _confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    churned, predicted = _has_churned(), _predicts_churn()
+    return scored.groupBy(*by).agg(
+        F.count_if(churned & predicted).alias("tp"),
+        F.count_if(~churned & predicted).alias("fp"),
+        F.count_if(churned & ~predicted).alias("fn"),
+        F.count_if(~churned & ~predicted).alias("tn"),
+    )
 
 
 def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, accuracy, and churners' precision, recall and F1; 0 if undefined."""
-    return derive(
-        scored.groupBy(*by).agg(*named(CONFUSION_COUNTS)),
+    tp, fp, fn, tn = map(F.col, CONFUSION_COUNTS)
+    return _confusion_counts(scored, by).withColumns(
         {
-            "accuracy": ratio_or_zero("tp + tn", "tp + fp + fn + tn"),
-            "churn_precision": ratio_or_zero("tp", "tp + fp"),
-            "churn_recall": ratio_or_zero("tp", "tp + fn"),
-            "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
-        },
+            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
+            "churn_precision": ratio_or_zero(tp, tp + fp),
+            "churn_recall": ratio_or_zero(tp, tp + fn),
+            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        }
     )
 
 
 def log_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean cross-entropy. Clipping keeps it finite where a model was certain and wrong."""
-    given_to_truth = "IF(is_churn = 1, probability, 1 - probability)"
-    clipped = clip(given_to_truth, literal(PROBABILITY_CLIP), literal(1 - PROBABILITY_CLIP))
-    return scored.groupBy(*by).agg(
-        *named({"scored_rows": "count(*)", "log_loss": f"avg(-ln({clipped}))"})
-    )
+    probability = F.col("probability")
+    given_to_truth = F.when(_has_churned(), probability).otherwise(1 - probability)
+    loss = -F.ln(clip(given_to_truth, PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
+    return scored.groupBy(*by).agg(F.count("*").alias("scored_rows"), F.avg(loss).alias("log_loss"))
 
 
 def smoothed_batch_f1(scored: DataFrame, batch: str, by: Sequence[str] = ()) -> DataFrame:
     """F1 as network trainers log it: smoothed against 0/0 per batch, then averaged over batches."""
-    smoothing = literal(F1_SMOOTHING)
-    precision, recall = f"(tp / (tp + fp + {smoothing}))", f"(tp / (tp + fn + {smoothing}))"
-    f1 = f"2 * {precision} * {recall} / ({precision} + {recall} + {smoothing})"
+    tp, fp, fn, _ = map(F.col, CONFUSION_COUNTS)
+    precision, recall = tp / (tp + fp + F1_SMOOTHING), tp / (tp + fn + F1_SMOOTHING)
+    f1 = 2 * precision * recall / (precision + recall + F1_SMOOTHING)
     return (
-        scored.groupBy(*by, batch)
-        .agg(*named(CONFUSION_COUNTS))
+        _confusion_counts(scored, [*by, batch])
         .groupBy(*by)
-        .agg(*named({"batches": "count(*)", "mean_f1": f"avg({f1})"}))
+        .agg(F.count("*").alias("batches"), F.avg(f1).alias("mean_f1"))
     )
 
 
+def _class_counts() -> list[Column]:
+    churned = _has_churned()
+    return [F.count_if(churned).alias("churned"), F.count_if(~churned).alias("retained")]
+
+
 def _thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct probability, each class's rows at it and at or above it."""
-    counts = scored.groupBy(*by, "probability").agg(
-        *named({"churned": "count_if(is_churn = 1)", "retained": "count_if(is_churn = 0)"})
-    )
+    counts = scored.groupBy(*by, "probability").agg(*_class_counts())
     classes = {"churned": "churned", "retained": "retained"}
     return running_totals(counts, by, [F.desc("probability")], classes)
 
 
+def _area() -> Column:
+    """Every retained row is outscored by the churners above it and half of those it ties with."""
+    outscoring = F.col("churned_up_to") - F.col("churned") / 2
+    pairs = as_double(F.sum("churned")) * F.sum("retained")
+    return F.try_divide(F.sum(F.col("retained") * outscoring), pairs).alias("auc")
+
+
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ties counting half; null if a class is absent."""
-    return _thresholds(scored, by).groupBy(*by).agg(F.expr(f"{_AREA} AS auc"))
+    return _thresholds(scored, by).groupBy(*by).agg(_area())
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of each group's ROC curve, with the group's exact ``auc`` on each."""
     points = _thresholds(scored, by)
-    areas = checkpoint(points.groupBy(*by).agg(F.expr(f"{_AREA} AS auc")))
-    return join_lookup(points, areas, by).selectExpr(
+    areas = checkpoint(points.groupBy(*by).agg(_area()))
+    return join_lookup(points, areas, by).select(
         *by,
-        "probability AS threshold",
-        "churned_up_to AS tp",
-        "retained_up_to AS fp",
-        "try_divide(churned_up_to, churned_total) AS tpr",
-        "try_divide(retained_up_to, retained_total) AS fpr",
+        F.col("probability").alias("threshold"),
+        F.col("churned_up_to").alias("tp"),
+        F.col("retained_up_to").alias("fp"),
+        F.try_divide("churned_up_to", "churned_total").alias("tpr"),
+        F.try_divide("retained_up_to", "retained_total").alias("fpr"),
         "auc",
     )
 
@@ -112,25 +129,18 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     Unlike with fixed bins, the bound holds however closely the probabilities crowd together.
     """
     ranks = [(position + 0.5) / _STAND_INS for position in range(_STAND_INS)]
-    stand_ins = (
-        approx_quantiles(scored, [*by, "is_churn"], ["probability"], ranks)
-        .selectExpr(*by, "is_churn", "value_count", "explode(quantiles) AS probability")
-        .repartition(*by)
-    )
+    sketched = approx_quantiles(scored, [*by, "is_churn"], ["probability"], ranks)
+    stand_ins = sketched.withColumn("probability", F.explode("quantiles")).repartition(*by)
+
+    churned, class_rows = _has_churned(), F.col("value_count")
     counts = stand_ins.groupBy(*by, "probability").agg(
-        *named(
-            {
-                "churned": "count_if(is_churn = 1)",
-                "retained": "count_if(is_churn = 0)",
-                "churn_rows": "max(IF(is_churn = 1, value_count, 0))",
-                "retained_rows": "max(IF(is_churn = 0, value_count, 0))",
-            }
-        )
+        *_class_counts(),
+        F.max(F.when(churned, class_rows).otherwise(0)).alias("churn_rows"),
+        F.max(F.when(~churned, class_rows).otherwise(0)).alias("retained_rows"),
     )
     falling = Window.partitionBy(*by).orderBy(F.desc("probability"))
-    summary = {"churn_rows": "max(churn_rows)", "retained_rows": "max(retained_rows)", "auc": _AREA}
     return (
         counts.withColumn("churned_up_to", F.sum("churned").over(falling))
         .groupBy(*by)
-        .agg(*named(summary))
+        .agg(*[F.max(name).alias(name) for name in ("churn_rows", "retained_rows")], _area())
     )

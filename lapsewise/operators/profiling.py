@@ -1,124 +1,123 @@
 """Describing whole tables: column summaries, rule violations and overlap of users."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from lapsewise.execution import local_frame
+from lapsewise.functions import aggregates as tallied
+from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import literal, named, only_if
+from lapsewise.functions.columns import named
+from lapsewise.functions.numbers import or_zero
 from lapsewise.operators.quantiles import QUARTILES, quantile
 from lapsewise.operators.ranking import running_totals
-from lapsewise.operators.reshape import to_long
+from lapsewise.operators.reshape import stack, stack_named, to_long
 from lapsewise.operators.tallies import tally
 
 
 def profile(table: DataFrame) -> DataFrame:
     """Per numeric column: rows, nulls, extremes, mean and exact quartiles, from one scan."""
     names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    values = table.selectExpr(f"posexplode({array_of(names)}) AS (column_no, value)")
+    values = table.select(F.posexplode(array_of(names)).alias("column_no", "value"))
     counts = tally(values, "column_no", "value")
-    present = "IF(value IS NULL, 0, copies)"
+    present = F.when(F.isnull("value"), 0).otherwise(F.col(COPIES))
     positions = running_totals(counts, ["column_no"], ["value"], {"weight": present})
 
-    q1, median, q3 = (quantile(probability) for probability in QUARTILES.values())
+    q1, median, q3 = map(quantile, QUARTILES.values())
     statistics = {
-        "row_count": "sum(copies)",
-        "null_count": f"sum(copies - {present})",
-        "min_value": "min(value)",
+        "row_count": F.sum(COPIES),
+        "null_count": F.sum(COPIES) - F.sum(present),
+        "min_value": F.min("value"),
         "q1": q1,
         "median_value": median,
-        "mean_value": f"try_divide(sum(copies * value), sum({present}))",
+        "mean_value": tallied.mean(F.col("value")),
         "q3": q3,
-        "max_value": "max(value)",
+        "max_value": F.max("value"),
     }
-    columns = table.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"posexplode({array_of(map(literal, names), 'string')}) AS (column_no, column_name)"
-    )
     return (
-        columns.join(positions.groupBy("column_no").agg(*named(statistics)), "column_no", "left")
+        local_frame(table.sparkSession, "column_no int, column_name string", enumerate(names))
+        .join(positions.groupBy("column_no").agg(*named(statistics)), "column_no", "left")
         .drop("column_no")
         .fillna(0, ["row_count", "null_count"])
     )
 
 
-def rule_failures(table: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def rule_failures(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Count, in one pass, each column's nulls and the rows that meet each ``name: fault``."""
-    faults = {f"null_{name}": f"{name} IS NULL" for name in table.columns} | dict(rules)
-    counts = {name: f"count_if({fault})" for name, fault in faults.items()}
+    faults = {f"null_{name}": F.isnull(name) for name in table.columns} | dict(rules)
+    counts = {name: F.count_if(fault) for name, fault in faults.items()}
     return (
-        table.agg(*named({"total_rows": "count(*)", **counts}))
+        table.agg(F.count("*").alias("total_rows"), *named(counts))
         .unpivot("total_rows", list(faults), "rule_name", "failed_rows")
         .select("rule_name", "failed_rows", "total_rows")
     )
 
 
-def user_presence(tables: Mapping[str, DataFrame], labels: str) -> DataFrame:
-    """One row per user of any table: a row count per table, and ``is_churn`` from ``labels``.
+def user_presence(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per user of any table: a row count per table, and their ``is_churn`` if any.
 
-    All tables meet in a single aggregation, which replaces a join per table.
+    One of the tables must be the labels. All meet in a single aggregation, which replaces a join
+    per table.
     """
-    tagged = []
-    for number, (name, table) in enumerate(tables.items()):
-        label = "is_churn" if name == labels else "int(NULL)"
-        tagged.append(table.selectExpr("msno", f"{number} AS table_no", f"{label} AS is_churn"))
-    counts = {name: f"count_if(table_no = {number})" for number, name in enumerate(tables)}
-    return (
-        reduce(DataFrame.union, tagged)
-        .groupBy("msno")
-        .agg(*named({"is_churn": "max(is_churn)", **counts}))
-    )
+    tagged = [rows.withColumn("table_no", F.lit(n)) for n, rows in enumerate(tables.values())]
+    counts = {name: F.count_if(F.col("table_no") == n) for n, name in enumerate(tables)}
+    return stack(tagged).groupBy("msno").agg(F.max("is_churn").alias("is_churn"), *named(counts))
 
 
 def key_coverage(presence: DataFrame, members: str) -> DataFrame:
     """Per table of ``user_presence``: its users, its orphans and its overlap with the labels."""
-
-    def coverage(table: str) -> str:
-        is_orphan = f"{table} > 0 AND {members} = 0"
-        return f"""struct(
-            {literal(table)} AS table_name,
-            coalesce(sum({table}), 0) AS row_count,
-            count_if({table} > 0) AS users,
-            count_if({is_orphan}) AS orphan_users,
-            coalesce(sum({only_if(is_orphan, table)}), 0) AS orphan_rows,
-            count_if({table} > 0 AND is_churn IS NOT NULL) AS labelled_users,
-            count_if({table} = 0 AND is_churn IS NOT NULL) AS labelled_absent,
-            avg({only_if(f"{table} > 0", "int(is_churn = 1)")}) AS churn_share)"""
+    label, lacks_member = F.col("is_churn"), F.col(members) == 0
+    is_labelled = label.isNotNull()
+
+    def coverage(table: str) -> Column:
+        rows = F.col(table)
+        is_present = rows > 0
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            or_zero(F.sum(rows)).alias("row_count"),
+            F.count_if(is_present).alias("users"),
+            F.count_if(is_present & lacks_member).alias("orphan_users"),
+            or_zero(F.sum(F.when(lacks_member, rows))).alias("orphan_rows"),
+            F.count_if(is_present & is_labelled).alias("labelled_users"),
+            F.count_if(~is_present & is_labelled).alias("labelled_absent"),
+            F.avg(F.when(is_present, label)).alias("churn_share"),
+        )
 
     tables = presence.drop("msno", "is_churn").columns
-    summary = presence.selectExpr(f"array({', '.join(map(coverage, tables))}) AS coverage")
-    return summary.selectExpr("inline(coverage)")
+    summary = presence.agg(F.array(*map(coverage, tables)).alias("coverage"))
+    return summary.select(F.inline("coverage"))
 
 
 def orphan_users(presence: DataFrame, members: str) -> DataFrame:
     """Per table of ``user_presence``, the users that ``members`` lacks, with their row counts."""
     tables = presence.drop("msno", "is_churn", members).columns
     return (
-        presence.where(f"{members} = 0")
+        presence.where(F.col(members) == 0)
         .unpivot("msno", tables, "table_name", "row_count")
-        .where("row_count > 0")
+        .where(F.col("row_count") > 0)
         .select("table_name", "msno", "row_count")
     )
 
 
 def split_audit(users: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Rows, users and churn share per table and ``split``, from a split ``user_presence``."""
-    figures = {
-        "row_count": "sum(value)",
-        "users": "count_if(value > 0)",
-        "churn_share": f"avg({only_if('value > 0', 'is_churn')})",
-    }
+    is_present = F.col("value") > 0
     per_table = to_long(users, ["split", "is_churn"], tables, "table_name")
-    return per_table.groupBy("table_name", "split").agg(*named(figures))
+    return per_table.groupBy("table_name", "split").agg(
+        F.sum("value").alias("row_count"),
+        F.count_if(is_present).alias("users"),
+        F.avg(F.when(is_present, F.col("is_churn"))).alias("churn_share"),
+    )
 
 
 def verify_split(labels: DataFrame, members: DataFrame) -> None:
     """Fail unless both tables hold the same users, each once and under the same ``split``."""
-    sides = labels.selectExpr("msno", "split", "1 AS side").union(
-        members.selectExpr("msno", "split", "-1 AS side")
-    )
-    is_sound = "count(*) = 2 AND sum(side) = 0 AND min(split) = max(split)"
-    faulty = sides.groupBy("msno").agg(*named({"is_sound": is_sound})).where("NOT is_sound").count()
+    sides = stack_named({"labels": labels, "members": members}, "side")
+    is_once_in_each = (F.count("*") == 2) & (F.min("side") != F.max("side"))
+    is_sound = is_once_in_each & (F.min("split") == F.max("split"))
+    faulty = sides.groupBy("msno").agg(is_sound.alias("is_sound")).where("NOT is_sound").count()
     if faulty:
         raise ValueError(f"{faulty} users are in several splits or lack a label or a member row")

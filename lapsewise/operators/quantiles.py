@@ -7,17 +7,13 @@ neighbours of each quantile are brought together.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
-from lapsewise.functions.columns import derive, literal, named, only_if
-from lapsewise.operators.joins import (
-    exclude_users,
-    join_lookup,
-    restrict_to_users,
-    rows_per_user,
-)
+from lapsewise.functions.columns import ColumnOrName, as_column, named
+from lapsewise.functions.numbers import as_double, whole_quotient
+from lapsewise.operators.joins import exclude_users, join_lookup, restrict_to_users, rows_per_user
 from lapsewise.operators.ranking import running_totals
 from lapsewise.operators.reshape import to_long
 
@@ -26,62 +22,71 @@ WHISKER_REACH = 1.5
 MAX_BUFFERED_ROWS = 100_000
 
 
-def value_positions(rows: DataFrame, by: Sequence[str], value: str, weight: str = "1") -> DataFrame:
-    """Per group and distinct non-null ``value``: its ``weight`` and the ``running_totals``."""
+def value_positions(
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, weight: str | None = None
+) -> DataFrame:
+    """Per group and distinct non-null ``value``: its ``weight`` and the ``running_totals``.
+
+    A row weighs 1 unless a ``weight`` column is named.
+    """
     counts = (
-        rows.selectExpr(*by, f"{value} AS value", f"{weight} AS weight")
-        .where("value IS NOT NULL")
-        .groupBy(*by, "value")
-        .agg(F.expr("sum(weight) AS weight"))
+        rows.where(F.isnotnull(value))
+        .groupBy(*by, as_column(value).alias("value"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
     )
     return running_totals(counts, by, ["value"], {"weight": "weight"})
 
 
-def quantile(probability: float) -> str:
+def quantile(probability: float) -> Column:
     """Aggregate over ``value_positions``: the quantile, interpolated at ``p * (n - 1)``."""
 
-    def value_at(position: str) -> str:
-        return f"double(min({only_if(f'weight_up_to > {position}', 'value')}))"
+    def value_at(index: Column) -> Column:
+        return as_double(F.min(F.when(F.col("weight_up_to") > index, F.col("value"))))
 
-    position = f"({literal(probability)} * (weight_total - 1))"
-    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-    share = f"max({position} - floor({position}))"
-    return f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
+    position = (F.col("weight_total") - 1) * probability
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    share = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
 
 def exact_quantiles(
     rows: DataFrame,
     by: Sequence[str],
-    value: str,
+    value: ColumnOrName,
     probabilities: Mapping[str, float] = QUARTILES,
-    weight: str = "1",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group with values: ``value_count`` and one column per ``name: probability``."""
-    aggregates = {name: quantile(probability) for name, probability in probabilities.items()}
+    quantiles = {name: quantile(probability) for name, probability in probabilities.items()}
     return (
         value_positions(rows, by, value, weight)
         .groupBy(*by)
-        .agg(*named({"value_count": "sum(weight)", **aggregates}))
+        .agg(F.sum("weight").alias("value_count"), *named(quantiles))
     )
 
 
-def box_stats(rows: DataFrame, by: Sequence[str], value: str, count_name: str) -> DataFrame:
+def box_stats(
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, count_name: str
+) -> DataFrame:
     """What a box plot draws for each group: quartiles, whiskers and the number of outliers.
 
     The whiskers are the most extreme values within 1.5 interquartile ranges of the box.
     """
-    grouped = rows.select(F.struct(*by).alias("box"), F.expr(f"double({value}) AS value"))
+    # As one struct, group keys match in the join below even where they hold nulls.
+    grouped = rows.select(F.struct(*by).alias("box"), as_double(value).alias("value"))
     positions = value_positions(grouped, ["box"], "value")
     quartiles = positions.groupBy("box").agg(*named({n: quantile(p) for n, p in QUARTILES.items()}))
 
-    reach = f"{literal(WHISKER_REACH)} * (q3 - q1)"
-    inside = f"(value >= q1 - {reach} AND value <= q3 + {reach})"
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = WHISKER_REACH * (q3 - q1)
+    is_inside = F.col("value").between(q1 - reach, q3 + reach)
+    inside = F.when(is_inside, F.col("value"))
     statistics = {
-        count_name: "sum(weight)",
-        "low_whisker": f"min({only_if(inside, 'value')})",
-        **{name: f"max({name})" for name in QUARTILES},
-        "high_whisker": f"max({only_if(inside, 'value')})",
-        "outliers": f"sum(IF({inside}, 0, weight))",
+        count_name: F.sum("weight"),
+        "low_whisker": F.min(inside),
+        **{name: F.max(name) for name in QUARTILES},
+        "high_whisker": F.max(inside),
+        "outliers": F.sum(F.when(is_inside, 0).otherwise(F.col("weight"))),
     }
     return (
         join_lookup(positions.select("box", "value", "weight"), checkpoint(quartiles), ["box"])
@@ -91,36 +96,36 @@ def box_stats(rows: DataFrame, by: Sequence[str], value: str, count_name: str) -
     )
 
 
+def _middle(ordered: str) -> Column:
+    size = F.size(ordered)
+    lower, upper = [F.get(ordered, whole_quotient(n, 2).cast("int")) for n in (size - 1, size)]
+    return lower / 2 + upper / 2
+
+
 def _buffered_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # A user's rows are scattered over the input, so buffers built before the shuffle would hold
     # one value each and only make the shuffle larger.
-    ordered = (
+    return (
         rows.repartition("msno")
         .groupBy("msno")
-        .agg(*named({name: f"sort_array(collect_list({name}))" for name in columns}))
+        .agg(*named({name: F.sort_array(F.collect_list(name)) for name in columns}))
+        .withColumns({name: _middle(name) for name in columns})
     )
-    middles = {
-        name: f"get({name}, int((size({name}) - 1) div 2)) / 2"
-        f" + get({name}, int(size({name}) div 2)) / 2"
-        for name in columns
-    }
-    return derive(ordered, middles)
 
 
 def _distributed_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = to_long(rows, ["msno"], columns, "measure")
     medians = exact_quantiles(values, ["msno", "measure"], "value", {"median": 0.5})
-    wide = {name: f"max({only_if(f'measure = {literal(name)}', 'median')})" for name in columns}
-    return medians.groupBy("msno").agg(*named(wide))
+    return medians.groupBy("msno").pivot("measure", list(columns)).max("median")
 
 
 def user_medians(
     facts: DataFrame,
     users: DataFrame,
-    values: Mapping[str, str],
+    values: Mapping[str, ColumnOrName],
     max_buffered_rows: int = MAX_BUFFERED_ROWS,
 ) -> DataFrame:
-    """For each row of ``users`` with facts, the exact median of each ``name: expression``.
+    """For each row of ``users`` with facts, the exact median of each ``name: value``.
 
     Rows are counted per user first. Ordinary users' values are then sorted in memory, which is
     fastest, while accounts with more than ``max_buffered_rows`` rows are spread over all tasks.
@@ -128,7 +133,7 @@ def user_medians(
     columns = list(values)
     rows = facts.select("msno", *named(values))
     counts = rows_per_user(facts, "fact_rows")
-    heavy = checkpoint(counts.where(f"fact_rows > {max_buffered_rows}").select("msno"))
+    heavy = checkpoint(counts.where(F.col("fact_rows") > max_buffered_rows).select("msno"))
     if heavy.isEmpty():
         return users.join(_buffered_medians(rows.join(users, "msno", "left_semi"), columns), "msno")
 

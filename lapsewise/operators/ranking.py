@@ -7,15 +7,19 @@ shifted by what the group holds in earlier slices.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
+from lapsewise.functions.columns import ColumnOrName, named
+from lapsewise.functions.numbers import or_zero
 
 _SLICE = "_slice"
 
 
-def _carried_totals(sliced: DataFrame, by: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
+def _carried_totals(
+    sliced: DataFrame, by: Sequence[str], weights: Mapping[str, ColumnOrName]
+) -> DataFrame:
     """Per slice and group, the group's weight in the earlier slices and in all other slices.
 
     Only the first and the last group of a slice can reach beyond it, so this has at most two rows
@@ -23,7 +27,7 @@ def _carried_totals(sliced: DataFrame, by: Sequence[str], weights: Mapping[str,
     """
     group = Window.partitionBy(*by)
     subtotals = sliced.groupBy(_SLICE, *by).agg(
-        *[F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items()]
+        *[F.sum(weight).alias(f"_{name}") for name, weight in weights.items()]
     )
     carried = {"_slices": F.count("*").over(group)}
     for name in weights:
@@ -32,7 +36,7 @@ def _carried_totals(sliced: DataFrame, by: Sequence[str], weights: Mapping[str,
         carried[f"_{name}_total"] = F.sum(own).over(group) - own
     return (
         subtotals.withColumns(carried)
-        .where("_slices > 1")
+        .where(F.col("_slices") > 1)
         .select(F.struct(_SLICE, *by).alias("_place"), *carried)
     )
 
@@ -40,11 +44,11 @@ def _carried_totals(sliced: DataFrame, by: Sequence[str], weights: Mapping[str,
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
-    order: Sequence[str | Column],
-    weights: Mapping[str, str],
+    order: Sequence[ColumnOrName],
+    weights: Mapping[str, ColumnOrName],
     slices: int | None = None,
 ) -> DataFrame:
-    """Add ``<name>_up_to`` and ``<name>_total`` for each ``name: expression`` in ``weights``.
+    """Add ``<name>_up_to`` and ``<name>_total`` for each ``name: weight``.
 
     ``_up_to`` sums the weight over the row's group up to and including the row, tied rows taking
     turns; ``_total`` sums it over the whole group. Weights must not be null. The result's
@@ -60,34 +64,35 @@ def running_totals(
     sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
     slices = sliced.rdd.getNumPartitions()
 
-    whole = Window.partitionBy(_SLICE, *by)
-    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
     for name, weight in weights.items():
-        sums[f"{name}_up_to"] = F.expr(f"sum({weight})").over(so_far)
-        sums[f"{name}_total"] = F.expr(f"sum({weight})").over(whole)
+        sums[f"{name}_up_to"] = F.sum(weight).over(so_far)
+        sums[f"{name}_total"] = F.sum(weight).over(whole)
     if slices <= 1:
         return sliced.coalesce(1).withColumns(sums).drop(_SLICE)
 
     carried = F.broadcast(_carried_totals(sliced, by, weights))
+    shifted = {name: F.col(name) + or_zero(f"_{name}") for name in sums}
     return (
         sliced.repartitionById(slices, _SLICE)
         .withColumns(sums)
         .join(carried, F.struct(_SLICE, *by) == F.col("_place"), "left")
-        .select(*rows.columns, *[F.expr(f"{s} + coalesce(_{s}, 0) AS {s}") for s in sums])
+        .select(*rows.columns, *named(shifted))
     )
 
 
 def number_rows(
     rows: DataFrame,
     by: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[ColumnOrName],
     name: str,
     slices: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, as a 64-bit ``row_number`` would."""
-    numbered = running_totals(rows, by, order, {name: "1L"}, slices)
+    numbered = running_totals(rows, by, order, {name: F.lit(1)}, slices)
     return numbered.withColumnRenamed(f"{name}_up_to", name).drop(f"{name}_total")
 
 
@@ -96,7 +101,7 @@ def value_codes(rows: DataFrame, column: str, name: str) -> DataFrame:
     return number_rows(rows.select(column).distinct(), [], [column], name)
 
 
-def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int, name: str) -> DataFrame:
+def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in the given order, with their position from 1."""
     top = rows.orderBy(*order).limit(count)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))

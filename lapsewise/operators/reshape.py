@@ -1,20 +1,21 @@
 """Changing a table's shape: long and wide layouts, padded calendars and per-user sequences."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.arrays import array_of, pad_left
-from lapsewise.functions.columns import derive, literal, named, only_if
+from lapsewise.functions.columns import named
 from lapsewise.functions.dates import all_real_dates, calendar_spine, calendar_step, to_date
 from lapsewise.periods import Calendar
 
 
 def with_dates(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn ``yyyyMMdd`` integer columns into dates, null where they name no real day."""
-    return derive(rows, {column: to_date(column) for column in columns})
+    return rows.withColumns({column: to_date(column) for column in columns})
 
 
 def dated_rows(rows: DataFrame, *columns: str) -> DataFrame:
@@ -22,20 +23,43 @@ def dated_rows(rows: DataFrame, *columns: str) -> DataFrame:
     return with_dates(rows.where(all_real_dates(columns)), *columns)
 
 
-def to_long(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+def cast_columns(rows: DataFrame, columns: Iterable[str], data_type: str) -> DataFrame:
+    """Give the listed columns one type."""
+    return rows.withColumns({column: F.col(column).cast(data_type) for column in columns})
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames. Columns are matched by name, and null where a frame lacks them."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def stack_named(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """All rows of all frames, with a first column that tells which frame each came from."""
+    return stack(frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items())
+
+
+def to_long(rows: DataFrame, keep: Sequence[str], columns: Iterable[str], name: str) -> DataFrame:
     """One row per input row and listed column: the column's ``name`` and its ``value``.
 
     Unlike ``unpivot`` this keeps the rows' partitioning, which can save the next shuffle.
     """
-    cells = ", ".join(f"named_struct('{name}', {literal(c)}, 'value', {c})" for c in columns)
-    return rows.selectExpr(*keep, f"inline(array({cells}))")
+    cells = [F.struct(F.lit(c).alias(name), F.col(c).alias("value")) for c in columns]
+    return rows.select(*keep, F.inline(F.array(*cells)))
+
+
+def to_categories(
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str
+) -> DataFrame:
+    """Like ``to_long`` for columns of any types: each value becomes a ``category`` of text."""
+    values = to_long(cast_columns(rows, columns, "string"), keep, columns, name)
+    return values.withColumnRenamed("value", "category")
 
 
 def count_crosstab(
     rows: DataFrame, by: Sequence[str], column: str, headings: Mapping[int | str, str]
 ) -> DataFrame:
     """Count each group's rows per listed value of ``column``; absent values count 0."""
-    counts = {name: f"count_if({column} = {literal(value)})" for value, name in headings.items()}
+    counts = {name: F.count_if(F.col(column) == value) for value, name in headings.items()}
     return rows.groupBy(*by).agg(*named(counts))
 
 
@@ -45,11 +69,26 @@ def densify(sparse: DataFrame, groups: DataFrame, period: str, calendar: Calenda
     ``sparse`` has at most one row per group and ``period``, the period's first day.
     """
     keys = [name for name in groups.columns if name in sparse.columns] + [period]
-    spine = groups.selectExpr("*", f"explode({calendar_spine(calendar)}) AS {period}")
+    spine = groups.withColumn(period, F.explode(calendar_spine(calendar)))
     measures = [name for name in sparse.columns if name not in keys]
     return spine.join(sparse, keys, "left").fillna(0, measures)
 
 
+def _padded(entries: Column, steps: int, channels: int) -> Column:
+    """Sorted ``(step, channels)`` entries as an array of all steps, with zeros in the gaps."""
+
+    def silence(previous_entry: Column, next_step: Column | int) -> Column:
+        gap = next_step - F.coalesce(previous_entry["step"], F.lit(-1)) - 1
+        return F.array_repeat(F.array_repeat(F.lit(0.0), channels), gap)
+
+    def with_lead_in(entry: Column, position: Column) -> Column:
+        lead_in = silence(F.get(entries, position - 1), entry["step"])
+        return F.array_append(lead_in, entry["channels"])
+
+    tail = silence(F.try_element_at(entries, F.lit(-1)), steps)
+    return F.concat(F.flatten(F.transform(entries, with_lead_in)), tail)
+
+
 def to_sequences(
     periods: DataFrame,
     period: str,
@@ -63,32 +102,26 @@ def to_sequences(
     zeros. Padding is added after the shuffle, and a user collects at most ``calendar.length``
     entries. ``users`` restricts the result without shuffling the periods again.
     """
-    entry = f"named_struct('step', step, 'channels', {array_of(channels)})"
+    entry = F.when(F.isnotnull("step"), F.struct("step", array_of(channels).alias("channels")))
     entries = (
-        derive(periods, {"step": calendar_step(period, calendar)})
-        .selectExpr("msno", f"{only_if('step IS NOT NULL', entry)} AS entry")
+        periods.withColumn("step", calendar_step(period, calendar))
+        .select("msno", entry.alias("entry"))
         # Padding inflates the rows, so the number of tasks must not follow their shuffled size.
         .repartition(shuffle_partitions(periods.sparkSession), "msno")
     )
     if users is not None:
         entries = entries.join(users.select("msno"), "msno")
-
-    def silence(steps: str) -> str:
-        return f"array_repeat(array_repeat(0D, {len(channels)}), {steps})"
-
-    lead_in = silence("entry.step - coalesce(get(entries, i - 1).step, -1) - 1")
-    observed = f"flatten(transform(entries, (entry, i) -> array_append({lead_in}, entry.channels)))"
-    tail = silence(f"{calendar.length - 1} - coalesce(try_element_at(entries, -1).step, -1)")
     return (
         entries.groupBy("msno")
-        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
-        .selectExpr("msno", f"concat({observed}, {tail}) AS steps")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select("msno", _padded(F.col("entries"), calendar.length, len(channels)).alias("steps"))
     )
 
 
 def sequence_columns(sequences: DataFrame, channel: int, names: Sequence[str]) -> DataFrame:
     """Lay one channel of ``steps`` out as a table with one named column per step."""
-    cells = {name: f"steps[{step}][{channel}]" for step, name in enumerate(names)}
+    steps = F.col("steps")
+    cells = {name: steps[step][channel] for step, name in enumerate(names)}
     return sequences.select("msno", *named(cells))
 
 
@@ -96,13 +129,14 @@ def latest_values(entries: DataFrame, order: str, value: str, length: int) -> Da
     """Per user, the number of ``entries`` and a ``history`` of the last ``length`` values.
 
     The history is in ascending ``order``, with zeros in front where a user has too few entries.
+    A user's entries meet in one task, so they should be days or the like and not raw facts.
     """
     if length < 1:
         raise ValueError("a history needs a length of at least 1")
-    age = f"row_number() OVER (PARTITION BY msno ORDER BY {order} DESC)"
-    recent = f"sort_array(collect_list({only_if(f'age <= {length}', f'struct({order}, {value})')}))"
+    newest_first = Window.partitionBy("msno").orderBy(F.desc(order))
+    recent = F.sort_array(F.collect_list(F.when(F.col("age") <= length, F.struct(order, value))))
     return (
-        derive(entries, {"age": age})
+        entries.withColumn("age", F.row_number().over(newest_first))
         .groupBy("msno")
-        .agg(*named({"entries": "max(age)", "history": pad_left(f"{recent}.{value}", length)}))
+        .agg(F.max("age").alias("entries"), pad_left(recent[value], length).alias("history"))
     )

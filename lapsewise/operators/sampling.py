@@ -11,12 +11,12 @@ from fractions import Fraction
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.functions.aggregates import COPIES
-from lapsewise.functions.columns import derive, literal
+from lapsewise.functions.columns import ColumnOrName, first_match
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.tallies import expand_copies, tally
 
@@ -28,19 +28,26 @@ SORTABLE_TICKETS = 100_000
 _BITS_PER_PASS = 10
 
 
-def _hash(purpose: str, seed: int, keys: Sequence[str]) -> str:
+def _long(number: int) -> Column:
+    return F.lit(number).cast("long")
+
+
+def _hash(purpose: str, seed: int, keys: Sequence[ColumnOrName]) -> Column:
     """The purpose keeps draws apart that use the same seed on the same users."""
-    return f"xxhash64('{purpose}', {seed}L, {', '.join(keys)})"
+    return F.xxhash64(F.lit(purpose), _long(seed), *keys)
+
 
+def _uniform(hashed: Column) -> Column:
+    return hashed / 2.0**64 + 0.5
 
-def _uniform(hashed: str) -> str:
-    return f"(double({hashed}) / {literal(2.0**64)} + 0.5D)"
 
+def _as_ticket(high: Column, low: Column) -> Column:
+    return F.struct(high.alias("high"), low.alias("low"))
 
-def _ticket(purpose: str, seed: int, keys: Sequence[str] = ("msno",)) -> str:
+
+def _ticket(purpose: str, seed: int, keys: Sequence[ColumnOrName] = ("msno",)) -> Column:
     """128 random bits per key, so that no two rows tie even among trillions."""
-    high, low = _hash(purpose, seed, keys), _hash(f"{purpose} tie", seed, keys)
-    return f"named_struct('high', {high}, 'low', {low})"
+    return _as_ticket(_hash(purpose, seed, keys), _hash(f"{purpose} tie", seed, keys))
 
 
 def _exact(share: float) -> Fraction:
@@ -48,46 +55,48 @@ def _exact(share: float) -> Fraction:
     return Fraction(share).limit_denominator(10**9)
 
 
-def _is_among_lowest(rows: DataFrame, ticket: str, wanted: int, total: int) -> str:
+def _is_among_lowest(rows: DataFrame, ticket: Column, wanted: int, total: int) -> Column:
     """A condition that holds for exactly the ``wanted`` lowest tickets of ``total`` rows.
 
     Each pass counts the tickets by their next ten bits and keeps the one cell that holds the last
     winner, until few enough are left to sort.
     """
     if wanted <= 0 or wanted >= total:
-        return "true" if wanted > 0 else "false"
-    tickets = rows.selectExpr(f"{ticket} AS ticket").select("ticket.*")
+        return F.lit(wanted > 0)
+    tickets = rows.select(ticket.alias("ticket")).select("ticket.*")
     shift = 64
     while total > SORTABLE_TICKETS and shift >= _BITS_PER_PASS:
         shift -= _BITS_PER_PASS
-        cell = f"shiftright(high, {shift})"
-        for cell_no, total in sorted(tickets.groupBy(F.expr(cell)).count().collect()):
-            if wanted <= total:
-                tickets = tickets.where(f"{cell} = {cell_no}")
+        cell = F.shiftright("high", shift)
+        for cell_no, cell_size in sorted(tickets.groupBy(cell).count().collect()):
+            if wanted <= cell_size:
+                tickets, total = tickets.where(cell == cell_no), cell_size
                 break
-            wanted -= total
+            wanted -= cell_size
     last = tickets.orderBy("high", "low").offset(wanted - 1).first()
-    return f"({ticket} <= named_struct('high', {last.high}L, 'low', {last.low}L))"
+    return ticket <= _as_ticket(_long(last.high), _long(last.low))
 
 
-def _deal(rows: DataFrame, ticket: str, sizes: Mapping[str | int, int]) -> str:
-    """An expression that names each row's group, for groups whose sizes add up to all rows."""
+def _deal(rows: DataFrame, ticket: Column, sizes: Mapping[str | int, int]) -> Column:
+    """The name of each row's group, for groups whose sizes add up to all rows."""
     *bounds, total = accumulate(sizes.values())
     *names, last_name = sizes
     searches = [partial(_is_among_lowest, rows, ticket, bound, total) for bound in bounds]
-    conditions = concurrently(rows.sparkSession, searches)
-    cases = " ".join(f"WHEN {test} THEN {literal(name)}" for test, name in zip(conditions, names))
-    return f"CASE {cases} ELSE {literal(last_name)} END"
+    return first_match(zip(concurrently(rows.sparkSession, searches), names), last_name)
+
+
+def _has_label(label: int) -> Column:
+    return F.col("is_churn") == label
 
 
 def class_sizes(users: DataFrame) -> tuple[int, int]:
     """The numbers of retained and of churned users, so that ``is_churn`` indexes the result."""
-    return tuple(users.selectExpr("count_if(is_churn = 0)", "count_if(is_churn = 1)").first())
+    return tuple(users.select(F.count_if(_has_label(0)), F.count_if(_has_label(1))).first())
 
 
-def in_split(users: DataFrame, split: str) -> DataFrame:
-    """The users of one split."""
-    return users.where(f"split = {literal(split)}")
+def in_split(users: DataFrame, *splits: str) -> DataFrame:
+    """The users of the named splits."""
+    return users.where(F.col("split").isin(*splits))
 
 
 def split_by_weight(
@@ -100,10 +109,8 @@ def split_by_weight(
     draw = _uniform(_hash("weighted split", seed, ["msno"]))
     *bounds, total = accumulate(weights.values())
     *names, last_name = weights
-    split = literal(last_name)
-    for name, bound in reversed(list(zip(names, bounds))):
-        split = f"IF({draw} < {literal(bound / total)}, {literal(name)}, {split})"
-    return derive(users, {"split": split})
+    conditions = [draw < bound / total for bound in bounds]
+    return users.withColumn("split", first_match(zip(conditions, names), last_name))
 
 
 def split_exact(
@@ -119,40 +126,38 @@ def split_exact(
     test_size = math.ceil(total * _exact(test))
     val_size = math.ceil((total - test_size) * _exact(val))
     sizes = {TEST: test_size, VAL: val_size, TRAIN: total - test_size - val_size}
-    return derive(users, {"split": _deal(users, _ticket("split", seed), sizes)})
+    return users.withColumn("split", _deal(users, _ticket("split", seed), sizes))
 
 
 def stratified_folds(users: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 1. Within each class the folds differ in size by at most one user."""
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    retained_fold, churned_fold = [
-        _deal(
-            users.where(f"is_churn = {label}"),
-            _ticket("folds", seed),
-            {fold: (size + folds - fold) // folds for fold in range(1, folds + 1)},
-        )
-        for label, size in enumerate(class_sizes(users))
-    ]
-    return derive(users, {"fold": f"IF(is_churn = 1, {churned_fold}, {retained_fold})"})
+    by_class = []
+    for label, size in enumerate(class_sizes(users)):
+        sizes = {fold: (size + folds - fold) // folds for fold in range(1, folds + 1)}
+        is_own = _has_label(label)
+        by_class.append((is_own, _deal(users.where(is_own), _ticket("folds", seed), sizes)))
+    return users.withColumn("fold", first_match(by_class))
 
 
 def _survives_thinning(
     users: DataFrame, sizes: Sequence[int], whole_class: int, ratio: float, seed: int
-) -> str:
+) -> Column:
     if ratio <= 0:
         raise ValueError("the class ratio must be positive")
+    stays_whole = _has_label(whole_class)
+    others = users.where(~stays_whole)
     wanted = math.floor(sizes[whole_class] / _exact(ratio))
-    others = users.where(f"is_churn != {whole_class}")
     drawn = _is_among_lowest(others, _ticket("undersample", seed), wanted, sizes[1 - whole_class])
-    return f"(is_churn = {whole_class} OR {drawn})"
+    return stays_whole | drawn
 
 
 def undersample(users: DataFrame, ratio: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``kept``: the whole smaller class, and its size over ``ratio`` of the larger one."""
     sizes = class_sizes(users)
     smaller = sizes.index(min(sizes))
-    return derive(users, {"kept": _survives_thinning(users, sizes, smaller, ratio, seed)})
+    return users.withColumn("kept", _survives_thinning(users, sizes, smaller, ratio, seed))
 
 
 def balanced_split(users: DataFrame, ratio: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -161,24 +166,27 @@ def balanced_split(users: DataFrame, ratio: float = 0.5, seed: int = DEFAULT_SEE
     The users thinned out get the split ``unused``. Val and test keep the true class balance.
     """
     users = split_exact(users, seed=seed)
-    train = in_split(users, TRAIN)
+    train, split = in_split(users, TRAIN), F.col("split")
     kept = _survives_thinning(train, class_sizes(train), 1, ratio, seed)
-    return derive(users, {"split": f"IF(split = '{TRAIN}' AND NOT {kept}, '{UNUSED}', split)"})
+    return users.withColumn("split", F.when((split == TRAIN) & ~kept, UNUSED).otherwise(split))
 
 
 def oversample(users: DataFrame, ratio: float = 1 / 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``copies``: 1 for a retained user, and for a churner the times they were drawn.
 
-    Churners are drawn with replacement until they number ``ratio`` times the retained users.
+    Churners take numbered seats, and seats are drawn with replacement until the draws number
+    ``ratio`` times the retained users.
     """
     if ratio <= 0:
         raise ValueError("the class ratio must be positive")
     retained, churned = class_sizes(users)
-    draws = users.sparkSession.range(round(retained * _exact(ratio)) if churned else 0)
-    drawn_seat = f"pmod({_hash('oversample', seed, ['id'])}, {max(churned, 1)}) + 1 AS seat"
-    seated = number_rows(users.where("is_churn = 1"), [], ["msno"], "seat")
-    churners = seated.join(tally(draws, F.expr(drawn_seat)), "seat", "left").drop("seat")
-    others = derive(users.where("is_churn = 0"), {COPIES: "1L"})
+    others = users.where(_has_label(0)).withColumn(COPIES, _long(1))
+    if not churned:
+        return others
+    draws = users.sparkSession.range(round(retained * _exact(ratio)))
+    drawn_seat = F.pmod(_hash("oversample", seed, ["id"]), F.lit(churned)) + 1
+    seated = number_rows(users.where(_has_label(1)), [], ["msno"], "seat")
+    churners = seated.join(tally(draws, drawn_seat.alias("seat")), "seat", "left").drop("seat")
     return others.unionByName(churners.fillna({COPIES: 0}))
 
 
@@ -196,16 +204,16 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> D
         return rows.limit(0)
 
     # The hash skips nulls, so their places are hashed too.
-    content = [*rows.columns, *[f"isnull({name})" for name in rows.columns]]
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
     ticket = _ticket("sample", seed, [*content, "copy_no"])
-    first_ticket = _ticket("sample", seed, [*content, "1L"])
+    first_ticket = _ticket("sample", seed, [*content, _long(1)])
     tallied = tally(rows, *rows.columns)
 
+    # With eight standard deviations to spare, a second attempt is all but impossible.
     reach = (wanted + 8 * math.sqrt(wanted) + 32) / total
     while True:
-        hopeful = f"{COPIES} > 1 OR {_uniform(f'{first_ticket}.high')} <= {literal(reach)}"
-        candidates = expand_copies(checkpoint(tallied.where(hopeful)))
-        candidates = candidates.where(f"{_uniform(f'{ticket}.high')} <= {literal(reach)}")
+        hopeful = tallied.where((F.col(COPIES) > 1) | (_uniform(first_ticket["high"]) <= reach))
+        candidates = expand_copies(checkpoint(hopeful)).where(_uniform(ticket["high"]) <= reach)
         found = candidates.count()
         if found >= wanted:
             winners = _is_among_lowest(candidates, ticket, wanted, found)

@@ -8,12 +8,12 @@ sorted by value.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
 from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import derive, flag, literal, only_if
+from lapsewise.functions.columns import ColumnOrName, as_column, flag
 from lapsewise.functions.numbers import clip
 
 MAX_CATEGORIES = 10_000
@@ -24,10 +24,10 @@ LOG_CAP_DEVIATIONS = 2
 class Moments:
     """Mean, population deviation and extremes of a column's non-null values; 0 without any."""
 
-    mean: float
-    deviation: float
-    low: float
-    high: float
+    mean: float = 0.0
+    deviation: float = 0.0
+    low: float = 0.0
+    high: float = 0.0
 
 
 def fit_moments(
@@ -36,39 +36,39 @@ def fit_moments(
     """The moments of each column. A row counts ``weight`` times, if that column is named."""
     if not columns:
         return {}
+    value = F.col("_value")
     # In long form one small aggregate serves any number of columns.
-    cells = rows.selectExpr(
-        f"double({weight or 1}) AS weight", f"posexplode({array_of(columns)}) AS (position, value)"
-    ).where("value IS NOT NULL")
-    mean, deviation = "avg(value)", "stddev_pop(value)"
+    cells = rows.select("*", F.posexplode(array_of(columns)).alias("_position", "_value"))
+    per_column = cells.where(value.isNotNull()).groupBy("_position")
+
+    mean, deviation = F.avg(value), F.stddev_pop(value)
     if weight is not None:
-        mean = "sum(weight * value) / sum(weight)"
-        means = dict(cells.groupBy("position").agg(F.expr(mean)).collect())
-        centres = array_of(literal(means.get(position, 0.0)) for position in range(len(columns)))
-        deviation = f"sqrt(sum(weight * pow(value - {centres}[position], 2)) / sum(weight))"
+        mean = F.sum(F.col(weight) * value) / F.sum(weight)
+        means = dict(per_column.agg(mean).collect())
+        centre = F.get(F.lit([means.get(i, 0.0) for i in range(len(columns))]), "_position")
+        deviation = F.sqrt(F.sum(F.col(weight) * (value - centre) ** 2) / F.sum(weight))
 
     # Summing can leave a constant column with a deviation just above 0; its extremes cannot.
-    statistics = [mean, f"IF(min(value) = max(value), 0D, {deviation})", "min(value)", "max(value)"]
-    moments = dict.fromkeys(columns, Moments(0.0, 0.0, 0.0, 0.0))
-    for position, *found in cells.groupBy("position").agg(*map(F.expr, statistics)).collect():
+    low, high = F.min(value), F.max(value)
+    deviation = F.when(low == high, 0.0).otherwise(deviation)
+    moments = dict.fromkeys(columns, Moments())
+    for position, *found in per_column.agg(mean, deviation, low, high).collect():
         moments[columns[position]] = Moments(*found)
     return moments
 
 
-def _rescaled(value: str, origin: float, unit: float) -> str:
-    if unit <= 0:
-        return only_if(f"{value} IS NOT NULL", "0D")
-    return f"(({value} - {literal(origin)}) / {literal(unit)})"
+def _rescaled(value: Column, origin: float, unit: float) -> Column:
+    return (value - origin) / unit if unit > 0 else F.when(value.isNotNull(), 0.0)
 
 
-def z_score(value: str, moments: Moments) -> str:
+def z_score(value: ColumnOrName, moments: Moments) -> Column:
     """Deviations from the mean. A constant column gives 0, and null stays null."""
-    return _rescaled(value, moments.mean, moments.deviation)
+    return _rescaled(as_column(value), moments.mean, moments.deviation)
 
 
-def min_max(value: str, low: float, high: float) -> str:
+def min_max(value: ColumnOrName, low: float, high: float) -> Column:
     """The value's place from ``low`` (0) to ``high`` (1), clipped; 0 if the two are equal."""
-    return _rescaled(clip(value, literal(low), literal(high)), low, high - low)
+    return _rescaled(clip(value, low, high), low, high - low)
 
 
 def log_normalize(rows: DataFrame, columns: Mapping[str, str], offset: float) -> DataFrame:
@@ -77,12 +77,12 @@ def log_normalize(rows: DataFrame, columns: Mapping[str, str], offset: float) ->
     The scale is that of ``ln(value + offset)``. It ends two deviations above the mean, because it
     is among the least active users that differences matter. ``rows`` is read twice.
     """
-    logs = derive(rows, {name: f"ln({raw} + {literal(offset)})" for name, raw in columns.items()})
+    logs = rows.withColumns({name: F.ln(F.col(raw) + offset) for name, raw in columns.items()})
     scaled = {}
     for name, moments in fit_moments(logs, list(columns)).items():
         cap = moments.mean + LOG_CAP_DEVIATIONS * moments.deviation
         scaled[name] = min_max(name, moments.low, min(moments.high, cap))
-    return derive(logs, scaled)
+    return logs.withColumns(scaled)
 
 
 def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
@@ -94,6 +94,7 @@ def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     return {name: sorted(row[name] for row in found if row[name] is not None) for name in columns}
 
 
-def indicators(value: str, categories: Sequence) -> list[str]:
-    """One 0/1 expression per category. Any other value, null included, gives all zeros."""
-    return [flag(f"{value} = {literal(category)}") for category in categories]
+def indicators(value: ColumnOrName, categories: Sequence) -> list[Column]:
+    """One 0/1 column per category. Any other value, null included, gives all zeros."""
+    value = as_column(value)
+    return [flag(value == category) for category in categories]

@@ -6,11 +6,12 @@ are merged in two steps, so that no task has to read all of a group's sketches.
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import literal, named
+from lapsewise.functions.columns import named
+from lapsewise.functions.numbers import as_double, or_zero
 from lapsewise.operators.reshape import to_long
 
 MERGE_GROUPS = 1024
@@ -35,30 +36,30 @@ def approx_quantiles(
     size = QUANTILE_SKETCH_SIZE
     sketches = (
         _in_merge_groups(rows.select(*by, *columns), by)
-        .agg(*named({name: f"kll_sketch_agg_double(double({name}), {size})" for name in columns}))
+        .agg(*named({name: F.kll_sketch_agg_double(as_double(name), size) for name in columns}))
         .groupBy(*by)
-        .agg(*named({name: f"kll_merge_agg_double({name}, {size})" for name in columns}))
+        .agg(*named({name: F.kll_merge_agg_double(name, size) for name in columns}))
     )
-    estimates = f"kll_sketch_get_quantile_double(value, {array_of(map(literal, probabilities))})"
+    estimates = F.kll_sketch_get_quantile_double("value", F.lit(np.fromiter(probabilities, float)))
     return (
         to_long(sketches, by, columns, "column_name")
-        .selectExpr("*", "kll_sketch_get_n_double(value) AS value_count")
-        .where("value_count > 0")
-        .selectExpr(*by, "column_name", "value_count", f"{estimates} AS quantiles")
+        .withColumn("value_count", F.kll_sketch_get_n_double("value"))
+        .where(F.col("value_count") > 0)
+        .select(*by, "column_name", "value_count", estimates.alias("quantiles"))
     )
 
 
 def distinct_sketches(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Per group, its exact ``row_count`` and a ``sketch`` for ``hll_sketch_estimate``."""
     # Values are hashed first because the sketch would pass over empty text.
-    sketch = f"hll_sketch_agg(xxhash64({column}), {DISTINCT_SKETCH_BITS})"
-    partials = _in_merge_groups(rows.select(*by, column), by).agg(
-        *named({"row_count": "count(*)", "sketch": sketch})
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64(column), DISTINCT_SKETCH_BITS)
+    groups = _in_merge_groups(rows.select(*by, column), by)
+    partials = groups.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     return merge_distinct_sketches(partials, by)
 
 
 def merge_distinct_sketches(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roll ``distinct_sketches`` up to coarser groups without going back to the rows."""
-    merged = {"row_count": "coalesce(sum(row_count), 0)", "sketch": "hll_union_agg(sketch)"}
-    return sketches.groupBy(*by).agg(*named(merged))
+    return sketches.groupBy(*by).agg(
+        or_zero(F.sum("row_count")).alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )

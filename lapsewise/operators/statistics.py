@@ -1,104 +1,99 @@
-"""The tables behind charts and tests: frequencies, rates, histograms, densities, rank sums."""
+"""The tables behind charts and tests: frequencies, rates, histograms and rank sums."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.execution import checkpoint, local_frame
+from lapsewise.execution import local_frame
 from lapsewise.functions.aggregates import COPIES
-from lapsewise.functions.columns import derive, literal, named, only_if
+from lapsewise.functions.columns import ColumnOrName, as_column
 from lapsewise.functions.intervals import exact_interval
-from lapsewise.operators.joins import join_lookup
-from lapsewise.operators.quantiles import quantile, value_positions
+from lapsewise.functions.numbers import or_zero
+from lapsewise.operators.quantiles import value_positions
 from lapsewise.operators.ranking import number_rows, running_totals
-from lapsewise.operators.reshape import to_long
+from lapsewise.operators.reshape import cast_columns, to_categories
 from lapsewise.operators.tallies import tally
 
-CHURN_COUNTS = {"users": "count(is_churn)", "churners": "count_if(is_churn = 1)"}
-
-DENSITY_POINTS = 512
-# Values closer than 1/64 bandwidth are merged, and a kernel is cut off after 10 bandwidths.
-# Together that changes a density by far less than 0.1%.
-_CELLS_PER_BANDWIDTH = 64
-_KERNEL_REACH = 10
+CONFIDENCE = 0.95
 
 
 def category_counts(rows: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
     """``row_count`` per ``attribute`` and ``category``, for each ``column: text for null``."""
-    as_text = {
-        name: f"coalesce(string({name}), {literal(null)})" for name, null in attributes.items()
-    }
+    combinations = cast_columns(tally(rows, *attributes), attributes, "string")
     return (
-        to_long(derive(tally(rows, *attributes), as_text), [COPIES], list(attributes), "attribute")
-        .groupBy("attribute", F.expr("value AS category"))
-        .agg(F.expr(f"sum({COPIES}) AS row_count"))
+        to_categories(combinations.fillna(dict(attributes)), [COPIES], [*attributes], "attribute")
+        .groupBy("attribute", "category")
+        .agg(F.sum(COPIES).alias("row_count"))
     )
 
 
 def frequency_table(counts: DataFrame) -> DataFrame:
     """Add to ``category_counts`` each category's percentage and ``frequency_rank``."""
     order = [F.desc("row_count"), "category"]
-    ranked = running_totals(counts, ["attribute"], order, {"rows": "row_count", "rank": "1"})
-    return ranked.selectExpr(
+    ranked = running_totals(counts, ["attribute"], order, {"rows": "row_count", "rank": F.lit(1)})
+    return ranked.select(
         *counts.columns,
-        "100D * row_count / rows_total AS pct",
-        "int(rank_up_to) AS frequency_rank",
+        (100.0 * F.col("row_count") / F.col("rows_total")).alias("pct"),
+        F.col("rank_up_to").cast("int").alias("frequency_rank"),
     )
 
 
-def rank_categories(table: DataFrame, statistic: str, name: str) -> DataFrame:
+def rank_categories(table: DataFrame, statistic: Column, name: str) -> DataFrame:
     """Number each ``attribute``'s rows from 1 by descending statistic, ties by ``category``."""
-    ranked = number_rows(table, ["attribute"], [F.expr(statistic).desc(), "category"], name)
-    return derive(ranked, {name: f"int({name})"})
+    ranked = number_rows(table, ["attribute"], [statistic.desc(), "category"], name)
+    return cast_columns(ranked, [name], "int")
 
 
 def with_rate_interval(
-    counts: DataFrame, successes: str, trials: str, name: str, level: float = 0.95
+    counts: DataFrame, successes: Column, trials: Column, name: str, level: float = CONFIDENCE
 ) -> DataFrame:
     """Add a percentage and its exact ``lower_pct`` and ``upper_pct``; null without trials."""
-    shares = {name: f"{successes} / {trials}", "lower_pct": "_b.lower", "upper_pct": "_b.upper"}
-    bounded = counts.withColumn("_b", exact_interval(successes, trials, level))
-    percentages = {n: only_if(f"{trials} > 0", f"100D * {share}") for n, share in shares.items()}
-    return derive(bounded, percentages).drop("_b")
+    bounds = F.col("_bounds")
+    shares = {name: successes / trials, "lower_pct": bounds["lower"], "upper_pct": bounds["upper"]}
+    return (
+        counts.withColumn("_bounds", exact_interval(successes, trials, level))
+        .withColumns({column: F.when(trials > 0, 100 * share) for column, share in shares.items()})
+        .drop("_bounds")
+    )
 
 
-def churn_counts(users: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of labelled ``users`` and of ``churners`` per group."""
-    return users.groupBy(*by).agg(*named(CHURN_COUNTS))
+def churn_counts() -> list[Column]:
+    """Aggregates: the number of labelled ``users`` and of ``churners``."""
+    return [F.count("is_churn").alias("users"), or_zero(F.sum("is_churn")).alias("churners")]
 
 
-def with_churn_rate(counts: DataFrame, level: float = 0.95) -> DataFrame:
+def with_churn_rate(counts: DataFrame, level: float = CONFIDENCE) -> DataFrame:
     """Add ``churn_pct`` and its exact interval to ``churn_counts``."""
-    return with_rate_interval(counts, "churners", "users", "churn_pct", level)
+    return with_rate_interval(counts, F.col("churners"), F.col("users"), "churn_pct", level)
 
 
 def histogram(
-    rows: DataFrame, by: Sequence[str], value: str, width: float, log_scale: bool = False
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, width: float, log_scale: bool = False
 ) -> DataFrame:
     """Per group and bin: ``row_count`` and its ``share``. Bin n is centred on n times the width.
 
     On the base-10 log scale, values that are not positive are left out.
     """
-    position = f"log10({value})" if log_scale else value
-    counts = (
-        rows.where(f"{value} > 0" if log_scale else f"{value} IS NOT NULL")
-        .groupBy(*by, F.expr(f"int(floor({position} / {literal(width)} + 0.5D)) AS bin_no"))
-        .agg(F.expr("count(*) AS row_count"))
+    value = as_column(value)
+    position = F.log10(value) if log_scale else value
+    return (
+        rows.where(value > 0 if log_scale else value.isNotNull())
+        .groupBy(*by, F.floor(position / width + 0.5).cast("int").alias("bin_no"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*by)))
     )
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    return derive(counts, {"share": f"row_count / sum(row_count) OVER ({group})"})
 
 
 def ecdf(rows: DataFrame, by: Sequence[str], column: str, count_name: str) -> DataFrame:
     """Per group and distinct value: its count, the count up to it, and that as a share."""
-    return value_positions(rows, by, column).selectExpr(
+    return value_positions(rows, by, column).select(
         *by,
-        f"value AS {column}",
-        f"weight AS {count_name}",
-        f"weight_up_to AS {count_name}_up_to",
-        "weight_up_to / weight_total AS ecdf",
+        F.col("value").alias(column),
+        F.col("weight").alias(count_name),
+        F.col("weight_up_to").alias(f"{count_name}_up_to"),
+        (F.col("weight_up_to") / F.col("weight_total")).alias("ecdf"),
     )
 
 
@@ -110,19 +105,17 @@ def rank_sum_test(users: DataFrame, column: str, alternative: str = "less") -> D
     """
     if alternative not in ("less", "greater", "different"):
         raise ValueError("alternative must be less, greater or different")
-    ties = (
-        users.where(f"{column} IS NOT NULL")
-        .groupBy(column)
-        .agg(*named({"tied": "count(*)", "churners": "count_if(is_churn = 1)"}))
-    )
+    ties = users.where(F.isnotnull(column)).groupBy(column).agg(*churn_counts())
+    tied = F.col("users")
+    mean_rank = F.col("users_up_to") - (tied - 1) / 2
     churners, total, values, rank_sum, tie_term = (
-        running_totals(ties, [], [column], {"tied": "tied"})
-        .selectExpr(
-            "coalesce(sum(churners), 0)",
-            "coalesce(sum(tied), 0)",
-            "count(*)",
-            "coalesce(sum(churners * (tied_up_to - (tied - 1) / 2)), 0)",
-            "sum(pow(tied, 3) - tied)",
+        running_totals(ties, [], [column], {"users": tied})
+        .select(
+            or_zero(F.sum("churners")),
+            or_zero(F.sum(tied)),
+            F.count("*"),
+            or_zero(F.sum(F.col("churners") * mean_rank)),
+            F.sum(tied**3 - tied),
         )
         .first()
     )
@@ -152,85 +145,3 @@ def _normal_test(excess: float, deviation: float, alternative: str) -> tuple[flo
         return z, below(-z)
     z = math.copysign(max(abs(excess) - 0.5, 0), excess) / deviation
     return z, 2 * below(-abs(z))
-
-
-def _bandwidths(positions: DataFrame, bandwidth: float | None) -> DataFrame:
-    """Per curve its extremes, size and bandwidth; by default Silverman's (1986) rule of thumb."""
-    size = "sum(weight)"
-    spreads = positions.groupBy("curve").agg(
-        *named(
-            {
-                "low": "min(value)",
-                "high": "max(value)",
-                "size": size,
-                "iqr": f"{quantile(0.75)} - {quantile(0.25)}",
-                "mean": f"sum(weight * value) / {size}",
-            }
-        )
-    )
-    if bandwidth is not None:
-        return derive(spreads, {"bandwidth": literal(float(bandwidth))})
-    spreads = checkpoint(spreads)
-    deviation = "sqrt(try_divide(sum(weight * pow(value - mean, 2)), size - 1))"
-    spread = f"IF(iqr > 0, least({deviation}, iqr / 1.34D), {deviation})"
-    return (
-        join_lookup(positions.select("curve", "value", "weight"), spreads, ["curve"])
-        .groupBy(spreads.columns)
-        .agg(*named({"bandwidth": only_if("low < high", f"0.9D * {spread} * pow(size, -0.2D)")}))
-    )
-
-
-def kernel_density(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    bandwidth: float | None = None,
-    log_scale: bool = False,
-    points: int = DENSITY_POINTS,
-) -> DataFrame:
-    """Each group's Gaussian kernel density on one even grid from the least to the greatest value.
-
-    The columns are ``by``, ``point_no``, ``point``, ``bandwidth`` and ``density``. On the base-10
-    log scale, values that are not positive are left out. Without a given bandwidth, a group needs
-    two distinct values to get a curve.
-    """
-    if points < 2 or (bandwidth is not None and bandwidth <= 0):
-        raise ValueError("a density needs at least two points and a positive bandwidth")
-    scaled = only_if(f"{value} > 0", f"log10({value})") if log_scale else f"double({value})"
-    grouped = rows.select(F.struct(*by).alias("curve"), F.expr(f"{scaled} AS value"))
-    positions = value_positions(grouped, ["curve"], "value")
-    curves = checkpoint(_bandwidths(positions, bandwidth))
-    low, high = curves.selectExpr("coalesce(min(low), 0D)", "coalesce(max(high), 0D)").first()
-    curves = curves.where("bandwidth IS NOT NULL").select("curve", "size", "bandwidth")
-
-    last, origin, step = points - 1, literal(low), literal((high - low) / (points - 1))
-    point = f"({origin} + point_no * {step})"
-    cell = f"floor((value - {origin}) / bandwidth * {_CELLS_PER_BANDWIDTH})"
-    cells = (
-        join_lookup(positions.select("curve", "value", "weight"), curves, ["curve"])
-        .groupBy("curve", "bandwidth", F.expr(cell))
-        .agg(*named({"mass": "sum(weight)", "centre": "sum(weight * value) / sum(weight)"}))
-    )
-
-    def grid_place(bandwidths: int) -> str:
-        return f"try_divide(centre + {bandwidths} * bandwidth - {origin}, {step})"
-
-    first_near = f"int(floor(greatest({grid_place(-_KERNEL_REACH)}, 0)))"
-    last_near = f"int(ceil(least({grid_place(_KERNEL_REACH)}, {last})))"
-    kernel = f"exp(-0.5D * pow(({point} - centre) / bandwidth, 2))"
-    heights = (
-        cells.selectExpr("*", f"explode(sequence({first_near}, {last_near})) AS point_no")
-        .groupBy("curve", "point_no")
-        .agg(F.expr(f"sum(mass * {kernel}) AS height"))
-    )
-    return (
-        curves.selectExpr("*", f"explode(sequence(0, {last})) AS point_no")
-        .join(heights, ["curve", "point_no"], "left")
-        .selectExpr(
-            "curve.*",
-            "point_no",
-            f"{point} AS point",
-            "bandwidth",
-            "coalesce(height, 0) / (size * bandwidth * sqrt(2 * pi())) AS density",
-        )
-    )

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.aggregates import COPIES
-from lapsewise.functions.columns import named, only_if
+from lapsewise.functions.columns import ColumnOrName, named
+from lapsewise.functions.numbers import whole_quotient
 
-COPIES_PER_TASK_ROW = 50_000
+COPIES_PER_CHUNK = 50_000
 
 
-def tally(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def tally(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per distinct combination of ``columns``, with its number of ``copies``."""
-    return rows.groupBy(*columns).agg(F.expr(f"count(*) AS {COPIES}"))
+    return rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
 
 
 def modes_per_user(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,40 +24,41 @@ def modes_per_user(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:
     Equally frequent values are merged first. That leaves no ties to sort out, so every step is a
     hash aggregation, and none needs a shuffle if ``tallied`` is partitioned by user.
     """
+    position, frequency, tied = map(F.col, ["position", "frequency", "tied"])
     statistics = {}
-    for position, column in enumerate(columns):
-        is_own = f"position = {position}"
-        statistics[f"{column}_nunique"] = f"int(sum(IF({is_own}, tied, 0)))"
-        statistics[f"{column}_most_common"] = f"max_by(smallest, {only_if(is_own, 'frequency')})"
+    for number, column in enumerate(columns):
+        is_own = position == number
+        statistics[f"{column}_nunique"] = F.sum(F.when(is_own, tied).otherwise(0)).cast("int")
+        statistics[f"{column}_most_common"] = F.max_by("smallest", F.when(is_own, frequency))
     return (
-        tallied.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (position, value)")
-        .where("value IS NOT NULL")
+        tallied.select("msno", COPIES, F.posexplode(F.array(*columns)).alias("position", "value"))
+        .where(F.isnotnull("value"))
         .groupBy("msno", "position", "value")
-        .agg(*named({"frequency": f"sum({COPIES})"}))
+        .agg(F.sum(COPIES).alias("frequency"))
         .groupBy("msno", "position", "frequency")
-        .agg(*named({"smallest": "min(value)", "tied": "count(*)"}))
+        .agg(F.min("value").alias("smallest"), F.count("*").alias("tied"))
         .groupBy("msno")
         .agg(*named(statistics))
     )
 
 
-def expand_copies(tallied: DataFrame, chunk: int = COPIES_PER_TASK_ROW) -> DataFrame:
+def expand_copies(tallied: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times; ``copy_no`` counts the repeats from 1.
 
     A row with very many copies is first cut into chunks that are dealt to all tasks in turn.
     """
     columns = [name for name in tallied.columns if name != COPIES]
-    few = tallied.where(f"{COPIES} >= 1 AND {COPIES} <= {chunk}").selectExpr(
-        *columns, f"explode(sequence(1L, {COPIES})) AS copy_no"
-    )
+    copies, chunk_start = F.col(COPIES), F.col("_chunk_start")
+
+    def repeated(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        return rows.select(*columns, F.explode(F.sequence(first, last)).alias("copy_no"))
+
     tasks = shuffle_partitions(tallied.sparkSession)
-    turn = F.pmod(F.hash(*columns) + F.expr(f"_first div {chunk}"), F.lit(tasks)).cast("int")
-    many = (
-        tallied.where(f"{COPIES} > {chunk}")
-        .selectExpr("*", f"explode(sequence(1L, {COPIES}, {chunk}L)) AS _first")
-        .repartitionById(tasks, turn)
-        .selectExpr(
-            *columns, f"explode(sequence(_first, least(_first + {chunk - 1}, {COPIES}))) AS copy_no"
-        )
+    turn = F.pmod(F.hash(*columns) + whole_quotient(chunk_start, chunk), F.lit(tasks))
+    chunks = (
+        tallied.where(copies > chunk)
+        .withColumn("_chunk_start", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
+        .repartitionById(tasks, turn.cast("int"))
     )
-    return few.unionByName(many)
+    few = repeated(tallied.where(copies.between(1, chunk)), F.lit(1), copies)
+    return few.unionByName(repeated(chunks, chunk_start, F.least(chunk_start + chunk - 1, copies)))

@@ -1,4 +1,8 @@
-"""Jobs that compare groups of users, above all the churned with the retained."""
+"""Jobs that compare groups of users, above all the churned with the retained.
+
+They use the supplied labels. Every rate comes with its exact 95% interval, because many groups are
+small, and every quartile is exact unless the job's name says otherwise.
+"""
 
 from datetime import date
 
@@ -6,80 +10,89 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.analysis import features, listening, members, payments
 from lapsewise.execution import checkpoint
-from lapsewise.features.tables import full_features
 from lapsewise.operators.joins import rows_per_user
 from lapsewise.periods import AS_OF, LISTENING_START, Calendar
+from lapsewise.plans.features.jobs import full_feature_table
 from lapsewise.sources.schemas import checked_metric
 from lapsewise.sources.tables import read_payment_releases, read_table, read_tables
 
 
-def _members_and_labels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "members", "churn_labels")
-
-
-def _logs_and_labels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "user_logs", "churn_labels")
-
-
-def _full_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = read_tables(spark, data_dir, "members", "payments", "user_logs", "churn_labels")
-    return full_features(*inputs)
+def _with_labels(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, table, "churn_labels")
 
 
 def churn_rate_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare churn rates, with exact intervals, by gender, city and registration channel."""
-    return members.churn_by_demographic(*_members_and_labels(spark, data_dir))
+    """Rank genders, cities and registration channels by how many of their members leave.
+
+    A member whose value is missing is left out of that attribute only.
+    """
+    return members.churn_by_demographic(*_with_labels(spark, data_dir, "members"))
 
 
 def churn_rate_by_payment_habit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare churn rates, with exact intervals, by each user's usual way of paying."""
-    return payments.churn_by_habit(*read_tables(spark, data_dir, "payments", "churn_labels"))
+    """Show how churn depends on the way users usually pay: method, plan, renewal, cancellation.
+
+    A user's habit is their most frequent value, and on a tie the one they had first.
+    """
+    return payments.churn_by_habit(*_with_labels(spark, data_dir, "payments"))
 
 
 def churn_rate_by_log_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of log rows per user, and the churn rate at each count."""
-    logs, labels = _logs_and_labels(spark, data_dir)
+    """Show whether users who listen on few days leave more often.
+
+    Per number of log rows, ``all_users`` counts everyone; the rate is that of the labelled ones.
+    """
+    logs, labels = _with_labels(spark, data_dir, "user_logs")
     return listening.churn_by_log_count(rows_per_user(logs, "log_rows"), labels)
 
 
 def gender_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate gender and label over all labelled users, members or not."""
-    return members.gender_by_label(*_members_and_labels(spark, data_dir))
+    """Cross-tabulate gender and label, to see for how many labelled users it is known at all."""
+    return members.gender_by_label(*_with_labels(spark, data_dir, "members"))
 
 
 def male_share_by_city_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of male members, with an exact interval, per city and channel."""
+    """Show where each registration channel reaches more men than women, city by city.
+
+    Only members aged 11 to 99 who state one of the two count.
+    """
     return members.male_share(read_table(spark, data_dir, "members"))
 
 
 def median_age_by_city_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median age per city and registration channel."""
+    """Show how old the typical member is in each city and channel, among those aged 11 to 99."""
     return members.median_age(read_table(spark, data_dir, "members"))
 
 
 def age_box_stats_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot statistics of age per city, with the cities ranked by median age."""
+    """Rank the cities by their members' median age, with box plots of the ages 11 to 64."""
     return members.age_boxes_by_city(read_table(spark, data_dir, "members"))
 
 
 def age_ecdf_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the cumulative age distribution of churned and of retained users."""
-    return members.age_ecdf(*_members_and_labels(spark, data_dir))
+    """Show for each age from 1 to 99 what share of churners, and of the others, is no older."""
+    return members.age_ecdf(*_with_labels(spark, data_dir, "members"))
 
 
 def age_rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether churners are younger than retained users."""
-    return members.churners_are_younger(*_members_and_labels(spark, data_dir))
+    """Tell whether churners' lower age is more than chance.
+
+    Ages are skewed and heavily tied, so the test is on ranks. A small p-value says younger.
+    """
+    return members.churners_are_younger(*_with_labels(spark, data_dir, "members"))
 
 
 def age_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the density of age for churned and for retained users."""
-    return members.age_density_by_label(*_members_and_labels(spark, data_dir))
+    """Show at which ages churners and retained users differ, by one smooth curve for each."""
+    return members.age_density_by_label(*_with_labels(spark, data_dir, "members"))
 
 
 def user_listening_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled user's exact median daily plays and listening time."""
-    return listening.daily_medians(*_logs_and_labels(spark, data_dir))
+    """Describe each labelled user's typical day of listening by medians, which junk cannot move.
+
+    All rows count, whatever their date; only times of 100,000 seconds or more are left out.
+    """
+    return listening.daily_medians(*_with_labels(spark, data_dir, "user_logs"))
 
 
 def listening_density_by_label(
@@ -89,39 +102,51 @@ def listening_density_by_label(
     bandwidth: float | None = None,
     log_scale: bool = True,
 ) -> DataFrame:
-    """Estimate the density of users' typical listening time for churned and retained users.
+    """Show whether churners listen less on a typical day, by one smooth curve per label.
 
-    ``column`` is any of the medians that ``user_listening_medians`` returns.
+    ``column`` is any of the medians that ``user_listening_medians`` returns. Without a
+    ``bandwidth``, each curve gets one that suits its spread and number of users.
     """
-    medians = listening.daily_medians(*_logs_and_labels(spark, data_dir), [column])
+    medians = listening.daily_medians(*_with_labels(spark, data_dir, "user_logs"), [column])
     return listening.median_density(medians, column, bandwidth, log_scale)
 
 
 def user_listening_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled user's number of logs and mean listening in the newest log release."""
-    logs, labels = read_tables(spark, data_dir, "user_logs_v2", "churn_labels")
-    return listening.listening_profiles(logs, labels)
+    """Describe each labelled user's recent listening: logs and means in the newest log release."""
+    return listening.listening_profiles(*_with_labels(spark, data_dir, "user_logs_v2"))
 
 
 def listening_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare churned and retained users' listening in the newest log release by box plots."""
-    return listening.listening_boxes(*read_tables(spark, data_dir, "user_logs_v2", "churn_labels"))
+    """Show by box plots how often and how much each class still listens in the newest release.
+
+    Means of 10,000 seconds or 100 songs a day and more are left out of their own measure.
+    """
+    return listening.listening_boxes(*_with_labels(spark, data_dir, "user_logs_v2"))
 
 
 def payment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare churned and retained users' spending and plan length by box plots."""
+    """Show by box plots what each class has paid in all and how long its plans run.
+
+    Both payment releases count. Mean plans of 300 days and more are left out of that measure.
+    """
     labels = read_table(spark, data_dir, "churn_labels")
     return payments.spending_boxes(read_payment_releases(spark, data_dir), labels)
 
 
 def approx_listening_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every listening metric for churned and retained users."""
-    return listening.approx_quartiles(*_logs_and_labels(spark, data_dir))
+    """Compare the classes over all their log rows at once, by sketched quartiles of each metric.
+
+    Each is a value that occurs, within 0.1% of the right rank.
+    """
+    return listening.approx_quartiles(*_with_labels(spark, data_dir, "user_logs"))
 
 
 def log_activity_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate listening activity to payment method, auto-renewal and registration channel."""
-    logs, labels = _logs_and_labels(spark, data_dir)
+    """Show how active the users are behind each channel, payment method and renewal setting.
+
+    Covers the payments of labelled members aged 11 to 99 who have logs.
+    """
+    logs, labels = _with_labels(spark, data_dir, "user_logs")
     log_counts = checkpoint(rows_per_user(logs, "log_rows"))
     inputs = read_tables(spark, data_dir, "members", "payments")
     return payments.activity_by_method(*inputs, log_counts, labels)
@@ -135,28 +160,35 @@ def cohort_listening_trend(
     start: date = LISTENING_START,
     end: date = AS_OF,
 ) -> DataFrame:
-    """Follow churned and retained users' mean listening per day or week, silent users included."""
+    """Show whether churners fade out before they leave, by each class's mean listening over time.
+
+    ``period`` is ``day`` or ``week``. A user who was silent counts as 0. The centred column removes
+    the class's usual level, which leaves the trend.
+    """
     inputs = read_tables(spark, data_dir, "user_logs", "members", "churn_labels")
     return listening.cohort_trend(*inputs, checked_metric(metric), Calendar(period, start, end))
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare churned and retained users on each of the 53 numeric features by box plots."""
-    return features.feature_boxes(_full_table(spark, data_dir))
+    """Show by box plots which of the 53 numeric features set churners apart."""
+    return features.feature_boxes(full_feature_table(spark, data_dir))
 
 
 def feature_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count retained and churned users per category of the 11 categorical features."""
-    return features.feature_crosstabs(_full_table(spark, data_dir))
+    """Show by counts per category which of the 11 categorical features set churners apart."""
+    return features.feature_crosstabs(full_feature_table(spark, data_dir))
 
 
 def tenure_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per label the density of membership days and of days until the first payment."""
-    return features.tenure_densities(_full_table(spark, data_dir))
+    """Show how long each class has been paying, and how long it waited before it first paid."""
+    return features.tenure_densities(full_feature_table(spark, data_dir))
 
 
 def feature_correlations(
     spark: SparkSession, data_dir: str, threshold: float = features.HIGH_CORRELATION
 ) -> DataFrame:
-    """Correlate the 53 numeric features pairwise and flag the pairs above ``threshold``."""
-    return features.correlated_features(_full_table(spark, data_dir), threshold)
+    """Find numeric features that say the same thing and so make a model's weights unstable.
+
+    Each pair is correlated over the users who have both values.
+    """
+    return features.correlated_features(full_feature_table(spark, data_dir), threshold)

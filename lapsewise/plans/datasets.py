@@ -16,7 +16,7 @@ from lapsewise.features.members import member_matrix
 from lapsewise.features.tables import compact_features, full_features
 from lapsewise.functions.columns import all_present
 from lapsewise.models.encoding import FeatureSet
-from lapsewise.models.network import SequenceInput, VectorInput, pooling_stage
+from lapsewise.models.network import NetworkInput, SequenceInput, VectorInput, pooling_stage
 from lapsewise.operators.sampling import balanced_split, split_by_weight
 from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS
 from lapsewise.sources.schemas import METRICS
@@ -24,8 +24,6 @@ from lapsewise.sources.tables import read_table, read_tables
 
 ALL_SOURCES = ("members", "weekly", "monthly")
 
-NetworkInput = SequenceInput | VectorInput
-
 
 def compact_users(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """The compact feature table, split 60/20/20."""
@@ -86,5 +84,5 @@ def pooled_users(
     aligned, inputs = network_inputs(spark, data_dir, sources)
     pooling, features = pooling_stage(inputs)
     complete = aligned.where(all_present(source.column for source in inputs))
-    pooled = pooling.transform(complete).selectExpr("msno", "is_churn", *features.columns)
+    pooled = pooling.transform(complete).select("msno", "is_churn", *features.columns)
     return balanced_split(checkpoint(pooled), seed=seed), pooling, features

@@ -1,6 +1,7 @@
 """Jobs that judge each served model version against the supplied labels.
 
-Every answered prediction for a labelled user counts, repeated ones included.
+Every answered prediction for a labelled user counts, repeated ones included. A probability above
+one half predicts churn.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,34 +16,47 @@ _PER_MODEL = ["model_version"]
 def _judged(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     served, labels = read_tables(spark, data_dir, "served_predictions", "churn_labels")
     answers = served.select("msno", "probability", *_PER_MODEL, *extra_columns)
-    return attach_labels(answers.where("probability IS NOT NULL"), labels)
+    return attach_labels(answers.where(answers.probability.isNotNull()), labels)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each served model's predictions by true and predicted label."""
+    """Show which mistakes each served model makes: its answers by true and predicted label."""
     return metrics.confusion_matrix(_judged(spark, data_dir), _PER_MODEL)
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each served model its accuracy and the churn class's precision, recall and F1."""
+    """Rate each served model's yes-or-no answers.
+
+    Churners are few, so accuracy flatters; precision, recall and F1 are those of the churners. A
+    rate whose denominator is 0 is given as 0.
+    """
     return metrics.binary_metrics(_judged(spark, data_dir), _PER_MODEL)
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each served model the mean cross-entropy of its clipped probabilities."""
+    """Rate each served model's probabilities, punishing those that were confident and wrong.
+
+    The probability of the true class is kept 1e-15 away from 0 and 1, so the loss is finite.
+    """
     return metrics.log_loss(_judged(spark, data_dir), _PER_MODEL)
 
 
 def smoothed_batch_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each served model the per-batch F1 that network training logs, for comparison."""
+    """Compute each served model's F1 the way a network's training log does, to compare the two.
+
+    F1 is taken per request batch and then averaged, so a batch without a hit counts as 0.
+    """
     return metrics.smoothed_batch_f1(_judged(spark, data_dir, "batch_id"), "batch_id", _PER_MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each served model its full ROC curve and the exact area under it."""
+    """Show what every possible threshold would catch and cost, for choosing one per served model.
+
+    Each distinct probability is a point, and every point carries its curve's exact area.
+    """
     return metrics.roc_curve(_judged(spark, data_dir), _PER_MODEL)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each served model's ROC area cheaply, for routine monitoring."""
+    """Watch each served model's ROC area, to within 0.002, without sorting the prediction log."""
     return metrics.approx_roc_auc(_judged(spark, data_dir), _PER_MODEL)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.features.labels import expiring_cohort
 from lapsewise.features.listening import established_listening
-from lapsewise.functions.columns import named, recode
+from lapsewise.functions.columns import recode
 from lapsewise.operators.joins import attach_labels, restrict_to_users
 from lapsewise.operators.reshape import dated_rows
 from lapsewise.periods import AS_OF, TARGET_MONTH, Month, date_code
@@ -26,7 +26,10 @@ _LOGS_IN_RANGE = "SELECT * FROM {user_logs} WHERE log_date >= :first AND log_dat
 def logs_in_range(
     spark: SparkSession, data_dir: str, start: date = EXTRACT_START, end: date = AS_OF
 ) -> DataFrame:
-    """Select the logs of a date range with parameterised SQL, their dates as real dates."""
+    """Cut the logs of a date range out of the largest table, with their dates as real dates.
+
+    Both bounds are included, and files outside them are skipped.
+    """
     bounds = {"first": date_code(start), "last": date_code(end)}
     return dated_rows(query_tables(spark, data_dir, _LOGS_IN_RANGE, bounds), "log_date")
 
@@ -39,8 +42,9 @@ def established_cohort_extract(
     start: date = EXTRACT_START,
     end: date = AS_OF,
 ) -> DataFrame:
-    """Export members who listened before ``cutoff``, with their labels and logs in a date range.
+    """Export a study cohort without newcomers: the members who listened before ``cutoff``.
 
+    Their member rows, their labels and their logs from ``start`` to ``end`` are written as CSV.
     Returns each labelled one's number of logs and mean listening in that range.
     """
     members, labels, logs = read_tables(spark, data_dir, "members", "churn_labels", "user_logs")
@@ -58,16 +62,17 @@ def established_cohort_extract(
             lambda: output.csv(cohort_logs, "user_logs"),
         ],
     )
-    status = recode("is_churn", {0: "Retained"}, otherwise="'Churned'")
-    return labelled.selectExpr("msno", f"{status} AS status", *listening.columns[1:])
+    status = recode("is_churn", {0: "Retained"}, otherwise="Churned")
+    return labelled.select("msno", status.alias("status"), *listening.columns[1:])
 
 
 def labelled_log_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the newest log release's rows of labelled users, with their label.
+    """Put the label on each row of the newest log release, for studies of single days.
 
-    The report holds the span of dates kept and a preview of the first rows.
+    Rows of unlabelled users are left out, and nothing is cleaned. The report holds the span of
+    dates kept and a preview of the first rows.
     """
     logs, labels = read_tables(spark, data_dir, "user_logs_v2", "churn_labels")
     output = Output(spark, output_dir, "labelled_log_extract")
@@ -76,7 +81,7 @@ def labelled_log_extract(
     (first, last), preview = concurrently(
         spark,
         [
-            extract.selectExpr("min(log_date)", "max(log_date)").first,
+            extract.agg(F.min("log_date"), F.max("log_date")).first,
             extract.orderBy("msno", F.asc_nulls_last("log_date")).limit(PREVIEW_ROWS).collect,
         ],
     )
@@ -89,19 +94,21 @@ def labelled_log_extract(
 def capped_member_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rows: int = 1_000_000
 ) -> DataFrame:
-    """Export the members as CSV and read at most ``max_rows`` back with inferred column types."""
+    """Export the members as CSV and show them as a reader without the schema would get them.
+
+    At most ``max_rows`` are read back. The report gives the column types that were inferred.
+    """
     members = read_table(spark, data_dir, "members")
     output = Output(spark, output_dir, "capped_member_scan")
     write_csv(members, output.path("members"))
     scanned = preview_csv(spark, output.path("members"), max_rows, text=["msno", "gender"])
     output.report(inferred_types=dict(scanned.dtypes))
     # Inference takes a column without any values for text.
-    typed = {name: f"CAST({name} AS {sql_type})" for name, sql_type in members.dtypes}
-    return scanned.select(*named(typed))
+    return scanned.select([F.col(name).cast(data_type) for name, data_type in members.dtypes])
 
 
 def expiring_cohort_payments(
     spark: SparkSession, data_dir: str, target_month: Month = TARGET_MONTH
 ) -> DataFrame:
-    """Select the whole payment history of the users whose plan expires in the target month."""
+    """Select the whole payment history of the users who face a renewal in the target month."""
     return expiring_cohort(read_table(spark, data_dir, "payments"), target_month)

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.execution import checkpoint, concurrently
-from lapsewise.features import listening, members, payments, tables
-from lapsewise.functions.payments import IS_COMPLETE
+from lapsewise.features import listening, members, payments, tables, transactions
+from lapsewise.functions.payments import is_complete
 from lapsewise.models.encoding import FEATURES, FULL_SET
 from lapsewise.operators.sampling import DEFAULT_SEED, TRAIN, in_split, split_by_weight, split_exact
 from lapsewise.periods import AS_OF, FIRST_LOG_CUTOFF, TARGET_MONTH, Month
@@ -37,8 +37,8 @@ def churn_feature_table(
         spark,
         [
             lambda: output.table(split_by_weight(features, seed=seed), "features", ["split"]),
-            payment_rows.where(f"NOT {IS_COMPLETE}").count,
-            member_rows.where(f"NOT {tables.IS_USABLE_MEMBER}").count,
+            payment_rows.where(~is_complete()).count,
+            member_rows.where(~tables.is_usable_member()).count,
         ],
     )
     output.report(rejected_payments=bad_payments, rejected_members=bad_members)
@@ -48,25 +48,38 @@ def churn_feature_table(
 def member_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Prepare labelled members for modelling: fill missing gender and add tenure on ``as_of``."""
+    """Export what is known about each labelled member, with their days since registration.
+
+    A missing gender becomes ``Unknown``. Odd ages stay, and an impossible date gives no tenure.
+    """
     inputs = read_tables(spark, data_dir, "members", "churn_labels")
     features = members.member_features(*inputs, as_of)
     return Output(spark, output_dir, "member_features").csv(features, "member_features")
 
 
 def log_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the daily listening logs to 23 features per user."""
+    """Export how long, how much and how evenly each user has listened, in 23 columns.
+
+    Every log with a real date counts as it is. A statistic without enough values is 0.
+    """
     features = listening.log_features(read_table(spark, data_dir, "user_logs"))
     return Output(spark, output_dir, "log_features").csv(features, "log_features")
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each user's listening per Monday-to-Sunday week, negative values counting as 0."""
+    """Sum each user's listening per Monday-to-Sunday week, which evens out the weekdays.
+
+    Logs need a real date. Missing and negative values count as 0.
+    """
     return listening.weekly_activity(read_table(spark, data_dir, "user_logs"))
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each user always auto-renews, their mean discount and their payment methods."""
+    """Give every payer the production model's payment features, whether or not their plan expires.
+
+    They are whether the user always auto-renews, their mean discount and the methods they used.
+    Payments with a missing value are left out.
+    """
     return payments.payment_summary(read_table(spark, data_dir, "payments"))
 
 
@@ -76,8 +89,13 @@ def transaction_features(
     output_dir: str | None = None,
     target_month: Month = TARGET_MONTH,
 ) -> DataFrame:
-    """Reduce each user's payments to 35 features of plans, prices, discounts, renewals and gaps."""
-    features = payments.transaction_features(read_table(spark, data_dir, "payments"), target_month)
+    """Export what each user buys, what they pay for it and how regularly, in 35 columns.
+
+    Only complete payments with two real dates count. ``potential_churn`` marks a plan that runs
+    out in the target month without auto-renewal.
+    """
+    rows = read_table(spark, data_dir, "payments")
+    features = transactions.transaction_features(rows, target_month)
     return Output(spark, output_dir, "transaction_features").csv(features, "transaction_features")
 
 
@@ -89,12 +107,13 @@ def transaction_features_repaired(
     drop_unrepaired: bool = False,
     floor_gaps: bool = False,
 ) -> DataFrame:
-    """Build 34 payment features per user after restoring lost plan details.
+    """Export 34 payment features in which lost plan details no longer look like surcharges.
 
-    ``drop_unrepaired`` leaves out overpaid rows that still have no plan days. ``floor_gaps`` counts
-    absent and negative gaps as 0 instead of skipping them.
+    Payments are mended as by ``repair_plans`` first. ``drop_unrepaired`` leaves out overpaid rows
+    that still have no plan days. ``floor_gaps`` counts absent and negative gaps as 0 instead of
+    skipping them.
     """
-    features = payments.repaired_transaction_features(
+    features = transactions.repaired_transaction_features(
         read_table(spark, data_dir, "payments"), target_month, drop_unrepaired, floor_gaps
     )
     output = Output(spark, output_dir, "transaction_features_repaired")
@@ -102,25 +121,31 @@ def transaction_features_repaired(
 
 
 def repair_plans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore list price and plan length on overpaid payments; drop those beyond repair."""
+    """Mend the payments whose plan details were lost, known by paying more than the list price.
+
+    The amount paid becomes the list price, and the price list gives the plan's length. A row that
+    still has 0 days is dropped. The report counts both kinds.
+    """
     repaired = payments.repair_plans(read_table(spark, data_dir, "payments"))
-    counts = repaired.selectExpr(
-        f"count_if(repaired AND NOT {payments.IS_UNREPAIRABLE}) AS repaired_rows",
-        f"count_if({payments.IS_UNREPAIRABLE}) AS dropped_rows",
-    )
-    Output(spark, output_dir, "repair_plans").report(**counts.first().asDict())
+    Output(spark, output_dir, "repair_plans").report(**payments.count_repairs(repaired))
     return payments.drop_unrepairable(repaired)
 
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every payment the days since the user's previous payment and previous expiry."""
+    """Show the rhythm of each user's payments: how far each moves the payment date and the expiry.
+
+    A first payment, or one that moves nothing forward, has a null gap and a floored gap of 0.
+    """
     return payments.transaction_gaps(read_table(spark, data_dir, "payments"))
 
 
 def full_feature_table(
     spark: SparkSession, data_dir: str, target_month: Month = TARGET_MONTH
 ) -> DataFrame:
-    """Join member, listening and payment features and add three interactions: 64 features."""
+    """Put all that is known about each labelled user in one row, for the model studies.
+
+    The 64 features are those of members, logs and payments, and three that combine them.
+    """
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs", "churn_labels")
     return tables.full_features(*inputs, target_month)
 
@@ -128,13 +153,13 @@ def full_feature_table(
 def no_log_feature_table(
     spark: SparkSession, data_dir: str, target_month: Month = TARGET_MONTH
 ) -> DataFrame:
-    """Build the modelling table that needs no logs, from members and repaired payments."""
+    """Build a modelling table from members and repaired payments, sparing the scan of the logs."""
     inputs = read_tables(spark, data_dir, "members", "payments", "churn_labels")
     return tables.no_log_features(*inputs, target_month)
 
 
 def log_only_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the modelling table that has nothing but the 22 listening features."""
+    """Build a modelling table of the 22 listening features, to see what behaviour alone tells."""
     inputs = read_tables(spark, data_dir, "members", "user_logs", "churn_labels")
     return tables.log_only_features(*inputs)
 
@@ -142,7 +167,11 @@ def log_only_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Encode members as z-scores and drop-first indicators; the export names every indicator."""
+    """Turn every member into the small numbers that a network or a regression can read.
+
+    Age and tenure become z-scores. Gender, channel and city become indicators, less one each as
+    the baseline. The export gives every indicator a named column.
+    """
     matrix = members.member_matrix(read_table(spark, data_dir, "members"), as_of)
     Output(spark, output_dir, "member_matrix").csv(matrix.named_columns(), "member_matrix")
     return matrix.table
@@ -155,13 +184,14 @@ def design_matrix(
     scale: bool = True,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Encode the full feature table as model input, learning only from the training users.
+    """Split the full feature table 64/16/20 and encode it as one array per user, for any learner.
 
-    The fitted ``encoding`` is saved for later scoring, and the report names every entry.
+    Categories and scales come from the train users alone, so nothing leaks from the others. The
+    fitted ``encoding`` is saved for later scoring, and the report names every entry.
     """
     users = split_exact(checkpoint(full_feature_table(spark, data_dir)), seed=seed)
     encoding = (FULL_SET if scale else FULL_SET.without_scaling()).fit(in_split(users, TRAIN))
     output = Output(spark, output_dir, "design_matrix")
     encoding.save(output.path("encoding"))
     output.report(feature_names=encoding.names())
-    return users.selectExpr("msno", "is_churn", "split", f"{encoding.as_array()} AS {FEATURES}")
+    return users.select("msno", "is_churn", "split", encoding.as_array().alias(FEATURES))

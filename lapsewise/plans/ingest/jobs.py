@@ -1,25 +1,27 @@
 """Jobs that parse delivered CSV lines and merge new releases into stored tables.
 
 The ingest jobs read the ``upload_lines`` table, or the files in ``csv_dir`` if that is given. They
-store the good lines as a typed table and the bad ones in ``quarantine``, and report both counts.
+store the good lines as a typed table and the bad ones in ``quarantine``, and report how many were
+bad and why. They check the form of a value, not whether it is plausible.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.execution import concurrently
 from lapsewise.features.listening import activity_state, activity_totals, merge_activity
 from lapsewise.features.members import merge_members, tenure
 from lapsewise.features.payments import payment_history
-from lapsewise.functions.columns import flag, named
-from lapsewise.operators.reshape import with_dates
+from lapsewise.functions.columns import ColumnOrName, flag, named
+from lapsewise.operators.reshape import stack, with_dates
 from lapsewise.periods import FIRST_LOG_CUTOFF, TARGET_MONTH
 from lapsewise.sources import feeds
-from lapsewise.sources.deliveries import read_delivery
-from lapsewise.sources.feeds import Feed, accepted_rows, parse_lines, rejected_lines
+from lapsewise.sources.deliveries import fingerprint, read_delivery
+from lapsewise.sources.feeds import accepted_rows, count_rejections, parse_lines, rejected_lines
 from lapsewise.sources.outputs import Output, write_table
 from lapsewise.sources.tables import read_payment_releases, read_release, read_table
 from lapsewise.sources.versions import Versions
@@ -27,31 +29,31 @@ from lapsewise.sources.versions import Versions
 LOG_RELEASES = ("user_logs", "user_logs_v2")
 
 
-def _count_reasons(quarantine: DataFrame) -> dict[str, int]:
-    counts = {reason: f"count_if(reason = '{reason}')" for reason in feeds.REJECT_REASONS}
-    return quarantine.agg(*named({"rejected_lines": "count(*)", **counts})).first().asDict()
-
-
-def _ingest(lines: DataFrame, feed: Feed, columns: Sequence[str], output: Output) -> DataFrame:
+def _ingest(
+    lines: DataFrame, feed: feeds.Feed, columns: Sequence[ColumnOrName], output: Output
+) -> DataFrame:
     parsed = parse_lines(lines, feed)
-    table, rejected = concurrently(
+    table, rejections = concurrently(
         lines.sparkSession,
         [
-            lambda: output.table(accepted_rows(parsed).selectExpr(*columns), feed.name),
-            lambda: _count_reasons(output.table(rejected_lines(parsed), "quarantine")),
+            lambda: output.table(accepted_rows(parsed).select(*columns), feed.name),
+            lambda: count_rejections(output.table(rejected_lines(parsed), "quarantine")),
         ],
     )
-    output.report(**rejected)
+    output.report(**rejections)
     return table
 
 
 def ingest_payment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Parse delivered payment lines into typed rows with their discount."""
+    """Load a delivery of payments into a typed table, each with its discount.
+
+    All nine fields are required. A bad line goes to ``quarantine`` with its place and reason.
+    """
     feed = feeds.PAYMENT_FEED
-    discount = "plan_list_price - actual_amount_paid"
-    derived = [f"{discount} AS discount_amount", f"{flag(f'{discount} > 0')} AS is_discount"]
+    discount = F.col("plan_list_price") - F.col("actual_amount_paid")
+    derived = named({"discount_amount": discount, "is_discount": flag(discount > 0)})
     output = Output(spark, output_dir, "ingest_payment_files")
     lines = read_delivery(spark, data_dir, feed, csv_dir)
     return _ingest(lines, feed, ["line_id", *feed.fields, *derived], output)
@@ -64,9 +66,12 @@ def ingest_member_files(
     csv_dir: str | None = None,
     as_of: date = TARGET_MONTH.first_day,
 ) -> DataFrame:
-    """Parse delivered member lines into typed rows with their tenure on ``as_of``."""
+    """Load a delivery of members into a typed table, each with their tenure on ``as_of``.
+
+    Only the gender may be empty. A bad line goes to ``quarantine`` with its place and reason.
+    """
     feed = feeds.MEMBER_FEED
-    columns = ["line_id", *feed.fields, f"{tenure(as_of)} AS registration_length"]
+    columns = ["line_id", *feed.fields, tenure(as_of).alias("registration_length")]
     output = Output(spark, output_dir, "ingest_member_files")
     return _ingest(read_delivery(spark, data_dir, feed, csv_dir), feed, columns, output)
 
@@ -74,7 +79,10 @@ def ingest_member_files(
 def ingest_log_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Parse delivered listening-log lines into typed rows; an empty metric becomes null."""
+    """Load a delivery of listening logs into a typed table.
+
+    An empty metric becomes null. A bad line goes to ``quarantine`` with its place and reason.
+    """
     feed = feeds.LOG_FEED
     output = Output(spark, output_dir, "ingest_log_files")
     lines = read_delivery(spark, data_dir, feed, csv_dir)
@@ -84,7 +92,11 @@ def ingest_log_files(
 def ingest_label_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Parse delivered label lines, which come without a header, into typed rows."""
+    """Load a delivery of labels, which comes without a header, into a typed table.
+
+    A user who comes twice keeps both rows, and the file name tells them apart. A bad line goes to
+    ``quarantine`` with its place and reason.
+    """
     feed = feeds.LABEL_FEED
     output = Output(spark, output_dir, "ingest_label_files")
     lines = read_delivery(spark, data_dir, feed, csv_dir)
@@ -92,32 +104,26 @@ def ingest_label_files(
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's accepted lines and its rejected ones by reason."""
+    """Show which delivered files are damaged and how, so that they can be asked for again.
+
+    Each line but the header counts once: as blank, of the wrong width, badly formed, or accepted.
+    """
     lines = read_table(spark, data_dir, "upload_lines")
-    outcomes = [
-        parse_lines(lines, feed).select("feed", "file_name", "outcome") for feed in feeds.FEEDS
-    ]
-    counts = {"data_lines": f"count_if(outcome != '{feeds.HEADER}')"} | {
-        outcome: f"count_if(outcome = '{outcome}')"
-        for outcome in (*feeds.REJECT_REASONS, feeds.ACCEPTED)
-    }
-    return reduce(DataFrame.union, outcomes).groupBy("feed", "file_name").agg(*named(counts))
+    return stack(feeds.outcomes_per_file(lines, feed) for feed in feeds.FEEDS)
 
 
 def append_payment_releases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the payment releases into one numbered history and export it sorted by user."""
+    """Export both payment releases as one CSV history in which each user's rows are in order.
+
+    Nothing is cleaned or dropped. ``release_no`` tells where a row came from, and ``txn_no`` its
+    place among the user's rows by date.
+    """
     history = payment_history(read_payment_releases(spark, data_dir))
     return Output(spark, output_dir, "append_payment_releases").csv(history, "payment_history")
 
 
-def _fingerprint(lines: DataFrame) -> str:
-    """A name for a set of delivered lines that depends on nothing but their ids and text."""
-    size, digest = lines.selectExpr("count(*)", "hex(bit_xor(xxhash64(line_id, raw_line)))").first()
-    return f"{size} lines {digest}"
-
-
 def upsert_member_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -138,10 +144,10 @@ def upsert_member_release(
         stored = spark.read.parquet(f"{versions.latest().path}/table")
         parsed = parse_lines(lines, feeds.MEMBER_FEED)
         merge_members(stored, accepted_rows(parsed)).write.parquet(f"{path}/table")
-        return _count_reasons(write_table(rejected_lines(parsed), f"{path}/quarantine"))
+        return count_rejections(write_table(rejected_lines(parsed), f"{path}/quarantine"))
 
     versions.publish_once("initial load", store_members)
-    merged = versions.publish_once(f"release of {_fingerprint(lines)}", merge_release)
+    merged = versions.publish_once(f"release of {fingerprint(lines)}", merge_release)
     output.report(version=merged.path, **merged.details)
     return spark.read.parquet(f"{merged.path}/table")
 
@@ -155,7 +161,8 @@ def refresh_activity_totals(
 ) -> DataFrame:
     """Fold log releases into stored per-user listening totals, reading only the new releases.
 
-    A release is known by its table name and counts once, however often it is applied.
+    A release is known by its table name and counts once, however often it is applied. Returns the
+    users whose first log is no later than ``first_log_cutoff``.
     """
     output = Output(spark, output_dir, "refresh_activity_totals")
     versions = Versions(spark, output.path("activity_totals"))

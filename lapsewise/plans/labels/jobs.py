@@ -1,13 +1,13 @@
 """Jobs that derive churn labels from payments; ``features.labels`` explains the definitions."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.features import labels
 from lapsewise.features.labels import RENEWAL_DAYS
-from lapsewise.functions.payments import IS_COMPLETE
+from lapsewise.functions.payments import is_complete
+from lapsewise.operators.reshape import stack
 from lapsewise.periods import TARGET_MONTH, Month
 from lapsewise.sources.csv_files import read_csv, write_csv
 from lapsewise.sources.outputs import Output
@@ -27,13 +27,14 @@ def label_by_window(
     target_month: Month = TARGET_MONTH,
     grace_month: Month | None = None,
 ) -> DataFrame:
-    """Label users expiring in the target month as churned unless they renew into the grace month.
+    """Derive the production model's label: did a plan that expired get into the grace month?
 
-    A payment with a missing value is no renewal; the report counts such rows.
+    Every user with an expiry in the target month gets one. The grace month is by default the next.
+    Cancellations and payments with a missing value renew nothing; the report counts the latter.
     """
     payments = read_table(spark, data_dir, "payments")
     output = Output(spark, output_dir, "label_by_window")
-    output.report(rows_with_nulls=payments.where(f"NOT {IS_COMPLETE}").count())
+    output.report(rows_with_nulls=payments.where(~is_complete()).count())
     return labels.labels_by_window(payments, target_month, grace_month)
 
 
@@ -44,9 +45,10 @@ def label_by_gap(
     target_month: Month = TARGET_MONTH,
     renewal_days: int = RENEWAL_DAYS,
 ) -> DataFrame:
-    """Label users as churned unless they renew within 30 days of an expiry in the target month.
+    """Derive the stricter label: did a plan that expired get extended within 30 days?
 
-    Both payment releases count. The labels are exported as ``labels_<yyyy-MM>``.
+    Every user who entered the target month on a plan expiring in it gets one. Both payment releases
+    count. The labels are exported as ``labels_<yyyy-MM>``.
     """
     payments = read_payment_releases(spark, data_dir)
     output = Output(spark, output_dir, "label_by_gap")
@@ -67,10 +69,11 @@ def monthly_churn_backfill(
     months: Sequence[Month] = BACKFILL_MONTHS,
     renewal_days: int = RENEWAL_DAYS,
 ) -> DataFrame:
-    """Label many months by the 30-day rule in one pass, with one CSV label set per month.
+    """Build a history of gap labels, for churn rates over time and for more training data.
 
-    A later run into the same folder replaces the months it covers, all at once, and no others.
-    Returns the current label set of every month in the folder.
+    All months are labelled in one pass, with one CSV label set each. A later run into the same
+    folder replaces the months it covers, all at once, and no others. Returns the current label set
+    of every month in the folder.
     """
     payments = read_payment_releases(spark, data_dir)
     output = Output(spark, output_dir, "monthly_churn_backfill")
@@ -89,7 +92,7 @@ def monthly_churn_backfill(
             label_sets = _read_label_sets(spark, version.path)
             current.append(label_sets.where(label_sets.target_month.isin(sorted(live))))
             replaced |= live
-    return reduce(DataFrame.union, current)
+    return stack(current)
 
 
 def renewal_payments(
@@ -99,21 +102,16 @@ def renewal_payments(
     renewal_days: int = RENEWAL_DAYS,
 ) -> DataFrame:
     """List the payments that made a user count as retained under the 30-day rule."""
-    renewals = labels.renewals(read_payment_releases(spark, data_dir), target_month, renewal_days)
-    return renewals.selectExpr(
-        "msno",
-        "anchor_date",
-        "anchor_expiry",
-        "transaction_date",
-        "membership_expire_date",
-        "datediff(transaction_date, anchor_expiry) AS days_after_expiry",
-    )
+    return labels.renewals(read_payment_releases(spark, data_dir), target_month, renewal_days)
 
 
 def label_agreement(
     spark: SparkSession, data_dir: str, target_month: Month = TARGET_MONTH
 ) -> DataFrame:
-    """Compare the two churn definitions with each other and with the supplied labels."""
+    """Show how far the window, gap and supplied labels cover the same users and say the same.
+
+    A user whom a source does not label is ``none`` there.
+    """
     supplied, payments = read_tables(spark, data_dir, "churn_labels", "payments")
     return labels.label_agreement(
         supplied=supplied,

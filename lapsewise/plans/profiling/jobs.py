@@ -1,4 +1,4 @@
-"""Jobs that describe the input tables as they are, dirt included."""
+"""Jobs that describe the input tables as they are: repeated rows, outliers and junk all count."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,40 +7,44 @@ from lapsewise.execution import checkpoint
 from lapsewise.operators import profiling
 from lapsewise.operators.joins import rows_per_user
 from lapsewise.sources.outputs import Output
-from lapsewise.sources.tables import read_table, read_tables
+from lapsewise.sources.tables import read_named_tables, read_table, read_tables
 
 CORE_TABLES = ("members", "payments", "user_logs")
 USER_TABLES = ("members", "churn_labels", "payments", "payments_v2", "user_logs", "user_logs_v2")
 
 
-def _read_named(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return dict(zip(names, read_tables(spark, data_dir, *names)))
-
-
 def _user_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.user_presence(_read_named(spark, data_dir, USER_TABLES), "churn_labels")
+    return profiling.user_presence(read_named_tables(spark, data_dir, *USER_TABLES))
 
 
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise every numeric column: counts, extremes, mean and exact quartiles.
+    """Describe the range of every numeric input column, to see what cleaning it needs.
 
-    The report gives each column's type.
+    Each gets its nulls, extremes, mean and exact quartiles. Dates count as the integers they are
+    stored as. The report gives each column's type.
     """
-    tables = _read_named(spark, data_dir, CORE_TABLES)
+    tables = read_named_tables(spark, data_dir, *CORE_TABLES)
     types = {name: dict(table.dtypes) for name, table in tables.items()}
     Output(spark, output_dir, "column_profile").report(column_types=types)
     return overview.column_profiles(tables)
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls, impossible dates and other rule violations per table."""
-    return overview.quality_counts(_read_named(spark, data_dir, CORE_TABLES))
+    """Check the inputs for nulls, impossible dates and ages, overpayments and overflowed timers.
+
+    Every rule gets a row, also if nothing breaks it, so that runs can be compared.
+    """
+    return overview.quality_counts(read_named_tables(spark, data_dir, *CORE_TABLES))
 
 
 def key_coverage_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show how the tables' users overlap, and list the ``orphans`` that have no member row."""
+    """Tell in advance what joining each table to the members and to the labels would lose.
+
+    The churn share shows whether the labelled users that a table covers are typical. Users
+    without a member row are written to ``orphans``.
+    """
     presence = checkpoint(_user_presence(spark, data_dir))
     output = Output(spark, output_dir, "key_coverage_audit")
     output.table(profiling.orphan_users(presence, "members"), "orphans")
@@ -53,30 +57,43 @@ def orphan_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ranked frequency table of each categorical attribute."""
+    """Show which cities, channels, plans, prices and other categories are common and which rare.
+
+    Text is taken as it is, so misspelt variants stand out. Null reads ``unknown``, or ``NA`` for
+    the gender.
+    """
     inputs = read_tables(spark, data_dir, "members", "payments", "churn_labels")
     return overview.category_frequencies(*inputs)
 
 
 def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count registrations, payments, expiries and logs per day, weekday and month of the year."""
+    """Show trends and seasons: the volume of each kind of event by day, weekday and month.
+
+    Only real dates count. Months are pooled over whole years, so that none is counted more often.
+    """
     return overview.calendar_counts(*read_tables(spark, data_dir, *CORE_TABLES))
 
 
 def payment_mix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count payments by method, plan length, auto-renewal and cancellation together."""
+    """Show which methods, plan lengths, renewal settings and cancellations go together."""
     return payments.payment_mix(read_table(spark, data_dir, "payments"))
 
 
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the payments' date span, net discount, and how often the list price was paid."""
+    """Sum up all payments in one row: the dates they cover and how far they stray from list price.
+
+    The net discount is negative if overpayments outweigh discounts.
+    """
     return payments.payment_totals(read_table(spark, data_dir, "payments"))
 
 
 def most_active_users(
     spark: SparkSession, data_dir: str, count: int = listening.TOP_USERS
 ) -> DataFrame:
-    """List the users with the most log rows, with their member details."""
+    """Rank the accounts with the most log rows, where shared and automated ones turn up.
+
+    Ties go by user id. An account without a member row stays, with null details.
+    """
     logs, members = read_tables(spark, data_dir, "user_logs", "members")
     return listening.most_active(rows_per_user(logs, "log_rows"), members, count)
 
@@ -84,22 +101,28 @@ def most_active_users(
 def extreme_listening_times(
     spark: SparkSession, data_dir: str, count: int = listening.TOP_EXTREMES
 ) -> DataFrame:
-    """Show the largest junk listening times and how many junk values there are."""
+    """Gauge the damage from overflowed timers: the worst values beyond 1e10, and their number."""
     return listening.extreme_seconds(read_table(spark, data_dir, "user_logs"), count)
 
 
 def play_count_histograms(
     spark: SparkSession, data_dir: str, bin_width: float = listening.PLAYS_BIN_WIDTH
 ) -> DataFrame:
-    """Give log-scale histograms of daily plays per completion band and of distinct songs."""
+    """Show how many songs a day of listening holds, per completion band and in distinct songs.
+
+    Counts span orders of magnitude, so bins lie on a base-10 log scale and 0 is left out.
+    """
     return listening.play_histograms(read_table(spark, data_dir, "user_logs"), bin_width)
 
 
 def play_band_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the log-scale density of daily plays in each completion band."""
+    """Compare skipped with finished songs by the log-scale density of daily plays in each band."""
     return listening.play_band_densities(read_table(spark, data_dir, "user_logs"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct listeners per month and overall, as a cheap check of the logs' coverage."""
+    """Spot months with missing logs by their rows and listeners, without shuffling any user id.
+
+    Listeners are estimated to about 1%. The row ``all`` counts each user once over all months.
+    """
     return listening.approx_active_users(read_table(spark, data_dir, "user_logs"))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.operators.joins import join_lookup, restrict_to_users
@@ -16,7 +17,12 @@ from lapsewise.operators.sampling import (
 )
 from lapsewise.operators.tallies import expand_copies
 from lapsewise.sources.outputs import Output
-from lapsewise.sources.tables import read_payment_releases, read_table, read_tables
+from lapsewise.sources.tables import (
+    read_named_tables,
+    read_payment_releases,
+    read_table,
+    read_tables,
+)
 
 EXPLORATION_SEED = 4321
 
@@ -28,15 +34,16 @@ def undersample_users(
     ratio: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Balance the classes by undersampling, and export the kept users' labels, rows and payments.
+    """Export a smaller data set in which churners are as common as retained users.
 
-    ``ratio`` is the size of the smaller class over what is kept of the larger one. Returns every
-    labelled user, kept or not.
+    The smaller class is kept whole, and ``ratio`` is its size over what is kept of the larger one.
+    The kept users' labels, member rows and payments are written as CSV. Returns every labelled
+    user, kept or not.
     """
     labels, members = read_tables(spark, data_dir, "churn_labels", "members")
     payments = read_payment_releases(spark, data_dir).drop("release_no")
-    presence = user_presence({"labels": labels, "members": members, "payments": payments}, "labels")
-    users = undersample(checkpoint(presence.where("labels > 0")), ratio, seed)
+    presence = user_presence({"labels": labels, "members": members, "payments": payments})
+    users = undersample(checkpoint(presence.where(F.col("labels") > 0)), ratio, seed)
     kept = users.where("kept")
 
     output = Output(spark, output_dir, "undersample_users")
@@ -48,40 +55,41 @@ def undersample_users(
             lambda: output.csv(restrict_to_users(payments, kept), "payments"),
         ],
     )
-    return users.selectExpr(
-        "msno", "is_churn", "kept", "members > 0 AS has_member", "payments AS payment_rows"
-    )
+    has_member = (F.col("members") > 0).alias("has_member")
+    payment_rows = F.col("payments").alias("payment_rows")
+    return users.select("msno", "is_churn", "kept", has_member, payment_rows)
 
 
 def split_users_and_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split labelled members 64/16/20 and export all four tables per split.
+    """Export train, val and test sets of all four tables, with each user wholly in one of them.
 
-    The report gives each table's users before and after aligning, and its rows, users and churn
-    share per split. The job fails if the exported splits overlap or disagree.
+    Labelled members are split 64/16/20; other users' rows are written nowhere. The report gives
+    each table's users before and after aligning, and its rows, users and churn share per split. The
+    job fails if the exported splits overlap or disagree.
     """
     names = ("churn_labels", "members", "payments", "user_logs")
-    tables = dict(zip(names, read_tables(spark, data_dir, *names)))
-    presence = checkpoint(user_presence(tables, "churn_labels"))
-    is_aligned = "churn_labels > 0 AND members > 0"
-    users = split_exact(presence.where(is_aligned), seed=seed)
+    tables = read_named_tables(spark, data_dir, *names)
+    presence = checkpoint(user_presence(tables))
+    aligned = presence.where((F.col("churn_labels") > 0) & (F.col("members") > 0))
+    users = split_exact(aligned, seed=seed)
     output = Output(spark, output_dir, "split_users_and_facts")
 
     def export(name: str) -> DataFrame:
         rows = join_lookup(tables[name], users.select("msno", "split"))
         return output.csv(rows, name, header=name != "churn_labels", partition_by=["split"])
 
-    def count_users(condition: str) -> dict[str, int]:
-        counts = [f"count_if({name} > 0) AS {name}" for name in names]
-        return presence.where(condition).selectExpr(*counts).first().asDict()
+    def users_per_table(among: DataFrame) -> dict[str, int]:
+        counts = [F.count_if(F.col(name) > 0).alias(name) for name in names]
+        return among.agg(*counts).first().asDict()
 
     labels, members, _, _, before, after, per_split = concurrently(
         spark,
         [
             *[partial(export, name) for name in names],
-            partial(count_users, "true"),
-            partial(count_users, is_aligned),
+            partial(users_per_table, presence),
+            partial(users_per_table, aligned),
             split_audit(users, names).collect,
         ],
     )
@@ -91,9 +99,8 @@ def split_users_and_facts(
         users_after_aligning=after,
         splits=[row.asDict() for row in sorted(per_split, key=lambda row: row[:2])],
     )
-    return users.selectExpr(
-        "msno", "is_churn", "split", "user_logs AS log_rows", "payments AS payment_rows"
-    )
+    row_counts = {"user_logs": "log_rows", "payments": "payment_rows"}
+    return users.select("msno", "is_churn", "split", *row_counts).withColumnsRenamed(row_counts)
 
 
 def oversample_churners(
@@ -103,8 +110,9 @@ def oversample_churners(
     ratio: float = 1 / 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Draw churners with replacement until they number ``ratio`` times the retained users.
+    """Make churners more common without losing any retained user, by repeating them at random.
 
+    Churners are drawn with replacement until they number ``ratio`` times the retained users.
     Returns each user's ``copies``; the ``resampled`` table has one row per copy.
     """
     users = checkpoint(oversample(read_table(spark, data_dir, "churn_labels"), ratio, seed))
@@ -115,5 +123,8 @@ def oversample_churners(
 def sample_log_rows(
     spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = EXPLORATION_SEED
 ) -> DataFrame:
-    """Draw a uniform sample of log rows, of exact size, for exploration."""
+    """Shrink the logs to a fixed share of their rows that is the same in every run.
+
+    Every row has the same chance, also a dirty one or one of many equal ones.
+    """
     return sample_rows(read_table(spark, data_dir, "user_logs"), fraction, seed)

@@ -24,9 +24,10 @@ def batch_score_users(
     target_month: Month = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
 ) -> DataFrame:
-    """Score the compact feature table with the linear model in ``weights_table``.
+    """Score a month's expiring users with a linear model that comes as a table of weights.
 
-    The report lists the weights that match no feature.
+    A weight in ``weights_table`` names a column of ``churn_feature_table``, a city as ``city_N``,
+    or the ``intercept``. The report lists the weights that match no feature.
     """
     output = Output(spark, output_dir, "batch_score_users")
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
@@ -57,7 +58,10 @@ def score_with_saved_model(
 def score_sequences(
     spark: SparkSession, data_dir: str, weights_table: str = "network_weights"
 ) -> DataFrame:
-    """Score every member's weekly listening sequence with the LSTM in ``weights_table``."""
+    """Score every member's weekly listening with an LSTM that was trained outside Spark.
+
+    Its five matrices come from ``weights_table``, and their shapes are checked first.
+    """
     weights = read_release(spark, data_dir, weights_table, like="network_weights")
     network = recurrent.load_lstm(weights, channels=len(METRICS))
     sequences = weekly_sequences(*read_tables(spark, data_dir, "user_logs", "members"))

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.features import sequences
@@ -23,7 +24,11 @@ def daily_sequences(
     start: date = LISTENING_START,
     end: date = AS_OF,
 ) -> DataFrame:
-    """Store one zero-padded, unscaled sequence of days by 7 listening metrics per member."""
+    """Store each member's listening day by day, as input of one shape for a sequence model.
+
+    A step holds the day's seven unscaled metrics, with missing and negative values as 0. Silent
+    days hold zeros, and every member with any dated log gets a sequence.
+    """
     inputs = read_tables(spark, data_dir, "user_logs", "members")
     steps = sequences.daily_sequences(*inputs, Calendar("day", start, end))
     return Output(spark, output_dir, "daily_sequences").table(steps, "daily_sequences")
@@ -37,14 +42,18 @@ def weekly_sequences(
     end: date = AS_OF,
     keep_partial_week: bool = False,
 ) -> DataFrame:
-    """Store one zero-padded, log-normalised sequence of weeks by 7 listening metrics per member."""
+    """Store each member's listening week by week, scaled from 0 to 1 for a sequence model.
+
+    A step holds the week's seven log-normalised sums, and a silent week zeros. A last week that
+    runs past ``end`` is left out unless ``keep_partial_week`` is set.
+    """
     inputs = read_tables(spark, data_dir, "user_logs", "members")
     steps = sequences.weekly_sequences(*inputs, Calendar("week", start, end, keep_partial_week))
     return Output(spark, output_dir, "weekly_sequences").table(steps, "weekly_sequences")
 
 
 def monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each member's renewal and cancellation flags and normalised plan per month paid in."""
+    """Show the months behind ``monthly_sequences`` as plain rows, one per member and month paid."""
     payments = sequences.normalised_payments(*read_tables(spark, data_dir, "payments", "members"))
     return sequences.monthly_payments(payments)
 
@@ -56,9 +65,10 @@ def monthly_sequences(
     start: date = PAYMENTS_START,
     end: date = AS_OF,
 ) -> DataFrame:
-    """Store one zero-padded sequence of months by 4 payment channels per member.
+    """Store each member's payments month by month, scaled from 0 to 1 for a sequence model.
 
-    The normalised payments behind the sequences are exported too.
+    A step tells whether any payment auto-renewed or cancelled, and the mean log-normalised plan
+    length and amount. The normalised payments behind the sequences are exported too.
     """
     payments = sequences.normalised_payments(*read_tables(spark, data_dir, "payments", "members"))
     steps = sequences.monthly_sequences(payments, Calendar("month", start, end))
@@ -76,20 +86,24 @@ def monthly_sequences(
 def sequence_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair each user's label, member vector, weekly listening and monthly payments by user id.
+    """Gather all inputs of the multi-source network in one row per labelled user.
 
-    The report tells how many labelled users each input lacks.
+    Only users who have a member vector, weekly listening and monthly payments are kept. The report
+    tells how many labelled users each input lacks.
     """
     aligned, inputs = network_inputs(spark, data_dir, ALL_SOURCES)
     aligned = checkpoint(aligned)
-    missing = {source.column: f"count_if({source.column} IS NULL)" for source in inputs}
+    missing = {source.column: F.count_if(F.isnull(source.column)) for source in inputs}
     output = Output(spark, output_dir, "sequence_training_set")
     output.report(labelled_users_missing=aligned.agg(*named(missing)).first().asDict())
     return aligned.dropna()
 
 
 def padded_listening_history(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
-    """Give each user their distinct songs on their last ``length`` active days, zeros in front."""
+    """Give each user's distinct songs on their last ``length`` active days, skipping silence.
+
+    Users with fewer days get zeros in front, so all histories have one length.
+    """
     return recent_history(read_table(spark, data_dir, "user_logs"), "num_unq", length)
 
 
@@ -100,10 +114,13 @@ def user_week_matrix(
     start: date = LISTENING_START,
     end: date = AS_OF,
 ) -> DataFrame:
-    """Lay one normalised metric out as a user-by-week table with the label, for heat maps."""
+    """Give the cells of a listening heat map: a row per member and a column per week.
+
+    Values are one metric of ``weekly_sequences``. The label is null for unlabelled members.
+    """
     logs, members, labels = read_tables(spark, data_dir, "user_logs", "members", "churn_labels")
     calendar = Calendar("week", start, end)
     steps = sequences.weekly_sequences(logs, members, calendar, [checked_metric(metric)])
     weeks = [f"week_{number:02d}" for number in range(1, calendar.length + 1)]
     matrix = sequence_columns(steps, 0, weeks).join(labels, "msno", "left")
-    return matrix.selectExpr("msno", "is_churn", *weeks)
+    return matrix.select("msno", "is_churn", *weeks)

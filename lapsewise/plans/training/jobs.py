@@ -1,18 +1,20 @@
 """Jobs that train a churn model, save it with its encoding under ``model`` and score every user.
 
-The report of each holds the confusion counts, precision, recall and F1 per split.
+The studies split the labelled users 64/16/20 and thin train to two retained users per churner.
+The report of each job holds the confusion counts, precision, recall and F1 per split.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.features.members import MEMBER_FEATURES, member_features, member_matrix
 from lapsewise.features.tables import log_only_features
 from lapsewise.functions.aggregates import COPIES
-from lapsewise.functions.columns import all_present, derive
+from lapsewise.functions.columns import all_present
 from lapsewise.models.encoding import COMPACT_SET, FULL_SET, LOG_ONLY_SET, FeatureSet
 from lapsewise.models.forest import Forest
 from lapsewise.models.glm import fit_glm
@@ -57,13 +59,14 @@ def train_churn_model(
     tol: float = 1e-4,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train the production model: logistic regression on the oversampled compact feature table.
+    """Train the production model: logistic regression on the users of ``churn_feature_table``.
 
-    ``copies`` tells how often each user appears in the training set.
+    Train's churners are oversampled to one per three retained users, and ``copies`` tells how often
+    each user appears in the training set. A smaller ``c`` gives a stronger penalty.
     """
     output = Output(spark, output_dir, "train_churn_model")
     users = datasets.compact_users(spark, data_dir, seed)
-    held_out = derive(users.where(f"split != '{TRAIN}'"), {COPIES: "0L"})
+    held_out = users.where(F.col("split") != TRAIN).withColumn(COPIES, F.lit(0))
     users = checkpoint(oversample(in_split(users, TRAIN), seed=seed).unionByName(held_out))
     return _train(output, users, COMPACT_SET, Logistic(c=c, tol=tol))
 
@@ -75,7 +78,7 @@ def full_logistic_model(
     c: float = 1000.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit the logistic model on all 64 aggregate features."""
+    """Find out how well a linear model predicts churn from all 64 aggregate features."""
     output = Output(spark, output_dir, "full_logistic_model")
     users = datasets.balanced_full_users(spark, data_dir, seed)
     return _train(output, users, FULL_SET, study_logistic(c))
@@ -88,7 +91,7 @@ def log_only_logistic_model(
     c: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit the logistic model on the 22 listening features alone."""
+    """Find out how well listening alone predicts churn, with a linear model of 22 features."""
     output = Output(spark, output_dir, "log_only_logistic_model")
     inputs = read_tables(spark, data_dir, "members", "user_logs", "churn_labels")
     users = balanced_split(checkpoint(log_only_features(*inputs)), seed=seed)
@@ -118,7 +121,7 @@ def forest_model(
     min_leaf: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a random forest on all 64 aggregate features."""
+    """Find out whether interactions between the 64 aggregate features help, with a forest."""
     output = Output(spark, output_dir, "forest_model")
     users = datasets.balanced_full_users(spark, data_dir, seed)
     forest = Forest(trees, max_depth, min_leaf, seed=seed)
@@ -137,7 +140,7 @@ def _train_network(
 def weekly_sequence_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train a neural network on each user's weekly listening sequence."""
+    """Find out whether the course of listening over the weeks foretells churn, with a network."""
     output = Output(spark, output_dir, "weekly_sequence_classifier")
     return _train_network(spark, data_dir, output, ["weekly"], seed)
 
@@ -145,7 +148,10 @@ def weekly_sequence_classifier(
 def daily_sequence_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train a neural network on each user's daily listening sequence."""
+    """Find out whether single days of listening tell a network more than weekly sums do.
+
+    Junk values are capped and all values put on a log scale inside the saved model.
+    """
     output = Output(spark, output_dir, "daily_sequence_classifier")
     return _train_network(spark, data_dir, output, ["daily"], seed)
 
@@ -157,7 +163,7 @@ def multi_source_classifier(
     sources: Sequence[str] = datasets.ALL_SOURCES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train a neural network on several sources together.
+    """Train one network on who users are, how they listen and how they pay over time.
 
     ``sources`` are any of ``members``, ``daily`` or ``weekly`` listening and ``monthly`` payments.
     """
@@ -166,9 +172,11 @@ def multi_source_classifier(
 
 
 def member_glm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Explain churn by member attributes: unpenalised coefficients with their significance.
+    """Tell which member attributes bear on churn beyond chance, each given all the others.
 
-    The report says whether the fit converged and gives its ROC area.
+    Every term of an unpenalised logistic regression gets its estimate, standard error and p-value.
+    The report says whether the fit converged, which terms have no finite estimate, and its ROC
+    area.
     """
     output = Output(spark, output_dir, "member_glm")
     members, labels = read_tables(spark, data_dir, "members", "churn_labels")
@@ -186,6 +194,10 @@ def member_glm(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def feature_importance(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
-    """Name and rank the coefficients of the logistic model fitted on all users."""
+    """Show which features push users towards churn or hold them, by a linear model's weights.
+
+    The model is fitted on all users. ``importance`` is a weight's size relative to the largest, and
+    ``negative_rank`` marks the ten that speak most for staying.
+    """
     training = training_set(datasets.full_users(spark, data_dir), FULL_SET)
     return feature_weights(training, Logistic(c=c, tol=1e-6).fit(training))

@@ -17,9 +17,9 @@ from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.features.tables import compact_features
-from lapsewise.functions.columns import literal
 from lapsewise.models.logistic import Logistic
 from lapsewise.models.training import TrainingSet, held_out_set, oversampled_training_set, predict
 from lapsewise.models.tuning import Fold, LogisticSearch, best_position, run_trials
@@ -100,12 +100,12 @@ class RetrainingRun:
     def score(self, path: str) -> None:
         """Score every user with the model as it was published."""
         published = self._models.find(self.model_version)
-        predict(PipelineModel.load(published.path), self._users).selectExpr(
+        predict(PipelineModel.load(published.path), self._users).select(
             "msno",
             "is_churn",
             "split",
-            f"{literal(published.label)} AS model_version",
-            f"{literal(published.details['c'])} AS c",
+            F.lit(published.label).alias("model_version"),
+            F.lit(published.details["c"]).alias("c"),
             "probability",
             "prediction",
         ).write.parquet(path)

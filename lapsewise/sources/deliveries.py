@@ -13,7 +13,7 @@ def read_delivery(
 ) -> DataFrame:
     """A feed's lines: those in ``csv_dir`` if that is given, else its ``upload_lines`` rows."""
     if csv_dir is None:
-        return read_table(spark, data_dir, "upload_lines").where(f"feed = '{feed.name}'")
+        return read_table(spark, data_dir, "upload_lines").where(F.col("feed") == feed.name)
     return read_folder_lines(spark, csv_dir, feed)
 
 
@@ -24,29 +24,35 @@ def read_folder_lines(spark: SparkSession, csv_dir: str, feed: Feed) -> DataFram
     tasks, so lines are numbered within their block and shifted by the blocks before it.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(csv_dir, lineSep="\n").selectExpr(
+    lines = spark.read.text(csv_dir, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS raw_line",
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("raw_line"),
     )
-    blocks = running_totals(lines.groupBy(block).count(), [], block, {"lines": "count"})
-    offsets = blocks.selectExpr(
+    size = F.col("count")
+    along_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    offsets = running_totals(lines.groupBy(block).count(), [], block, {"lines": size}).select(
         *block,
-        "lines_up_to - count AS before_in_delivery",
-        "sum(count) OVER (PARTITION BY file_path ORDER BY file_block_start) - count"
-        " AS before_in_file",
+        (F.col("lines_up_to") - size).alias("before_in_delivery"),
+        (F.sum(size).over(along_file) - size).alias("before_in_file"),
     )
-    in_block = F.row_number().over(Window.partitionBy(block).orderBy("read_order"))
+    along_block = Window.partitionBy(block).orderBy("read_order")
     return (
-        lines.withColumn("in_block", in_block)
+        lines.withColumn("in_block", F.row_number().over(along_block))
         .join(offsets, block)
-        .selectExpr(
-            "before_in_delivery + in_block AS line_id",
-            f"'{feed.name}' AS feed",
+        .select(
+            (F.col("before_in_delivery") + F.col("in_block")).alias("line_id"),
+            F.lit(feed.name).alias("feed"),
             "file_name",
-            "before_in_file + in_block AS line_no",
+            (F.col("before_in_file") + F.col("in_block")).alias("line_no"),
             "raw_line",
         )
     )
+
+
+def fingerprint(lines: DataFrame) -> str:
+    """A name for a set of delivered lines that depends on nothing but their ids and text."""
+    size, digest = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("line_id", "raw_line"))).first()
+    return f"{size} lines with digest {digest}"

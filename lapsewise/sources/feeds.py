@@ -7,14 +7,15 @@ exponents or foreign digits never turn into numbers. A bad line gets a reason, n
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import derive, named, only_if
+from lapsewise.functions.columns import first_match
 from lapsewise.functions.dates import to_date
 from lapsewise.sources.schemas import COUNTERS
 
 HEADER, ACCEPTED = "header", "accepted"
-REJECT_REASONS = ("blank", "wrong_field_count", "bad_value")
+BLANK, WRONG_FIELD_COUNT, BAD_VALUE = REJECT_REASONS = ("blank", "wrong_field_count", "bad_value")
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,18 @@ class FieldFormat:
     pattern: str | None = None
     optional: bool = False
 
-    def checked(self, text: str) -> str:
+    def checked(self, text: Column) -> Column:
         """The field's value, null unless well-formed. A date is still its ``yyyyMMdd`` code."""
         if self.pattern is None:
-            return only_if(f"{text} != ''", text)
-        is_date = self.sql_type == "date"
-        value = f"int(replace({text}, '-'))" if is_date else f"CAST({text} AS {self.sql_type})"
-        return only_if(rf"{text} RLIKE r'\A(?:{self.pattern})\z'", value)
+            return F.when(text != "", text)
+        is_well_formed = text.rlike(rf"\A(?:{self.pattern})\z")
+        if self.sql_type == "date":
+            return F.when(is_well_formed, F.replace(text, F.lit("-")).cast("int"))
+        return F.when(is_well_formed, text.cast(self.sql_type))
+
+    def is_faulty(self, text: Column, value: Column) -> Column:
+        """True if the text gave no value although it had to."""
+        return value.isNull() & (text != "") if self.optional else value.isNull()
 
 
 TEXT = FieldFormat("string")
@@ -87,8 +93,19 @@ FEEDS = (PAYMENT_FEED, LOG_FEED, MEMBER_FEED, LABEL_FEED)
 _ORIGIN = ("line_id", "feed", "file_name", "line_no", "raw_line")
 
 
-def _trimmed(text: str) -> str:
-    return f"btrim({text}, ' \r')"
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \r"))
+
+
+def _outcome(feed: Feed) -> Column:
+    line = F.col("raw_line")
+    return (
+        F.when(F.lit(feed.has_header) & (F.col("line_no") == 1), HEADER)
+        .when(line.isNull() | (_trimmed(line) == ""), BLANK)
+        .when(F.size("parts") != len(feed.fields), WRONG_FIELD_COUNT)
+        .when(F.isnotnull("bad_field"), BAD_VALUE)
+        .otherwise(ACCEPTED)
+    )
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -96,45 +113,49 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     The outcome is ``header``, ``accepted`` or the first of ``REJECT_REASONS`` that fits.
     """
-    width = len(feed.fields)
-    texts = {f"{name}_text": _trimmed(f"get(parts, {i})") for i, name in enumerate(feed.fields)}
+    fields = feed.fields
+    texts = {name: F.col(f"{name}_text") for name in fields}
+    faults = [(field.is_faulty(texts[name], F.col(name)), name) for name, field in fields.items()]
     parsed = (
-        lines.where(f"feed = '{feed.name}'")
-        .selectExpr(*_ORIGIN, f"split(raw_line, ',', {width + 1}) AS parts")
-        .select("*", *named(texts))
+        lines.where(F.col("feed") == feed.name)
+        .withColumn("parts", F.split("raw_line", ",", limit=len(fields) + 1))
+        .withColumns({f"{name}_text": _trimmed(F.get("parts", i)) for i, name in enumerate(fields)})
+        .withColumns({name: field.checked(texts[name]) for name, field in fields.items()})
+        .withColumns({name: to_date(name) for name, field in fields.items() if field is DATE})
+        .withColumn("bad_field", first_match(faults))
     )
-    parsed = derive(parsed, {n: field.checked(f"{n}_text") for n, field in feed.fields.items()})
-    parsed = derive(parsed, {n: to_date(n) for n, field in feed.fields.items() if field is DATE})
-
-    faults = [
-        only_if(f"{name} IS NULL" + (f" AND {name}_text != ''" * field.optional), f"'{name}'")
-        for name, field in feed.fields.items()
-    ]
-    parsed = derive(parsed, {"bad_field": f"coalesce({', '.join(faults)})"})
-    outcome = f"""CASE
-        WHEN {feed.has_header} AND line_no = 1 THEN '{HEADER}'
-        WHEN raw_line IS NULL OR {_trimmed("raw_line")} = '' THEN 'blank'
-        WHEN size(parts) != {width} THEN 'wrong_field_count'
-        WHEN bad_field IS NOT NULL THEN 'bad_value'
-        ELSE '{ACCEPTED}' END"""
     # A filter on a plain column would be pushed below the parsing and repeat all of it.
-    return parsed.selectExpr(
-        *_ORIGIN, *feed.fields, "bad_field", f"explode(array({outcome})) AS outcome"
-    )
+    outcome = F.explode(F.array(_outcome(feed))).alias("outcome")
+    return parsed.select(*_ORIGIN, *fields, "bad_field", outcome)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The well-formed lines among the result of ``parse_lines``."""
-    return parsed.where(f"outcome = '{ACCEPTED}'").drop("raw_line", "bad_field", "outcome")
+    return parsed.where(F.col("outcome") == ACCEPTED).drop("raw_line", "bad_field", "outcome")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines among the result of ``parse_lines``: where each lies and what is wrong."""
-    return parsed.where(f"outcome NOT IN ('{HEADER}', '{ACCEPTED}')").selectExpr(
+    outcome = F.col("outcome")
+    return parsed.where(outcome.isin(*REJECT_REASONS)).select(
         "line_id",
         "file_name",
         "line_no",
-        "outcome AS reason",
-        "IF(outcome = 'bad_value', bad_field, NULL) AS bad_field",
+        outcome.alias("reason"),
+        F.when(outcome == BAD_VALUE, F.col("bad_field")).alias("bad_field"),
         "raw_line",
     )
+
+
+def count_rejections(rejected: DataFrame) -> dict[str, int]:
+    """The number of ``rejected_lines`` in all and by reason."""
+    counts = dict.fromkeys(REJECT_REASONS, 0) | dict(rejected.groupBy("reason").count().collect())
+    return {"rejected_lines": sum(counts.values()), **counts}
+
+
+def outcomes_per_file(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file of a feed, its ``data_lines`` and how many of them had each outcome."""
+    outcome = F.col("outcome")
+    counts = [F.count_if(outcome == name).alias(name) for name in (*REJECT_REASONS, ACCEPTED)]
+    per_file = parse_lines(lines, feed).groupBy("feed", "file_name")
+    return per_file.agg(F.count_if(outcome != HEADER).alias("data_lines"), *counts)

@@ -39,6 +39,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several input tables by name."""
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def read_payment_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payment releases appended, repeats included; ``release_no`` counts them from 1."""
     releases = [

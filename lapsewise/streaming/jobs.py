@@ -6,12 +6,13 @@ count, so results never depend on arrival order, batch sizes or restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.features.labels import dated_labels_by_gap
 from lapsewise.features.listening import weekly_activity
 from lapsewise.features.payments import at_risk_payments, payment_summary
 from lapsewise.functions.dates import is_real_date
-from lapsewise.functions.payments import IS_COMPLETE
+from lapsewise.functions.payments import is_complete
 from lapsewise.periods import TARGET_MONTH, Month
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import read_table, stream_table
@@ -26,14 +27,14 @@ def stream_payment_summary(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each user's renewal, discount and payment method features current.
+    """Bring ``payment_summary`` up to date from the payment files that are new since last time.
 
     Payments with a missing value go to ``quarantine`` and are counted in the report.
     """
     output = Output(spark, output_dir, "stream_payment_summary")
     payments = stream_table(spark, data_dir, "payments", files_per_batch)
     summary = UpsertSink(payment_summary(payments), output, "summary", ["msno"])
-    quarantine = AppendSink(payments.where(f"NOT {IS_COMPLETE}"), output, "quarantine")
+    quarantine = AppendSink(payments.where(~is_complete()), output, "quarantine")
     catch_up(spark, summary, quarantine)
     output.report(invalid_rows=quarantine.read().count())
     return summary.read()
@@ -45,16 +46,17 @@ def stream_weekly_activity(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each user's weekly listening totals current.
+    """Bring ``weekly_activity`` up to date from the log files that are new since last time.
 
-    A log without a real date belongs to no week; ``bad_dates`` notes its value and its file.
+    A late log is added to the week it belongs to. One without a real date belongs to none;
+    ``bad_dates`` notes its value and its file.
     """
     output = Output(spark, output_dir, "stream_weekly_activity")
     logs = stream_table(spark, data_dir, "user_logs", files_per_batch)
-    undated = logs.where(f"log_date IS NULL OR NOT {is_real_date('log_date')}")
+    undated = logs.where(F.isnull("log_date") | ~is_real_date("log_date"))
     weeks = TotalsSink(logs, output, "weeks", ["msno", "week_start"], weekly_activity)
     bad_dates = AppendSink(
-        undated.selectExpr("log_date", "input_file_name() AS file_name"), output, "bad_dates"
+        undated.select("log_date", F.input_file_name().alias("file_name")), output, "bad_dates"
     )
     catch_up(spark, weeks, bad_dates)
     output.report(rows_without_real_date=bad_dates.read().count())
@@ -68,7 +70,10 @@ def stream_churn_labels(
     target_month: Month = TARGET_MONTH,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the target month's 30-day churn labels current, revising them as late payments come."""
+    """Watch who has renewed under the gap rule so far, and on which day.
+
+    Payments may come in any order: a late one can turn a churner into a retained user and back.
+    """
     output = Output(spark, output_dir, "stream_churn_labels")
     payments = stream_table(spark, data_dir, "payments", files_per_batch)
     current = dated_labels_by_gap(payments, target_month)
@@ -84,7 +89,10 @@ def stream_at_risk_payments(
     target_month: Month = TARGET_MONTH,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Flag arriving payments that run out in the target month without auto-renewal."""
+    """Feed a retention campaign with plans that will lapse in the target month unless renewed.
+
+    Each such payment is appended once, with the member's city and channel if they are known.
+    """
     output = Output(spark, output_dir, "stream_at_risk_payments")
     payments = stream_table(spark, data_dir, "payments", files_per_batch)
     members = read_table(spark, data_dir, "members")

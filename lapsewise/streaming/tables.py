@@ -7,13 +7,12 @@ pile up.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import derive, named
+from lapsewise.operators.reshape import stack
 from lapsewise.sources.versions import Versions
 
 MAX_LAYERS = 16
@@ -79,9 +78,9 @@ class CurrentTable(LayeredTable):
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)]
-        recency = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _age)"
-        ranked = derive(reduce(DataFrame.unionByName, aged), {"_recency": recency})
-        return ranked.where("_recency = 1").drop("_age", "_recency")
+        recency = F.row_number().over(Window.partitionBy(self._keys).orderBy("_age"))
+        ranked = stack(aged).withColumn("_recency", recency)
+        return ranked.where(F.col("_recency") == 1).drop("_age", "_recency")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Make ``changes``, at most one row per key, current. A replayed batch changes nothing."""
@@ -92,8 +91,8 @@ class TotalsTable(LayeredTable):
     """All columns but the keys add up."""
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
-        sums = {name: f"sum({name})" for name in layers[0].columns if name not in self._keys}
-        return reduce(DataFrame.unionByName, layers).groupBy(self._keys).agg(*named(sums))
+        sums = [F.sum(name).alias(name) for name in layers[0].columns if name not in self._keys]
+        return stack(layers).groupBy(self._keys).agg(*sums)
 
     def add(self, totals: DataFrame, batch_id: int) -> None:
         """Add a batch's ``totals``, at most one row per key. A replayed batch is skipped."""

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lapsewise.features import payments
+from lapsewise.features import payments, transactions
 from lapsewise.features.tables import (
     CATEGORICAL_FEATURES,
     FULL_FEATURES,
@@ -104,7 +104,7 @@ def test_the_feature_table_matches_its_sql_and_is_stored_by_split(spark, request
 
 def test_a_single_payment_has_no_price_deviation_and_no_gaps(spark):
     rows = [payment("a", 20170101, 20170131), payment("b", 20170301, 20170331)]
-    features = by_user(payments.transaction_features(frame(spark, "payments", rows)))["b"]
+    features = by_user(transactions.transaction_features(frame(spark, "payments", rows)))["b"]
     assert features["plan_list_price_std"] is features["actual_amount_paid_std"] is None
     assert features["length_std"] == features["amtperday_std"] == 0
     assert features["d_transaction_mean"] == features["d_expire_date_mean"] == 0
@@ -115,7 +115,7 @@ def test_deviations_stay_exact_over_a_mass_of_equal_payments(spark):
     one = frame(spark, "payments", [payment("a", 20170101, 20170131)])
     mass = one.selectExpr("*", "explode(sequence(1, 200000))").drop("col")
     odd_one = frame(spark, "payments", [payment("a", 20170101, 20170201, plan_list_price=150)])
-    features = payments.transaction_features(mass.union(odd_one)).first()
+    features = transactions.transaction_features(mass.union(odd_one)).first()
     assert features.actual_amount_paid_std == 0
     assert features.amtperday_std == pytest.approx(0, abs=1e-12)
     for deviation in (features.length_std, features.plan_list_price_std):
@@ -125,7 +125,7 @@ def test_deviations_stay_exact_over_a_mass_of_equal_payments(spark):
 def test_floored_gaps_count_every_payment(spark):
     dates = [(20170101, 20170301), (20170111, 20170210), (20170111, 20170210), (20170131, 20170302)]
     rows = frame(spark, "payments", [payment("a", *pair) for pair in dates])
-    features = payments.repaired_transaction_features(rows, floor_gaps=True).first()
+    features = transactions.repaired_transaction_features(rows, floor_gaps=True).first()
     for gap, days in {"d_transaction": [0, 10, 0, 20], "d_expire_date": [0, 0, 0, 20]}.items():
         assert features[f"{gap}_mean"] == statistics.mean(days)
         assert features[f"{gap}_std"] == pytest.approx(statistics.stdev(days))

@@ -7,18 +7,24 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lapsewise.functions.arrays import arg_max, pad_left
-from lapsewise.functions.columns import literal, quoted, recode
+from lapsewise.functions.columns import recode
 from lapsewise.functions.dates import calendar_spine, calendar_step, is_real_date, to_date
 from lapsewise.functions.intervals import exact_interval, lower_bound
 from lapsewise.functions.numbers import capped_ratio, clip, floored, sigmoid
-from lapsewise.functions.payments import AMOUNT_PER_DAY
+from lapsewise.functions.payments import amount_per_day
 from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS, Calendar, Month
 
 
-def evaluate(spark, *expressions: str) -> list:
-    return list(spark.range(1).selectExpr(*expressions).first())
+def evaluate(spark, *columns: Column) -> list:
+    return list(spark.range(1).select(*columns).first())
+
+
+def ints(*values: int | None) -> list[Column]:
+    return [F.lit(value).cast("int") for value in values]
 
 
 def day_named_by(code: int) -> date | None:
@@ -31,62 +37,52 @@ def day_named_by(code: int) -> date | None:
 @pytest.mark.parametrize("year", [-2016, 0, 999, 1000, 1582, 1900, 2000, 2016, 2017, 9999, 10000])
 def test_every_code_of_a_year_is_read_as_the_calendar_has_it(spark, year):
     codes = spark.range(year * 10000, (year + 1) * 10000).selectExpr("int(id) AS code")
-    readings = codes.selectExpr("*", to_date("code"), is_real_date("code"))
+    readings = codes.select("*", to_date("code"), is_real_date("code"))
     for code, day, is_real in readings.collect():
         assert day == day_named_by(code)
         assert is_real is (day is not None)
 
 
 def test_a_missing_date_is_neither_real_nor_impossible(spark):
-    assert evaluate(spark, is_real_date("int(NULL)"), to_date("int(NULL)")) == [None, None]
+    (missing,) = ints(None)
+    assert evaluate(spark, is_real_date(missing), to_date(missing)) == [None, None]
 
 
 def test_ratios_are_capped_from_above_only(spark):
-    pairs = [("5", "2"), ("5", "0"), ("0", "0"), ("-1", "0"), ("-1", "2"), ("int(NULL)", "2")]
-    ratios = evaluate(spark, *[capped_ratio(*pair) for pair in pairs])
+    pairs = [(5, 2), (5, 0), (0, 0), (-1, 0), (-1, 2), (None, 2)]
+    ratios = evaluate(spark, *[capped_ratio(*ints(*pair)) for pair in pairs])
     assert ratios == [1, 1, None, None, -0.5, None]
 
 
 @pytest.mark.parametrize("paid, days, expected", [(150, 30, 5), (149, 0, 0), (0, 0, None)])
 def test_amount_per_day(spark, paid, days, expected):
     row = spark.range(1).selectExpr(f"{paid} AS actual_amount_paid", f"{days} AS payment_plan_days")
-    assert row.selectExpr(AMOUNT_PER_DAY).first()[0] == expected
+    assert row.select(amount_per_day()).first()[0] == expected
 
 
 def test_clipping_keeps_null_and_flooring_does_not(spark):
-    values = ["-3", "2", "9", "int(NULL)"]
-    assert evaluate(spark, *[clip(value, "0", "5") for value in values]) == [0, 2, 5, None]
+    values = ints(-3, 2, 9, None)
+    assert evaluate(spark, *[clip(value, 0, 5) for value in values]) == [0, 2, 5, None]
     assert evaluate(spark, *map(floored, values)) == [0, 2, 9, 0]
 
 
 def test_sigmoid_survives_extreme_margins(spark):
-    assert evaluate(spark, *map(sigmoid, ["-1e300", "0D", "1e300"])) == [0, 0.5, 1]
-
-
-def test_constants_arrive_unchanged(spark):
-    # The injection attempts are made up for the test.
-    texts = ["plain", "", "it's", "') OR true --", "a\\b", "${env:HOME}", "ü😀\n"]
-    values = [*texts, -7, 2**40, 0.1, -1e-300, date(1582, 10, 10)]
-    assert evaluate(spark, *map(literal, values)) == values
-
-
-def test_any_column_name_can_be_quoted(spark):
-    assert spark.range(1).selectExpr(f"id AS {quoted('a `b`-c')}").columns == ["a `b`-c"]
+    assert evaluate(spark, *[sigmoid(F.lit(x)) for x in (-1e300, 0.0, 1e300)]) == [0, 0.5, 1]
 
 
 def test_recode_sends_unlisted_values_to_the_default(spark):
     letters = {"male": "M", "female": "F"}
-    recoded = [recode(value, letters, "'U'") for value in ["'female'", "'Male'", "string(NULL)"]]
+    recoded = [recode(F.lit(value), letters, "U") for value in ["female", "Male", None]]
     assert evaluate(spark, *recoded) == ["F", "U", "U"]
 
 
 def test_arrays_are_padded_and_cut_on_the_left(spark):
-    padded = evaluate(spark, pad_left("array(1, 2)", 3), pad_left("array(1, 2, 3, 4)", 3))
+    padded = evaluate(spark, pad_left(F.lit([1, 2]), 3), pad_left(F.lit([1, 2, 3, 4]), 3))
     assert padded == [[0, 1, 2], [2, 3, 4]]
 
 
 def test_arg_max_takes_the_first_of_equal_items(spark):
-    assert evaluate(spark, arg_max("array(1, 5, 5)")) == [1]
+    assert evaluate(spark, arg_max(F.lit([1, 5, 5]))) == [1]
 
 
 def test_default_calendars_have_their_documented_lengths():
@@ -98,7 +94,7 @@ def test_default_calendars_have_their_documented_lengths():
 @pytest.mark.parametrize("calendar", [LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS])
 def test_spark_and_python_agree_on_calendar_steps(spark, calendar):
     days = spark.range(500).selectExpr("date_add(DATE'2015-12-01', int(id)) AS day")
-    for day, step in days.selectExpr("day", calendar_step("day", calendar)).collect():
+    for day, step in days.select("day", calendar_step("day", calendar)).collect():
         is_inside = calendar.origin <= day <= calendar.last_day
         assert step == (calendar.step_of(day) if is_inside else None)
     starts = [calendar.period_start(step) for step in range(calendar.length)]

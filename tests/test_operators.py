@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from lapsewise.execution import collect_bounded, local_frame
 from lapsewise.operators import metrics
 from lapsewise.operators.correlation import correlations
+from lapsewise.operators.density import kernel_density
 from lapsewise.operators.joins import join_lookup, salted_join
 from lapsewise.operators.profiling import profile, verify_split
 from lapsewise.operators.quantiles import exact_quantiles, user_medians
 from lapsewise.operators.ranking import number_rows, running_totals
 from lapsewise.operators.scaling import fit_moments, log_normalize, min_max, z_score
 from lapsewise.operators.sketches import approx_quantiles
-from lapsewise.operators.statistics import histogram, kernel_density, rank_sum_test
+from lapsewise.operators.statistics import histogram, rank_sum_test
 from lapsewise.operators.tallies import expand_copies, modes_per_user, tally
 from tests.helpers import assert_same_rows, by_user, records
 
@@ -197,7 +198,7 @@ def test_a_constant_column_scales_to_zero(spark):
     rows = spark.range(7).selectExpr("0.1D AS x")
     scaled = [z_score("x", fit_moments(rows, ["x"])["x"]), min_max("x", 0.1, 0.1), "normalised"]
     normalised = log_normalize(rows, {"normalised": "x"}, 0.001)
-    assert set(normalised.selectExpr(*scaled).collect()) == {(0, 0, 0)}
+    assert set(normalised.select(*scaled).collect()) == {(0, 0, 0)}
 
 
 @pytest.mark.parametrize("size", [0, 3])

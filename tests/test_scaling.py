@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.features import labels, listening, payments, sequences, tables
+from lapsewise.features import labels, listening, payments, sequences, tables, transactions
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.tallies import expand_copies
@@ -38,7 +38,7 @@ def skewed(spark):
         (lambda rows: labels.labels_by_gap(rows, BACKFILL_MONTHS), ["payments"], 1),
         (lambda rows: labels.labels_by_window(rows, TARGET_MONTH), ["payments"], 1),
         (listening.log_features, ["user_logs"], 1),
-        (payments.transaction_features, ["payments"], 6),
+        (transactions.transaction_features, ["payments"], 6),
         (tables.full_features, ["members", "payments", "user_logs", "churn_labels"], 9),
         (sequences.daily_sequences, ["user_logs", "members"], 3),
     ],
