@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.arrays import array_of
+from lapsewise.functions.arrays import array_of, one_hot
 from lapsewise.functions.columns import flag, named
 from lapsewise.functions.dates import days_between
 from lapsewise.functions.numbers import or_zero
 from lapsewise.operators.reshape import with_dates
-from lapsewise.operators.scaling import fit_categories, fit_moments, indicators, z_score
+from lapsewise.operators.scaling import fit_categories, fit_moments, z_score
 from lapsewise.periods import AS_OF
 from lapsewise.sources.schemas import MEMBERS
 
@@ -75,7 +75,7 @@ def member_matrix(members: DataFrame, as_of: date = AS_OF) -> MemberMatrix:
         "gender_male": flag(F.col("gender") == "male"),
         "gender_unknown": 1 - flag(F.col("gender").isin(*STATED_GENDERS)),
         "reg_days_scaled": z_score("reg_days", moments["reg_days"]),
-        **{f"{name}_flags": array_of(indicators(name, codes[name]), "int") for name in _CODED},
+        **{f"{name}_flags": one_hot(name, codes[name]) for name in _CODED},
     }
     return MemberMatrix(dated.select("msno", *named(encoded)), codes)
 

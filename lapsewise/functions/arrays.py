@@ -1,16 +1,44 @@
-"""Array columns."""
+"""Array columns.
 
-from collections.abc import Iterable
+Models work on whole arrays, so that their plans stay small however many entries those have.
+"""
 
+from collections.abc import Iterable, Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import ColumnOrName
+from lapsewise.functions.columns import ColumnOrName, as_column, flag
+from lapsewise.functions.numbers import or_zero, ratio_or_zero
+
+
+def array_of(numbers: Iterable[ColumnOrName]) -> Column:
+    """Numeric columns of any types as an ``array<double>``, even if there are none."""
+    return F.array(*numbers).cast("array<double>")
+
+
+def constant_array(numbers: Iterable[float]) -> Column:
+    """The numbers as one constant ``array<double>``."""
+    return F.lit(np.fromiter(numbers, float))
+
+
+def one_hot(value: ColumnOrName, categories: Sequence) -> Column:
+    """One 0/1 entry per category. Any other value, null included, gives all zeros."""
+    value = as_column(value)
+    return F.transform(F.lit(list(categories)), lambda category: flag(category == value))
+
+
+def standardized(array: Column, centres: Iterable[float], spreads: Iterable[float]) -> Column:
+    """Each entry's distance from its centre, in spreads. Null counts as 0; no spread gives 0."""
+    centre, spread = constant_array(centres), constant_array(spreads)
+    return F.transform(array, lambda x, i: ratio_or_zero(or_zero(x) - centre[i], spread[i]))
 
 
-def array_of(items: Iterable[ColumnOrName], element_type: str = "double") -> Column:
-    """An array with a fixed element type, even if there are no items."""
-    return F.array(*items).cast(f"array<{element_type}>")
+def dot(array: Column, weights: Iterable[float]) -> Column:
+    """The sum of the entries, each times its weight."""
+    terms = F.zip_with(array, constant_array(weights), lambda x, weight: x * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def pad_left(array: ColumnOrName, length: int) -> Column:

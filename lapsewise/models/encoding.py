@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -20,9 +20,8 @@ from lapsewise.features.tables import (
     METHOD_FLAGS,
     NUMERIC_FEATURES,
 )
-from lapsewise.functions.arrays import array_of
-from lapsewise.functions.columns import named
-from lapsewise.operators.scaling import Moments, fit_categories, fit_moments, indicators, z_score
+from lapsewise.functions.arrays import array_of, one_hot, standardized
+from lapsewise.operators.scaling import fit_categories, fit_moments
 
 FEATURES = "features"
 
@@ -39,24 +38,24 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
     """
 
     categories = Param(Params._dummy(), "categories", "per column, the values with an indicator")
-    moments = Param(Params._dummy(), "moments", "per z-scored column, its training moments")
-    unscaled = Param(Params._dummy(), "unscaled", "the columns that are passed through")
+    scales = Param(Params._dummy(), "scales", "per numeric column, its centre and spread")
 
     def names(self) -> list[str]:
         """The name of each entry of the vector; an indicator is called ``<column>_<value>``."""
         categories = self.getOrDefault(self.categories)
         flags = [f"{column}_{value}" for column, values in categories.items() for value in values]
-        return [*flags, *self.getOrDefault(self.moments), *self.getOrDefault(self.unscaled)]
+        return [*flags, *self.getOrDefault(self.scales)]
 
     def as_array(self) -> Column:
         """The encoded entries as an ``array<double>``."""
-        entries = []
-        for column, values in self.getOrDefault(self.categories).items():
-            is_text = any(isinstance(value, str) for value in values)
-            entries += indicators(_filled(column, is_text), values)
-        for column, moments in self.getOrDefault(self.moments).items():
-            entries.append(z_score(_filled(column), Moments(*moments)))
-        return array_of([*entries, *map(_filled, self.getOrDefault(self.unscaled))])
+        flags = [
+            one_hot(_filled(column, isinstance(values[0], str)), values)
+            for column, values in self.getOrDefault(self.categories).items()
+            if values
+        ]
+        scales = self.getOrDefault(self.scales)
+        centres, spreads = [[scale[side] for scale in scales.values()] for side in (0, 1)]
+        return F.concat(*flags, standardized(array_of(scales), centres, spreads))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vector = array_to_vector(self.as_array())
@@ -91,11 +90,7 @@ class FeatureSet:
 
     def fit(self, train: DataFrame, weight: str | None = None) -> FeatureEncoding:
         """Learn categories and scales from the training rows, each counted ``weight`` times."""
-        types = dict(train.dtypes)
-        learnt = {
-            name: _filled(name, types[name] == "string") for name in self.categorical + self.scaled
-        }
-        filled = train.select(*named(learnt), *filter(None, [weight]))
+        filled = train.fillna(0, self.categorical + self.scaled).fillna("0", self.categorical)
         categories, moments = concurrently(
             train.sparkSession,
             [
@@ -105,10 +100,10 @@ class FeatureSet:
         )
         skipped = int(self.drop_first)
         flagged = {name: seen[skipped:] for name, seen in categories.items()}
+        scales = {name: (found.mean, found.deviation) for name, found in moments.items()}
         encoding = FeatureEncoding()
         encoding.set(encoding.categories, flagged)
-        encoding.set(encoding.moments, {name: astuple(found) for name, found in moments.items()})
-        encoding.set(encoding.unscaled, list(self.unscaled))
+        encoding.set(encoding.scales, scales | dict.fromkeys(self.unscaled, (0.0, 1.0)))
         return encoding
 
 

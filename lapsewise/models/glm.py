@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, local_frame
-from lapsewise.functions.arrays import array_of
+from lapsewise.functions.arrays import array_of, dot
 from lapsewise.functions.numbers import sigmoid
 from lapsewise.operators.scaling import fit_moments
 
@@ -57,9 +57,7 @@ class GlmFit:
 
     def predict(self, users: DataFrame) -> DataFrame:
         """Add the fitted ``probability``."""
-        weights = F.lit(list(self.estimates.values()))
-        terms = F.zip_with(_design_row(self.estimates), weights, lambda x, weight: x * weight)
-        margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        margin = dot(_design_row(self.estimates), self.estimates.values())
         return users.withColumn("probability", sigmoid(margin))
 
     def summary(self, spark: SparkSession) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
-from lapsewise.functions.columns import flag
-from lapsewise.functions.numbers import or_zero, sigmoid
+from lapsewise.functions.arrays import array_of, dot, standardized
+from lapsewise.functions.columns import ColumnOrName, flag
+from lapsewise.functions.numbers import sigmoid
 
 MAX_TERMS = 10_000
 NOT_FEATURES = ("msno", "is_churn", "split")
@@ -28,35 +29,29 @@ class LinearModel:
         return users.select("msno", self.margin.alias("margin")).withColumns(verdict)
 
 
-def _feature_value(name: str, features: Collection[str]) -> Column | None:
+def _feature_value(name: str, features: Collection[str]) -> ColumnOrName | None:
     if name == "intercept":
         return F.lit(1)
     if city := re.fullmatch(r"city_(0|-?[1-9][0-9]{0,17})", name):
         return flag(F.col("city") == int(city[1]))
-    return or_zero(name) if name in features else None
-
-
-def _balanced_sum(terms: list[Column]) -> Column:
-    """A sum nested like a balanced tree, which stays shallow for thousands of terms."""
-    if len(terms) <= 1:
-        return terms[0] if terms else F.lit(0.0)
-    half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:])
+    return name if name in features else None
 
 
 def load_linear_model(weights: DataFrame, columns: Collection[str]) -> LinearModel:
     """Match weights to a table's columns. Each adds ``weight * (x - center) / spread``.
 
-    A weight names a column, ``intercept``, or ``city_N`` for living in city N. One with a spread
-    of 0 adds nothing.
+    A weight names a column, ``intercept``, or ``city_N`` for living in city N. A null value counts
+    as 0, and a weight with a spread of 0 adds nothing.
     """
     features = set(columns).difference(NOT_FEATURES)
     rows = weights.select("feature", "center", "spread", "weight")
-    terms, unmatched = [], []
-    for name, center, spread, weight in sorted(collect_bounded(rows, MAX_TERMS, "weights")):
-        value = _feature_value(name, features)
+    terms, values, unmatched = [], [], []
+    for term in sorted(collect_bounded(rows, MAX_TERMS, "weights")):
+        value = _feature_value(term.feature, features)
         if value is None:
-            unmatched.append(name)
-        elif spread != 0:
-            terms.append(weight * (value - center) / spread)
-    return LinearModel(_balanced_sum(terms), unmatched)
+            unmatched.append(term.feature)
+        else:
+            terms.append(term)
+            values.append(value)
+    scaled = standardized(array_of(values), [t.center for t in terms], [t.spread for t in terms])
+    return LinearModel(dot(scaled, [term.weight for term in terms]), unmatched)

@@ -6,10 +6,10 @@ are merged in two steps, so that no task has to read all of a group's sketches.
 
 from collections.abc import Iterable, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lapsewise.functions.arrays import constant_array
 from lapsewise.functions.columns import named
 from lapsewise.functions.numbers import as_double, or_zero
 from lapsewise.operators.reshape import to_long
@@ -40,7 +40,7 @@ def approx_quantiles(
         .groupBy(*by)
         .agg(*named({name: F.kll_merge_agg_double(name, size) for name in columns}))
     )
-    estimates = F.kll_sketch_get_quantile_double("value", F.lit(np.fromiter(probabilities, float)))
+    estimates = F.kll_sketch_get_quantile_double("value", constant_array(probabilities))
     return (
         to_long(sketches, by, columns, "column_name")
         .withColumn("value_count", F.kll_sketch_get_n_double("value"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewise.functions.arrays import arg_max, pad_left
+from lapsewise.functions.arrays import arg_max, array_of, dot, one_hot, pad_left, standardized
 from lapsewise.functions.columns import recode
 from lapsewise.functions.dates import calendar_spine, calendar_step, is_real_date, to_date
 from lapsewise.functions.intervals import exact_interval, lower_bound
@@ -81,6 +81,17 @@ def test_arrays_are_padded_and_cut_on_the_left(spark):
     assert padded == [[0, 1, 2], [2, 3, 4]]
 
 
+def test_only_a_listed_category_sets_an_indicator(spark):
+    encoded = [one_hot(value, [4, 13]) for value in ints(13, 5, None)] + [one_hot(F.lit(4), [])]
+    assert evaluate(spark, *encoded) == [[0, 1], [0, 0], [0, 0], []]
+
+
+def test_arrays_are_standardized_and_weighted_entry_by_entry(spark):
+    scaled = standardized(array_of(ints(5, None, 7)), centres=[1, 1, 1], spreads=[2, 2, 0])
+    products = [dot(scaled, [1, 2, 3]), dot(array_of([]), [])]
+    assert evaluate(spark, scaled, *products) == [[2, -0.5, 0], 1, 0]
+
+
 def test_arg_max_takes_the_first_of_equal_items(spark):
     assert evaluate(spark, arg_max(F.lit([1, 5, 5]))) == [1]
 
