@@ -1,12 +1,13 @@
 """Who the members are, and how churn differs between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.features.labels import STATUS_NAMES
 from lapsewise.features.members import STATED_GENDERS
 from lapsewise.operators.density import kernel_density
 from lapsewise.operators.quantiles import box_stats, exact_quantiles
+from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.reshape import count_crosstab, to_categories
 from lapsewise.operators.statistics import (
     churn_counts,
@@ -84,8 +85,7 @@ def median_age(members: DataFrame) -> DataFrame:
 def age_boxes_by_city(members: DataFrame) -> DataFrame:
     """Box-plot statistics of age per city; ``age_rank`` 1 is the city with the highest median."""
     boxes = box_stats(aged(members, BOX_PLOT_AGES).dropna(subset="city"), ["city"], "bd", "users")
-    oldest_first = Window.orderBy(F.desc("median_value"), "city")
-    return boxes.withColumn("age_rank", F.row_number().over(oldest_first))
+    return number_rows(boxes, [], [F.desc("median_value"), "city"], "age_rank")
 
 
 def age_ecdf(members: DataFrame, labels: DataFrame) -> DataFrame:

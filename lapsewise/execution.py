@@ -4,7 +4,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from posixpath import normpath
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,19 +19,25 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _lies_in(subfolder: str, folder: str) -> bool:
+    """Spark completes the folder it is given to a full URI and adds one level of its own."""
+    return subfolder.rpartition("/")[0].endswith(normpath(urlparse(folder).path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = Path(tempfile.mkdtemp(prefix="lapsewise-")).as_uri()
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if not in_use or not _lies_in(in_use, named):
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="lapsewise-")).as_uri())
     return context.getCheckpointDir()
 
 

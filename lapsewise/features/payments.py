@@ -24,6 +24,7 @@ from lapsewise.functions.payments import (
     method_bit,
     plan_days_for,
 )
+from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.reshape import to_long, with_dates
 from lapsewise.operators.tallies import expand_copies, tally
@@ -128,16 +129,18 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def at_risk_payments(payments: DataFrame, members: DataFrame, target: Month) -> DataFrame:
+def at_risk_payments(
+    payments: DataFrame, members: DataFrame, target: Month, history: DataFrame
+) -> DataFrame:
     """Payments that run out in ``target`` without auto-renewal, with the member's details.
 
-    Also runs on a stream of payments, where the batch size bounds any one user's share of a task.
+    ``payments`` may be a stream. The stored ``history`` only tells which accounts to spread out.
     """
-    return (
-        with_dates(payments.where(is_at_risk(target)), *DATES)
-        .join(members, "msno", "left")
-        .select("msno", *DATES, "payment_method_id", "is_cancel", "city", "registered_via")
-    )
+    at_risk = is_at_risk(target)
+    flagged = payments.where(at_risk).select("msno", *DATES, "payment_method_id", "is_cancel")
+    details = members.select("msno", "city", "registered_via")
+    usual_counts = tally(history.where(at_risk), "msno")
+    return with_dates(join_lookup(flagged, details, how="left", key_counts=usual_counts), *DATES)
 
 
 def payment_habits(payments: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.numbers import or_zero
 
-# A key is hot if a 1% sample shows it 100 times. Beyond the 1000 hottest, each key holds under
-# 0.1% of the rows. The sample only steers how rows are spread, never which rows are returned.
-HOT_SAMPLE_FRACTION = 0.01
-HOT_SAMPLE_ROWS = 100
+# Beyond the 1000 hottest, each key holds under 0.1% of the rows. Which keys count as hot only
+# steers how rows are spread, never which rows are returned, so an estimate will do.
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
+HOT_SAMPLE_FRACTION = 0.01
+
+# Salts are hashed to tasks, so it takes several per task to load all tasks evenly. Each salt costs
+# a copy of the lookup row, which stays a trifle beside the fact rows it serves.
+SALTS_PER_TASK = 8
+MIN_ROWS_PER_SALT = 500
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
@@ -43,42 +48,63 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return size <= limit
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_SAMPLE_FRACTION, seed=0)
-    hot = sampled.groupBy("key_hash").count().where(F.col("count") >= HOT_SAMPLE_ROWS)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def _estimated_key_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sampled = facts.select(*keys).sample(HOT_SAMPLE_FRACTION, seed=0)
+    return sampled.groupBy(*keys).agg(F.count("*") / HOT_SAMPLE_FRACTION)
+
 
+def _salts_by_key_hash(key_counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many salts each hot key gets, the hottest first."""
+    hot = key_counts.toDF(*keys, "_rows").where(F.col("_rows") >= HOT_KEY_ROWS)
+    hottest = hot.select(F.xxhash64(*keys), "_rows").orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
+    most = SALTS_PER_TASK * shuffle_partitions(key_counts.sparkSession)
+    return {key_hash: min(int(rows) // MIN_ROWS_PER_SALT, most) for key_hash, rows in hottest}
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that deals the rows of hot keys to all tasks and copies their lookup rows.
 
     The salt is a function of the row and its input partition, so a retried task deals its rows as
     before, and a mass of identical rows is spread as well.
     """
-    hot_keys = _hot_key_hashes(facts, keys)
-    if not hot_keys:
+    if key_counts is None:
+        key_counts = _estimated_key_counts(facts, keys)
+    hot = _salts_by_key_hash(key_counts, keys)
+    if not hot:
         return facts.join(lookup, list(keys), how)
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    dealt = facts.withColumn(_SALT, F.when(is_hot, one_salt).otherwise(0))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+    key_hash = F.xxhash64(*keys)
+    salts_of_hot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key_hash]
+    salts = F.when(key_hash.isin(list(hot)), salts_of_hot).otherwise(1)
+    dealt = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("msno",), how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str] = ("msno",),
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join fact rows to a table with one row per key: broadcast if it fits, else salted.
 
-    ``lookup`` is read twice, so it should be a stored table or a checkpoint.
+    ``lookup`` is read twice, so it should be a stored table or a checkpoint. Hot keys are found in
+    a sample of the facts, unless ``key_counts`` gives the keys and their numbers of rows. That
+    saves a scan, and is the only way if the facts are a stream.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, key_counts)
 
 
 def attach_labels(facts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -86,9 +112,11 @@ def attach_labels(facts: DataFrame, labels: DataFrame) -> DataFrame:
     return join_lookup(facts, labels.select("msno", "is_churn"))
 
 
-def restrict_to_users(facts: DataFrame, users: DataFrame) -> DataFrame:
+def restrict_to_users(
+    facts: DataFrame, users: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """The fact rows whose user is in ``users``."""
-    return join_lookup(facts, users.select("msno"), how="left_semi")
+    return join_lookup(facts, users.select("msno"), how="left_semi", key_counts=key_counts)
 
 
 def exclude_users(facts: DataFrame, users: DataFrame) -> DataFrame:

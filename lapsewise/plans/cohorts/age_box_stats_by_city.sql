@@ -9,6 +9,6 @@ boxed AS (
 SELECT city, count(*) AS users, min(x) FILTER (is_inside) AS low_whisker,
        q1, median_value, q3, max(x) FILTER (is_inside) AS high_whisker,
        count(*) FILTER (NOT is_inside) AS outliers,
-       row_number() OVER (ORDER BY median_value DESC, city)::INTEGER AS age_rank
+       row_number() OVER (ORDER BY median_value DESC, city) AS age_rank
 FROM boxed
 GROUP BY city, q1, median_value, q3

@@ -80,8 +80,9 @@ def monthly_churn_backfill(
     versions = Versions(spark, output.path("labels"))
 
     def write_label_sets(path: str) -> dict[str, list[str]]:
-        labelled = labels.labels_by_gap(payments, months, renewal_days)
-        write_csv(labelled.select(_LABEL_SET_COLUMNS), path, partition_by=["target_month"])
+        labelled = labels.labels_by_gap(payments, months, renewal_days).select(_LABEL_SET_COLUMNS)
+        # Without rebalancing, every task would write one small file for every month.
+        write_csv(labelled.hint("rebalance", "target_month"), path, partition_by=["target_month"])
         return {"months": [month.first_day.isoformat() for month in months]}
 
     versions.publish(f"{min(months)} to {max(months)}", write_label_sets)

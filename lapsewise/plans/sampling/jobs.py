@@ -42,17 +42,19 @@ def undersample_users(
     """
     labels, members = read_tables(spark, data_dir, "churn_labels", "members")
     payments = read_payment_releases(spark, data_dir).drop("release_no")
-    presence = user_presence({"labels": labels, "members": members, "payments": payments})
-    users = undersample(checkpoint(presence.where(F.col("labels") > 0)), ratio, seed)
+    tables = {"labels": labels, "members": members, "payments": payments}
+    presence = checkpoint(user_presence(tables))
+    users = undersample(presence.where(F.col("labels") > 0), ratio, seed)
     kept = users.where("kept")
+    kept_payments = restrict_to_users(payments, kept, presence.select("msno", "payments"))
 
     output = Output(spark, output_dir, "undersample_users")
     concurrently(
         spark,
         [
             lambda: output.csv(kept.select(labels.columns), "labels"),
-            lambda: output.csv(restrict_to_users(members, kept), "members"),
-            lambda: output.csv(restrict_to_users(payments, kept), "payments"),
+            lambda: output.csv(members.join(kept, "msno", "left_semi"), "members"),
+            lambda: output.csv(kept_payments, "payments"),
         ],
     )
     has_member = (F.col("members") > 0).alias("has_member")
@@ -77,7 +79,8 @@ def split_users_and_facts(
     output = Output(spark, output_dir, "split_users_and_facts")
 
     def export(name: str) -> DataFrame:
-        rows = join_lookup(tables[name], users.select("msno", "split"))
+        splits, row_counts = users.select("msno", "split"), presence.select("msno", name)
+        rows = join_lookup(tables[name], splits, key_counts=row_counts)
         return output.csv(rows, name, header=name != "churn_labels", partition_by=["split"])
 
     def users_per_table(among: DataFrame) -> dict[str, int]:
@@ -99,8 +102,8 @@ def split_users_and_facts(
         users_after_aligning=after,
         splits=[row.asDict() for row in sorted(per_split, key=lambda row: row[:2])],
     )
-    row_counts = {"user_logs": "log_rows", "payments": "payment_rows"}
-    return users.select("msno", "is_churn", "split", *row_counts).withColumnsRenamed(row_counts)
+    fact_rows = {"user_logs": "log_rows", "payments": "payment_rows"}
+    return users.select("msno", "is_churn", "split", *fact_rows).withColumnsRenamed(fact_rows)
 
 
 def oversample_churners(

@@ -15,7 +15,7 @@ from lapsewise.functions.dates import is_real_date
 from lapsewise.functions.payments import is_complete
 from lapsewise.periods import TARGET_MONTH, Month
 from lapsewise.sources.outputs import Output
-from lapsewise.sources.tables import read_table, stream_table
+from lapsewise.sources.tables import read_tables, stream_table
 from lapsewise.streaming.runner import AppendSink, TotalsSink, UpsertSink, catch_up
 
 FILES_PER_BATCH = 1000
@@ -95,8 +95,8 @@ def stream_at_risk_payments(
     """
     output = Output(spark, output_dir, "stream_at_risk_payments")
     payments = stream_table(spark, data_dir, "payments", files_per_batch)
-    members = read_table(spark, data_dir, "members")
-    flagged = at_risk_payments(payments, members, target_month)
+    members, history = read_tables(spark, data_dir, "members", "payments")
+    flagged = at_risk_payments(payments, members, target_month, history)
     at_risk = AppendSink(flagged, output, f"at_risk_{target_month}")
     catch_up(spark, at_risk)
     return at_risk.read()

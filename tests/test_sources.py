@@ -79,6 +79,16 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in Output(spark, None, "job").folder
 
 
+@pytest.mark.parametrize(
+    "named, changes", [("hdfs:///scratch/", False), ("/scratch", False), ("hdfs:///shared", True)]
+)
+def test_the_named_folder_wins_over_one_chosen_earlier(named, changes):
+    chosen = ["hdfs://names:8020/scratch/application"]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: named}))
+    assert folder == (named if changes else chosen[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lapsewise.streaming import jobs
 from lapsewise.streaming.tables import CurrentTable, TotalsTable
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, by_user, defined, log, payment, write_tables
+from tests.helpers import assert_same_rows, by_user, defined, log, member, payment, write_tables
 
 
 @pytest.mark.parametrize(
@@ -86,6 +87,17 @@ def test_a_file_dated_years_back_still_counts(spark, tmp_path, out, report):
     assert report()["rows_without_real_date"] == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_shared_accounts_flagged_payments_are_spread_over_tasks(spark, tmp_path):
+    rows = [payment("shared", 20170110, 20170210, payment_method_id=n) for n in range(20_000)]
+    data_dir = write_tables(tmp_path, payments=rows, members=[member("shared", city=4)])
+    flagged = jobs.stream_at_risk_payments(spark, data_dir)
+    files = flagged.groupBy("city", F.input_file_name()).count().collect()
+    assert {row.city for row in files} == {4}
+    assert sum(row["count"] for row in files) == 20_000
+    assert max(row["count"] for row in files) < 10_000
+
+
 def test_incomplete_payments_are_quarantined_once(spark, tmp_path, out, report):
     data_dir = write_tables(tmp_path, payments=[payment("a", None, 20170201)])
     for _ in range(2):
