@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
 from lapsewise.features.members import ATTRIBUTES
+from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import named, recode
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
 from lapsewise.functions.numbers import as_double, floored, if_below, whole_quotient
@@ -48,8 +49,8 @@ def has_junk_seconds() -> Column:
     return ~F.col("total_secs").between(-JUNK_SECONDS_LIMIT, JUNK_SECONDS_LIMIT)
 
 
-def _credible_seconds() -> Column:
-    return F.when(F.abs("total_secs") < CREDIBLE_SECONDS_LIMIT, F.col("total_secs"))
+def _credible(seconds: str) -> Column:
+    return F.when(F.abs(seconds) < CREDIBLE_SECONDS_LIMIT, F.col(seconds))
 
 
 def most_active(log_counts: DataFrame, members: DataFrame, count: int = TOP_USERS) -> DataFrame:
@@ -67,29 +68,32 @@ def extreme_seconds(logs: DataFrame, count: int = TOP_EXTREMES) -> DataFrame:
     )
 
 
-def play_histograms(logs: DataFrame, bin_width: float = PLAYS_BIN_WIDTH) -> DataFrame:
-    """A log-scale histogram of each counter's daily values."""
-    values = logs.select(F.posexplode(F.array(*COUNTERS)).alias("position", "plays"))
-    return histogram(values, ["position"], "plays", bin_width, log_scale=True).select(
-        recode("position", dict(enumerate(COUNTERS))).alias("counter"),
-        (F.col("position") + 1).alias("counter_order"),
-        "bin_no",
-        "row_count",
-        "share",
-    )
+def _counts_of(log_values: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    wanted = log_values.where(F.col("column_name").isin(*columns))
+    return wanted.withColumnRenamed("column_name", name)
+
+
+def play_histograms(log_values: DataFrame, bin_width: float = PLAYS_BIN_WIDTH) -> DataFrame:
+    """A log-scale histogram of each counter's daily values, from the logs' ``value_counts``."""
+    plays = _counts_of(log_values, COUNTERS, "counter")
+    bins = histogram(plays, ["counter"], "value", bin_width, log_scale=True, weight=COPIES)
+    order = recode("counter", {name: place for place, name in enumerate(COUNTERS, start=1)})
+    return bins.select("counter", order.alias("counter_order"), "bin_no", "row_count", "share")
 
 
-def daily_seconds_density(logs: DataFrame) -> DataFrame:
-    """The smoothed log-scale distribution of credible daily listening times."""
-    tagged = logs.withColumn("metric", F.lit("total_secs"))
-    curve = kernel_density(tagged, ["metric"], _credible_seconds(), log_scale=True)
+def daily_seconds_density(log_values: DataFrame) -> DataFrame:
+    """The log-scale density of credible daily listening times, from the logs' ``value_counts``."""
+    seconds = _counts_of(log_values, ["total_secs"], "metric")
+    curve = kernel_density(seconds, ["metric"], _credible("value"), log_scale=True, weight=COPIES)
     return curve.withColumnRenamed("point", "log_secs")
 
 
-def play_band_densities(logs: DataFrame) -> DataFrame:
-    """The smoothed log-scale distribution of daily plays in each completion band."""
-    plays = to_long(logs, [], PLAY_BANDS, "band")
-    curves = kernel_density(plays, ["band"], "value", DAILY_PLAYS_BANDWIDTH, log_scale=True)
+def play_band_densities(log_values: DataFrame) -> DataFrame:
+    """The log-scale density of daily plays in each band, from the logs' ``value_counts``."""
+    plays = _counts_of(log_values, PLAY_BANDS, "band")
+    curves = kernel_density(
+        plays, ["band"], "value", DAILY_PLAYS_BANDWIDTH, log_scale=True, weight=COPIES
+    )
     return curves.withColumnRenamed("point", "log_plays")
 
 
@@ -100,13 +104,17 @@ def churn_by_log_count(log_counts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def daily_medians(
-    logs: DataFrame, labels: DataFrame, columns: Sequence[str] = DAILY_MEDIANS
+    logs: DataFrame,
+    labels: DataFrame,
+    columns: Sequence[str] = DAILY_MEDIANS,
+    log_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The listed ``DAILY_MEDIANS`` of each labelled user who has logs."""
+    """The listed ``DAILY_MEDIANS`` of each labelled listener. Known ``log_counts`` save a scan."""
     if not set(columns) <= set(DAILY_MEDIANS):
         raise ValueError(f"the medians are {', '.join(DAILY_MEDIANS)}")
-    values = {**PLAY_MEDIANS, "med_secs": _credible_seconds()}
-    return user_medians(logs, labels, {name: values[name] for name in columns})
+    values = {**PLAY_MEDIANS, "med_secs": _credible("total_secs")}
+    wanted = {name: values[name] for name in columns}
+    return user_medians(logs, labels, wanted, key_counts=log_counts)
 
 
 def median_density(

@@ -23,10 +23,12 @@ WHOLE_YEARS_BEFORE = date(2017, 1, 1)
 WHOLE_YEARS_AFTER = {"registration": date(2004, 12, 31), "expiry": date(2015, 1, 1)}
 
 
-def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The profile of every numeric column of the named tables."""
+def column_profiles(tables: Mapping[str, DataFrame], **known_counts: DataFrame) -> DataFrame:
+    """The profile of every numeric column of the named tables, from ``value_counts`` if known."""
     spark = next(iter(tables.values())).sparkSession
-    profiles = concurrently(spark, [partial(profile, table) for table in tables.values()])
+    profiles = concurrently(
+        spark, [partial(profile, table, known_counts.get(name)) for name, table in tables.items()]
+    )
     return stack_named(dict(zip(tables, profiles)), "table_name")
 
 

@@ -98,18 +98,19 @@ def kernel_density(
     bandwidth: float | None = None,
     log_scale: bool = False,
     points: int = DENSITY_POINTS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Each group's density on one even grid from the least to the greatest value of all groups.
 
     The columns are ``by``, ``point_no``, ``point``, ``bandwidth`` and ``density``. On the base-10
     log scale, values that are not positive are left out. Without a given bandwidth, a group needs
-    two distinct values to get a curve.
+    two distinct values to get a curve. A row counts ``weight`` times, if that column is named.
     """
     if points < 2 or (bandwidth is not None and bandwidth <= 0):
         raise ValueError("a density needs at least two points and a positive bandwidth")
     scaled = F.log10(if_positive(value)) if log_scale else as_double(value)
-    grouped = rows.select(F.struct(*by).alias("curve"), scaled.alias("value"))
-    positions = value_positions(grouped, ["curve"], "value")
+    grouped = rows.withColumns({"curve": F.struct(*by), "value": scaled})
+    positions = value_positions(grouped, ["curve"], "value", weight)
     curves = checkpoint(_curves(positions, bandwidth))
 
     low, high = curves.select(or_zero(F.min("low")), or_zero(F.max("high"))).first()

@@ -18,13 +18,29 @@ from lapsewise.operators.reshape import stack, stack_named, to_long
 from lapsewise.operators.tallies import tally
 
 
-def profile(table: DataFrame) -> DataFrame:
-    """Per numeric column: rows, nulls, extremes, mean and exact quartiles, from one scan."""
-    names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    values = table.select(F.posexplode(array_of(names)).alias("column_no", "value"))
-    counts = tally(values, "column_no", "value")
+def _numeric_columns(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+
+
+def value_counts(table: DataFrame) -> DataFrame:
+    """Per numeric ``column_name``, the ``copies`` of each ``value``, null included.
+
+    One scan gives all that a profile, a histogram or a density of these columns needs.
+    """
+    names = _numeric_columns(table)
+    values = table.select(F.posexplode(array_of(names)).alias("position", "value"))
+    name = F.get(F.lit(names), "position").alias("column_name")
+    return tally(values, "position", "value").select(name, "value", COPIES)
+
+
+def profile(table: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per numeric column: rows, nulls, extremes, mean and exact quartiles.
+
+    The table is scanned once, or not at all if its ``value_counts`` are given.
+    """
+    counts = value_counts(table) if counts is None else counts
     present = F.when(F.isnull("value"), 0).otherwise(F.col(COPIES))
-    positions = running_totals(counts, ["column_no"], ["value"], {"weight": present})
+    positions = running_totals(counts, ["column_name"], ["value"], {"weight": present})
 
     q1, median, q3 = map(quantile, QUARTILES.values())
     statistics = {
@@ -38,9 +54,8 @@ def profile(table: DataFrame) -> DataFrame:
         "max_value": F.max("value"),
     }
     return (
-        local_frame(table.sparkSession, "column_no int, column_name string", enumerate(names))
-        .join(positions.groupBy("column_no").agg(*named(statistics)), "column_no", "left")
-        .drop("column_no")
+        local_frame(table.sparkSession, "column_name string", zip(_numeric_columns(table)))
+        .join(positions.groupBy("column_name").agg(*named(statistics)), "column_name", "left")
         .fillna(0, ["row_count", "null_count"])
     )
 

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
+from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import ColumnOrName, as_column, named
 from lapsewise.functions.numbers import as_double, whole_quotient
-from lapsewise.operators.joins import exclude_users, join_lookup, restrict_to_users, rows_per_user
+from lapsewise.operators.joins import exclude_users, join_lookup, restrict_to_users
 from lapsewise.operators.ranking import running_totals
 from lapsewise.operators.reshape import to_long
+from lapsewise.operators.tallies import tally
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -32,7 +34,7 @@ def value_positions(
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(*by, as_column(value).alias("value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
+        .agg(F.sum(weight or F.lit(1)).alias("weight"))
     )
     return running_totals(counts, by, ["value"], {"weight": "weight"})
 
@@ -124,16 +126,18 @@ def user_medians(
     users: DataFrame,
     values: Mapping[str, ColumnOrName],
     max_buffered_rows: int = MAX_BUFFERED_ROWS,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """For each row of ``users`` with facts, the exact median of each ``name: value``.
 
-    Rows are counted per user first. Ordinary users' values are then sorted in memory, which is
-    fastest, while accounts with more than ``max_buffered_rows`` rows are spread over all tasks.
+    Rows are counted per user first, unless ``key_counts`` has done so. Ordinary users' values are
+    then sorted in memory, which is fastest, while accounts with more than ``max_buffered_rows``
+    rows are spread over all tasks.
     """
     columns = list(values)
     rows = facts.select("msno", *named(values))
-    counts = rows_per_user(facts, "fact_rows")
-    heavy = checkpoint(counts.where(F.col("fact_rows") > max_buffered_rows).select("msno"))
+    counts = tally(facts, "msno") if key_counts is None else key_counts.toDF("msno", COPIES)
+    heavy = checkpoint(counts.where(F.col(COPIES) > max_buffered_rows).select("msno"))
     if heavy.isEmpty():
         return users.join(_buffered_medians(rows.join(users, "msno", "left_semi"), columns), "msno")
 

@@ -70,18 +70,24 @@ def with_churn_rate(counts: DataFrame, level: float = CONFIDENCE) -> DataFrame:
 
 
 def histogram(
-    rows: DataFrame, by: Sequence[str], value: ColumnOrName, width: float, log_scale: bool = False
+    rows: DataFrame,
+    by: Sequence[str],
+    value: ColumnOrName,
+    width: float,
+    log_scale: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and bin: ``row_count`` and its ``share``. Bin n is centred on n times the width.
 
-    On the base-10 log scale, values that are not positive are left out.
+    On the base-10 log scale, values that are not positive are left out. A row counts ``weight``
+    times, if that column is named.
     """
     value = as_column(value)
     position = F.log10(value) if log_scale else value
     return (
         rows.where(value > 0 if log_scale else value.isNotNull())
         .groupBy(*by, F.floor(position / width + 0.5).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum(weight or F.lit(1)).alias("row_count"))
         .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*by)))
     )
 

@@ -10,6 +10,7 @@ from lapsewise.analysis import members as demographics
 from lapsewise.analysis import payments as spending
 from lapsewise.execution import checkpoint, concurrently, local_frame
 from lapsewise.operators.joins import rows_per_user
+from lapsewise.operators.profiling import value_counts
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import read_tables
 
@@ -20,17 +21,18 @@ def _chapters(
     members: DataFrame, payments: DataFrame, logs: DataFrame, labels: DataFrame
 ) -> Chapters:
     """How to build each table, by chapter. What several need from the logs is computed once."""
-    log_counts, medians = concurrently(
+    log_counts = checkpoint(rows_per_user(logs, "log_rows"))
+    log_values, medians = concurrently(
         logs.sparkSession,
         [
-            lambda: checkpoint(rows_per_user(logs, "log_rows")),
-            lambda: checkpoint(listening.daily_medians(logs, labels)),
+            lambda: checkpoint(value_counts(logs)),
+            lambda: checkpoint(listening.daily_medians(logs, labels, log_counts=log_counts)),
         ],
     )
     tables = {"members": members, "payments": payments, "user_logs": logs}
     return {
         "overview": {
-            "column_profile": partial(overview.column_profiles, tables),
+            "column_profile": partial(overview.column_profiles, tables, user_logs=log_values),
             "quality_counts": partial(overview.quality_counts, tables),
             "category_frequencies": partial(
                 overview.category_frequencies, members, payments, labels
@@ -38,9 +40,9 @@ def _chapters(
             "calendar_counts": partial(overview.calendar_counts, members, payments, logs),
         },
         "listening": {
-            "listening_time_density": partial(listening.daily_seconds_density, logs),
-            "play_band_density": partial(listening.play_band_densities, logs),
-            "play_count_histograms": partial(listening.play_histograms, logs),
+            "listening_time_density": partial(listening.daily_seconds_density, log_values),
+            "play_band_density": partial(listening.play_band_densities, log_values),
+            "play_count_histograms": partial(listening.play_histograms, log_values),
             "extreme_listening_times": partial(listening.extreme_seconds, logs),
             "most_active_users": partial(listening.most_active, log_counts, members),
         },

@@ -7,6 +7,7 @@ from lapsewise.execution import checkpoint
 from lapsewise.operators import profiling
 from lapsewise.operators.joins import rows_per_user
 from lapsewise.sources.outputs import Output
+from lapsewise.sources.schemas import COUNTERS, PLAY_BANDS
 from lapsewise.sources.tables import read_named_tables, read_table, read_tables
 
 CORE_TABLES = ("members", "payments", "user_logs")
@@ -112,12 +113,14 @@ def play_count_histograms(
 
     Counts span orders of magnitude, so bins lie on a base-10 log scale and 0 is left out.
     """
-    return listening.play_histograms(read_table(spark, data_dir, "user_logs"), bin_width)
+    counters = read_table(spark, data_dir, "user_logs").select(*COUNTERS)
+    return listening.play_histograms(profiling.value_counts(counters), bin_width)
 
 
 def play_band_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare skipped with finished songs by the log-scale density of daily plays in each band."""
-    return listening.play_band_densities(read_table(spark, data_dir, "user_logs"))
+    bands = read_table(spark, data_dir, "user_logs").select(*PLAY_BANDS)
+    return listening.play_band_densities(profiling.value_counts(bands))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
