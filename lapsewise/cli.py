@@ -18,6 +18,23 @@ from lapsewise.sources.outputs import write_table
 
 _PARSERS = {date: (date.fromisoformat, "YYYY-MM-DD"), Month: (Month.parse, "YYYY-MM")}
 
+# The options that many jobs share. A job's own options are explained in its description.
+_SHARED_OPTIONS = {
+    "data_dir": "the folder of input tables, or catalog:<namespace>",
+    "output_dir": "the folder to write to; by default a new one under spark.checkpoint.dir",
+    "csv_dir": "a folder of delivered CSV files, read in place of the upload_lines table",
+    "model_dir": "the folder in which a training job saved its model",
+    "target_month": "the month in which the plans expire",
+    "first_log_cutoff": "the day by which a user must have listened",
+    "feature_cutoff": "the last day that features may see; by default they see everything",
+    "as_of": "the day up to which tenure is counted",
+    "start": "the first day of the range",
+    "end": "the last day of the range",
+    "c": "the inverse strength of the penalty on weights",
+    "tol": "the tolerance at which a fit stops",
+    "seed": "the same seed gives the same random draws",
+}
+
 
 def _value_parser(kind: type) -> tuple[Callable[[str], Any], str]:
     """How to read one value of this type, and what the help calls it."""
@@ -40,12 +57,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     else:
         option["type"], option["metavar"] = _value_parser(kind)
 
-    default = parameter.default
+    default, explanation = parameter.default, _SHARED_OPTIONS.get(parameter.name, "")
     if default is parameter.empty:
         option["required"] = True
     elif default is not None:
-        option["help"] = f"default: {' '.join(map(str, default)) if 'nargs' in option else default}"
-    parser.add_argument("--" + parameter.name.replace("_", "-"), **option)
+        shown = " ".join(map(str, default)) if "nargs" in option else default
+        explanation += f" (default: {shown})"
+    parser.add_argument("--" + parameter.name.replace("_", "-"), help=explanation, **option)
 
 
 def _add_job(commands, name: str, job: Job) -> None:
@@ -64,7 +82,7 @@ def _add_job(commands, name: str, job: Job) -> None:
     )
     result = parser.add_argument_group("result")
     result.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
-    result.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+    result.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,6 +5,7 @@ back to the logs for that.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.ml import Transformer
@@ -18,17 +19,24 @@ from lapsewise.functions.columns import all_present
 from lapsewise.models.encoding import FeatureSet
 from lapsewise.models.network import NetworkInput, SequenceInput, VectorInput, pooling_stage
 from lapsewise.operators.sampling import balanced_split, split_by_weight
-from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS
+from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS, TARGET_MONTH, Month
 from lapsewise.sources.schemas import METRICS
 from lapsewise.sources.tables import read_table, read_tables
 
 ALL_SOURCES = ("members", "weekly", "monthly")
 
 
-def compact_users(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+def compact_users(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int,
+    target_month: Month = TARGET_MONTH,
+    feature_cutoff: date | None = None,
+) -> DataFrame:
     """The compact feature table, split 60/20/20."""
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    return checkpoint(split_by_weight(compact_features(*inputs), seed=seed))
+    users = compact_features(*inputs, target_month, feature_cutoff=feature_cutoff)
+    return checkpoint(split_by_weight(users, seed=seed))
 
 
 def full_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def label_by_gap(
     target_month: Month = TARGET_MONTH,
     renewal_days: int = RENEWAL_DAYS,
 ) -> DataFrame:
-    """Derive the stricter label: did a plan that expired get extended within 30 days?
+    """Derive the gap label: did a plan that expired get extended within 30 days?
 
     Every user who entered the target month on a plan expiring in it gets one. Both payment releases
     count. The labels are exported as ``labels_<yyyy-MM>``.

@@ -46,10 +46,14 @@ def score_with_saved_model(
     output_dir: str | None = None,
     target_month: Month = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
+    feature_cutoff: date | None = None,
 ) -> DataFrame:
-    """Score a month's compact feature table with a production model that was saved earlier."""
+    """Score a month's expiring users with a production model that was saved earlier.
+
+    A model that was trained with a ``feature_cutoff`` needs the matching one for this month.
+    """
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    users = compact_features(*inputs, target_month, first_log_cutoff)
+    users = compact_features(*inputs, target_month, first_log_cutoff, feature_cutoff)
     scored = predict(PipelineModel.load(model_dir), users)
     output = Output(spark, output_dir, "score_with_saved_model")
     return output.table(scored.select("msno", "probability", "prediction"), "predictions")

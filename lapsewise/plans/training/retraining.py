@@ -37,6 +37,7 @@ class RunSettings:
     data_dir: str
     target_month: Month
     first_log_cutoff: date
+    feature_cutoff: date | None
     trials: int
     seed: int
 
@@ -70,7 +71,9 @@ class RetrainingRun:
         """Write the train, val and test tables."""
         settings = self._settings
         inputs = read_tables(self._spark, settings.data_dir, "members", "payments", "user_logs")
-        features = compact_features(*inputs, settings.target_month, settings.first_log_cutoff)
+        features = compact_features(
+            *inputs, settings.target_month, settings.first_log_cutoff, settings.feature_cutoff
+        )
         if write_table(split_by_weight(features, seed=settings.seed), path, ["split"]).isEmpty():
             raise ValueError(f"no established user's plan expires in {settings.target_month}")
         return settings.as_text()
@@ -127,6 +130,7 @@ def retrain_and_publish(
     run_id: str | None = None,
     target_month: Month = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
+    feature_cutoff: date | None = None,
     trials: int = 2,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -135,7 +139,7 @@ def retrain_and_publish(
     The run id defaults to the target month. The report gives the seconds that each stage took.
     """
     output = Output(spark, output_dir, "retrain_and_publish")
-    settings = RunSettings(data_dir, target_month, first_log_cutoff, trials, seed)
+    settings = RunSettings(data_dir, target_month, first_log_cutoff, feature_cutoff, trials, seed)
     run = RetrainingRun(spark, output, run_id or str(target_month), settings)
     predictions = run.finish()
     stages = reversed(list(run.stages.newest_first()))

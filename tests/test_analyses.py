@@ -13,8 +13,8 @@ from lapsewise.plans.cohorts.report import exploratory_report
 from lapsewise.plans.definitions import has_definition
 from lapsewise.plans.evaluation.jobs import approx_roc_auc
 from lapsewise.plans.profiling import jobs as profiling
-from lapsewise.sources.schemas import METRICS, PLAY_BANDS
-from tests.helpers import assert_same_rows, defined, records, run_sql, stored
+from lapsewise.sources.schemas import METRICS, PLAY_BANDS, TABLES
+from tests.helpers import assert_same_rows, defined, records, run_sql, stored, write_tables
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -179,6 +179,21 @@ def test_estimated_quartiles_are_values_of_about_the_right_rank(spark, data_dir)
             assert np.abs(positions - share * len(values)).min() <= 0.001 * len(values) + 1
 
 
+@pytest.mark.parametrize(
+    "job, size, count",
+    [
+        (profiling.column_profile, 20, "row_count"),
+        (profiling.quality_counts, 32, "total_rows"),
+        (profiling.key_coverage_audit, 6, "row_count"),
+        (profiling.approx_active_users, 1, "active_users"),
+        (cohorts.feature_correlations, 1378, "users"),
+    ],
+)
+def test_reports_of_a_fixed_shape_keep_it_for_empty_tables(spark, tmp_path, job, size, count):
+    rows = records(job(spark, write_tables(tmp_path, **dict.fromkeys(TABLES, ()))))
+    assert [row[count] for row in rows] == [0] * size
+
+
 def test_the_coverage_audit_lists_the_orphans(spark, awkward_dir, out):
     profiling.key_coverage_audit(spark, awkward_dir, str(out))
     assert_same_rows(stored(spark, out / "orphans"), defined(awkward_dir, "orphan_users"))

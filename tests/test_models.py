@@ -101,6 +101,7 @@ def test_an_unlimited_forest_learns_its_training_rows(users):
     training = training_set(users.drop("copies"), FEATURES)
     forest = Forest(trees=10, max_depth=None, min_leaf=1, bootstrap=False).fit(training)
     assert evaluate(forest, training.rows)["accuracy"] > 0.95
+    assert len(forest.trees) == 10
 
 
 def test_pooling_covers_every_step_once_and_tames_junk(spark):

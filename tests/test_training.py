@@ -1,6 +1,7 @@
 """The training jobs: accuracy on held-out users, reports, and saved models."""
 
 import math
+from datetime import date
 from statistics import fmean
 
 import numpy as np
@@ -11,7 +12,9 @@ from pyspark.ml import PipelineModel
 from lapsewise.features.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lapsewise.models.encoding import COMPACT_SET
 from lapsewise.models.training import predict
+from lapsewise.periods import Month
 from lapsewise.plans import datasets
+from lapsewise.plans.features.jobs import churn_feature_table
 from lapsewise.plans.scoring.jobs import score_with_saved_model
 from lapsewise.plans.training import jobs
 from tests.awkward import awkward_tables
@@ -78,6 +81,18 @@ def test_the_production_model(spark, large_dir, out, report):
     assert by_user(rescored, "probability") == pytest.approx(probabilities(rows))
 
 
+def test_a_model_trained_on_one_months_past_forecasts_the_next(spark, large_dir, out):
+    january = {"target_month": Month(2017, 1), "feature_cutoff": date(2016, 12, 31)}
+    february = {"target_month": Month(2017, 2), "feature_cutoff": date(2017, 1, 31)}
+    trained = records(jobs.train_churn_model(spark, large_dir, str(out), **january))
+    rescored = score_with_saved_model(spark, large_dir, str(out / "model"), **january)
+    assert by_user(rescored, "probability") == pytest.approx(probabilities(trained))
+
+    forecast = score_with_saved_model(spark, large_dir, str(out / "model"), **february)
+    outcomes = churn_feature_table(spark, large_dir, **february).select("msno", "is_churn")
+    assert exact_auc(records(forecast.join(outcomes, "msno"))) >= 0.58
+
+
 def test_the_production_model_reads_sixty_features_and_no_label():
     assert len(set(COMPACT_SET.columns) - {"msno", "is_churn", "split"}) == 60
     assert len(COMPACT_SET.columns) == 60
