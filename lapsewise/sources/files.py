@@ -1,4 +1,4 @@
-"""Small JSON documents on whatever file system Spark is configured for."""
+"""Small files on whatever file system Spark is configured for."""
 
 import json
 from typing import Any
@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it names the same place on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, path = _locate(spark, folder)
@@ -21,24 +27,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The document stored at ``path``."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of the file at ``path``."""
     file_system, source = _locate(spark, path)
     stream = file_system.open(source)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a document. It appears whole or not at all, and never replaces an existing one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. It appears whole or not at all, and never replaces an existing one."""
     file_system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The document stored at ``path``."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Create a document, as ``write_bytes`` creates a file."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
