@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.batches import Columns, map_chunks
 from lapsewise.llm.byte_bpe import ByteBpe, encode_documents
-from lapsewise.llm.corpus import read_documents
+from lapsewise.llm.corpus import read_documents, read_quality_labels
 from lapsewise.llm.exact_dedup import DigestIndex, find_exact_duplicates
+from lapsewise.llm.license_scan import scan_licenses
 from lapsewise.llm.mixing import Mix, Source, plan_mix
+from lapsewise.llm.near_dedup import find_near_duplicates
+from lapsewise.llm.quality import score_quality
 from lapsewise.llm.secret_scan import DETECTORS, scan_secrets
+from lapsewise.llm.substring_dedup import remove_repeats
 from lapsewise.llm.token_store import read_token_store, write_token_store
 from lapsewise.llm.tokenizing import tokenizer_file
 from lapsewise.sources.outputs import Output
@@ -59,6 +63,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the well-labelled text, and whether it is kept."""
+    return score_quality(read_documents(spark, data_dir), read_quality_labels(spark, data_dir))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +108,41 @@ def token_store_contents(
     return map_chunks(read_token_store(spark, folder), _with_checksums, schema, by="token_ids")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mentions of licence families, and the licences whose notices it carries."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.position").alias("first_word"),
+        F.array_max("mentions.position").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that stays."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of 100 bytes is removed."""
+    lost = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_documents(spark, data_dir), length=100).select(
+        "doc_id",
+        (F.length("kept") + lost).cast("long").alias("n_bytes"),
+        lost.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, instalments: int = 2
 ) -> DataFrame:
