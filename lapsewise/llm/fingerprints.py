@@ -19,8 +19,6 @@ from lapsewise.llm.batches import chunk_slices, ship_package
 from lapsewise.llm.corpus import texts_of
 from lapsewise.llm.words import random_words, scramble, split_words
 
-SAMPLE_BYTES = 2
-
 # Samples and words are handled in tiles, which bounds memory and keeps the arithmetic in cache.
 _SAMPLES_AT_ONCE = 32
 _WORDS_AT_ONCE = 1024
@@ -83,29 +81,24 @@ class WeightedSampler:
                 bids[tile], _ = _draws(words[tile, None], counts[tile, None], seeds[some])
             winners[:, some] = [own[bids.take(own, axis=0).argmin(axis=0)] for own in members]
         _, levels = _draws(words[winners], counts[winners], seeds)
-        return scramble((words[winners] ^ ~seeds) + levels.astype(np.uint64)).astype(">u2")
+        return scramble((words[winners] ^ ~seeds) + levels.astype(np.uint64)).astype(np.int16)
 
     def fingerprint(self, text: Column) -> Column:
-        """The fingerprint of a column of texts, as bytes."""
+        """The fingerprint of a column of texts, as an array of its samples."""
         ship_package(SparkSession.active())
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("array<smallint>")
         def fingerprints(texts: pa.Array) -> pa.Array:
             chunks = (texts[rows] for rows in chunk_slices(texts, _CHUNK_SIZE))
-            rows = [row.tobytes() for chunk in chunks for row in self.signatures(chunk)]
-            return pa.array(rows, pa.binary())
+            rows = [row for chunk in chunks for row in self.signatures(chunk)]
+            return pa.array(rows, pa.list_(pa.int16()))
 
         return fingerprints(F.coalesce(text, F.lit("")))
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of samples on which two fingerprints agree."""
-
-        def agree(start: Column) -> Column:
-            width = F.lit(SAMPLE_BYTES)
-            return left.substr(start, width) == right.substr(start, width)
-
-        starts = F.sequence(F.lit(1), F.lit(self.samples * SAMPLE_BYTES), F.lit(SAMPLE_BYTES))
-        return F.size(F.filter(starts, agree)) / self.samples
+        agreements = F.zip_with(left, right, lambda one, other: one == other)
+        return F.size(F.array_remove(agreements, False)) / self.samples
 
 
 def fingerprint_documents(
