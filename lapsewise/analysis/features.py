@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.features.labels import STATUS_NAMES
 from lapsewise.features.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from lapsewise.functions.columns import named
-from lapsewise.functions.numbers import if_below
 from lapsewise.operators.correlation import correlations
 from lapsewise.operators.density import kernel_density
 from lapsewise.operators.quantiles import box_stats
 from lapsewise.operators.reshape import count_crosstab, stack_named, to_categories
 
 HIGH_CORRELATION = 0.8
-# Longer memberships come from mistyped expiries and would flatten the curve.
-MEMBERSHIP_DAYS_LIMIT = 1000
 
 
 def feature_boxes(users: DataFrame) -> DataFrame:
@@ -34,11 +30,8 @@ def feature_crosstabs(users: DataFrame) -> DataFrame:
 
 def tenure_densities(users: DataFrame) -> DataFrame:
     """Per label, the densities of membership days and of the wait until the first payment."""
-    features = {
-        "membership_days": if_below("membership_days", MEMBERSHIP_DAYS_LIMIT),
-        "register_member_sub": "register_member_sub",
-    }
-    tenures = checkpoint(users.select("is_churn", *named(features)))
+    features = ("membership_days", "register_member_sub")
+    tenures = checkpoint(users.select("is_churn", *features))
     curves = concurrently(
         users.sparkSession,
         [partial(kernel_density, tenures, ["is_churn"], name) for name in features],

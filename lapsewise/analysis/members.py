@@ -21,7 +21,6 @@ from lapsewise.operators.statistics import (
 # Ages are self-reported: 0 means "not given", and the extremes are typing errors.
 STATED_AGES = range(1, 100)
 CREDIBLE_AGES = range(11, 100)
-BOX_PLOT_AGES = range(11, 65)
 AGE_BANDWIDTH = 1.0
 
 # This channel has too few members to be broken down further.
@@ -84,7 +83,7 @@ def median_age(members: DataFrame) -> DataFrame:
 
 def age_boxes_by_city(members: DataFrame) -> DataFrame:
     """Box-plot statistics of age per city; ``age_rank`` 1 is the city with the highest median."""
-    boxes = box_stats(aged(members, BOX_PLOT_AGES).dropna(subset="city"), ["city"], "bd", "users")
+    boxes = box_stats(aged(members, CREDIBLE_AGES).dropna(subset="city"), ["city"], "bd", "users")
     return number_rows(boxes, [], [F.desc("median_value"), "city"], "age_rank")
 
 

@@ -21,7 +21,7 @@ from lapsewise.features.tables import (
     NUMERIC_FEATURES,
 )
 from lapsewise.functions.arrays import array_of, one_hot, standardized
-from lapsewise.operators.scaling import fit_categories, fit_moments
+from lapsewise.operators.scaling import MAX_CATEGORIES, fit_categories, fit_moments
 
 FEATURES = "features"
 
@@ -71,6 +71,7 @@ class FeatureSet:
     scaled: tuple[str, ...] = ()
     unscaled: tuple[str, ...] = ()
     drop_first: bool = True
+    max_categories: int = MAX_CATEGORIES
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -82,7 +83,7 @@ class FeatureSet:
             tuple(name for name in group if name in columns)
             for group in (self.categorical, self.scaled, self.unscaled)
         ]
-        return FeatureSet(*kept, drop_first=self.drop_first)
+        return FeatureSet(*kept, self.drop_first, self.max_categories)
 
     def without_scaling(self) -> FeatureSet:
         """The same columns with the numbers left as they are, which is enough for trees."""
@@ -94,7 +95,7 @@ class FeatureSet:
         categories, moments = concurrently(
             train.sparkSession,
             [
-                lambda: fit_categories(filled, self.categorical),
+                lambda: fit_categories(filled, self.categorical, self.max_categories),
                 lambda: fit_moments(filled, self.scaled, weight),
             ],
         )

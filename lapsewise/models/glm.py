@@ -124,10 +124,18 @@ def _covariance(information: np.ndarray, free: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(information * scales, rcond=1e-14, hermitian=True) * scales
 
 
-def fit_glm(users: DataFrame, features: Sequence[str]) -> GlmFit:
-    """Fit ``is_churn`` by maximum likelihood on non-null columns, leaving out constant ones."""
-    if len(features) > MAX_TERMS:
-        raise ValueError(f"a GLM takes at most {MAX_TERMS} features")
+def fit_glm(
+    users: DataFrame,
+    features: Sequence[str],
+    max_steps: int = MAX_STEPS,
+    max_terms: int = MAX_TERMS,
+) -> GlmFit:
+    """Fit ``is_churn`` by maximum likelihood on non-null columns, leaving out constant ones.
+
+    Each Newton step collects a square matrix of the terms, so more than ``max_terms`` are refused.
+    """
+    if len(features) > max_terms:
+        raise ValueError(f"a GLM takes at most {max_terms} features")
     if users.isEmpty():
         raise ValueError("there are no users to train on")
     moments = fit_moments(users, ["is_churn", *features])
@@ -141,7 +149,7 @@ def fit_glm(users: DataFrame, features: Sequence[str]) -> GlmFit:
     free = _independent_terms(sums.information)
 
     step_size, settled = 1.0, False
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         step = _covariance(sums.information, free) @ sums.score
         settled = bool(step @ sums.score < _DEVIANCE_GAIN)
         trial = _sums_at(design, weights + step_size * step)

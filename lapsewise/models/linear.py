@@ -37,16 +37,18 @@ def _feature_value(name: str, features: Collection[str]) -> ColumnOrName | None:
     return name if name in features else None
 
 
-def load_linear_model(weights: DataFrame, columns: Collection[str]) -> LinearModel:
+def load_linear_model(
+    weights: DataFrame, columns: Collection[str], max_terms: int = MAX_TERMS
+) -> LinearModel:
     """Match weights to a table's columns. Each adds ``weight * (x - center) / spread``.
 
     A weight names a column, ``intercept``, or ``city_N`` for living in city N. A null value counts
-    as 0, and a weight with a spread of 0 adds nothing.
+    as 0, and a weight with a spread of 0 adds nothing. More than ``max_terms`` are refused.
     """
     features = set(columns).difference(NOT_FEATURES)
     rows = weights.select("feature", "center", "spread", "weight")
     terms, values, unmatched = [], [], []
-    for term in sorted(collect_bounded(rows, MAX_TERMS, "weights")):
+    for term in sorted(collect_bounded(rows, max_terms, "weights")):
         value = _feature_value(term.feature, features)
         if value is None:
             unmatched.append(term.feature)

@@ -5,6 +5,7 @@ windows that double in length going back from its last step. The network thus se
 in detail and old activity as a level to compare it with, through a few dozen inputs.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -19,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.models.encoding import FeatureSet
-from lapsewise.models.training import CLASSIFIER_COLUMNS, TrainingSet
-from lapsewise.operators.sampling import DEFAULT_SEED
+from lapsewise.models.training import CLASSIFIER_COLUMNS, TrainingSet, predict
+from lapsewise.operators.metrics import log_loss
+from lapsewise.operators.sampling import DEFAULT_SEED, TRAIN, VAL, in_split, split_by_weight
 
-# No honest daily value exceeds the seconds in a day.
-RAW_VALUE_CAP = 86_400.0
+FIRST_BUDGET = 5
+HELD_OUT_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class VectorInput:
 
 @dataclass(frozen=True)
 class SequenceInput:
-    """A steps-by-channels column. ``is_raw`` values are capped and put on a log scale first."""
+    """A steps-by-channels column. ``is_raw`` values are put on a log scale first."""
 
     column: str
     steps: int
@@ -68,8 +70,7 @@ class SequenceInput:
 
     def _channel_means(self, first: int, length: int) -> Column:
         def add_value(mean: Column, value: Column) -> Column:
-            scaled = F.log1p(F.least(value, F.lit(RAW_VALUE_CAP))) if self.is_raw else value
-            return mean + scaled / length
+            return mean + (F.log1p(value) if self.is_raw else value) / length
 
         # Most steps are silent, and those add nothing.
         silence = F.array_repeat(F.lit(0.0), self.channels)
@@ -120,17 +121,40 @@ def pooling_stage(inputs: Sequence[NetworkInput]) -> tuple[Pooling, FeatureSet]:
 
 @dataclass(frozen=True)
 class Network:
-    """Sigmoid hidden layers fitted to the log loss. Few iterations stand in for a penalty."""
+    """Sigmoid layers of the ``hidden`` widths, fitted to the log loss.
 
-    hidden: tuple[int, ...] = (8,)
-    iterations: int = 10
+    Stopping early stands in for a penalty. Unless ``iterations`` says when, the budget is doubled
+    for as long as that lowers the loss on a fifth of the training users, held out for the purpose.
+    """
+
+    hidden: Sequence[int] = (8,)
+    iterations: int | None = None
     seed: int = DEFAULT_SEED
 
-    def fit(self, training: TrainingSet) -> MultilayerPerceptronClassificationModel:
-        """Fit by distributed L-BFGS. With one seed, a longer fit passes through a shorter one."""
+    def _fit(
+        self, training: TrainingSet, rows: DataFrame, iterations: int
+    ) -> MultilayerPerceptronClassificationModel:
         return MultilayerPerceptronClassifier(
             **CLASSIFIER_COLUMNS,
             layers=[len(training.encoding.names()), *self.hidden, 2],
-            maxIter=self.iterations,
+            maxIter=iterations,
             seed=self.seed,
-        ).fit(training.rows)
+        ).fit(rows)
+
+    def _best_budget(self, training: TrainingSet) -> int:
+        shares = {TRAIN: 1 - HELD_OUT_SHARE, VAL: HELD_OUT_SHARE}
+        users = split_by_weight(training.rows, shares, self.seed)
+        fitted, held_out = in_split(users, TRAIN), in_split(users, VAL)
+        if fitted.isEmpty() or held_out.isEmpty():
+            return FIRST_BUDGET
+        best, least, budget = FIRST_BUDGET, math.inf, FIRST_BUDGET
+        while True:
+            scored = predict(self._fit(training, fitted, budget), held_out)
+            loss = round(log_loss(scored).first().log_loss, 6)
+            if not loss < least:
+                return best
+            best, least, budget = budget, loss, 2 * budget
+
+    def fit(self, training: TrainingSet) -> MultilayerPerceptronClassificationModel:
+        """Fit by distributed L-BFGS. With one seed, a longer fit passes through a shorter one."""
+        return self._fit(training, training.rows, self.iterations or self._best_budget(training))

@@ -26,7 +26,9 @@ CLASSIFIER_COLUMNS = {
 }
 
 # Every iteration of a fit is a Spark job, so tasks should be large enough to be worth starting.
+# Their number follows the data alone, because MLlib seeds its random draws per task.
 CELLS_PER_TASK = 250_000
+SMALL_TASKS = 256
 MAX_CELLS_PER_TASK = 16_000_000
 
 
@@ -50,9 +52,8 @@ class Learner(Protocol):
         """A classifier that reads the encoded ``features``."""
 
 
-def _task_count(train: DataFrame, cells: int) -> int:
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cells // CELLS_PER_TASK, cores), math.ceil(cells / MAX_CELLS_PER_TASK))
+def _task_count(cells: int) -> int:
+    return max(1, min(cells // CELLS_PER_TASK, SMALL_TASKS), math.ceil(cells / MAX_CELLS_PER_TASK))
 
 
 def training_set(train: DataFrame, features: FeatureSet) -> TrainingSet:
@@ -72,10 +73,10 @@ def training_set(train: DataFrame, features: FeatureSet) -> TrainingSet:
     rows = (
         encoding.transform(train)
         .select("msno", "is_churn", FEATURES, as_double(copies).alias(COPIES))
-        .repartition(_task_count(train, users * len(encoding.names())), "msno")
+        .repartition(_task_count(users * len(encoding.names())), "msno")
         .sortWithinPartitions("msno")
     )
-    return TrainingSet(encoding, checkpoint(rows.drop("msno")), size)
+    return TrainingSet(encoding, checkpoint(rows), size)
 
 
 def oversampled_training_set(train: DataFrame, seed: int) -> TrainingSet:

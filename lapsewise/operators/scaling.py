@@ -85,10 +85,12 @@ def log_normalize(rows: DataFrame, columns: Mapping[str, str], offset: float) ->
     return logs.withColumns(scaled)
 
 
-def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """The sorted distinct non-null values of each column, found in one pass."""
+def fit_categories(
+    rows: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES
+) -> dict[str, list]:
+    """The sorted distinct non-null values of each column; more than ``limit`` are refused."""
     if not columns:
         return {}
     distinct = rows.groupingSets([[name] for name in columns], *columns).count()
-    found = collect_bounded(distinct, MAX_CATEGORIES, f"categories in {', '.join(columns)}")
+    found = collect_bounded(distinct, limit, f"categories in {', '.join(columns)}")
     return {name: sorted(row[name] for row in found if row[name] is not None) for name in columns}

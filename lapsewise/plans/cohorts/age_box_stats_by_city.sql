@@ -1,5 +1,5 @@
 WITH measured AS (
-    SELECT city, bd::DOUBLE AS x FROM members WHERE bd > 10 AND bd < 65 AND city IS NOT NULL),
+    SELECT city, bd::DOUBLE AS x FROM members WHERE bd > 10 AND bd < 100 AND city IS NOT NULL),
 boxed AS (
     SELECT *, quantile_cont(x, 0.25) OVER box AS q1, quantile_cont(x, 0.5) OVER box AS median_value,
            quantile_cont(x, 0.75) OVER box AS q3,

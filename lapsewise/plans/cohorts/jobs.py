@@ -65,7 +65,7 @@ def median_age_by_city_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_box_stats_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the cities by their members' median age, with box plots of the ages 11 to 64."""
+    """Rank the cities by their members' median age, with box plots of the ages 11 to 99."""
     return members.age_boxes_by_city(read_table(spark, data_dir, "members"))
 
 

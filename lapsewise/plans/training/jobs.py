@@ -18,7 +18,7 @@ from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import all_present
 from lapsewise.models.encoding import COMPACT_SET, FULL_SET, LOG_ONLY_SET, FeatureSet
 from lapsewise.models.forest import Forest
-from lapsewise.models.glm import fit_glm
+from lapsewise.models.glm import MAX_STEPS, MAX_TERMS, fit_glm
 from lapsewise.models.logistic import Logistic, feature_weights, study_logistic
 from lapsewise.models.network import Network
 from lapsewise.models.training import Learner, predict, training_set
@@ -32,7 +32,7 @@ from lapsewise.sources.tables import read_tables
 _SCORE_COLUMNS = ("msno", "is_churn", "split", COPIES, "probability", "prediction")
 
 
-def _deliver(output: Output, model: PipelineModel, scored: DataFrame) -> DataFrame:
+def _deliver(output: Output, model: PipelineModel, scored: DataFrame, **figures) -> DataFrame:
     """Save the model and its scores, report its metrics, and return the stored scores."""
 
     def store_scores() -> tuple[DataFrame, list]:
@@ -43,7 +43,7 @@ def _deliver(output: Output, model: PipelineModel, scored: DataFrame) -> DataFra
     (stored, metrics), _ = concurrently(
         scored.sparkSession, [store_scores, lambda: model.save(output.path("model"))]
     )
-    output.report(metrics={row.split: row.asDict() for row in sorted(metrics)})
+    output.report(metrics={row.split: row.asDict() for row in sorted(metrics)}, **figures)
     return stored
 
 
@@ -133,31 +133,43 @@ def forest_model(
 
 
 def _train_network(
-    spark: SparkSession, data_dir: str, output: Output, sources: Sequence[str], seed: int
+    spark: SparkSession, data_dir: str, output: Output, sources: Sequence[str], network: Network
 ) -> DataFrame:
-    users, pooling, features = datasets.pooled_users(spark, data_dir, sources, seed)
+    users, pooling, features = datasets.pooled_users(spark, data_dir, sources, network.seed)
     training = training_set(in_split(users, TRAIN), features)
-    on_pooled = training.pipeline(Network(seed=seed).fit(training))
-    return _deliver(output, PipelineModel([pooling, *on_pooled.stages]), predict(on_pooled, users))
+    classifier = network.fit(training)
+    on_pooled = training.pipeline(classifier)
+    model = PipelineModel([pooling, *on_pooled.stages])
+    return _deliver(output, model, predict(on_pooled, users), iterations=classifier.getMaxIter())
 
 
 def weekly_sequence_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden: Sequence[int] = Network.hidden,
+    iterations: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Find out whether the course of listening over the weeks foretells churn, with a network."""
     output = Output(spark, output_dir, "weekly_sequence_classifier")
-    return _train_network(spark, data_dir, output, ["weekly"], seed)
+    return _train_network(spark, data_dir, output, ["weekly"], Network(hidden, iterations, seed))
 
 
 def daily_sequence_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden: Sequence[int] = Network.hidden,
+    iterations: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Find out whether single days of listening tell a network more than weekly sums do.
 
-    Junk values are capped and all values put on a log scale inside the saved model.
+    The saved model puts all values on a log scale, on which even junk stays small.
     """
     output = Output(spark, output_dir, "daily_sequence_classifier")
-    return _train_network(spark, data_dir, output, ["daily"], seed)
+    return _train_network(spark, data_dir, output, ["daily"], Network(hidden, iterations, seed))
 
 
 def multi_source_classifier(
@@ -165,6 +177,8 @@ def multi_source_classifier(
     data_dir: str,
     output_dir: str | None = None,
     sources: Sequence[str] = datasets.ALL_SOURCES,
+    hidden: Sequence[int] = Network.hidden,
+    iterations: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train one network on who users are, how they listen and how they pay over time.
@@ -172,10 +186,16 @@ def multi_source_classifier(
     ``sources`` are any of ``members``, ``daily`` or ``weekly`` listening and ``monthly`` payments.
     """
     output = Output(spark, output_dir, "multi_source_classifier")
-    return _train_network(spark, data_dir, output, sources, seed)
+    return _train_network(spark, data_dir, output, sources, Network(hidden, iterations, seed))
 
 
-def member_glm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def member_glm(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_steps: int = MAX_STEPS,
+    max_terms: int = MAX_TERMS,
+) -> DataFrame:
     """Tell which member attributes bear on churn beyond chance, each given all the others.
 
     Every term of an unpenalised logistic regression gets its estimate, standard error and p-value.
@@ -187,7 +207,7 @@ def member_glm(spark: SparkSession, data_dir: str, output_dir: str | None = None
     matrix = member_matrix(members)
     complete = matrix.named_columns().where(all_present(["bd_scaled", "reg_days_scaled"]))
     users = checkpoint(complete.join(labels, "msno"))
-    fit = fit_glm(users, matrix.names)
+    fit = fit_glm(users, matrix.names, max_steps, max_terms)
     output.report(
         converged=fit.converged,
         diverging_terms=fit.diverging,

@@ -117,7 +117,7 @@ def test_play_band_densities(spark, awkward_dir):
 def test_tenure_densities(spark, small_dir):
     curves = pd.DataFrame(records(cohorts.tenure_density_by_label(spark, small_dir)))
     users = pd.DataFrame(defined(small_dir, "full_feature_table"))
-    users["membership_days"] = users.membership_days.where(users.membership_days < 1000)
+    assert (users.membership_days >= 1200).any()
     assert len(curves) == 4 * 512
     for (feature, is_churn), curve in curves.groupby(["feature", "is_churn"]):
         assert_is_density_of(curve, "days", users[feature][users.is_churn == is_churn])
