@@ -1,9 +1,8 @@
 """Running work safely on a cluster: shared scratch space, bounded collects, concurrent actions."""
 
-import tempfile
+import os
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from posixpath import normpath
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "LAPSEWISE_SCRATCH_DIR"
 
 
 def _lies_in(subfolder: str, folder: str) -> bool:
@@ -27,7 +27,8 @@ def _lies_in(subfolder: str, folder: str) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then uses the folder that the
+    environment names in ``LAPSEWISE_SCRATCH_DIR``, or else one in its warehouse.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -37,7 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="lapsewise-")).as_uri())
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+        context.setCheckpointDir(os.environ.get(SCRATCH_VARIABLE) or in_warehouse)
     return context.getCheckpointDir()
 
 

@@ -2,27 +2,30 @@
 
 The logs are by far the largest table. Everything here starts with one scan and one aggregation
 whose partial results have a fixed size, so a shared account is reduced where it is read.
+
+A sum of counters that does not fit 64 bits is null, so junk in one user's logs stops nobody else.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.columns import named
+from lapsewise.functions.columns import all_of, named
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
 from lapsewise.functions.numbers import floored, or_zero
 from lapsewise.operators.reshape import dated_rows, latest_values, with_dates
 from lapsewise.periods import date_code
 from lapsewise.sources.schemas import COUNTERS, METRICS
 
-_MOMENTS = {"sum": F.sum, "mean": F.avg, "std": F.stddev_samp}
+_MOMENTS = ("sum", "mean", "std")
 LOG_FEATURES = ("date_count", *[f"{metric}_{kind}" for metric in METRICS for kind in _MOMENTS])
 
 
 def floored_sums() -> list[Column]:
     """The sum of each metric, with null and negative values counted as 0."""
-    return [F.sum(floored(metric)).alias(metric) for metric in METRICS]
+    return [F.try_sum(floored(metric)).alias(metric) for metric in METRICS]
 
 
 def log_features(logs: DataFrame) -> DataFrame:
@@ -32,28 +35,39 @@ def log_features(logs: DataFrame) -> DataFrame:
     """
     features = {"date_count": F.count("*"), "date_first": F.min("log_date")}
     for metric in METRICS:
-        for kind, aggregate in _MOMENTS.items():
-            features[f"{metric}_{kind}"] = or_zero(aggregate(metric))
+        features[f"{metric}_sum"] = F.try_sum(or_zero(metric))
+        features[f"{metric}_mean"] = or_zero(F.avg(metric))
+        features[f"{metric}_std"] = or_zero(F.stddev_samp(metric))
     dated = logs.where(is_real_date("log_date"))
     return with_dates(dated.groupBy("msno").agg(*named(features)), "date_first")
 
 
-def activity_state(logs: DataFrame) -> DataFrame:
+def activity_state(logs: DataFrame, by: Sequence[str] = ("msno",)) -> DataFrame:
     """Per-user sums and counts that add up across releases; see ``activity_totals``.
 
     Users who do not qualify yet are kept, because a late row can make them qualify.
     """
     state = {"first_log_date": F.min("log_date"), "user_log_entries": F.count("*")}
     for counter in COUNTERS:
-        state |= {f"sum_{counter}": F.sum(counter), f"count_{counter}": F.count(counter)}
-    return logs.groupBy("msno").agg(*named(state))
+        state |= {f"sum_{counter}": F.try_sum(counter), f"count_{counter}": F.count(counter)}
+    return logs.groupBy(*by).agg(*named(state))
+
 
+def has_overflowed(counters: Sequence[str] = COUNTERS) -> Column:
+    """True for an ``activity_state`` with a sum that is null although there were values."""
+    return ~all_of(F.isnotnull(f"sum_{name}") | (F.col(f"count_{name}") == 0) for name in counters)
 
-def merge_activity(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``activity_state`` of two sets of logs together, from the state of each."""
-    merged = {name: F.sum(name) for name in stored.columns if name != "msno"}
-    merged["first_log_date"] = F.min("first_log_date")
-    return stored.unionByName(new).groupBy("msno").agg(*named(merged))
+
+def merge_activity(states: DataFrame, by: Sequence[str] = ("msno",)) -> DataFrame:
+    """The ``activity_state`` of several sets of logs together, from the state of each."""
+    merged = {
+        "first_log_date": F.min("first_log_date"),
+        "user_log_entries": F.sum("user_log_entries"),
+    }
+    for name in COUNTERS:
+        merged[f"sum_{name}"] = F.when(~F.bool_or(has_overflowed([name])), F.try_sum(f"sum_{name}"))
+        merged[f"count_{name}"] = F.sum(f"count_{name}")
+    return states.groupBy(*by).agg(*named(merged))
 
 
 def listening_since(state: DataFrame, first_log_cutoff: date) -> DataFrame:
@@ -84,7 +98,7 @@ def weekly_activity(logs: DataFrame) -> DataFrame:
 def recent_history(logs: DataFrame, metric: str, length: int) -> DataFrame:
     """Per user: ``active_days``, and a ``history`` of the metric on the last ``length`` of them."""
     days = logs.where(is_real_date("log_date")).groupBy("msno", "log_date")
-    totals = days.agg(or_zero(F.sum(metric)).alias(metric))
+    totals = days.agg(F.try_sum(or_zero(metric)).alias(metric))
     history = latest_values(totals, "log_date", metric, length)
     return history.withColumnRenamed("entries", "active_days")
 

@@ -52,6 +52,11 @@ def to_date(code: ColumnOrName) -> Column:
     return F.when(is_real_date(code), F.make_date(year, _month_part(code), code % 100))
 
 
+def to_code(day: ColumnOrName) -> Column:
+    """The ``yyyyMMdd`` integer of a date."""
+    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
 def coded_between(code: ColumnOrName, first: date, last: date) -> Column:
     """An inclusive range test on the raw integer, which Parquet can apply while scanning."""
     return as_column(code).between(date_code(first), date_code(last))

@@ -5,40 +5,67 @@ store the good lines as a typed table and the bad ones in ``quarantine``, and re
 bad and why. They check the form of a value, not whether it is plausible.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.execution import concurrently
-from lapsewise.features.listening import activity_state, activity_totals, merge_activity
+from lapsewise.execution import checkpoint, concurrently, local_frame
+from lapsewise.features.listening import (
+    activity_state,
+    activity_totals,
+    has_overflowed,
+    merge_activity,
+)
 from lapsewise.features.members import merge_members, tenure
 from lapsewise.features.payments import payment_history
 from lapsewise.functions.columns import ColumnOrName, flag, named
 from lapsewise.operators.reshape import stack, with_dates
 from lapsewise.periods import FIRST_LOG_CUTOFF, TARGET_MONTH
 from lapsewise.sources import feeds
+from lapsewise.sources.conversion import conform
 from lapsewise.sources.deliveries import fingerprint, read_delivery
 from lapsewise.sources.feeds import accepted_rows, count_rejections, parse_lines, rejected_lines
 from lapsewise.sources.outputs import Output, write_table
-from lapsewise.sources.tables import read_payment_releases, read_release, read_table
+from lapsewise.sources.schemas import TABLES
+from lapsewise.sources.tables import (
+    LOG_RELEASES,
+    read_payment_releases,
+    read_release,
+    read_table,
+    release_files,
+)
 from lapsewise.sources.versions import Versions
 
-LOG_RELEASES = ("user_logs", "user_logs_v2")
+# A feed fills the input table of its own name, unless it is listed here.
+_TABLE_OF_FEED = {"labels": "churn_labels"}
+_PER_USER_TABLES = ("members", "churn_labels")
+
+
+def _store_parsed(
+    parsed: DataFrame, store: Callable[[DataFrame], DataFrame], quarantine: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Parse once, ``store`` the good lines and quarantine the others, whose numbers are returned."""
+    bad_text = F.when(F.col("outcome") != feeds.ACCEPTED, F.col("raw_line"))
+    parsed = checkpoint(parsed.withColumn("raw_line", bad_text))
+    return concurrently(
+        parsed.sparkSession,
+        [
+            lambda: store(accepted_rows(parsed)),
+            lambda: count_rejections(write_table(rejected_lines(parsed), quarantine)),
+        ],
+    )
 
 
 def _ingest(
     lines: DataFrame, feed: feeds.Feed, columns: Sequence[ColumnOrName], output: Output
 ) -> DataFrame:
-    parsed = parse_lines(lines, feed)
-    table, rejections = concurrently(
-        lines.sparkSession,
-        [
-            lambda: output.table(accepted_rows(parsed).select(*columns), feed.name),
-            lambda: count_rejections(output.table(rejected_lines(parsed), "quarantine")),
-        ],
+    table, rejections = _store_parsed(
+        parse_lines(lines, feed),
+        lambda accepted: output.table(accepted.select(*columns), feed.name),
+        output.path("quarantine"),
     )
     output.report(**rejections)
     return table
@@ -103,6 +130,35 @@ def ingest_label_files(
     return _ingest(lines, feed, ["line_id", "file_name", *feed.fields], output)
 
 
+def load_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Turn deliveries of all four feeds into input tables, so that other jobs can read them.
+
+    ``csv_dir`` has the subfolders ``payments``, ``user_logs``, ``members`` and ``labels``. The
+    output folder then serves as ``data_dir``. Of a user's member or label lines the last counts.
+    Returns each table's number of rows and of lines that went to ``quarantine``.
+    """
+    output = Output(spark, output_dir, "load_deliveries")
+
+    def load(feed: feeds.Feed) -> tuple[str, int, int]:
+        name = _TABLE_OF_FEED.get(feed.name, feed.name)
+
+        def store(rows: DataFrame) -> DataFrame:
+            if name in _PER_USER_TABLES:
+                last = F.max_by(F.struct(*feed.fields), "line_id").alias("last")
+                rows = rows.groupBy("msno").agg(last).select("last.*")
+            return output.table(conform(rows, TABLES[name], name), f"{name}.parquet")
+
+        lines = read_delivery(spark, data_dir, feed, csv_dir and f"{csv_dir}/{feed.name}")
+        quarantine = output.path(f"quarantine/{feed.name}")
+        table, rejections = _store_parsed(parse_lines(lines, feed), store, quarantine)
+        return name, table.count(), rejections["rejected_lines"]
+
+    loaded = concurrently(spark, [partial(load, feed) for feed in feeds.FEEDS])
+    return local_frame(spark, "table_name string, row_count bigint, rejected_lines bigint", loaded)
+
+
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which delivered files are damaged and how, so that they can be asked for again.
 
@@ -125,12 +181,17 @@ def append_payment_releases(
 
 
 def upsert_member_release(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    release_id: str | None = None,
 ) -> DataFrame:
     """Merge delivered member lines into the stored members table, with each user's outcome.
 
     The first run stores the ``members`` table. Each release then gives a new version, which readers
-    see only once it is complete. A release that was merged before is recognised and skipped.
+    see only once it is complete. A release is known by its ``release_id``, or else by its folder,
+    file names and lines. One that was merged before is skipped. The current table is returned.
     """
     output = Output(spark, output_dir, "upsert_member_release")
     versions = Versions(spark, output.path("members"))
@@ -142,14 +203,19 @@ def upsert_member_release(
 
     def merge_release(path: str) -> dict[str, int]:
         stored = spark.read.parquet(f"{versions.latest().path}/table")
-        parsed = parse_lines(lines, feeds.MEMBER_FEED)
-        merge_members(stored, accepted_rows(parsed)).write.parquet(f"{path}/table")
-        return count_rejections(write_table(rejected_lines(parsed), f"{path}/quarantine"))
+        _, rejections = _store_parsed(
+            parse_lines(lines, feeds.MEMBER_FEED),
+            lambda accepted: write_table(merge_members(stored, accepted), f"{path}/table"),
+            f"{path}/quarantine",
+        )
+        return rejections
 
     versions.publish_once("initial load", store_members)
-    merged = versions.publish_once(f"release of {fingerprint(lines)}", merge_release)
-    output.report(version=merged.path, **merged.details)
-    return spark.read.parquet(f"{merged.path}/table")
+    label = release_id or f"{(csv_dir or 'upload').rstrip('/')} of {fingerprint(lines)}"
+    merged, current = versions.publish_once(f"release {label}", merge_release), versions.latest()
+    output.report(version=current.path, **merged.details)
+    table = spark.read.parquet(f"{current.path}/table")
+    return table if merged == current else table.withColumn("outcome", F.lit("unchanged"))
 
 
 def refresh_activity_totals(
@@ -159,21 +225,36 @@ def refresh_activity_totals(
     releases: Sequence[str] = LOG_RELEASES,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
 ) -> DataFrame:
-    """Fold log releases into stored per-user listening totals, reading only the new releases.
+    """Fold log releases into stored per-user listening totals, reading only what is new.
 
-    A release is known by its table name and counts once, however often it is applied. Returns the
-    users whose first log is no later than ``first_log_cutoff``.
+    Each file of a release counts once, also one that is added after the release was applied. A
+    release whose files were replaced is refused, and one in a catalog is known by name alone.
+    Returns the users whose first log is no later than ``first_log_cutoff``. The report counts the
+    users with a sum that is null because it overflowed.
     """
     output = Output(spark, output_dir, "refresh_activity_totals")
     versions = Versions(spark, output.path("activity_totals"))
 
-    def fold_in(release: str, path: str) -> None:
-        state = activity_state(read_release(spark, data_dir, release, like="user_logs"))
+    def fold_in(logs: DataFrame, files: list[str], path: str) -> dict[str, list[str]]:
+        state = activity_state(logs)
         if versions.exists():
             stored = spark.read.schema(state.schema).parquet(versions.latest().path)
-            state = merge_activity(stored, state)
+            state = merge_activity(stored.union(state))
         state.write.parquet(path)
+        return {"files": files}
 
     for release in releases:
-        versions.publish_once(release, partial(fold_in, release))
-    return activity_totals(spark.read.parquet(versions.latest().path), first_log_cutoff)
+        applied = [version for version in versions.newest_first() if version.label == release]
+        counted = {file for version in applied for file in version.details["files"]}
+        present = set(release_files(spark, data_dir, release, like="user_logs"))
+        new = sorted(present - counted)
+        if applied and not new:
+            continue
+        if not counted <= present:
+            raise ValueError(f"{release} was rewritten after it was applied; it would count twice")
+        logs = read_release(spark, data_dir, release, "user_logs", new if applied else None)
+        versions.publish(release, partial(fold_in, logs, new))
+
+    state = spark.read.parquet(versions.latest().path)
+    output.report(overflowed_users=state.where(has_overflowed()).count())
+    return activity_totals(state, first_log_cutoff)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewise.execution import checkpoint
 from lapsewise.operators.ranking import running_totals
 from lapsewise.sources.feeds import Feed
 from lapsewise.sources.tables import read_table
 
+# About 60 TB of text in blocks of Spark's usual size, at a few hundred bytes per block.
+MAX_BROADCAST_BLOCKS = 500_000
+
 
 def read_delivery(
     spark: SparkSession, data_dir: str, feed: Feed, csv_dir: str | None = None
@@ -21,38 +25,40 @@ def read_folder_lines(spark: SparkSession, csv_dir: str, feed: Feed) -> DataFram
     """Every line of the files in a folder, in the layout of ``upload_lines``.
 
     Files count as delivered in the order of their paths. A large file is read in blocks by many
-    tasks, so lines are numbered within their block and shifted by the blocks before it.
+    tasks, so lines are numbered as they are read and then shifted by the blocks before theirs.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(csv_dir, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("raw_line"),
+    # The checkpoint pins how the files were cut into blocks, which both passes have to share.
+    lines = checkpoint(
+        spark.read.text(csv_dir, lineSep="\n").select(
+            "_metadata.file_path",
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("raw_line"),
+        )
     )
-    size = F.col("count")
+    size, first = F.col("size"), F.col("first")
+    blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
     along_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    offsets = running_totals(lines.groupBy(block).count(), [], block, {"lines": size}).select(
+    shifts = running_totals(blocks, [], block, {"lines": size}).select(
         *block,
-        (F.col("lines_up_to") - size).alias("before_in_delivery"),
-        (F.sum(size).over(along_file) - size).alias("before_in_file"),
+        (F.col("lines_up_to") - size + 1 - first).alias("to_delivery"),
+        (F.sum(size).over(along_file) - size + 1 - first).alias("to_file"),
     )
-    along_block = Window.partitionBy(block).orderBy("read_order")
-    return (
-        lines.withColumn("in_block", F.row_number().over(along_block))
-        .join(offsets, block)
-        .select(
-            (F.col("before_in_delivery") + F.col("in_block")).alias("line_id"),
-            F.lit(feed.name).alias("feed"),
-            "file_name",
-            (F.col("before_in_file") + F.col("in_block")).alias("line_no"),
-            "raw_line",
-        )
+    if shifts.count() <= MAX_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
+    return lines.join(shifts, block).select(
+        (F.col("read_order") + F.col("to_delivery")).alias("line_id"),
+        F.lit(feed.name).alias("feed"),
+        "file_name",
+        (F.col("read_order") + F.col("to_file")).alias("line_no"),
+        "raw_line",
     )
 
 
 def fingerprint(lines: DataFrame) -> str:
-    """A name for a set of delivered lines that depends on nothing but their ids and text."""
-    size, digest = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("line_id", "raw_line"))).first()
+    """A name for a set of delivered lines that depends on nothing but their files and text."""
+    hashed = F.xxhash64("file_name", "line_id", "raw_line")
+    size, digest = lines.agg(F.count("*"), F.bit_xor(hashed)).first()
     return f"{size} lines with digest {digest}"

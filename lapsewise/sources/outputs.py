@@ -50,6 +50,11 @@ class Output:
         write_csv(frame, self.path(name), header, partition_by)
         return read_csv(self._spark, self.path(name), frame.schema, header).select(frame.columns)
 
+    def last_report(self) -> dict[str, Any]:
+        """The figures that the previous run into this folder reported; none if it is the first."""
+        has_any = bool(_report_names(self._spark, self.folder))
+        return latest_report(self._spark, self.folder) if has_any else {}
+
     def report(self, **figures: Any) -> None:
         """Log a run's figures and keep them as the next numbered document in ``reports``."""
         figures["elapsed_seconds"] = round(time.monotonic() - self._started, 3)

@@ -16,6 +16,11 @@ PLAY_BANDS = ("num_25", "num_50", "num_75", "num_985", "num_100")
 COUNTERS = (*PLAY_BANDS, "num_unq")
 METRICS = (*COUNTERS, "total_secs")
 
+DATE_COLUMNS = ("registration_init_time", "transaction_date", "membership_expire_date", "log_date")
+PRICE_COLUMNS = ("plan_list_price", "actual_amount_paid")
+# What some exports call a column.
+OTHER_NAMES = {"log_date": "date"}
+
 _TEXT, _INT, _LONG, _DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 
 

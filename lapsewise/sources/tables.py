@@ -2,31 +2,70 @@
 
 ``data_dir`` is a folder with one ``<table>.parquet`` file or folder per table, on any file system
 that Spark can read. ``catalog:<namespace>`` reads catalog tables of the same names instead.
+
+What is stored is compared with the declared schema and converted as ``conform`` describes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from string import Formatter
 from typing import Any
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lapsewise.sources.conversion import conform
+from lapsewise.sources.files import exists, is_folder
 from lapsewise.sources.schemas import TABLES
 
 CATALOG_PREFIX = "catalog:"
 PAYMENT_RELEASES = ("payments", "payments_v2")
+LOG_RELEASES = ("user_logs", "user_logs_v2")
 
 
 def _catalog_name(data_dir: str, name: str) -> str:
     return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
 
 
-def read_release(spark: SparkSession, data_dir: str, name: str, like: str) -> DataFrame:
-    """The table ``name`` under the declared schema of ``like``. Columns are matched by name."""
+def _stored_schema(spark: SparkSession, path: str, like: str) -> StructType:
+    """The schema of one of the files; the declared one while there is no file to tell."""
+    try:
+        return spark.read.option("ignoreCorruptFiles", True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return TABLES[like]
+
+
+def release_files(spark: SparkSession, data_dir: str, name: str, like: str) -> list[str]:
+    """A table's files by their paths within it; none for an absent table or one in a catalog."""
+    path = f"{data_dir}/{name}.parquet"
+    if data_dir.startswith(CATALOG_PREFIX) or not exists(spark, path):
+        return []
+    files = spark.read.schema(TABLES[like]).parquet(path).inputFiles()
+    return sorted(unquote(file).rpartition(f"/{name}.parquet")[2] for file in files)
+
+
+def read_release(
+    spark: SparkSession, data_dir: str, name: str, like: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """The table ``name``, or some of its ``release_files``, in the declared schema of ``like``."""
     if data_dir.startswith(CATALOG_PREFIX):
-        return spark.table(_catalog_name(data_dir, name)).to(TABLES[like])
-    return spark.read.schema(TABLES[like]).parquet(f"{data_dir}/{name}.parquet")
+        return conform(spark.table(_catalog_name(data_dir, name)), TABLES[like], name)
+    path = f"{data_dir}/{name}.parquet"
+    reader = spark.read.schema(_stored_schema(spark, path, like))
+    if files is None:
+        return conform(reader.parquet(path), TABLES[like], name)
+    chosen = reader.option("basePath", path).parquet(*[path + file for file in files])
+    return conform(chosen, TABLES[like], name)
+
+
+def read_releases(spark: SparkSession, data_dir: str, names: Sequence[str], like: str) -> DataFrame:
+    """Several releases of the table ``like`` appended, repeats included."""
+    return reduce(DataFrame.union, [read_release(spark, data_dir, name, like) for name in names])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,11 +83,21 @@ def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[s
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(_catalog_name(data_dir, name))
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_payment_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All payment releases appended, repeats included; ``release_no`` counts them from 1."""
+    """The payment releases appended, repeats included; ``release_no`` counts them from 1.
+
+    Only the first release has to exist.
+    """
     releases = [
         read_table(spark, data_dir, name).withColumn("release_no", F.lit(number))
         for number, name in enumerate(PAYMENT_RELEASES, start=1)
+        if number == 1 or _has_table(spark, data_dir, name)
     ]
     return reduce(DataFrame.unionByName, releases)
 
@@ -68,6 +117,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # By default a file is ignored if it is dated a week before the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if data_dir.startswith(CATALOG_PREFIX):
-        return reader.table(_catalog_name(data_dir, name)).to(TABLES[name])
-    # A plain path has to be a folder; a pattern also matches a table that is a single file.
-    return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+        return conform(reader.table(_catalog_name(data_dir, name)), TABLES[name], name)
+    path = f"{data_dir}/{name}.parquet"
+    # A plain path has to be a folder, so a table that is a single file is named by a pattern.
+    source = path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
+    schema = _stored_schema(spark, path, name) if exists(spark, path) else TABLES[name]
+    return conform(reader.schema(schema).parquet(source), TABLES[name], name)

@@ -96,7 +96,13 @@ def stream_at_risk_payments(
     output = Output(spark, output_dir, "stream_at_risk_payments")
     payments = stream_table(spark, data_dir, "payments", files_per_batch)
     members, history = read_tables(spark, data_dir, "members", "payments")
-    flagged = at_risk_payments(payments, members, target_month, history)
-    at_risk = AppendSink(flagged, output, f"at_risk_{target_month}")
+    name = f"at_risk_{target_month}"
+    # Hot accounts are sought only in files newer than the last run's; the others are not opened.
+    file_time = F.unix_micros("_metadata.file_modification_time")
+    seen_until = output.last_report().get("newest_file_micros", {}).get(name, 0)
+    arrivals = history.where(file_time > seen_until)
+    (newest,) = arrivals.select(F.max(file_time)).first()
+    at_risk = AppendSink(at_risk_payments(payments, members, target_month, arrivals), output, name)
     catch_up(spark, at_risk)
+    output.report(newest_file_micros={name: newest or seen_until})
     return at_risk.read()

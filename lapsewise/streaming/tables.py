@@ -88,10 +88,14 @@ class CurrentTable(LayeredTable):
 
 
 class TotalsTable(LayeredTable):
-    """All columns but the keys add up."""
+    """All columns but the keys add up. A sum that overflows is null, and stays so."""
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in layers[0].columns if name not in self._keys]
+        sums = [
+            F.when(F.bool_and(F.isnotnull(name)), F.try_sum(name)).alias(name)
+            for name in layers[0].columns
+            if name not in self._keys
+        ]
         return stack(layers).groupBy(self._keys).agg(*sums)
 
     def add(self, totals: DataFrame, batch_id: int) -> None:

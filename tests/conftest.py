@@ -56,16 +56,22 @@ def report(spark, out) -> Callable[[], dict]:
     return lambda: latest_report(spark, str(out))
 
 
+def _tables_of_size(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About a thousand members."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables_of_size("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """About ten thousand members: enough to hold models to a level of accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables_of_size("sf0.1")
 
 
 @pytest.fixture(scope="session")

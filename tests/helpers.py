@@ -175,6 +175,18 @@ def physical_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def checkpointed_plans(module, monkeypatch, capsys) -> list[str]:
+    """A list that receives the physical plan of everything that ``module`` checkpoints."""
+    plans, checkpoint = [], module.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows, capsys))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(module, "checkpoint", record)
+    return plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
+from lapsewise.plans.features.jobs import churn_feature_table
 from lapsewise.plans.ingest import jobs
+from lapsewise.plans.labels.jobs import label_by_gap
 from lapsewise.sources import versions
 from lapsewise.sources.deliveries import read_folder_lines
 from lapsewise.sources.feeds import LABEL_FEED
@@ -148,3 +150,91 @@ def test_a_late_log_qualifies_a_user_without_the_old_logs_being_read(spark, tmp_
     new_dir = write_tables(tmp_path / "new", user_logs_v2=[log("a", 20160101)])
     totals = jobs.refresh_activity_totals(spark, new_dir, str(out)).first()
     assert (totals.user_log_entries, totals.sum_num_25, totals.avg_num_25) == (2, 5, 2.5)
+
+
+def deliver(folder, **files: list[str]) -> str:
+    """Write each list of lines as the one CSV file of a subfolder."""
+    for name, texts in files.items():
+        (folder / name).mkdir(parents=True)
+        (folder / name / "delivery.csv").write_text("\n".join(texts))
+    return str(folder)
+
+
+def test_a_release_that_restores_earlier_values_is_a_new_release(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, members=[])
+    in_city_1, in_city_5 = (f"a,{city},30,male,7,20150101" for city in (1, 5))
+    csv_dir = deliver(
+        tmp_path / "csv",
+        first=["header", in_city_1],
+        second=["header", in_city_5, "b,2,30,male,7,20150101"],
+        third=["header", in_city_1],
+    )
+
+    def apply(name: str, **options) -> dict:
+        merged = jobs.upsert_member_release(spark, data_dir, str(out), f"{csv_dir}/{name}", **options)
+        return {user: (row["city"], row["outcome"]) for user, row in by_user(merged).items()}
+
+    apply("first")
+    apply("second", release_id="march")
+    assert apply("third") == {"a": (1, "updated"), "b": (2, "unchanged")}
+    assert apply("second", release_id="march") == {"a": (1, "unchanged"), "b": (2, "unchanged")}
+    current = stored(spark, Versions(spark, str(out / "members")).latest().path + "/table")
+    assert sorted(row["city"] for row in current) == [1, 2]
+
+
+def test_a_late_file_is_counted_once_and_a_rewritten_release_refused(spark, tmp_path, out):
+    def entries() -> dict:
+        totals = jobs.refresh_activity_totals(spark, str(tmp_path), str(out), ["user_logs"])
+        return by_user(totals, "user_log_entries")
+
+    for expected in (1, 2):
+        write_tables(tmp_path, user_logs=[log("a", 20160101)])
+        assert entries() == entries() == {"a": expected}
+
+    first = tmp_path / "user_logs.parquet/part-000.parquet"
+    first.rename(first.with_name("compacted.parquet"))
+    with pytest.raises(ValueError, match="user_logs was rewritten"):
+        entries()
+
+
+@pytest.mark.parametrize("in_one_job", [True, False])
+def test_delivered_files_lead_to_labels_and_features(spark, tmp_path, out, in_one_job):
+    csv_dir = deliver(
+        tmp_path / "csv",
+        members=["header", "stays,1,30,,7,2017-01-22", "leaves,5,40,male,7,20170131", "junk"],
+        payments=[
+            "header",
+            "stays,41,30,149.0,129.0,1,2017-01-10,2017-02-10,0",
+            "stays,41,30,149,149,1,20170211,20170311,0",
+            "leaves,7,30,149,149,0,20170115,20170215,0",
+        ],
+        user_logs=["header", *["stays,20160101,1,1,1,1,1,4,9"] * 2, "leaves,2016-03-01,,,,,,3,"],
+        labels=["stays,1", "stays,0"],
+    )
+    if in_one_job:
+        loaded = jobs.load_deliveries(spark, "unused", str(out), csv_dir)
+        assert sorted(map(tuple, loaded.collect())) == [
+            ("churn_labels", 1, 0),
+            ("members", 2, 1),
+            ("payments", 3, 0),
+            ("user_logs", 3, 0),
+        ]
+        assert stored(spark, out / "churn_labels.parquet") == [{"msno": "stays", "is_churn": 0}]
+    else:
+        for name, job in [
+            ("members", jobs.ingest_member_files),
+            ("payments", jobs.ingest_payment_files),
+            ("user_logs", jobs.ingest_log_files),
+        ]:
+            job(spark, "unused", csv_dir=f"{csv_dir}/{name}").write.parquet(f"{out}/{name}.parquet")
+
+    assert by_user(label_by_gap(spark, str(out)), "is_churn") == {"stays": 0, "leaves": 1}
+    columns = ["msno", "is_churn", "registration_length", "feature_discount_mean", "sum_num_unq"]
+    features = churn_feature_table(spark, str(out)).select(columns).collect()
+    assert sorted(map(tuple, features)) == [("leaves", 1, 1, 0.0, 3), ("stays", 0, 10, 10.0, 8)]
+
+
+def test_payments_keep_their_numbers_across_arrow_batches(spark, awkward_dir):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        history = jobs.append_payment_releases(spark, awkward_dir)
+    assert_same_rows(history, defined(awkward_dir, "append_payment_releases"))

@@ -11,7 +11,7 @@ from lapsewise.models.encoding import FeatureSet
 from lapsewise.models.forest import Forest
 from lapsewise.models.glm import fit_glm
 from lapsewise.models.logistic import Logistic
-from lapsewise.models.network import SequenceInput, pooling_stage
+from lapsewise.models.network import FIRST_BUDGET, Network, SequenceInput, pooling_stage
 from lapsewise.models.training import evaluate, predict, training_set
 from tests.helpers import by_user, records
 
@@ -110,7 +110,16 @@ def test_pooling_covers_every_step_once_and_tames_junk(spark):
     stage, features = pooling_stage([shape])
     rows = local_frame(spark, "steps array<array<double>>", [([[0], [0], [0], [0], [3], [9e15]],)])
     pooled = stage.transform(rows).select(*features.columns).first()
-    assert list(pooled) == pytest.approx([math.log(86_401), math.log(4) / 2, 0])
+    assert list(pooled) == pytest.approx([math.log(9e15), math.log(4) / 2, 0])
+
+
+@pytest.mark.parametrize("label, is_learnable", [("x * y > 0", True), ("hash(id) > 0", False)])
+def test_a_network_trains_for_as_long_as_held_out_users_gain(spark, label, is_learnable):
+    points = spark.range(0, 400, 1, 1).selectExpr("id", "sin(id) AS x", "cos(3.7 * id) AS y")
+    labelled = points.selectExpr("string(id) AS msno", "x", "y", f"int({label}) AS is_churn")
+    model = Network(hidden=[6]).fit(training_set(labelled, FeatureSet(scaled=("x", "y"))))
+    assert model.getLayers() == [2, 6, 2]
+    assert (model.getMaxIter() > 2 * FIRST_BUDGET) is is_learnable
 
 
 def two_by_two(spark, *extra: tuple):

@@ -5,15 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from lapsewise.execution import CHECKPOINT_SETTING, local_frame, shared_folder
+from lapsewise.execution import CHECKPOINT_SETTING, SCRATCH_VARIABLE, local_frame, shared_folder
 from lapsewise.plans.profiling.jobs import payment_totals
 from lapsewise.sources.csv_files import preview_csv, read_csv, write_csv
 from lapsewise.sources.files import read_json, write_json
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import query_tables, read_payment_releases, read_table
 from lapsewise.sources.versions import Versions
-from tests.helpers import assert_same_rows, by_user, frame, payment, records, write_tables
+from tests.helpers import assert_same_rows, by_user, frame, log, payment, records, write_tables
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -45,6 +46,21 @@ def test_releases_are_matched_by_column_name(spark, tmp_path):
     assert_same_rows(read_payment_releases(spark, data_dir), expected)
 
 
+def test_stored_types_are_converted_or_refused_by_name(spark, tmp_path):
+    logs = frame(spark, "user_logs", [log("a", 20170131)])
+
+    def read_back(name: str, table):
+        table.write.parquet(f"{tmp_path}/{name}/user_logs.parquet")
+        return read_table(spark, f"{tmp_path}/{name}", "user_logs")
+
+    exported = logs.withColumns({"date": F.lit(date(2017, 1, 31)), "total_secs": F.lit(1)})
+    assert records(read_back("export", exported.drop("log_date"))) == [log("a", 20170131)]
+    with pytest.raises(ValueError, match="user_logs has no column num_50"):
+        read_back("short", logs.drop("num_50"))
+    with pytest.raises(ValueError, match="column num_unq of user_logs holds double"):
+        read_back("fractional", logs.withColumn("num_unq", F.lit(1.5)))
+
+
 def test_jobs_read_catalog_tables_too(spark, awkward_dir):
     spark.sql("CREATE NAMESPACE billing")
     read_table(spark, awkward_dir, "payments").write.saveAsTable("billing.payments")
@@ -95,6 +111,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("named, expected", [("/fast", "/fast"), ("", "/tables/scratch")])
+def test_a_single_machine_needs_no_shared_folder(monkeypatch, named, expected):
+    monkeypatch.setenv(SCRATCH_VARIABLE, named)
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables"})
+    assert shared_folder(session) == expected
+
+
 def test_a_version_is_seen_only_once_it_is_complete(spark, out):
     versions = Versions(spark, str(out))
     with pytest.raises(FileNotFoundError):

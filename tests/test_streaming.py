@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.helpers import assert_same_rows, by_user, defined, log, member, payment, write_tables
 
 
-@pytest.mark.parametrize(
+each_stream = pytest.mark.parametrize(
     "job, table",
     [
         (jobs.stream_payment_summary, "payments"),
@@ -22,6 +22,34 @@ from tests.helpers import assert_same_rows, by_user, defined, log, member, payme
         (jobs.stream_weekly_activity, "user_logs"),
     ],
 )
+
+
+@each_stream
+def test_a_partitioned_folder_is_read_with_its_partition_columns(
+    spark, awkward_dir, tmp_path, job, table
+):
+    rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet").withColumn("region", F.lit("north"))
+    folders = ["region", "is_cancel"] if table == "payments" else ["region"]
+    rows.write.partitionBy(folders).parquet(f"{tmp_path}/{table}.parquet")
+    data_dir = write_tables(tmp_path, members=awkward_tables()["members"])
+    assert_same_rows(job(spark, data_dir), defined(awkward_dir, job.__name__))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_flagging_new_payments_opens_no_old_file(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, payments=[payment("old", 20170110, 20170210)], members=[])
+    old = tmp_path / "payments.parquet/part-000.parquet"
+    os.utime(old, (10**9, 10**9))
+    jobs.stream_at_risk_payments(spark, data_dir, str(out))
+
+    # The damage is made up for the test: reading the file again would fail.
+    old.write_bytes(b"no longer Parquet")
+    os.utime(old, (10**9, 10**9))
+    write_tables(tmp_path, payments=[payment("new", 20170110, 20170210)])
+    assert set(by_user(jobs.stream_at_risk_payments(spark, data_dir, str(out)))) == {"old", "new"}
+
+
+@each_stream
 def test_files_arriving_over_several_runs_count_once(spark, awkward_dir, tmp_path, out, job, table):
     tables = awkward_tables()
     data_dir = write_tables(tmp_path, members=tables["members"])
