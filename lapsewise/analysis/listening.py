@@ -9,13 +9,13 @@ from lapsewise.execution import checkpoint
 from lapsewise.features.members import ATTRIBUTES
 from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import named, recode
-from lapsewise.functions.dates import coded_between, is_real_date, period_start
+from lapsewise.functions.dates import coded_between, is_real_date, period_start, to_date
 from lapsewise.functions.numbers import as_double, floored, if_below, whole_quotient
 from lapsewise.operators.density import kernel_density
 from lapsewise.operators.joins import attach_labels, join_users, restrict_to_users
 from lapsewise.operators.quantiles import QUARTILES, box_stats, user_medians
 from lapsewise.operators.ranking import top_rows
-from lapsewise.operators.reshape import dated_rows, densify, stack, to_long
+from lapsewise.operators.reshape import densify, stack, to_long
 from lapsewise.operators.sketches import (
     approx_quantiles,
     distinct_sketches,
@@ -157,19 +157,24 @@ def cohort_trend(
     Silent users count as 0, which takes a division by the cohort's size and no padding per user.
     The centred column subtracts the label's mean over all periods.
     """
-    listeners = logs.where(is_real_date("log_date")).select("msno").distinct()
-    cohort = checkpoint(join_users(labels, members.select("msno"), listeners))
-    sizes = cohort.groupBy("is_churn").agg(F.count("*").alias("users"))
-
-    in_range = logs.where(coded_between("log_date", calendar.origin, calendar.last_day))
-    totals = (
-        attach_labels(dated_rows(in_range.select("msno", "log_date", metric), "log_date"), cohort)
-        .groupBy("is_churn", period_start("log_date", calendar.unit).alias("log_date"))
+    # Days outside the range only show that a user exists, so they share one null period.
+    day = F.when(coded_between("log_date", calendar.origin, calendar.last_day), to_date("log_date"))
+    periods = (
+        logs.where(is_real_date("log_date"))
+        .groupBy("msno", period_start(day, calendar.unit).alias("log_date"))
         .agg(F.sum(as_double(floored(metric))).alias("total"))
     )
+    is_first = F.row_number().over(Window.partitionBy("msno").orderBy("log_date")) == 1
+    totals = checkpoint(
+        join_users(periods, labels, members.select("msno"))
+        .withColumn("is_first", is_first)
+        .groupBy("is_churn", "log_date")
+        .agg(F.sum("total").alias("total"), F.count_if("is_first").alias("newcomers"))
+    )
+    sizes = totals.groupBy("is_churn").agg(F.sum("newcomers").alias("users"))
     name, total, users = metric.removeprefix("num_"), F.col("total"), F.col("users")
     usual_total = F.avg(total).over(Window.partitionBy("is_churn"))
-    return densify(totals, sizes, "log_date", calendar).select(
+    return densify(totals.drop("newcomers"), sizes, "log_date", calendar).select(
         "is_churn",
         "log_date",
         users,
@@ -178,6 +183,17 @@ def cohort_trend(
     )
 
 
+def counter_extremes(logs: DataFrame, count: int) -> DataFrame:
+    """Every user's sum of a counter that ``overflows`` 64 bits, and the ``count`` largest others."""
+    exact = {name: F.sum(F.col(name).cast("decimal(28, 0)")) for name in COUNTERS}
+    sums = to_long(checkpoint(logs.groupBy("msno").agg(*named(exact))), ["msno"], COUNTERS, "counter")
+    total = F.col("value")
+    sums = sums.where(total.isNotNull()).withColumn("overflows", total.try_cast("long").isNull())
+    others = sums.where(~F.col("overflows")).orderBy(F.abs(total).desc(), "msno", "counter")
+    extremes = sums.where("overflows").union(others.limit(count))
+    return extremes.select("msno", "counter", as_double(total).alias("total"), "overflows")
+
+
 def approx_active_users(logs: DataFrame) -> DataFrame:
     """Rows and estimated distinct listeners per month and overall."""
     dated = logs.where(is_real_date("log_date"))

@@ -15,7 +15,12 @@ from lapsewise.functions.dates import is_real_date
 from lapsewise.functions.payments import discount, is_overpaid
 from lapsewise.operators.profiling import profile, rule_failures
 from lapsewise.operators.reshape import stack, stack_named, to_long, with_dates
-from lapsewise.operators.statistics import category_counts, frequency_table
+from lapsewise.operators.statistics import (
+    category_counts,
+    frequency_table,
+    histogram,
+    with_empty_bins,
+)
 from lapsewise.operators.tallies import tally
 
 # Months of the year are compared over whole years only. Both bounds are exclusive.
@@ -98,3 +103,17 @@ def calendar_counts(members: DataFrame, payments: DataFrame, logs: DataFrame) ->
         for name, (rows, column) in series.items()
     }
     return stack_named(volumes, "series")
+
+
+def date_histogram(rows: DataFrame, column: str, series: str, bin_days: int) -> DataFrame:
+    """Rows with a real date per bin, empty bins included. One bin is centred on 1970-01-01."""
+    if bin_days < 1:
+        raise ValueError("a bin is at least one day wide")
+    days = with_dates(tally(rows, column), column).withColumn("series", F.lit(series))
+    bins = histogram(days, ["series"], F.unix_date(column), bin_days, weight=COPIES)
+    return with_empty_bins(bins, ["series"]).select(
+        "series",
+        F.date_from_unix_date(F.col("bin_no") * bin_days).alias("bin_center"),
+        F.lit(bin_days).alias("bin_days"),
+        "row_count",
+    )

@@ -12,11 +12,15 @@ from types import UnionType
 from typing import Any, get_args, get_origin
 
 from lapsewise.jobs import Job, all_jobs
-from lapsewise.periods import Month
+from lapsewise.periods import DateRange, Month
 from lapsewise.session import build_session
 from lapsewise.sources.outputs import write_table
 
-_PARSERS = {date: (date.fromisoformat, "YYYY-MM-DD"), Month: (Month.parse, "YYYY-MM")}
+_PARSERS = {
+    date: (date.fromisoformat, "YYYY-MM-DD"),
+    Month: (Month.parse, "YYYY-MM"),
+    DateRange: (DateRange.parse, "YYYY-MM|FIRST_DAY..LAST_DAY"),
+}
 
 # The options that many jobs share. A job's own options are explained in its description.
 _SHARED_OPTIONS = {
@@ -25,6 +29,7 @@ _SHARED_OPTIONS = {
     "csv_dir": "a folder of delivered CSV files, read in place of the upload_lines table",
     "model_dir": "the folder in which a training job saved its model",
     "target_month": "the month in which the plans expire",
+    "grace_month": "the month that a renewal has to reach; by default the one after the target",
     "first_log_cutoff": "the day by which a user must have listened",
     "feature_cutoff": "the last day that features may see; by default they see everything",
     "as_of": "the day up to which tenure is counted",

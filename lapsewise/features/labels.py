@@ -21,7 +21,7 @@ from lapsewise.functions.numbers import bit_at, floored, has_bit
 from lapsewise.functions.payments import expires_in, is_complete
 from lapsewise.operators.joins import join_lookup, restrict_to_users
 from lapsewise.operators.reshape import dated_rows, stack
-from lapsewise.periods import ONE_DAY, Month, date_code
+from lapsewise.periods import ONE_DAY, Month, Span, date_code, month_after
 
 RENEWAL_DAYS = 30
 STATUS_NAMES = {0: "retained", 1: "churned"}
@@ -29,20 +29,20 @@ STATUS_NAMES = {0: "retained", 1: "churned"}
 _LONGEST_MONTH = 31
 
 
-def _lasts_until(month: Month) -> Column:
-    return F.col("membership_expire_date") >= date_code(month.first_day)
+def _lasts_until(span: Span) -> Column:
+    return F.col("membership_expire_date") >= date_code(span.first_day)
 
 
-def renews_into(target: Month, grace: Month) -> Column:
+def renews_into(target: Span, grace: Span) -> Column:
     """True for a complete raw payment, made from the target month on, that reaches ``grace``."""
     made_in_time = coded_between("transaction_date", target.first_day, grace.last_day)
     return (F.col("is_cancel") == 0) & made_in_time & _lasts_until(grace) & is_complete()
 
 
-def window_label_aggregates(target: Month, grace: Month | None = None) -> list[Column]:
+def window_label_aggregates(target: Span, grace: Span | None = None) -> list[Column]:
     """Per-user aggregates over raw payments: whether the user ``is_expiring``, and ``is_churn``."""
-    grace = grace or target + 1
-    if grace <= target:
+    grace = grace or month_after(target)
+    if grace.first_day <= target.last_day:
         raise ValueError("the grace month must come after the target month")
     return [
         F.bool_or(expires_in(target)).alias("is_expiring"),
@@ -50,7 +50,7 @@ def window_label_aggregates(target: Month, grace: Month | None = None) -> list[C
     ]
 
 
-def labels_by_window(payments: DataFrame, target: Month, grace: Month | None = None) -> DataFrame:
+def labels_by_window(payments: DataFrame, target: Span, grace: Span | None = None) -> DataFrame:
     """``is_churn`` for each user with an expiry in ``target``; by default grace follows it."""
     return (
         payments.where(_lasts_until(target))

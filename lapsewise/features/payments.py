@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import named
 from lapsewise.functions.dates import all_real_dates, days_between
@@ -25,7 +24,7 @@ from lapsewise.functions.payments import (
     plan_days_for,
 )
 from lapsewise.operators.joins import join_lookup
-from lapsewise.operators.ranking import number_rows
+from lapsewise.operators.ranking import number_facts
 from lapsewise.operators.reshape import to_long, with_dates
 from lapsewise.operators.tallies import expand_copies, tally
 from lapsewise.periods import Month
@@ -73,8 +72,7 @@ def count_repairs(repaired: DataFrame) -> dict[str, int]:
 def payment_history(releases: DataFrame) -> DataFrame:
     """Number each user's payments by date as ``txn_no``, sorted by user and that number."""
     order = [F.asc_nulls_last(name) for name in (*DATES, "release_no", *PLAN_DETAILS)]
-    slices = shuffle_partitions(releases.sparkSession)
-    numbered = number_rows(releases, ["msno"], order, "txn_no", slices)
+    numbered = number_facts(releases, "msno", order, "txn_no")
     return numbered.select("msno", "txn_no", "release_no", *PAYMENTS.names[1:])
 
 
@@ -130,17 +128,17 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 
 def at_risk_payments(
-    payments: DataFrame, members: DataFrame, target: Month, history: DataFrame
+    payments: DataFrame, members: DataFrame, target: Month, arrivals: DataFrame
 ) -> DataFrame:
     """Payments that run out in ``target`` without auto-renewal, with the member's details.
 
-    ``payments`` may be a stream. The stored ``history`` only tells which accounts to spread out.
+    ``payments`` may be a stream. The stored ``arrivals`` only tell which accounts to spread out.
     """
     at_risk = is_at_risk(target)
     flagged = payments.where(at_risk).select("msno", *DATES, "payment_method_id", "is_cancel")
     details = members.select("msno", "city", "registered_via")
-    usual_counts = tally(history.where(at_risk), "msno")
-    return with_dates(join_lookup(flagged, details, how="left", key_counts=usual_counts), *DATES)
+    counts = tally(arrivals.where(at_risk), "msno")
+    return with_dates(join_lookup(flagged, details, how="left", key_counts=counts), *DATES)
 
 
 def payment_habits(payments: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -148,7 +146,9 @@ def payment_habits(payments: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
     On a tie the value that the user had first wins. Rows without dates count as the latest.
     """
-    seen = F.struct(*named({day: F.ifnull(day, F.lit(_AFTER_ANY_DATE_CODE)) for day in DATES}))
+    # As one number, unlike a struct, the two dates can be aggregated without sorting.
+    made, expiry = (F.ifnull(day, F.lit(_AFTER_ANY_DATE_CODE)) for day in DATES)
+    seen = made.cast("decimal(10, 0)") * (4 * _AFTER_ANY_DATE_CODE) + expiry
     plans = payments.groupBy("msno", *attributes).agg(
         F.count("*").alias(COPIES), F.min(seen).alias("first_seen")
     )

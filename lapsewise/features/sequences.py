@@ -4,17 +4,28 @@ Scales are learnt from all observed rows, before the date range is cut out and g
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
 from lapsewise.features.listening import floored_sums, weekly_activity
-from lapsewise.functions.columns import all_of, flag
+from lapsewise.functions import aggregates
+from lapsewise.functions.aggregates import COPIES
+from lapsewise.functions.columns import all_of, flag, named
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
 from lapsewise.operators.joins import join_users, restrict_to_users
-from lapsewise.operators.reshape import cast_columns, dated_rows, to_sequences, with_dates
-from lapsewise.operators.scaling import log_normalize
+from lapsewise.operators.reshape import (
+    cast_columns,
+    collect_periods,
+    dated_rows,
+    pad_periods,
+    to_sequences,
+    with_dates,
+)
+from lapsewise.operators.scaling import capped_min_max, fit_moments, log_normalize
+from lapsewise.operators.tallies import tally
 from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS, Calendar
 from lapsewise.sources.schemas import METRICS
 
@@ -50,34 +61,55 @@ def weekly_sequences(
     metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
     """Per listening member, ``steps`` of each week's metric sums, log-normalised from 0 to 1."""
-    weeks = weekly_activity(_as_doubles(logs)).select("msno", "week_start", *metrics)
-    weeks = checkpoint(weeks.join(members.select("msno"), "msno"))
-    normalised = log_normalize(weeks, {name: name for name in metrics}, LISTENING_OFFSET)
-    return to_sequences(normalised, "week_start", calendar, metrics)
+    weeks = weekly_activity(_as_doubles(logs))
+    logarithms = [F.ln(F.col(name) + LISTENING_OFFSET) for name in metrics]
+    users = checkpoint(collect_periods(weeks, "week_start", calendar, logarithms, members))
 
+    all_weeks = users.select(F.explode("entries.channels").alias("week"))
+    by_name = {name: F.col("week")[position] for position, name in enumerate(metrics)}
+    moments = fit_moments(all_weeks.select(*named(by_name)), metrics)
 
-def normalised_payments(payments: DataFrame, members: DataFrame) -> DataFrame:
-    """Members' dated payments with plan days and amount log-normalised into ``_norm`` columns.
+    def rescale(week: Column) -> Column:
+        return F.array([capped_min_max(week[n], moments[name]) for n, name in enumerate(metrics)])
 
-    A payment where either is missing or negative has no logarithm and is left out.
-    """
+    return pad_periods(users, calendar, len(metrics), rescale)
+
+
+def _usable_payments(payments: DataFrame) -> DataFrame:
+    """A payment whose plan days or amount is missing or negative has no logarithm."""
     usable = payments.where(all_of(F.col(name) >= 0 for name in _PAYMENT_AMOUNTS.values()))
-    rows = restrict_to_users(dated_rows(usable, "transaction_date"), members)
+    return dated_rows(usable, "transaction_date")
+
+
+def normalised_payments(payments: DataFrame, members: DataFrame) -> DataFrame:
+    """Members' usable payments with plan days and amount log-normalised into ``_norm`` columns."""
+    rows = restrict_to_users(_usable_payments(payments), members)
     return log_normalize(checkpoint(rows), _PAYMENT_AMOUNTS, PAYMENT_OFFSET)
 
 
-def monthly_payments(normalised: DataFrame) -> DataFrame:
-    """Per user and month of ``normalised_payments``: any of each flag, the mean of each amount."""
-    month = period_start("transaction_date", "month").alias("month_start")
-    return normalised.groupBy("msno", month).agg(
+def monthly_payments(payments: DataFrame, members: DataFrame, end: date = date.max) -> DataFrame:
+    """Per member and month of ``normalised_payments``: any of each flag, the mean of each amount.
+
+    Payments after ``end`` shape the scales but share a null month.
+    """
+    made = F.col("transaction_date")
+    month = F.when(made <= end, period_start(made, "month")).alias("month_start")
+    details = [*_PAYMENT_FLAGS, *_PAYMENT_AMOUNTS.values()]
+    plans = tally(_usable_payments(payments), "msno", month, *details)
+    plans = checkpoint(plans.join(members.select("msno"), "msno"))
+    normalised = log_normalize(plans, _PAYMENT_AMOUNTS, PAYMENT_OFFSET, COPIES)
+    return normalised.groupBy("msno", "month_start").agg(
         *[F.max(flag(F.col(name) == 1)).alias(name) for name in _PAYMENT_FLAGS],
-        *[F.avg(name).alias(name) for name in _PAYMENT_AMOUNTS],
+        *[aggregates.mean(F.col(name)).alias(name) for name in _PAYMENT_AMOUNTS],
     )
 
 
-def monthly_sequences(normalised: DataFrame, calendar: Calendar = PAYMENT_MONTHS) -> DataFrame:
-    """Per user of ``normalised_payments``, ``steps`` of the ``PAYMENT_CHANNELS`` for each month."""
-    return to_sequences(monthly_payments(normalised), "month_start", calendar, PAYMENT_CHANNELS)
+def monthly_sequences(
+    payments: DataFrame, members: DataFrame, calendar: Calendar = PAYMENT_MONTHS
+) -> DataFrame:
+    """Per paying member, ``steps`` of the ``PAYMENT_CHANNELS`` for each month up to the end day."""
+    months = monthly_payments(payments, members, calendar.end)
+    return to_sequences(months, "month_start", calendar, PAYMENT_CHANNELS)
 
 
 def align_inputs(labels: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:

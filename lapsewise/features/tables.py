@@ -4,14 +4,21 @@ The compact table feeds the production model and derives its own label. The full
 reduced variants serve the model studies and use the supplied labels.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.features.labels import window_label_aggregates
-from lapsewise.features.listening import LOG_FEATURES, activity_state, listening_since, log_features
-from lapsewise.features.members import MEMBER_FEATURES, member_features, tenure
+from lapsewise.features.listening import (
+    LOG_FEATURES,
+    activity_state,
+    listening_since,
+    log_features,
+    merge_activity,
+)
+from lapsewise.features.members import MEMBER_FEATURES, member_features
 from lapsewise.features.payments import summary_aggregates
 from lapsewise.features.transactions import (
     PAYMENT_LAYOUT,
@@ -19,17 +26,26 @@ from lapsewise.features.transactions import (
     repaired_transaction_features,
     transaction_features,
 )
-from lapsewise.functions.columns import all_present, named
+from lapsewise.functions.columns import all_present, first_match, named
 from lapsewise.functions.dates import days_between, is_real_date
 from lapsewise.functions.numbers import capped_ratio, if_positive, whole_quotient
-from lapsewise.functions.payments import PAYMENT_METHODS, is_complete
+from lapsewise.functions.payments import PAYMENT_METHODS, expires_in, is_complete
 from lapsewise.operators.joins import join_users
 from lapsewise.operators.reshape import with_dates
-from lapsewise.periods import FIRST_LOG_CUTOFF, ONE_DAY, TARGET_MONTH, Month, date_code
+from lapsewise.periods import FIRST_LOG_CUTOFF, ONE_DAY, TARGET_MONTH, Month, Study, date_code
 
 _COMPACT_COUNTERS = ("num_25", "num_50", "num_75", "num_985", "num_unq")
 COMPACT_LISTENING = tuple(f"{kind}_{name}" for kind in ("avg", "sum") for name in _COMPACT_COUNTERS)
 METHOD_FLAGS = {f"payment_method_id_{method}": method for method in PAYMENT_METHODS}
+COMPACT_FEATURES = (
+    "city",
+    "bd",
+    "registration_length",
+    "feature_autorenew",
+    "feature_discount_mean",
+    *COMPACT_LISTENING,
+    *METHOD_FLAGS,
+)
 
 _DATE_COLUMNS = ("registration_init_time", "date_first", "transaction_date_first")
 
@@ -64,9 +80,11 @@ def is_usable_member() -> Column:
     return all_present(required) & is_real_date("registration_init_time")
 
 
-def _compact_columns(target: Month) -> list[Column]:
+def _compact_columns(first_day: Column) -> list[Column]:
     columns = {
-        "registration_length": tenure(target.first_day),
+        "city": "city",
+        "bd": "bd",
+        "registration_length": days_between("registration_init_time", first_day),
         "feature_autorenew": "always_auto_renew",
         "feature_discount_mean": "discount_mean",
         "is_churn": "is_churn",
@@ -80,35 +98,74 @@ def _compact_columns(target: Month) -> list[Column]:
     return named(columns)
 
 
+def _usable_members(members: DataFrame) -> DataFrame:
+    return with_dates(members.where(is_usable_member()), "registration_init_time")
+
+
 def compact_features(
+    members: DataFrame, payments: DataFrame, logs: DataFrame, study: Study = Study()
+) -> DataFrame:
+    """The window label and 60 features for the users of a study.
+
+    A user also needs a usable member row and a complete payment. Listening means are cut to whole
+    numbers.
+    """
+    counts = is_complete()
+    if study.feature_cutoff is not None:
+        counts &= F.col("transaction_date") <= date_code(study.feature_cutoff)
+        logs = logs.where(F.col("log_date") <= date_code(study.feature_cutoff))
+
+    label = window_label_aggregates(study.target, study.grace)
+    paying = (
+        payments.withColumn("counts", counts)
+        .groupBy("msno")
+        .agg(*label, *summary_aggregates(F.col("counts")))
+        .where(F.col("is_expiring") & (F.col("valid_rows") > 0))
+    )
+    listening = listening_since(activity_state(logs), study.first_log_cutoff)
+    users = join_users(paying, listening, _usable_members(members))
+    return users.select("msno", *_compact_columns(F.lit(study.target.first_day)))
+
+
+def monthly_snapshots(
     members: DataFrame,
     payments: DataFrame,
     logs: DataFrame,
-    target: Month = TARGET_MONTH,
+    months: Collection[Month],
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
-    feature_cutoff: date | None = None,
 ) -> DataFrame:
-    """The window label and 60 features for established users whose plan expires in ``target``.
+    """The ``compact_features`` of each ``target_month`` as they stood when that month began.
 
-    A user needs a usable member row, a complete payment, and a log no later than
-    ``first_log_cutoff``. Listening means are cut to whole numbers. Features use all history, the
-    label's own months included, unless ``feature_cutoff`` gives the last day they may see.
+    Only the label sees later payments. However many months there are, each table is read once.
     """
-    counts = is_complete()
-    if feature_cutoff is not None:
-        counts &= F.col("transaction_date") <= date_code(feature_cutoff)
-        logs = logs.where(F.col("log_date") <= date_code(feature_cutoff))
+    months = sorted(set(months))
+
+    def precedes(code: str, month: Month) -> Column:
+        return F.col(code) < date_code(month.first_day)
+
+    def payments_before(month: Month) -> Column:
+        is_known = precedes("transaction_date", month)
+        _, is_churn = window_label_aggregates(month)
+        return F.struct(
+            F.lit(month.first_day).alias("target_month"),
+            F.bool_or(is_known & expires_in(month)).alias("is_expiring"),
+            is_churn,
+            *summary_aggregates(is_known & is_complete()),
+        )
 
     paying = (
-        payments.withColumn("counts", counts)
-        .groupBy("msno")
-        .agg(*window_label_aggregates(target), *summary_aggregates(F.col("counts")))
+        payments.groupBy("msno")
+        .agg(F.array(*map(payments_before, months)).alias("months"))
+        .select("msno", F.inline("months"))
         .where(F.col("is_expiring") & (F.col("valid_rows") > 0))
     )
-    listening = listening_since(activity_state(logs), first_log_cutoff)
-    usable = with_dates(members.where(is_usable_member()), "registration_init_time")
-    users = join_users(paying, listening, usable)
-    return users.select("msno", "city", "bd", *_compact_columns(target))
+    # Each log is summed once, under the first month that can see it.
+    known_from = first_match((precedes("log_date", month), month.first_day) for month in months)
+    stretches = logs.where(precedes("log_date", months[-1])).withColumn("known_from", known_from)
+    seen = join_users(paying, activity_state(stretches, ["msno", "known_from"]))
+    seen = merge_activity(seen.where(F.col("known_from") <= F.col("target_month")), paying.columns)
+    users = join_users(listening_since(seen, first_log_cutoff), _usable_members(members))
+    return users.select("target_month", "msno", *_compact_columns(F.col("target_month")))
 
 
 def _with_membership_interactions(users: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.columns import all_present, recode
 from lapsewise.functions.dates import coded_between
 from lapsewise.functions.numbers import bit_at
-from lapsewise.periods import Month
+from lapsewise.periods import Month, Span
 from lapsewise.sources.schemas import PAYMENTS
 
 PAYMENT_METHODS = range(1, 46)
@@ -49,9 +49,9 @@ def amount_per_day() -> Column:
     return F.when((days == 0) & (paid != 0), 0.0).otherwise(F.try_divide(paid, days))
 
 
-def expires_in(month: Month) -> Column:
-    """True if the expiry, read as a plain integer, falls in ``month``."""
-    return coded_between("membership_expire_date", month.first_day, month.last_day)
+def expires_in(span: Span) -> Column:
+    """True if the expiry, read as a plain integer, falls in ``span``."""
+    return coded_between("membership_expire_date", span.first_day, span.last_day)
 
 
 def is_at_risk(month: Month) -> Column:

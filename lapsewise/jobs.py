@@ -16,8 +16,8 @@ from lapsewise.plans.profiling import jobs as profiling
 from lapsewise.plans.sampling import jobs as sampling
 from lapsewise.plans.scoring import jobs as scoring
 from lapsewise.plans.sequences import jobs as sequences
+from lapsewise.plans.training import backtest, retraining
 from lapsewise.plans.training import jobs as training
-from lapsewise.plans.training import retraining
 from lapsewise.plans.tuning import jobs as tuning
 from lapsewise.streaming import jobs as streaming
 
@@ -32,6 +32,7 @@ _MODULES = (
     sequences,
     training,
     retraining,
+    backtest,
     tuning,
     scoring,
     evaluation,

@@ -40,6 +40,10 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
     categories = Param(Params._dummy(), "categories", "per column, the values with an indicator")
     scales = Param(Params._dummy(), "scales", "per numeric column, its centre and spread")
 
+    def columns(self) -> list[str]:
+        """The feature columns that the encoding reads."""
+        return [*self.getOrDefault(self.categories), *self.getOrDefault(self.scales)]
+
     def names(self) -> list[str]:
         """The name of each entry of the vector; an indicator is called ``<column>_<value>``."""
         categories = self.getOrDefault(self.categories)
@@ -58,6 +62,8 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         return F.concat(*flags, standardized(array_of(scales), centres, spreads))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if missing := sorted(set(self.columns()).difference(dataset.columns)):
+            raise ValueError(f"the table lacks the model's features {', '.join(missing)}")
         vector = array_to_vector(self.as_array())
         metadata = {"ml_attr": {"num_attrs": len(self.names())}}
         return dataset.select("*", vector.alias(FEATURES, metadata=metadata))

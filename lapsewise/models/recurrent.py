@@ -1,7 +1,7 @@
 """Applying a recurrent network that was trained elsewhere and arrives as a table of matrices."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_bounded
 from lapsewise.functions.arrays import arg_max
+from lapsewise.functions.numbers import clip
 from lapsewise.operators.metrics import with_prediction
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -21,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # every user the same arithmetic, to the last bit, wherever they fall in a batch.
 BLOCK_SIZE = 192
 
+HISTORY_LENGTH = 10
+TOKEN_WIDTH = 10
+
 # Any network: from a users-by-steps-by-channels array to one output, or row of outputs, per user.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
@@ -31,44 +35,69 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Lstm:
-    """One LSTM layer with gates in the order input, forget, cell, output, and a sigmoid unit."""
+class _LstmLayer:
+    """One LSTM layer with gates in the order input, forget, cell, output."""
 
     kernel: np.ndarray
     recurrent_kernel: np.ndarray
     bias: np.ndarray
-    output_kernel: np.ndarray
-    output_bias: np.ndarray
 
-    def check_shapes(self, channels: int) -> None:
-        """Fail unless the matrices fit each other and sequences with this many channels."""
-        units = len(self.recurrent_kernel)
+    @property
+    def units(self) -> int:
+        return len(self.recurrent_kernel)
+
+    def check_shapes(self, channels: int, **others: tuple[int, int]) -> None:
+        """Fail unless the layer fits inputs with this many channels, and ``others`` their shapes."""
         expected = {
-            "kernel": (channels, 4 * units),
-            "recurrent_kernel": (units, 4 * units),
-            "bias": (1, 4 * units),
-            "output_kernel": (units, 1),
-            "output_bias": (1, 1),
+            "kernel": (channels, 4 * self.units),
+            "recurrent_kernel": (self.units, 4 * self.units),
+            "bias": (1, 4 * self.units),
         }
-        for name, shape in expected.items():
+        for name, shape in (expected | others).items():
             if getattr(self, name).shape != shape:
                 raise ValueError(f"{name} has shape {getattr(self, name).shape}, not {shape}")
 
-    def __call__(self, sequences: np.ndarray) -> np.ndarray:
-        """One probability per user of a users-by-steps-by-channels array."""
-        hidden = cell = np.zeros((len(sequences), len(self.recurrent_kernel)))
+    def final_state(self, sequences: np.ndarray) -> np.ndarray:
+        """Each user's last hidden state, from a users-by-steps-by-channels array."""
+        hidden = cell = np.zeros((len(sequences), self.units))
         for step in sequences.swapaxes(0, 1):
             gates = step @ self.kernel + hidden @ self.recurrent_kernel + self.bias
             admit, forget, candidate, reveal = np.split(gates, 4, axis=1)
             cell = _sigmoid(forget) * cell + _sigmoid(admit) * np.tanh(candidate)
             hidden = _sigmoid(reveal) * np.tanh(cell)
+        return hidden
+
+
+@dataclass(frozen=True)
+class Lstm(_LstmLayer):
+    """An LSTM layer and a sigmoid unit."""
+
+    output_kernel: np.ndarray
+    output_bias: np.ndarray
+
+    def __call__(self, sequences: np.ndarray) -> np.ndarray:
+        """One probability per user of a users-by-steps-by-channels array."""
+        hidden = self.final_state(sequences)
         return _sigmoid((hidden * self.output_kernel.T).sum(axis=1) + self.output_bias.item())
 
 
-def load_lstm(weights: DataFrame, channels: int) -> Lstm:
-    """Read the five matrices from a ``network_weights`` table and check their shapes."""
-    names = [field.name for field in fields(Lstm)]
-    rows = collect_bounded(weights.where(F.col("tensor_name").isin(names)), len(names), "matrices")
+@dataclass(frozen=True)
+class TokenClassifier(_LstmLayer):
+    """An ``embedding`` with one row per token, an LSTM layer, and a softmax over any classes."""
+
+    embedding: np.ndarray
+    output_kernel: np.ndarray
+
+    def __call__(self, sequences: np.ndarray) -> np.ndarray:
+        """One probability per user and class, from sequences whose only channel holds tokens."""
+        scores = self.final_state(self.embedding[sequences[..., 0].astype(int)]) @ self.output_kernel
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+
+def read_matrices(weights: DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
+    """The named matrices of a ``network_weights`` table."""
+    rows = collect_bounded(weights.where(F.col("tensor_name").isin(*names)), len(names), "matrices")
     matrices = {}
     for row in rows:
         if len(row.cells) != row.n_rows * row.n_cols or None in row.cells:
@@ -76,8 +105,22 @@ def load_lstm(weights: DataFrame, channels: int) -> Lstm:
         matrices[row.tensor_name] = np.reshape(row.cells, (row.n_rows, row.n_cols))
     if missing := [name for name in names if name not in matrices]:
         raise ValueError(f"the network lacks {', '.join(missing)}")
-    network = Lstm(**matrices)
-    network.check_shapes(channels)
+    return matrices
+
+
+def load_lstm(weights: DataFrame, channels: int) -> Lstm:
+    """Read an ``Lstm`` from a ``network_weights`` table and check its shapes."""
+    network = Lstm(**read_matrices(weights, [field.name for field in fields(Lstm)]))
+    network.check_shapes(channels, output_kernel=(network.units, 1), output_bias=(1, 1))
+    return network
+
+
+def load_token_classifier(weights: DataFrame) -> TokenClassifier:
+    """Read a ``TokenClassifier`` from a ``network_weights`` table and check its shapes."""
+    names = [field.name for field in fields(TokenClassifier)]
+    network = TokenClassifier(**read_matrices(weights, names))
+    classes = network.output_kernel.shape[1]
+    network.check_shapes(network.embedding.shape[1], output_kernel=(network.units, classes))
     return network
 
 
@@ -111,3 +154,21 @@ def classify_sequences(
     """``msno``, the ``probabilities`` of several classes, and the likeliest as ``prediction``."""
     scored = sequences.select("msno", _outputs(network, steps, channels).alias("probabilities"))
     return scored.withColumn("prediction", arg_max("probabilities"))
+
+
+def classify_histories(
+    histories: DataFrame,
+    network: TokenClassifier,
+    length: int = HISTORY_LENGTH,
+    token_width: int = TOKEN_WIDTH,
+) -> DataFrame:
+    """``msno``, ``probabilities`` and the ``predicted_class``, from 1, of each padded ``history``.
+
+    An entry over ``token_width``, rounded up, is its token. Entries beyond the embedding take its
+    first or last row.
+    """
+    last_token = len(network.embedding) - 1
+    steps = F.transform("history", lambda entry: F.array(clip(F.ceil(entry / token_width), 0, last_token)))
+    classified = classify_sequences(histories.withColumn("steps", steps), network, length, 1)
+    predicted = (F.col("prediction") + 1).alias("predicted_class")
+    return classified.select("msno", "probabilities", predicted)

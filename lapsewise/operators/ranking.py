@@ -5,18 +5,29 @@ even size instead, so a large group spans many slices. Each slice is summed on i
 shifted by what the group holds in earlier slices.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.execution import checkpoint
+from lapsewise.execution import checkpoint, shuffle_partitions
 from lapsewise.functions.columns import ColumnOrName, named
 from lapsewise.functions.numbers import or_zero
 
 _SLICE = "_slice"
 
 
+def _sliced(ranged: DataFrame) -> DataFrame:
+    """Pin the sampled boundaries of the ranges, which all later passes have to share.
+
+    Callers end the range keys with the input partition, so that equal rows can be split too.
+    """
+    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
 def _carried_totals(
     sliced: DataFrame, by: Sequence[str], weights: Mapping[str, ColumnOrName]
 ) -> DataFrame:
@@ -46,22 +57,14 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     weights: Mapping[str, ColumnOrName],
-    slices: int | None = None,
 ) -> DataFrame:
     """Add ``<name>_up_to`` and ``<name>_total`` for each ``name: weight``.
 
     ``_up_to`` sums the weight over the row's group up to and including the row, tied rows taking
     turns; ``_total`` sums it over the whole group. Weights must not be null. The result's
     partitions, one after the other, are sorted by ``by`` and ``order``.
-
-    By default Spark sizes the slices by their compressed bytes, which suits counted values. Raw
-    facts need a fixed number of ``slices``, because one user's sorted rows compress to very little.
     """
-    # The input partition breaks ties, so that equal rows can be split between slices too. The
-    # checkpoint pins the sampled slice boundaries, which both passes below have to share.
-    keys = [*by, *order, F.spark_partition_id()]
-    ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
-    sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = _sliced(rows.repartitionByRange(*by, *order, F.spark_partition_id()))
     slices = sliced.rdd.getNumPartitions()
 
     in_order = Window.partitionBy(_SLICE, *by).orderBy(*order)
@@ -85,17 +88,46 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    name: str,
-    slices: int | None = None,
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, as a 64-bit ``row_number`` would."""
-    numbered = running_totals(rows, by, order, {name: F.lit(1)}, slices)
+    numbered = running_totals(rows, by, order, {name: F.lit(1)})
     return numbered.withColumnRenamed(f"{name}_up_to", name).drop(f"{name}_total")
 
 
+def _place_in_run(key: str) -> Column:
+    """Counts from 1 along each run of equal keys in a partition, which a window would reshuffle."""
+
+    @F.arrow_udf("long")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_place = None, 0
+        for keys in batches:
+            rows = np.arange(len(keys))
+            is_new = np.append(keys[0] != last_key, pc.not_equal(keys[1:], keys[:-1]))
+            counted = rows + 1 - np.maximum.accumulate(np.where(is_new, rows, -last_place))
+            last_key, last_place = keys[-1], counted[-1]
+            yield pa.array(counted)
+
+    # Its value depends on the rows before, so no filter may be moved ahead of it.
+    return places.asNondeterministic()(key)
+
+
+def number_facts(rows: DataFrame, key: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Like ``number_rows`` per non-null ``key``, for raw facts: they are shuffled only once.
+
+    The number of slices is fixed, because one user's sorted rows compress to very little.
+    """
+    slices = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, key, *order, F.spark_partition_id())
+    sliced = _sliced(ranged.sortWithinPartitions(key, *order))
+    carried = F.broadcast(_carried_totals(sliced, [key], {name: F.lit(1)}))
+    return (
+        sliced.withColumn(name, _place_in_run(key))
+        .join(carried, F.struct(_SLICE, key) == F.col("_place"), "left")
+        .select(*rows.columns, (F.col(name) + or_zero(f"_{name}_up_to")).alias(name))
+    )
+
+
 def value_codes(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct values of a column, numbered from 1 in ascending order."""
     return number_rows(rows.select(column).distinct(), [], [column], name)

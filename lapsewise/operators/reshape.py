@@ -1,6 +1,6 @@
 """Changing a table's shape: long and wide layouts, padded calendars and per-user sequences."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.arrays import array_of, pad_left
-from lapsewise.functions.columns import named
+from lapsewise.functions.columns import ColumnOrName, named
 from lapsewise.functions.dates import all_real_dates, calendar_spine, calendar_step, to_date
 from lapsewise.periods import Calendar
 
@@ -28,6 +28,15 @@ def cast_columns(rows: DataFrame, columns: Iterable[str], data_type: str) -> Dat
     return rows.withColumns({column: F.col(column).cast(data_type) for column in columns})
 
 
+def select_positions(rows: DataFrame, positions: Mapping[str, int]) -> DataFrame:
+    """The columns at zero-based positions, as ``new name: position``."""
+    width = len(rows.columns)
+    if beyond := [name for name, position in positions.items() if not 0 <= position < width]:
+        raise ValueError(f"a table of {width} columns has none for {', '.join(beyond)}")
+    numbered = rows.toDF(*[f"column_{position}" for position in range(width)])
+    return numbered.select(*named({name: f"column_{at}" for name, at in positions.items()}))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns are matched by name, and null where a frame lacks them."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -89,33 +98,57 @@ def _padded(entries: Column, steps: int, channels: int) -> Column:
     return F.concat(F.flatten(F.transform(entries, with_lead_in)), tail)
 
 
-def to_sequences(
+def collect_periods(
     periods: DataFrame,
     period: str,
     calendar: Calendar,
-    channels: Sequence[str],
+    channels: Sequence[ColumnOrName],
     users: DataFrame | None = None,
 ) -> DataFrame:
-    """Pack at most one row per user and period into ``steps``, a periods-by-channels array.
+    """Gather at most one row per user and period into sorted ``entries`` of step and channels.
 
-    Periods without a row hold zeros; a user whose rows all lie outside the calendar gets only
-    zeros. Padding is added after the shuffle, and a user collects at most ``calendar.length``
-    entries. ``users`` restricts the result without shuffling the periods again.
+    A period outside the calendar has a null step. ``users`` restricts the result without shuffling
+    the periods again.
     """
-    entry = F.when(F.isnotnull("step"), F.struct("step", array_of(channels).alias("channels")))
-    entries = (
-        periods.withColumn("step", calendar_step(period, calendar))
-        .select("msno", entry.alias("entry"))
-        # Padding inflates the rows, so the number of tasks must not follow their shuffled size.
-        .repartition(shuffle_partitions(periods.sparkSession), "msno")
-    )
+    step = calendar_step(period, calendar).alias("step")
+    entries = periods.select("msno", F.struct(step, array_of(channels).alias("channels")).alias("entry"))
+    # Padding inflates the rows, so the number of tasks must not follow their shuffled size.
+    entries = entries.repartition(shuffle_partitions(periods.sparkSession), "msno")
     if users is not None:
         entries = entries.join(users.select("msno"), "msno")
-    return (
-        entries.groupBy("msno")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select("msno", _padded(F.col("entries"), calendar.length, len(channels)).alias("steps"))
-    )
+    return entries.groupBy("msno").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+
+
+def pad_periods(
+    collected: DataFrame,
+    calendar: Calendar,
+    channels: int,
+    rescale: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Turn ``collect_periods`` into ``steps``, a periods-by-channels array with zeros in the gaps.
+
+    ``rescale`` is applied to the channels of each period that has a row.
+    """
+    inside = F.filter("entries", lambda entry: entry["step"].isNotNull())
+    if rescale is not None:
+        inside = F.transform(inside, lambda each: each.withField("channels", rescale(each["channels"])))
+    steps = _padded(F.col("inside"), calendar.length, channels)
+    return collected.withColumn("inside", inside).select("msno", steps.alias("steps"))
+
+
+def to_sequences(
+    periods: DataFrame,
+    period: str,
+    calendar: Calendar,
+    channels: Sequence[str],
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """``collect_periods`` and ``pad_periods`` in one. Padding is added after the shuffle.
+
+    A user whose rows all lie outside the calendar gets only zeros.
+    """
+    collected = collect_periods(periods, period, calendar, channels, users)
+    return pad_periods(collected, calendar, len(channels))
 
 
 def sequence_columns(sequences: DataFrame, channel: int, names: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ the same rows. Only the k-th ticket is searched for; the rows are neither sorted
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lapsewise.execution import checkpoint, concurrently
 from lapsewise.functions.aggregates import COPIES
 from lapsewise.functions.columns import ColumnOrName, first_match
+from lapsewise.functions.numbers import bit_at, has_bit
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.tallies import expand_copies, tally
 
@@ -26,6 +27,8 @@ SPLIT_WEIGHTS = {TRAIN: 0.6, VAL: 0.2, TEST: 0.2}
 
 SORTABLE_TICKETS = 100_000
 _BITS_PER_PASS = 10
+_BITMAP_WORDS = 1 << 22
+_MASS_OF_COPIES = 1000
 
 
 def _long(number: int) -> Column:
@@ -185,16 +188,43 @@ def oversample(users: DataFrame, ratio: float = 1 / 3, seed: int = DEFAULT_SEED)
         return others
     draws = users.sparkSession.range(round(retained * _exact(ratio)))
     drawn_seat = F.pmod(_hash("oversample", seed, ["id"]), F.lit(churned)) + 1
-    seated = number_rows(users.where(_has_label(1)), [], ["msno"], "seat")
-    churners = seated.join(tally(draws, drawn_seat.alias("seat")), "seat", "left").drop("seat")
-    return others.unionByName(churners.fillna({COPIES: 0}))
+    churners = users.where(_has_label(1))
+    seated = number_rows(churners.select("msno"), [], ["msno"], "seat")
+    drawn = seated.join(tally(draws, drawn_seat.alias("seat")), "seat").drop("seat")
+    return others.unionByName(churners.join(drawn, "msno", "left").fillna({COPIES: 0}))
+
+
+def at_most(users: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A random ``count`` of the users, or all of them if there are no more than that."""
+    return users.where(_is_among_lowest(users, _ticket("at most", seed), count, users.count()))
+
+
+def _may_win(rows: DataFrame, content: Column, wins: Callable[[Column, Column], Column]) -> DataFrame:
+    """All copies of the rows of which any copy ``wins``, and a few others.
+
+    A first copy is judged where it is read. Repeats are counted by shuffling only the hash of their
+    ``content``, and those with a winning later copy are marked in a bitmap of fixed size.
+    """
+    hashed, copies = F.col("_hash"), F.col(COPIES)
+    later_copies = F.sequence(_long(2), F.least(copies, _long(_MASS_OF_COPIES)))
+    is_lucky = (copies >= _MASS_OF_COPIES) | F.exists(later_copies, lambda n: wins(hashed, n))
+    word = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS)
+    bit = F.pmod(hashed, 64).cast("int")
+    bitmap = (
+        tally(rows, content.alias("_hash"))
+        .where((copies > 1) & is_lucky)
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit_at(bit)).alias("_bits"))
+    )
+    marked = rows.withColumn("_hash", content).join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return marked.where(wins(hashed, _long(1)) | has_bit("_bits", bit)).select(rows.columns)
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``fraction`` of the rows, to the nearest row, drawn without replacement.
 
-    Rows need no key: equal rows are tallied and each copy gets a ticket of its own. Only the rows
-    with a chance of winning are stored for the exact cut (after Meng, 2013).
+    Rows need no key: each copy of a row gets a ticket of its own. Only the rows with a chance of
+    winning are shuffled and stored for the exact cut (after Meng, 2013).
     """
     if not 0 <= fraction <= 1:
         raise ValueError("the fraction must lie between 0 and 1")
@@ -204,16 +234,19 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> D
         return rows.limit(0)
 
     # The hash skips nulls, so their places are hashed too.
-    content = [*rows.columns, *map(F.isnull, rows.columns)]
-    ticket = _ticket("sample", seed, [*content, "copy_no"])
-    first_ticket = _ticket("sample", seed, [*content, _long(1)])
-    tallied = tally(rows, *rows.columns)
+    content = _hash("sample", seed, [*rows.columns, *map(F.isnull, rows.columns)])
+    tie_break = _hash("sample tie", seed, [*rows.columns, "copy_no"])
+    ticket = _as_ticket(F.xxhash64(content, "copy_no"), tie_break)
 
     # With eight standard deviations to spare, a second attempt is all but impossible.
     reach = (wanted + 8 * math.sqrt(wanted) + 32) / total
+
+    def is_in_reach(hashed: Column, copy_no: ColumnOrName) -> Column:
+        return _uniform(F.xxhash64(hashed, copy_no)) <= reach
+
     while True:
-        hopeful = tallied.where((F.col(COPIES) > 1) | (_uniform(first_ticket["high"]) <= reach))
-        candidates = expand_copies(checkpoint(hopeful)).where(_uniform(ticket["high"]) <= reach)
+        hopeful = checkpoint(tally(_may_win(rows, content, is_in_reach), *rows.columns))
+        candidates = expand_copies(hopeful).where(is_in_reach(content, "copy_no"))
         found = candidates.count()
         if found >= wanted:
             winners = _is_among_lowest(candidates, ticket, wanted, found)

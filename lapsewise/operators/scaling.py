@@ -71,18 +71,26 @@ def min_max(value: ColumnOrName, low: float, high: float) -> Column:
     return _rescaled(clip(value, low, high), low, high - low)
 
 
-def log_normalize(rows: DataFrame, columns: Mapping[str, str], offset: float) -> DataFrame:
+def capped_min_max(value: ColumnOrName, moments: Moments) -> Column:
+    """``min_max`` on a scale that ends two deviations above the mean.
+
+    It is among the least active users that differences matter.
+    """
+    cap = moments.mean + LOG_CAP_DEVIATIONS * moments.deviation
+    return min_max(value, moments.low, min(moments.high, cap))
+
+
+def log_normalize(
+    rows: DataFrame, columns: Mapping[str, str], offset: float, weight: str | None = None
+) -> DataFrame:
     """Bring skewed non-negative columns to the range 0 to 1, as ``result name: source column``.
 
-    The scale is that of ``ln(value + offset)``. It ends two deviations above the mean, because it
-    is among the least active users that differences matter. ``rows`` is read twice.
+    This is ``capped_min_max`` of ``ln(value + offset)``. ``rows`` is read more than once, and each
+    counts ``weight`` times if that column is named.
     """
     logs = rows.withColumns({name: F.ln(F.col(raw) + offset) for name, raw in columns.items()})
-    scaled = {}
-    for name, moments in fit_moments(logs, list(columns)).items():
-        cap = moments.mean + LOG_CAP_DEVIATIONS * moments.deviation
-        scaled[name] = min_max(name, moments.low, min(moments.high, cap))
-    return logs.withColumns(scaled)
+    moments = fit_moments(logs, list(columns), weight)
+    return logs.withColumns({name: capped_min_max(name, moments[name]) for name in columns})
 
 
 def fit_categories(

@@ -92,6 +92,17 @@ def histogram(
     )
 
 
+def with_empty_bins(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A ``histogram`` with rows of 0 for the empty bins between a group's first and last."""
+    own = F.col("bin_no")
+    following = F.coalesce(F.lead(own).over(Window.partitionBy(*by).orderBy(own)), own + 1)
+    spread = bins.withColumn("_following", following).withColumn(
+        "_bin", F.explode(F.sequence(own, F.col("_following") - 1))
+    )
+    figures = [F.when(F.col("_bin") == own, F.col(n)).otherwise(0).alias(n) for n in ("row_count", "share")]
+    return spread.select(*by, F.col("_bin").alias("bin_no"), *figures)
+
+
 def ecdf(rows: DataFrame, by: Sequence[str], column: str, count_name: str) -> DataFrame:
     """Per group and distinct value: its count, the count up to it, and that as a share."""
     return value_positions(rows, by, column).select(

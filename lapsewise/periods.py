@@ -59,6 +59,39 @@ class Month:
         return tuple(self + offset for offset in range(last.number - self.number + 1))
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The days from one to another, both included, written ``yyyy-MM-dd..yyyy-MM-dd``."""
+
+    first_day: date
+    last_day: date
+
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise ValueError(f"{self} ends before it begins")
+
+    @classmethod
+    def parse(cls, text: str) -> DateRange | Month:
+        """A range, or a calendar month if the text is one."""
+        if ".." not in text:
+            return Month.parse(text)
+        return cls(*map(date.fromisoformat, text.split("..")))
+
+    def __str__(self) -> str:
+        return f"{self.first_day}..{self.last_day}"
+
+
+Span = DateRange | Month
+
+
+def month_after(span: Span) -> DateRange:
+    """From the day after ``span`` up to the same day of the next month, or to that month's end."""
+    first_day = span.last_day + ONE_DAY
+    following = Month.of(first_day) + 1
+    same_day = following.first_day + (first_day.day - 1) * ONE_DAY
+    return DateRange(first_day, min(same_day - ONE_DAY, following.last_day))
+
+
 @dataclass(frozen=True)
 class Calendar:
     """Consecutive days, Monday-to-Sunday weeks or months that cover a date range.
@@ -115,6 +148,22 @@ FIRST_LOG_CUTOFF = date(2016, 3, 1)
 LISTENING_START = date(2016, 7, 1)
 PAYMENTS_START = date(2016, 1, 1)
 
+
+@dataclass(frozen=True)
+class Study:
+    """The dates that decide who is in the compact feature table and what it knows about them.
+
+    Users listened by ``first_log_cutoff`` and have a plan that expires in ``target``. They stay if
+    they renew into ``grace``, by default the month after. Features use all history, the label's own
+    months included, unless ``feature_cutoff`` gives the last day they may see.
+    """
+
+    target: Span = TARGET_MONTH
+    first_log_cutoff: date = FIRST_LOG_CUTOFF
+    feature_cutoff: date | None = None
+    grace: Span | None = None
+
+
 LISTENING_DAYS = Calendar("day", LISTENING_START, AS_OF)
 LISTENING_WEEKS = Calendar("week", LISTENING_START, AS_OF)
 PAYMENT_MONTHS = Calendar("month", PAYMENTS_START, AS_OF)

@@ -159,14 +159,19 @@ def cohort_listening_trend(
     period: str = "day",
     start: date = LISTENING_START,
     end: date = AS_OF,
+    keep_partial_period: bool = True,
 ) -> DataFrame:
     """Show whether churners fade out before they leave, by each class's mean listening over time.
 
     ``period`` is ``day`` or ``week``. A user who was silent counts as 0. The centred column removes
     the class's usual level, which leaves the trend.
+
+    Weeks are whole, so that their means compare: from the one that holds ``start`` to the one that
+    holds ``end``. Without ``keep_partial_period``, a week that runs past ``end`` is left out.
     """
     inputs = read_tables(spark, data_dir, "user_logs", "members", "churn_labels")
-    return listening.cohort_trend(*inputs, checked_metric(metric), Calendar(period, start, end))
+    calendar = Calendar(period, start, end, keep_partial_period)
+    return listening.cohort_trend(*inputs, checked_metric(metric), calendar)
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

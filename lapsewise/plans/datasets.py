@@ -5,7 +5,6 @@ back to the logs for that.
 """
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.ml import Transformer
@@ -19,24 +18,17 @@ from lapsewise.functions.columns import all_present
 from lapsewise.models.encoding import FeatureSet
 from lapsewise.models.network import NetworkInput, SequenceInput, VectorInput, pooling_stage
 from lapsewise.operators.sampling import balanced_split, split_by_weight
-from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS, TARGET_MONTH, Month
+from lapsewise.periods import LISTENING_DAYS, LISTENING_WEEKS, PAYMENT_MONTHS, Study
 from lapsewise.sources.schemas import METRICS
 from lapsewise.sources.tables import read_table, read_tables
 
 ALL_SOURCES = ("members", "weekly", "monthly")
 
 
-def compact_users(
-    spark: SparkSession,
-    data_dir: str,
-    seed: int,
-    target_month: Month = TARGET_MONTH,
-    feature_cutoff: date | None = None,
-) -> DataFrame:
+def compact_users(spark: SparkSession, data_dir: str, study: Study, seed: int) -> DataFrame:
     """The compact feature table, split 60/20/20."""
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    users = compact_features(*inputs, target_month, feature_cutoff=feature_cutoff)
-    return checkpoint(split_by_weight(users, seed=seed))
+    return checkpoint(split_by_weight(compact_features(*inputs, study), seed=seed))
 
 
 def full_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +58,9 @@ def _network_input(
             steps = sequences.weekly_sequences(read("user_logs"), read("members"))
             return steps, SequenceInput("weekly_steps", LISTENING_WEEKS.length, len(METRICS))
         case "monthly":
-            payments = sequences.normalised_payments(read("payments"), read("members"))
+            steps = sequences.monthly_sequences(read("payments"), read("members"))
             shape = (PAYMENT_MONTHS.length, len(sequences.PAYMENT_CHANNELS))
-            return sequences.monthly_sequences(payments), SequenceInput("monthly_steps", *shape)
+            return steps, SequenceInput("monthly_steps", *shape)
     raise ValueError(f"a source is members, daily, weekly or monthly, not {source!r}")
 
 

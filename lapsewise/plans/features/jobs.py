@@ -9,7 +9,7 @@ from lapsewise.features import listening, members, payments, tables, transaction
 from lapsewise.functions.payments import is_complete
 from lapsewise.models.encoding import FEATURES, FULL_SET
 from lapsewise.operators.sampling import DEFAULT_SEED, TRAIN, in_split, split_by_weight, split_exact
-from lapsewise.periods import AS_OF, FIRST_LOG_CUTOFF, TARGET_MONTH, Month
+from lapsewise.periods import AS_OF, FIRST_LOG_CUTOFF, TARGET_MONTH, Month, Span, Study
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import read_table, read_tables
 
@@ -18,10 +18,11 @@ def churn_feature_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    target_month: Month = TARGET_MONTH,
+    target_month: Span = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
     feature_cutoff: date | None = None,
     seed: int = DEFAULT_SEED,
+    grace_month: Span | None = None,
 ) -> DataFrame:
     """From raw tables to training tables: a label, 60 features and a 60/20/20 split per user.
 
@@ -30,7 +31,8 @@ def churn_feature_table(
     payments and members that were set aside as incomplete.
     """
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    features = tables.compact_features(*inputs, target_month, first_log_cutoff, feature_cutoff)
+    study = Study(target_month, first_log_cutoff, feature_cutoff, grace_month)
+    features = tables.compact_features(*inputs, study)
     member_rows, payment_rows, _ = inputs
     output = Output(spark, output_dir, "churn_feature_table")
     table, bad_payments, bad_members = concurrently(
@@ -60,7 +62,8 @@ def member_features(
 def log_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export how long, how much and how evenly each user has listened, in 23 columns.
 
-    Every log with a real date counts as it is. A statistic without enough values is 0.
+    Every log with a real date counts as it is. A statistic without enough values is 0, and a
+    sum that overflows is null; ``extreme_counter_totals`` names such users.
     """
     features = listening.log_features(read_table(spark, data_dir, "user_logs"))
     return Output(spark, output_dir, "log_features").csv(features, "log_features")

@@ -38,6 +38,14 @@ def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.quality_counts(read_named_tables(spark, data_dir, *CORE_TABLES))
 
 
+def extreme_counter_totals(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """Name every user whose sum of a counter overflows, and those who come closest.
+
+    Other jobs give such a sum as null. Of the sums that fit, the ``count`` largest are listed.
+    """
+    return listening.counter_extremes(read_table(spark, data_dir, "user_logs"), count)
+
+
 def key_coverage_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +75,19 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.category_frequencies(*inputs)
 
 
+def date_histograms(
+    spark: SparkSession, data_dir: str, registration_bin_days: int = 1, expiry_bin_days: int = 5
+) -> DataFrame:
+    """Show when users signed up and when plans expire, on a time axis without gaps.
+
+    Every real date counts, however far off, so that mistyped years stand out as lone bins.
+    """
+    members, plans = read_tables(spark, data_dir, "members", "payments")
+    return overview.date_histogram(
+        members, "registration_init_time", "registration", registration_bin_days
+    ).union(overview.date_histogram(plans, "membership_expire_date", "expiry", expiry_bin_days))
+
+
 def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show trends and seasons: the volume of each kind of event by day, weekday and month.
 

@@ -1,19 +1,34 @@
 """Jobs that apply a model, trained here or elsewhere, to every user."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewise.features.listening import recent_history
 from lapsewise.features.sequences import weekly_sequences
-from lapsewise.features.tables import compact_features
+from lapsewise.features.tables import COMPACT_FEATURES, compact_features
 from lapsewise.models import recurrent
-from lapsewise.models.linear import load_linear_model
+from lapsewise.models.linear import MAX_TERMS, load_linear_model
 from lapsewise.models.training import predict
-from lapsewise.periods import FIRST_LOG_CUTOFF, LISTENING_WEEKS, TARGET_MONTH, Month
+from lapsewise.operators.reshape import select_positions
+from lapsewise.periods import FIRST_LOG_CUTOFF, LISTENING_WEEKS, TARGET_MONTH, Span, Study
+from lapsewise.plans.training.jobs import train_churn_model
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.schemas import METRICS
-from lapsewise.sources.tables import read_release, read_tables
+from lapsewise.sources.tables import (
+    LOG_RELEASES,
+    PAYMENT_RELEASES,
+    read_release,
+    read_releases,
+    read_table,
+    read_tables,
+)
+
+# The second releases end with the month after the target month.
+COMING_MONTH = TARGET_MONTH + 2
 
 
 def batch_score_users(
@@ -21,8 +36,10 @@ def batch_score_users(
     data_dir: str,
     output_dir: str | None = None,
     weights_table: str = "linear_weights",
-    target_month: Month = TARGET_MONTH,
+    target_month: Span = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
+    feature_cutoff: date | None = None,
+    max_weights: int = MAX_TERMS,
 ) -> DataFrame:
     """Score a month's expiring users with a linear model that comes as a table of weights.
 
@@ -31,31 +48,96 @@ def batch_score_users(
     """
     output = Output(spark, output_dir, "batch_score_users")
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    users = compact_features(*inputs, target_month, first_log_cutoff)
+    users = compact_features(*inputs, Study(target_month, first_log_cutoff, feature_cutoff))
     weights = read_release(spark, data_dir, weights_table, like="linear_weights")
-    model = load_linear_model(weights, users.columns)
+    model = load_linear_model(weights, users.columns, max_weights)
     predictions = output.table(model.score(users), "predictions")
     output.report(unmatched_weights=model.unmatched)
     return predictions
 
 
-def score_with_saved_model(
+def score_expiring_users(
     spark: SparkSession,
     data_dir: str,
     model_dir: str,
     output_dir: str | None = None,
-    target_month: Month = TARGET_MONTH,
+    target_month: Span = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
     feature_cutoff: date | None = None,
+    payment_releases: Sequence[str] = ("payments",),
+    log_releases: Sequence[str] = ("user_logs",),
 ) -> DataFrame:
     """Score a month's expiring users with a production model that was saved earlier.
 
-    A model that was trained with a ``feature_cutoff`` needs the matching one for this month.
+    Nothing is fitted and no label is needed. A model that was trained with a ``feature_cutoff``
+    needs the matching one for this month. Three features come along, to help judge a score.
+    """
+    users = compact_features(
+        read_table(spark, data_dir, "members"),
+        read_releases(spark, data_dir, payment_releases, like="payments"),
+        read_releases(spark, data_dir, log_releases, like="user_logs"),
+        Study(target_month, first_log_cutoff, feature_cutoff),
+    )
+    scored = predict(PipelineModel.load(model_dir), users.drop("is_churn")).select(
+        F.lit(target_month.first_day).alias("target_month"),
+        "msno",
+        F.col("registration_length").cast("long"),
+        "feature_discount_mean",
+        "sum_num_unq",
+        "probability",
+        "prediction",
+    )
+    return Output(spark, output_dir, "score_expiring_users").table(scored, "predictions")
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    target_month: Span = TARGET_MONTH,
+    coming_month: Span = COMING_MONTH,
+    first_log_cutoff: date = FIRST_LOG_CUTOFF,
+) -> DataFrame:
+    """Carry a saved model forward: score its own month's users and those of the coming month.
+
+    The coming month also sees the later releases of payments and logs. Without ``model_dir``, a
+    model is trained for the target month and saved first.
     """
-    inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    users = compact_features(*inputs, target_month, first_log_cutoff, feature_cutoff)
-    scored = predict(PipelineModel.load(model_dir), users)
     output = Output(spark, output_dir, "score_with_saved_model")
+    cutoff = {"first_log_cutoff": first_log_cutoff}
+    if model_dir is None:
+        training_dir = output.path("training")
+        train_churn_model(spark, data_dir, training_dir, target_month=target_month, **cutoff)
+        model_dir = f"{training_dir}/model"
+
+    def score(month: Span, **releases: Sequence[str]) -> DataFrame:
+        folder = output.path(str(month))
+        return score_expiring_users(spark, data_dir, model_dir, folder, month, **cutoff, **releases)
+
+    later = score(coming_month, payment_releases=PAYMENT_RELEASES, log_releases=LOG_RELEASES)
+    return score(target_month).union(later)
+
+
+def score_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    table: str = "features",
+    positions: Sequence[int] | None = None,
+) -> DataFrame:
+    """Score a stored table of features, such as ``churn_feature_table`` writes, with a saved model.
+
+    Features are found by name, or at zero-based ``positions``, which list them in the order of
+    ``churn_feature_table``. A table that lacks one is refused.
+    """
+    users = spark.read.parquet(f"{data_dir}/{table}")
+    if positions is not None:
+        chosen = dict(zip(COMPACT_FEATURES, positions))
+        users = select_positions(users, {"msno": users.columns.index("msno"), **chosen})
+    scored = predict(PipelineModel.load(model_dir), users)
+    output = Output(spark, output_dir, "score_feature_table")
     return output.table(scored.select("msno", "probability", "prediction"), "predictions")
 
 
@@ -70,3 +152,21 @@ def score_sequences(
     network = recurrent.load_lstm(weights, channels=len(METRICS))
     sequences = weekly_sequences(*read_tables(spark, data_dir, "user_logs", "members"))
     return recurrent.score_sequences(sequences, network, LISTENING_WEEKS.length, len(METRICS))
+
+
+def classify_histories(
+    spark: SparkSession,
+    data_dir: str,
+    weights_table: str,
+    length: int = recurrent.HISTORY_LENGTH,
+    songs_per_token: int = recurrent.TOKEN_WIDTH,
+) -> DataFrame:
+    """Sort users into classes by their last active days, with a network trained outside Spark.
+
+    ``weights_table`` holds an ``embedding``, the three matrices of an LSTM layer, and an
+    ``output_kernel`` with one column per class.
+    """
+    weights = read_release(spark, data_dir, weights_table, like="network_weights")
+    histories = recent_history(read_table(spark, data_dir, "user_logs"), "num_unq", length)
+    network = recurrent.load_token_classifier(weights)
+    return recurrent.classify_histories(histories, network, length, songs_per_token)

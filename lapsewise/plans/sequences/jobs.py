@@ -1,5 +1,6 @@
 """Jobs that turn logs and payments into fixed-length sequences per user."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,14 @@ from lapsewise.sources.outputs import Output
 from lapsewise.sources.schemas import checked_metric
 from lapsewise.sources.tables import read_table, read_tables
 
+logger = logging.getLogger(__name__)
+
+
+def _weeks(start: date, end: date, keep_partial_week: bool) -> Calendar:
+    calendar = Calendar("week", start, end, keep_partial_week)
+    logger.info("whole weeks cover %s to %s", calendar.origin, calendar.last_day)
+    return calendar
+
 
 def daily_sequences(
     spark: SparkSession,
@@ -44,18 +53,18 @@ def weekly_sequences(
 ) -> DataFrame:
     """Store each member's listening week by week, scaled from 0 to 1 for a sequence model.
 
-    A step holds the week's seven log-normalised sums, and a silent week zeros. A last week that
-    runs past ``end`` is left out unless ``keep_partial_week`` is set.
+    A step holds the week's seven log-normalised sums, and a silent week zeros. Weeks are
+    whole, from the one that holds ``start``. A last week that runs past ``end`` would show a model
+    the future, so it is left out unless ``keep_partial_week`` is set.
     """
     inputs = read_tables(spark, data_dir, "user_logs", "members")
-    steps = sequences.weekly_sequences(*inputs, Calendar("week", start, end, keep_partial_week))
+    steps = sequences.weekly_sequences(*inputs, _weeks(start, end, keep_partial_week))
     return Output(spark, output_dir, "weekly_sequences").table(steps, "weekly_sequences")
 
 
 def monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the months behind ``monthly_sequences`` as plain rows, one per member and month paid."""
-    payments = sequences.normalised_payments(*read_tables(spark, data_dir, "payments", "members"))
-    return sequences.monthly_payments(payments)
+    return sequences.monthly_payments(*read_tables(spark, data_dir, "payments", "members"))
 
 
 def monthly_sequences(
@@ -64,20 +73,24 @@ def monthly_sequences(
     output_dir: str | None = None,
     start: date = PAYMENTS_START,
     end: date = AS_OF,
+    keep_partial_month: bool = True,
 ) -> DataFrame:
     """Store each member's payments month by month, scaled from 0 to 1 for a sequence model.
 
     A step tells whether any payment auto-renewed or cancelled, and the mean log-normalised plan
     length and amount. The normalised payments behind the sequences are exported too.
+
+    The first step is the whole month of ``start``. If ``end`` falls within a month, the last step
+    holds that month's payments up to ``end``, or is left out without ``keep_partial_month``.
     """
-    payments = sequences.normalised_payments(*read_tables(spark, data_dir, "payments", "members"))
-    steps = sequences.monthly_sequences(payments, Calendar("month", start, end))
+    inputs = read_tables(spark, data_dir, "payments", "members")
+    calendar = Calendar("month", start, end, keep_partial_month)
     output = Output(spark, output_dir, "monthly_sequences")
     stored, _ = concurrently(
         spark,
         [
-            lambda: output.table(steps, "monthly_sequences"),
-            lambda: output.csv(payments, "normalised_payments"),
+            lambda: output.table(sequences.monthly_sequences(*inputs, calendar), "monthly_sequences"),
+            lambda: output.csv(sequences.normalised_payments(*inputs), "normalised_payments"),
         ],
     )
     return stored
@@ -113,13 +126,15 @@ def user_week_matrix(
     metric: str = "num_unq",
     start: date = LISTENING_START,
     end: date = AS_OF,
+    keep_partial_week: bool = False,
 ) -> DataFrame:
     """Give the cells of a listening heat map: a row per member and a column per week.
 
-    Values are one metric of ``weekly_sequences``. The label is null for unlabelled members.
+    Weeks and values are those of one metric of ``weekly_sequences``. The label is null for
+    unlabelled members.
     """
     logs, members, labels = read_tables(spark, data_dir, "user_logs", "members", "churn_labels")
-    calendar = Calendar("week", start, end)
+    calendar = _weeks(start, end, keep_partial_week)
     steps = sequences.weekly_sequences(logs, members, calendar, [checked_metric(metric)])
     weeks = [f"week_{number:02d}" for number in range(1, calendar.length + 1)]
     matrix = sequence_columns(steps, 0, weeks).join(labels, "msno", "left")

@@ -24,7 +24,7 @@ from lapsewise.models.network import Network
 from lapsewise.models.training import Learner, predict, training_set
 from lapsewise.operators.metrics import binary_metrics, roc_auc
 from lapsewise.operators.sampling import DEFAULT_SEED, TRAIN, balanced_split, in_split, oversample
-from lapsewise.periods import TARGET_MONTH, Month
+from lapsewise.periods import FIRST_LOG_CUTOFF, TARGET_MONTH, Span, Study
 from lapsewise.plans import datasets
 from lapsewise.sources.outputs import Output
 from lapsewise.sources.tables import read_tables
@@ -60,8 +60,10 @@ def train_churn_model(
     c: float = 1.0,
     tol: float = 1e-4,
     seed: int = DEFAULT_SEED,
-    target_month: Month = TARGET_MONTH,
+    target_month: Span = TARGET_MONTH,
+    first_log_cutoff: date = FIRST_LOG_CUTOFF,
     feature_cutoff: date | None = None,
+    grace_month: Span | None = None,
 ) -> DataFrame:
     """Train the production model: logistic regression on the users of ``churn_feature_table``.
 
@@ -69,7 +71,8 @@ def train_churn_model(
     each user appears in the training set. A smaller ``c`` gives a stronger penalty.
     """
     output = Output(spark, output_dir, "train_churn_model")
-    users = datasets.compact_users(spark, data_dir, seed, target_month, feature_cutoff)
+    study = Study(target_month, first_log_cutoff, feature_cutoff, grace_month)
+    users = datasets.compact_users(spark, data_dir, study, seed)
     held_out = users.where(F.col("split") != TRAIN).withColumn(COPIES, F.lit(0))
     users = checkpoint(oversample(in_split(users, TRAIN), seed=seed).unionByName(held_out))
     return _train(output, users, COMPACT_SET, Logistic(c=c, tol=tol))

@@ -24,7 +24,7 @@ from lapsewise.models.logistic import Logistic
 from lapsewise.models.training import TrainingSet, held_out_set, oversampled_training_set, predict
 from lapsewise.models.tuning import Fold, LogisticSearch, best_position, run_trials
 from lapsewise.operators.sampling import DEFAULT_SEED, TRAIN, VAL, in_split, split_by_weight
-from lapsewise.periods import FIRST_LOG_CUTOFF, TARGET_MONTH, Month
+from lapsewise.periods import FIRST_LOG_CUTOFF, TARGET_MONTH, Span, Study
 from lapsewise.sources.outputs import Output, write_table
 from lapsewise.sources.tables import read_tables
 from lapsewise.sources.versions import Versions
@@ -35,9 +35,7 @@ class RunSettings:
     """Everything that decides a run's results."""
 
     data_dir: str
-    target_month: Month
-    first_log_cutoff: date
-    feature_cutoff: date | None
+    study: Study
     trials: int
     seed: int
 
@@ -71,11 +69,9 @@ class RetrainingRun:
         """Write the train, val and test tables."""
         settings = self._settings
         inputs = read_tables(self._spark, settings.data_dir, "members", "payments", "user_logs")
-        features = compact_features(
-            *inputs, settings.target_month, settings.first_log_cutoff, settings.feature_cutoff
-        )
+        features = compact_features(*inputs, settings.study)
         if write_table(split_by_weight(features, seed=settings.seed), path, ["split"]).isEmpty():
-            raise ValueError(f"no established user's plan expires in {settings.target_month}")
+            raise ValueError(f"no established user's plan expires in {settings.study.target}")
         return settings.as_text()
 
     def tune(self, _path: str) -> dict[str, Any]:
@@ -128,18 +124,20 @@ def retrain_and_publish(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    target_month: Month = TARGET_MONTH,
+    target_month: Span = TARGET_MONTH,
     first_log_cutoff: date = FIRST_LOG_CUTOFF,
     feature_cutoff: date | None = None,
     trials: int = 2,
     seed: int = DEFAULT_SEED,
+    grace_month: Span | None = None,
 ) -> DataFrame:
     """Build features, tune, train, publish a model version and score with it; safe to restart.
 
     The run id defaults to the target month. The report gives the seconds that each stage took.
     """
     output = Output(spark, output_dir, "retrain_and_publish")
-    settings = RunSettings(data_dir, target_month, first_log_cutoff, feature_cutoff, trials, seed)
+    study = Study(target_month, first_log_cutoff, feature_cutoff, grace_month)
+    settings = RunSettings(data_dir, study, trials, seed)
     run = RetrainingRun(spark, output, run_id or str(target_month), settings)
     predictions = run.finish()
     stages = reversed(list(run.stages.newest_first()))

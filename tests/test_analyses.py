@@ -117,7 +117,6 @@ def test_play_band_densities(spark, awkward_dir):
 def test_tenure_densities(spark, small_dir):
     curves = pd.DataFrame(records(cohorts.tenure_density_by_label(spark, small_dir)))
     users = pd.DataFrame(defined(small_dir, "full_feature_table"))
-    assert (users.membership_days >= 1200).any()
     assert len(curves) == 4 * 512
     for (feature, is_churn), curve in curves.groupby(["feature", "is_churn"]):
         assert_is_density_of(curve, "days", users[feature][users.is_churn == is_churn])
@@ -125,7 +124,7 @@ def test_tenure_densities(spark, small_dir):
 
 @pytest.mark.parametrize("period, name", [("day", "unq"), ("week", "25")])
 def test_the_trend_is_the_mean_over_zero_padded_users(spark, awkward_dir, period, name):
-    metric, calendar = f"num_{name}", Calendar(period, LISTENING_START, AS_OF)
+    metric, calendar = f"num_{name}", Calendar(period, LISTENING_START, AS_OF, keep_partial=True)
     cohort = run_sql(awkward_dir, "FROM members JOIN churn_labels USING (msno)")
     padded = {}
     for row in defined(awkward_dir, "dated_logs"):

@@ -5,16 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.analysis import listening as trends
 from lapsewise.features import labels, listening, payments, sequences, tables, transactions
+from lapsewise.operators import sampling
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.tallies import expand_copies
-from lapsewise.periods import TARGET_MONTH
+from lapsewise.periods import LISTENING_DAYS, TARGET_MONTH
 from lapsewise.plans.extracts.jobs import logs_in_range
 from lapsewise.plans.labels.jobs import BACKFILL_MONTHS
+from lapsewise.sources.deliveries import read_folder_lines
+from lapsewise.sources.feeds import LABEL_FEED
 from lapsewise.sources.schemas import PAYMENTS
-from lapsewise.sources.tables import read_table, read_tables
-from tests.helpers import physical_plan, settings
+from lapsewise.sources.tables import read_payment_releases, read_table, read_tables
+from tests.helpers import checkpointed_plans, physical_plan, settings
 
 UNSCALABLE = r"Python|Arrow|Cartesian|NestedLoop|SinglePartition|Broadcast"
 
@@ -24,6 +28,11 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_columns(plan: str) -> list[str]:
+    """The columns that each shuffle of a plan carries."""
+    return re.findall(r"\(\d+\) Exchange\nInput .*?: (.*)", plan)
+
+
 @pytest.fixture
 def skewed(spark):
     """Half of the rows are one and the same row."""
@@ -94,3 +103,50 @@ def test_a_hot_users_history_is_not_merged_back_into_one_task(spark, skewed):
 def test_a_mass_of_copies_is_expanded_by_many_tasks(spark):
     one_row = spark.range(1).selectExpr("id", "200000L AS copies")
     assert largest_task_share(expand_copies(one_row, chunk=1000)) < 0.2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_weekly_sequences_need_no_shuffle_once_scales_are_known(spark, small_dir, monkeypatch, capsys):
+    plans = checkpointed_plans(sequences, monkeypatch, capsys)
+    steps = sequences.weekly_sequences(*read_tables(spark, small_dir, "user_logs", "members"))
+    assert [len(shuffled_columns(plan)) for plan in plans] == [3]
+    assert shuffled_columns(physical_plan(steps, capsys)) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_monthly_payments_read_six_columns_and_tally_them(spark, small_dir, monkeypatch, capsys):
+    plans = checkpointed_plans(sequences, monkeypatch, capsys)
+    sequences.monthly_payments(*read_tables(spark, small_dir, "payments", "members"))
+    (columns,) = re.findall(r"ReadSchema: .*is_cancel.*", plans[0])
+    assert len(columns.split(",")) == 6 and "partial_count" in plans[0]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_listening_trend_reads_the_logs_once(spark, small_dir, monkeypatch, capsys):
+    plans = checkpointed_plans(trends, monkeypatch, capsys)
+    inputs = read_tables(spark, small_dir, "user_logs", "members", "churn_labels")
+    plans.append(physical_plan(trends.cohort_trend(*inputs, "num_unq", LISTENING_DAYS), capsys))
+    assert len(re.findall(r"ReadSchema: .*num_unq", "".join(plans))) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sample_shuffles_few_whole_rows(spark, small_dir, monkeypatch):
+    logs, tallied, tally = read_table(spark, small_dir, "user_logs"), [], sampling.tally
+
+    def record(rows, *columns):
+        if len(columns) == len(logs.columns):
+            tallied.append(rows.count())
+        return tally(rows, *columns)
+
+    monkeypatch.setattr(sampling, "tally", record)
+    sampling.sample_rows(logs, 0.05)
+    assert 0.05 < sum(tallied) / logs.count() < 0.07
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_numbering_shuffles_neither_sorted_payments_nor_raw_text(spark, small_dir, tmp_path, capsys):
+    history = payments.payment_history(read_payment_releases(spark, small_dir))
+    assert "is_cancel" not in str(shuffled_columns(physical_plan(history, capsys)))
+    (tmp_path / "labels.csv").write_text("a,1\n")
+    lines = read_folder_lines(spark, str(tmp_path), LABEL_FEED)
+    assert "raw_line" not in str(shuffled_columns(physical_plan(lines, capsys)))

@@ -15,7 +15,7 @@ from lapsewise.models.training import predict
 from lapsewise.periods import Month
 from lapsewise.plans import datasets
 from lapsewise.plans.features.jobs import churn_feature_table
-from lapsewise.plans.scoring.jobs import score_with_saved_model
+from lapsewise.plans.scoring.jobs import score_expiring_users
 from lapsewise.plans.training import jobs
 from tests.awkward import awkward_tables
 from tests.helpers import (
@@ -77,7 +77,7 @@ def test_the_production_model(spark, large_dir, out, report):
     assert {row["copies"] for row in held_out} == {0}
     assert np.average(train.probability, weights=train.copies) == pytest.approx(0.25, abs=0.01)
 
-    rescored = score_with_saved_model(spark, large_dir, str(out / "model"))
+    rescored = score_expiring_users(spark, large_dir, str(out / "model"))
     assert by_user(rescored, "probability") == pytest.approx(probabilities(rows))
 
 
@@ -85,10 +85,10 @@ def test_a_model_trained_on_one_months_past_forecasts_the_next(spark, large_dir,
     january = {"target_month": Month(2017, 1), "feature_cutoff": date(2016, 12, 31)}
     february = {"target_month": Month(2017, 2), "feature_cutoff": date(2017, 1, 31)}
     trained = records(jobs.train_churn_model(spark, large_dir, str(out), **january))
-    rescored = score_with_saved_model(spark, large_dir, str(out / "model"), **january)
+    rescored = score_expiring_users(spark, large_dir, str(out / "model"), **january)
     assert by_user(rescored, "probability") == pytest.approx(probabilities(trained))
 
-    forecast = score_with_saved_model(spark, large_dir, str(out / "model"), **february)
+    forecast = score_expiring_users(spark, large_dir, str(out / "model"), **february)
     outcomes = churn_feature_table(spark, large_dir, **february).select("msno", "is_churn")
     assert exact_auc(records(forecast.join(outcomes, "msno"))) >= 0.58
 
