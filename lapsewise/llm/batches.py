@@ -90,6 +90,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's own allocator holds on to freed memory, which NumPy then cannot reuse.
+        pa.set_memory_pool(pa.system_memory_pool())
         for result in work(batches):
             yield pa.RecordBatch.from_pydict(dict(result), arrow_schema)
 

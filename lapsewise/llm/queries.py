@@ -3,16 +3,12 @@
 Large outputs such as ids and cleaned texts are reduced to counts and digests.
 """
 
-import zlib
 from collections.abc import Sequence
 from itertools import cycle, islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm.batches import Columns, map_chunks
 from lapsewise.llm.byte_bpe import ByteBpe, encode_documents
 from lapsewise.llm.corpus import read_documents, read_quality_labels
 from lapsewise.llm.exact_dedup import DigestIndex, find_exact_duplicates
@@ -82,18 +78,6 @@ def byte_bpe_round_trip(
     )
 
 
-def _with_checksums(stored: pa.RecordBatch) -> Columns:
-    ids = stored["token_ids"]
-    counts = ids.value_lengths().to_numpy()
-    arrays = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(counts)[:-1])
-    return {
-        "doc_id": stored["doc_id"],
-        "start": stored["start"],
-        "n_tokens": counts,
-        "ids_crc32": list(map(zlib.crc32, arrays)),
-    }
-
-
 def token_store_contents(
     spark: SparkSession,
     data_dir: str,
@@ -104,8 +88,12 @@ def token_store_contents(
     folder = Output(spark, output_dir, "token_store").folder
     tokenizer = tokenizer_file(WORD_BPE, tokenizer_dir)
     write_token_store(read_documents(spark, data_dir), folder, tokenizer, END_ID)
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_chunks(read_token_store(spark, folder), _with_checksums, schema, by="token_ids")
+    return read_token_store(spark, folder, packed=True).select(
+        "doc_id",
+        "start",
+        F.floor(F.length("token_ids") / 4).alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

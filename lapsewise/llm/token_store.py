@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, shuffle_partitions
-from lapsewise.llm.batches import Columns, chunks_of, list_array, map_batches, map_chunks, offsets_of
+from lapsewise.llm.batches import Columns, chunks_of, map_batches, map_chunks, offsets_of
 from lapsewise.llm.corpus import keyed
 from lapsewise.llm.tokenizing import ENCODING_CHUNK_SIZE, TextEncoder
 from lapsewise.operators.ranking import running_totals
@@ -198,7 +198,7 @@ def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _read_frames(
-    folder: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]
+    folder: str, dictionary: bytes, id_type: str, packed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     decompressor = zstandard.ZstdDecompressor(_as_dictionary(dictionary))
     file_system, path = _open_folder(folder)
@@ -207,16 +207,19 @@ def _read_frames(
         with file_system.open_input_file(f"{path}/{run['shard'][0]}") as shard:
             frames = shard.read_at(bounds[-1], run["offset"][0].as_py())
         arrays = [
-            np.frombuffer(decompressor.decompress(frames[start:end]), id_type)
+            np.frombuffer(decompressor.decompress(frames[start:end]), id_type).astype("<i4")
             for start, end in pairwise(bounds)
         ]
-        ids = list_array(np.concatenate(arrays).astype(np.int32), offsets_of(list(map(len, arrays))))
+        ids = [array.tobytes() for array in arrays] if packed else arrays
         yield {"doc_id": run["doc_id"], "start": run["start"], "token_ids": ids}
 
 
-def read_token_store(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, where: Column | None = None, packed: bool = False
+) -> DataFrame:
     """Per stored document: ``doc_id``, the number of ids before it as ``start``, and ``token_ids``.
 
+    The ids are an array or, if ``packed``, bytes that hold them as little-endian 32-bit integers.
     ``where`` is a condition on ``doc_id``, ``start`` or ``n_tokens``. It is answered from the
     index, and only the chosen frames are read. A store with another's dictionary is refused.
     """
@@ -225,10 +228,10 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     if sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"the dictionary in {folder} is not the one its shards were written with")
     index = spark.read.parquet(f"{folder}/index").where(F.lit(True) if where is None else where)
-    # The index is tiny beside the frames, so its own size says nothing about the tasks needed.
     shards = full_path(spark, f"{folder}/shards")
+    # The index is tiny beside the frames, so its own size says nothing about the tasks needed.
     return map_batches(
         index.repartitionByRange(shuffle_partitions(spark), "start").sortWithinPartitions("start"),
-        partial(_read_frames, shards, dictionary, manifest["id_type"]),
-        "doc_id long, start long, token_ids array<int>",
+        partial(_read_frames, shards, dictionary, manifest["id_type"], packed),
+        f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}",
     )
