@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter by quality, deduplicate, mix the sources and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables, and works
 on everything its predecessor kept. All but the last return documents with their columns unchanged,
 whatever those are called. A null text counts as empty and a null source is a source of its own.
 Rows with a null or repeated id are documents like any other, and an empty table stays empty.
@@ -21,7 +21,7 @@ from lapsewise.sources.outputs import Output
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resampling towards the well-labelled ones draws; all, if none is labelled."""
+    """Keep what resampling towards the documents labelled good draws; without labels, all."""
     return keep_quality_documents(docs, read_quality_labels(spark, sf_dir))
 
 
