@@ -73,7 +73,7 @@ class ByteBpe:
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
     def _spell(self, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All bytes, the offsets of the tokens in them, and the offsets of the rows in the tokens."""
+        """All bytes, the offsets of the tokens in them, and those of the rows in the tokens."""
         try:
             tokens = self._token_bytes.take(ids.flatten())
         except pa.ArrowIndexError as error:
@@ -112,7 +112,7 @@ def encode_documents(
 
     ``offsets`` adds ``token_starts`` and ``token_ends`` in code points. ``round_trip`` decodes the
     ids again and adds the bytes as ``decoded``, and as ``lossless`` whether they are the text's.
-    A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
+    A null or empty text has no ids. Repeated rows and rows without an id are encoded as usual.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
     schema = "doc_id long, token_ids array<int>"

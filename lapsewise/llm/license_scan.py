@@ -25,6 +25,9 @@ from lapsewise.llm.words import Words, split_words
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _HITS = "array<struct<term: int, position: long>>"
+_POSTINGS = (
+    "notice int, label string, required int, term int, place int, weight double, is_key boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -115,8 +118,7 @@ def _postings(
                 raise ValueError(f"the notice of {notice.label} lacks its key phrase {phrase!r}")
             entries.append((lexicon.phrase_terms[phrase], starts[0], 0.0, True))
         postings += [(number, notice.label, len(notice.key_phrases), *entry) for entry in entries]
-    schema = "notice int, label string, required int, term int, place int, weight double, is_key boolean"
-    return local_frame(spark, schema, postings), sorted(rare_terms)
+    return local_frame(spark, _POSTINGS, postings), sorted(rare_terms)
 
 
 def _hits(rows: DataFrame, lexicon: _Lexicon, rare_terms: Sequence[int]) -> DataFrame:
@@ -174,9 +176,9 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
     """Per input row: ``doc_id``, ``n_words``, and the ``mentions`` and ``notices`` in its text.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
-    A mention has a ``label`` and the ``position`` of its first word from 0. A notice has a ``label``
-    and its best ``score`` between 0 and 1. A null or empty text has neither. Repeated rows and rows
-    without an id are scanned, and counted in the frequencies, like any other.
+    A mention has a ``label`` and the ``position`` of its first word from 0. A notice has a
+    ``label`` and its best ``score`` between 0 and 1. A null or empty text has neither. Repeated
+    rows and rows without an id are scanned, and counted in the frequencies, like any other.
     """
     rows, lexicon = keyed(docs), _Lexicon(rules)
     rarity = _inverse_frequencies(rows, lexicon)

@@ -92,8 +92,8 @@ class _Dual:
             "source_no int, name string, source_size long, target double, level double",
             zip(range(len(levels)), self._sources, self._sizes, self._targets, levels),
         )
-        covariates = F.col("covariates")
-        tilt = sum((slope * covariates[n] for n, slope in enumerate(slopes.tolist())), F.col("level"))
+        terms = [slope * F.col("covariates")[n] for n, slope in enumerate(slopes.tolist())]
+        tilt = sum(terms, F.col("level"))
         rate = F.when(F.col("target") > 0, F.least(F.exp(tilt), F.lit(self._mix.max_copies)))
         return self._sized.join(
             F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name"))

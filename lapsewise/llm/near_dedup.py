@@ -2,8 +2,8 @@
 
 Documents with the same words are reduced to their first. Documents that share a sketch are
 candidates, and all those whose sketches have the same first holder form one *cell*, so a text
-travels once per cell and not once per pair. Tasks align texts in *blocks* of bounded size and report
-only the links that merge classes; pairs are never listed.
+travels once per cell and not once per pair. Tasks align texts in *blocks* of bounded size and
+report only the links that merge classes; pairs are never listed.
 
 A cell too large for a block takes two steps. Random overlapping blocks first join the bulk of a
 large family of copies in linear time. Then everything that could still be linked is compared: each
@@ -167,8 +167,10 @@ def _remaining_tiles(crowd: DataFrame, block_words: int) -> DataFrame:
     return placed.select("key", "root", meetings.alias("meetings"))
 
 
-def _roots(rows: DataFrame, originals: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:
-    """The ``root`` of the class of each original ``node`` that is not itself the first of a class."""
+def _roots(
+    rows: DataFrame, originals: DataFrame, method: OrderMinHash, block_words: int
+) -> DataFrame:
+    """The first of its class, as ``root``, for each original ``node`` that is not that first."""
     members = checkpoint(_cell_members(originals, block_words))
     words = checkpoint(_packed_words(rows, members))
     roots = connected_components(_links(_overlapping_blocks(members), words, method))
@@ -184,11 +186,14 @@ def _roots(rows: DataFrame, originals: DataFrame, method: OrderMinHash, block_wo
     return mergers.unionByName(moved.select("node", "root"))
 
 
-def _classes(rows: DataFrame, method: OrderMinHash, block_words: int) -> tuple[DataFrame, DataFrame]:
+def _classes(
+    rows: DataFrame, method: OrderMinHash, block_words: int
+) -> tuple[DataFrame, DataFrame]:
     """Each document's ``key``, ``doc_id`` and ``original``; and the roots of the originals."""
     sketched = checkpoint(_sketched(rows, method))
     worded = sketched.select("key", "doc_id", "wording")
-    copies = checkpoint(_with_group(worded, "wording", F.min("key").alias("original")).drop("wording"))
+    original = F.min("key").alias("original")
+    copies = checkpoint(_with_group(worded, "wording", original).drop("wording"))
     firsts = copies.where(F.col("key") == F.col("original"))
     originals = checkpoint(sketched.join(firsts, "key", "left_semi").drop("doc_id", "wording"))
     return copies, _roots(rows, originals, method, block_words)

@@ -14,7 +14,7 @@ _LOOK_AHEAD = np.arange(64)
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Hash each shingle with the number of its earlier occurrences, which makes them all distinct."""
+    """Hash each shingle with the number of its earlier occurrences, which makes all distinct."""
     order = np.argsort(shingles, kind="stable")
     ordered, places = shingles[order], np.arange(len(shingles))
     is_new = np.append(True, ordered[1:] != ordered[:-1])
@@ -45,7 +45,8 @@ def within_edits(left: np.ndarray, right: np.ndarray, most: int) -> bool:
         sliding = np.flatnonzero(left[rows] == right[rows + band])
         while len(sliding):
             ahead = rows[sliding, None] + _LOOK_AHEAD
-            same = left.take(ahead, mode="clip") == right.take(ahead + band[sliding, None], mode="clip")
+            across = ahead + band[sliding, None]
+            same = left.take(ahead, mode="clip") == right.take(across, mode="clip")
             whole = same.all(axis=1)
             rows[sliding] += same.argmin(axis=1) + whole * len(_LOOK_AHEAD)
             sliding = sliding[whole]

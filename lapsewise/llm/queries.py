@@ -116,7 +116,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one that stays."""
-    return find_near_duplicates(read_documents(spark, data_dir))
+    return find_near_duplicates(read_documents(spark, data_dir)).drop("class_size")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,10 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """For each document, the one that stays among those with its text. The index is new by default."""
+    """For each document, the one that stays among those with its text.
+
+    Texts are checked against the index in ``index_dir`` and added to it. By default it is new.
+    """
     index = DigestIndex(spark, Output(spark, index_dir, "digest_index").folder)
     verdicts = find_exact_duplicates(read_documents(spark, data_dir), index, instalments)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

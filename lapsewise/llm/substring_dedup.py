@@ -61,7 +61,7 @@ def _rolling(values: np.ndarray, width: int, wanted: int, combine) -> np.ndarray
 
 
 def _anchor_runs(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchors, starts and sizes of the runs of windows, and whether the anchor recurs in the run."""
+    """Anchors, starts and sizes of the runs of windows, and whether an anchor recurs in one."""
     span = max(8, length // 3)
     low_bits = np.uint64((1 << _POSITION_BITS + 1) - 1)
     for first in range(0, len(data) - length + 1, 1 << _POSITION_BITS):
@@ -75,7 +75,7 @@ def _anchor_runs(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ..
         anchors = hashes[smallest[moves[:-1]] & low_bits]
         cuts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
         starts, recurs = moves[cuts], cuts[1:] - cuts[:-1] > 1
-        yield anchors[cuts[:-1]].view(np.int64), first + starts[:-1], starts[1:] - starts[:-1], recurs
+        yield anchors[cuts[:-1]].view(np.int64), first + starts[:-1], np.diff(starts), recurs
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -156,7 +156,7 @@ def _pieces(dealt_texts: DataFrame, length: int, crowded: bool) -> DataFrame:
 
 
 def first_windows(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """The runs of windows that occur nowhere earlier in ``pieces``: piece numbers, starts, sizes."""
+    """Piece numbers, starts and sizes of the runs of windows that occur nowhere earlier."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array(list(map(len, pieces)))
     offsets = offsets_of(sizes)
@@ -174,7 +174,7 @@ def first_windows(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, ...
 
 
 def _sortable_sets(batches: Iterator[pa.RecordBatch], sort_bytes: int) -> Iterator[dict]:
-    """The distinct pieces of a few whole shards at a time, each with the place where it is first."""
+    """The distinct pieces of a few whole shards at a time, each with its first place."""
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     places, size = {}, 0
     for _, shard in groupby(rows, itemgetter(0)):
@@ -250,7 +250,9 @@ def _edges(dealt: DataFrame, firsts: DataFrame) -> DataFrame:
     return counted.where(F.col("count") % 2 == 1).groupBy("key").agg(edges)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Remove each byte under a string of ``length`` bytes that also starts earlier in the corpus.
 
     Texts are taken as UTF-8. Earlier means in a document with a smaller id or further left in the

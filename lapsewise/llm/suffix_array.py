@@ -1,6 +1,6 @@
 """Suffix arrays by induced sorting, and their permuted longest common prefixes.
 
-SA-IS is due to Nong, Zhang and Chan (2009), the prefixes to Kärkkäinen, Manzini and Puglisi (2009).
+SA-IS is due to Nong, Zhang and Chan (2009), the prefixes to Kärkkäinen et al. (2009).
 """
 
 import numpy as np
@@ -19,7 +19,9 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rises, np.diff(changes, prepend=-1)), True)
 
 
-def _enqueue(order: np.ndarray, free: np.ndarray, buckets: np.ndarray, suffixes: np.ndarray) -> None:
+def _enqueue(
+    order: np.ndarray, free: np.ndarray, buckets: np.ndarray, suffixes: np.ndarray
+) -> None:
     """Put suffixes into the next free slots of their buckets, first come first served."""
     by_bucket = np.argsort(buckets, kind="stable")
     buckets = buckets[by_bucket]
@@ -61,7 +63,8 @@ class _Inducer:
 
     def __init__(self, text: np.ndarray, is_smaller: np.ndarray) -> None:
         # The bucket of each symbol holds its larger suffixes and then its smaller ones.
-        sizes = np.bincount(2 * text.astype(np.int64) + is_smaller, minlength=2 * int(text.max()) + 2)
+        halves = 2 * text.astype(np.int64) + is_smaller
+        sizes = np.bincount(halves, minlength=2 * int(text.max()) + 2)
         self._text = text
         self._bounds = offsets_of(sizes)
         self._is_smaller_slot = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)

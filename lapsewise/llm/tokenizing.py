@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places that no token crosses: before a space that opens a word, and after a word's letters."""
+    """Places that no token crosses: before a space that opens a word, and after its letters."""
     # In UTF-8, white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     is_visible = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
     is_letter = (data | 0x20) - ord("a") < 26

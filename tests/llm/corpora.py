@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewise.execution import local_frame
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("key", "row", "size", "digest", "kept", "rank", "root", "start", "count", "_slice")
+CLASHING_NAMES = "key row size digest kept rank root start count _slice".split()
 
 
 def prose(words: int, seed: int) -> str:
@@ -46,7 +46,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def odd_rows() -> list[tuple]:
-    """Nulls everywhere, empty and very long texts, repeated rows and ids; in the operators' order."""
+    """Nulls everywhere, empty and very long texts, repeated rows and ids; in order."""
     story = prose(80, 1)
     return [
         (-(2**63), prose(40, 2), "a"),

@@ -66,7 +66,8 @@ def test_offsets_cover_characters_that_tokens_split(spark, bpe):
 
 def test_ids_cut_within_a_character_keep_their_bytes(spark, bpe):
     encoded = encode_documents(documents(spark, ["a😀"]), bpe)
-    (row,) = decode_documents(encoded.withColumn("token_ids", F.slice("token_ids", 1, 2)), bpe).collect()
+    window = encoded.withColumn("token_ids", F.slice("token_ids", 1, 2))
+    (row,) = decode_documents(window, bpe).collect()
     assert row.text == "a�" and "a😀".encode().startswith(row.decoded)
 
 

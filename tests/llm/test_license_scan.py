@@ -16,7 +16,9 @@ def notices_of(spark, texts, rules=LicenseRules()) -> list[dict]:
 
 
 def test_every_notice_is_found_in_prose_and_taken_for_no_other(spark):
-    texts = [f"{prose(n, n)}\n{notice.text.upper()}\n{prose(9, n)}" for n, notice in enumerate(NOTICES)]
+    texts = [
+        f"{prose(n, n)}\n{notice.text.upper()}\n{prose(9, n)}" for n, notice in enumerate(NOTICES)
+    ]
     found = notices_of(spark, [*texts, prose(20_000, 1) + " ".join(texts)])
     assert found[:-1] == [{notice.label: 1.0} for notice in NOTICES]
     assert found[-1] == {notice.label: 1.0 for notice in NOTICES}
@@ -42,8 +44,12 @@ def test_words_that_the_corpus_uses_everywhere_count_least(spark):
 
 
 def test_mentions_are_consecutive_words_of_one_text(spark):
-    texts = ["See CC-BY, cc_by or the MIT\nLicense; mit", "license émit license mit licenses cc", "by"]
-    found = by_id(scan_licenses(table(spark, [(n, t, "") for n, t in enumerate(texts)]).coalesce(1)))
+    rows = [
+        (0, "See CC-BY, cc_by or the MIT\nLicense; mit", "web"),
+        (1, "license émit license mit licenses cc", "web"),
+        (2, "by", "web"),
+    ]
+    found = by_id(scan_licenses(table(spark, rows).coalesce(1)))
     assert [found[number]["n_words"] for number in range(3)] == [10, 6, 1]
     assert [tuple(each.values()) for each in found[0]["mentions"]] == [
         ("cc-by", 1),

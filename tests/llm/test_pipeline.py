@@ -8,7 +8,8 @@ from tests.llm.corpora import documents, edit, odd_documents, prose, table
 
 def run_on(spark, folder, docs, labels) -> dict[str, list[dict]]:
     docs.write.parquet(str(folder / "documents.parquet"))
-    local_frame(spark, "doc_id long, quality int", labels).write.parquet(str(folder / "labels.parquet"))
+    labels = local_frame(spark, "doc_id long, quality int", labels)
+    labels.write.parquet(str(folder / "labels.parquet"))
     corpus_pipeline.run(spark, str(folder), str(folder / "stages"))
     return {name: stored(spark, folder / "stages" / name) for name, _ in corpus_pipeline.STAGES}
 

@@ -83,7 +83,7 @@ def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
 
 def test_random_mixtures_match_brute_force(spark):
     draw = random.Random(1)
-    parts = [ACCESS, OPAQUE, "token: ", "=", "'", "abcde", "9f" * 17, "login=sam", "ftp://a.example"]
+    parts = [ACCESS, OPAQUE, "token: ", "=", "'", "abcde", "9f" * 17, "login=sam", "ftp://a.test"]
     fillers = [" ", " ", "x\nx", "x\n\nx", "x\n[dev]\nx", "😀 ü ", " plain words " * 3]
     texts = ["".join(draw.choices(parts + fillers, k=size)) for size in [*range(150), 3000]]
     assert spans_of(spark, texts, reach=25) == [brute_force(text, 25) for text in texts]
