@@ -184,9 +184,10 @@ def cohort_trend(
 
 
 def counter_extremes(logs: DataFrame, count: int) -> DataFrame:
-    """Every user's sum of a counter that ``overflows`` 64 bits, and the ``count`` largest others."""
+    """Each user's sum of a counter that ``overflows``, and the ``count`` largest others."""
     exact = {name: F.sum(F.col(name).cast("decimal(28, 0)")) for name in COUNTERS}
-    sums = to_long(checkpoint(logs.groupBy("msno").agg(*named(exact))), ["msno"], COUNTERS, "counter")
+    per_user = checkpoint(logs.groupBy("msno").agg(*named(exact)))
+    sums = to_long(per_user, ["msno"], COUNTERS, "counter")
     total = F.col("value")
     sums = sums.where(total.isNotNull()).withColumn("overflows", total.try_cast("long").isNull())
     others = sums.where(~F.col("overflows")).orderBy(F.abs(total).desc(), "msno", "counter")

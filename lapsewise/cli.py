@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from pathlib import Path
@@ -92,24 +92,25 @@ def _add_job(commands, name: str, job: Job) -> None:
     result.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("lapsewise", description="Churn analytics on Apache Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default all churn jobs."""
+    parser = argparse.ArgumentParser("lapsewise", description="Data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save and show its result as asked."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
 
     settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
-    result = all_jobs()[name](build_session(f"lapsewise {name}", settings=settings), **options)
+    result = jobs[name](build_session(f"lapsewise {name}", settings=settings), **options)
     if save:
         result = write_table(result, save)
     if show:

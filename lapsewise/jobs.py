@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,13 +44,18 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by name. A job is a public function of one of the job modules."""
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of job modules, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every churn job by name."""
+    return jobs_of(*_MODULES)

@@ -47,7 +47,7 @@ class _LstmLayer:
         return len(self.recurrent_kernel)
 
     def check_shapes(self, channels: int, **others: tuple[int, int]) -> None:
-        """Fail unless the layer fits inputs with this many channels, and ``others`` their shapes."""
+        """Fail unless the layer takes this many channels and ``others`` have their shapes."""
         expected = {
             "kernel": (channels, 4 * self.units),
             "recurrent_kernel": (self.units, 4 * self.units),
@@ -90,7 +90,8 @@ class TokenClassifier(_LstmLayer):
 
     def __call__(self, sequences: np.ndarray) -> np.ndarray:
         """One probability per user and class, from sequences whose only channel holds tokens."""
-        scores = self.final_state(self.embedding[sequences[..., 0].astype(int)]) @ self.output_kernel
+        tokens = sequences[..., 0].astype(int)
+        scores = self.final_state(self.embedding[tokens]) @ self.output_kernel
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -167,8 +168,11 @@ def classify_histories(
     An entry over ``token_width``, rounded up, is its token. Entries beyond the embedding take its
     first or last row.
     """
-    last_token = len(network.embedding) - 1
-    steps = F.transform("history", lambda entry: F.array(clip(F.ceil(entry / token_width), 0, last_token)))
+
+    def as_step(entry: Column) -> Column:
+        return F.array(clip(F.ceil(entry / token_width), 0, len(network.embedding) - 1))
+
+    steps = F.transform("history", as_step)
     classified = classify_sequences(histories.withColumn("steps", steps), network, length, 1)
     predicted = (F.col("prediction") + 1).alias("predicted_class")
     return classified.select("msno", "probabilities", predicted)

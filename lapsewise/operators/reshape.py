@@ -111,7 +111,8 @@ def collect_periods(
     the periods again.
     """
     step = calendar_step(period, calendar).alias("step")
-    entries = periods.select("msno", F.struct(step, array_of(channels).alias("channels")).alias("entry"))
+    entry = F.struct(step, array_of(channels).alias("channels"))
+    entries = periods.select("msno", entry.alias("entry"))
     # Padding inflates the rows, so the number of tasks must not follow their shuffled size.
     entries = entries.repartition(shuffle_partitions(periods.sparkSession), "msno")
     if users is not None:
@@ -131,7 +132,9 @@ def pad_periods(
     """
     inside = F.filter("entries", lambda entry: entry["step"].isNotNull())
     if rescale is not None:
-        inside = F.transform(inside, lambda each: each.withField("channels", rescale(each["channels"])))
+        inside = F.transform(
+            inside, lambda entry: entry.withField("channels", rescale(entry["channels"]))
+        )
     steps = _padded(F.col("inside"), calendar.length, channels)
     return collected.withColumn("inside", inside).select("msno", steps.alias("steps"))
 

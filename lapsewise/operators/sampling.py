@@ -199,7 +199,9 @@ def at_most(users: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame
     return users.where(_is_among_lowest(users, _ticket("at most", seed), count, users.count()))
 
 
-def _may_win(rows: DataFrame, content: Column, wins: Callable[[Column, Column], Column]) -> DataFrame:
+def _may_win(
+    rows: DataFrame, content: Column, wins: Callable[[Column, Column], Column]
+) -> DataFrame:
     """All copies of the rows of which any copy ``wins``, and a few others.
 
     A first copy is judged where it is read. Repeats are counted by shuffling only the hash of their
@@ -216,8 +218,12 @@ def _may_win(rows: DataFrame, content: Column, wins: Callable[[Column, Column],
         .groupBy(word.alias("_word"))
         .agg(F.bit_or(bit_at(bit)).alias("_bits"))
     )
-    marked = rows.withColumn("_hash", content).join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    return marked.where(wins(hashed, _long(1)) | has_bit("_bits", bit)).select(rows.columns)
+    return (
+        rows.withColumn("_hash", content)
+        .join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .where(wins(hashed, _long(1)) | has_bit("_bits", bit))
+        .select(rows.columns)
+    )
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:

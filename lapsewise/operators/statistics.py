@@ -99,7 +99,10 @@ def with_empty_bins(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     spread = bins.withColumn("_following", following).withColumn(
         "_bin", F.explode(F.sequence(own, F.col("_following") - 1))
     )
-    figures = [F.when(F.col("_bin") == own, F.col(n)).otherwise(0).alias(n) for n in ("row_count", "share")]
+    figures = [
+        F.when(F.col("_bin") == own, F.col(name)).otherwise(0).alias(name)
+        for name in ("row_count", "share")
+    ]
     return spread.select(*by, F.col("_bin").alias("bin_no"), *figures)
 
 

@@ -47,7 +47,7 @@ _PER_USER_TABLES = ("members", "churn_labels")
 def _store_parsed(
     parsed: DataFrame, store: Callable[[DataFrame], DataFrame], quarantine: str
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Parse once, ``store`` the good lines and quarantine the others, whose numbers are returned."""
+    """Parse once, ``store`` the good lines, and quarantine and count the others."""
     bad_text = F.when(F.col("outcome") != feeds.ACCEPTED, F.col("raw_line"))
     parsed = checkpoint(parsed.withColumn("raw_line", bad_text))
     return concurrently(

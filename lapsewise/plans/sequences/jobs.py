@@ -84,12 +84,12 @@ def monthly_sequences(
     holds that month's payments up to ``end``, or is left out without ``keep_partial_month``.
     """
     inputs = read_tables(spark, data_dir, "payments", "members")
-    calendar = Calendar("month", start, end, keep_partial_month)
+    steps = sequences.monthly_sequences(*inputs, Calendar("month", start, end, keep_partial_month))
     output = Output(spark, output_dir, "monthly_sequences")
     stored, _ = concurrently(
         spark,
         [
-            lambda: output.table(sequences.monthly_sequences(*inputs, calendar), "monthly_sequences"),
+            lambda: output.table(steps, "monthly_sequences"),
             lambda: output.csv(sequences.normalised_payments(*inputs), "normalised_payments"),
         ],
     )

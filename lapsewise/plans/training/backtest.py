@@ -52,30 +52,31 @@ def backtest_churn_model(
     """Find out how the production model would have done had it been deployed month by month.
 
     Each month's users are scored from what was known on its first day, by a model fitted on the
-    month two before, the latest whose labels were complete. With a ``search``, ``c`` and ``tol`` are
-    cross-validated on that month. The report gives each month's precision, recall, F1 and ROC area.
+    month two before, the latest whose labels were complete. With a ``search``, ``c`` and ``tol``
+    are cross-validated on that month. The report has precision, recall, F1 and ROC area per month.
     """
     output = Output(spark, output_dir, "backtest_churn_model")
     train_months = {month: month + _MONTHS_TO_KNOWN_LABELS for month in target_months}
     inputs = read_tables(spark, data_dir, "members", "payments", "user_logs")
-    snapshots = monthly_snapshots(*inputs, [*target_months, *train_months.values()], first_log_cutoff)
+    months = [*target_months, *train_months.values()]
+    snapshots = monthly_snapshots(*inputs, months, first_log_cutoff)
     snapshots = output.table(snapshots, "snapshots", ["target_month"])
     no_scores = local_frame(spark, _SCORES, [])
 
     def deploy(month: Month, train_month: Month) -> DataFrame:
-        users, train = (
-            snapshots.where(F.col("target_month") == each.first_day) for each in (month, train_month)
-        )
+        users = snapshots.where(F.col("target_month") == month.first_day)
+        train = snapshots.where(F.col("target_month") == train_month.first_day)
         if users.isEmpty():
             return no_scores
         learner = Logistic(c=c, tol=tol) if search is None else _tuned(train, search, seed)
         training = oversampled_training_set(train, seed)
-        scored = predict(training.pipeline(learner.fit(training)), users)
-        return scored.withColumn("train_month", F.lit(train_month.first_day)).select(no_scores.columns)
+        users = users.withColumn("train_month", F.lit(train_month.first_day))
+        return predict(training.pipeline(learner.fit(training)), users).select(no_scores.columns)
 
     deployments = concurrently(spark, [partial(deploy, *pair) for pair in train_months.items()])
     scores = output.table(stack(deployments), "predictions")
     by_month = ["target_month"]
     metrics = binary_metrics(scores, by_month).join(roc_auc(scores, by_month), by_month).collect()
-    output.report(metrics={str(Month.of(row.target_month)): row.asDict() for row in sorted(metrics)})
+    metrics.sort()
+    output.report(metrics={str(Month.of(row.target_month)): row.asDict() for row in metrics})
     return scores

@@ -39,7 +39,9 @@ def read_folder_lines(spark: SparkSession, csv_dir: str, feed: Feed) -> DataFram
         )
     )
     size, first = F.col("size"), F.col("first")
-    blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
+    blocks = lines.groupBy(block).agg(
+        F.count("*").alias("size"), F.min("read_order").alias("first")
+    )
     along_file = Window.partitionBy("file_path").orderBy("file_block_start")
     shifts = running_totals(blocks, [], block, {"lines": size}).select(
         *block,

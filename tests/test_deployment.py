@@ -43,11 +43,12 @@ def test_a_snapshot_is_the_feature_table_of_the_rows_known_by_then(spark, small_
     months, expected = [Month(2017, 1), Month(2016, 10)], []
     for month in months:
         first_day = date_code(month.first_day)
-        known = payments.where(f"transaction_date < {first_day}"), logs.where(f"log_date < {first_day}")
+        paid = payments.where(f"transaction_date < {first_day}")
+        played = logs.where(f"log_date < {first_day}")
         labels = by_user(label_by_window(spark, small_dir, target_month=month), "is_churn")
         expected += [
             {**row, "target_month": month.first_day, "is_churn": labels[row["msno"]]}
-            for row in records(compact_features(members, *known, Study(month)))
+            for row in records(compact_features(members, paid, played, Study(month)))
         ]
     assert_same_rows(monthly_snapshots(members, payments, logs, months), expected)
 
@@ -70,8 +71,9 @@ def test_a_tuned_backtest_does_not_see_the_future(spark, small_dir, tmp_path):
         user_logs=run_sql(small_dir, "FROM user_logs WHERE log_date < 20170101"),
     )
     search = LogisticSearch(tol=(0.01, 0.02), c=(0.01, 1), trials=2, folds=2)
+    options = {"target_months": [Month(2017, 1)], "search": search}
     with_future, without = (
-        by_user(backtest_churn_model(spark, each, None, [Month(2017, 1)], search=search), "probability")
+        by_user(backtest_churn_model(spark, each, **options), "probability")
         for each in (small_dir, past_dir)
     )
     assert with_future and with_future == pytest.approx(without)
@@ -92,7 +94,10 @@ def test_a_saved_model_scores_later_months_and_stored_tables(spark, small_dir, o
     matched = users.merge(scores)
     assert len(matched) == len(users) == len(scores) and scores.target_month.nunique() == 2
 
-    design = pd.get_dummies(matched[list(COMPACT_FEATURES)], columns=["city"]).fillna(0).astype(float)
+    # A probability that has rounded to 0 or 1 no longer tells its log odds.
+    matched = matched[matched.probability.between(1e-6, 1 - 1e-6)]
+    features = matched[list(COMPACT_FEATURES)]
+    design = pd.get_dummies(features, columns=["city"]).fillna(0).astype(float)
     log_odds = np.log(matched.probability / (1 - matched.probability))
     weights, *_ = np.linalg.lstsq(design, log_odds)
     assert np.allclose(design @ weights, log_odds, atol=1e-6)
@@ -101,7 +106,8 @@ def test_a_saved_model_scores_later_months_and_stored_tables(spark, small_dir, o
     nameless = february.select(*reversed(COMPACT_FEATURES), "msno")
     nameless.toDF(*[f"x{n}" for n in range(60)], "msno").write.parquet(f"{out}/features")
     by_position = jobs.score_feature_table(spark, str(out), model_dir, positions=range(59, -1, -1))
-    assert by_user(by_position, "probability") == pytest.approx(dict(zip(own.msno, own.probability)))
+    by_name = dict(zip(own.msno, own.probability))
+    assert by_user(by_position, "probability") == pytest.approx(by_name)
 
     february.drop("sum_num_50").write.parquet(f"{out}/incomplete")
     with pytest.raises(ValueError, match="lacks the model's features sum_num_50"):

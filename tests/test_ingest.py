@@ -171,7 +171,8 @@ def test_a_release_that_restores_earlier_values_is_a_new_release(spark, tmp_path
     )
 
     def apply(name: str, **options) -> dict:
-        merged = jobs.upsert_member_release(spark, data_dir, str(out), f"{csv_dir}/{name}", **options)
+        folder = f"{csv_dir}/{name}"
+        merged = jobs.upsert_member_release(spark, data_dir, str(out), folder, **options)
         return {user: (row["city"], row["outcome"]) for user, row in by_user(merged).items()}
 
     apply("first")

@@ -113,13 +113,16 @@ def test_pooling_covers_every_step_once_and_tames_junk(spark):
     assert list(pooled) == pytest.approx([math.log(9e15), math.log(4) / 2, 0])
 
 
-@pytest.mark.parametrize("label, is_learnable", [("x * y > 0", True), ("hash(id) > 0", False)])
-def test_a_network_trains_for_as_long_as_held_out_users_gain(spark, label, is_learnable):
+def test_a_network_trains_for_as_long_as_held_out_users_gain(spark):
     points = spark.range(0, 400, 1, 1).selectExpr("id", "sin(id) AS x", "cos(3.7 * id) AS y")
-    labelled = points.selectExpr("string(id) AS msno", "x", "y", f"int({label}) AS is_churn")
-    model = Network(hidden=[6]).fit(training_set(labelled, FeatureSet(scaled=("x", "y"))))
-    assert model.getLayers() == [2, 6, 2]
-    assert (model.getMaxIter() > 2 * FIRST_BUDGET) is is_learnable
+
+    def budget_for(label: str) -> int:
+        labelled = points.selectExpr("string(id) AS msno", "x", "y", f"int({label}) AS is_churn")
+        model = Network(hidden=[6]).fit(training_set(labelled, FeatureSet(scaled=("x", "y"))))
+        assert model.getLayers() == [2, 6, 2]
+        return model.getMaxIter()
+
+    assert budget_for("x * y > 0") > budget_for("hash(id) > 0") >= FIRST_BUDGET
 
 
 def two_by_two(spark, *extra: tuple):

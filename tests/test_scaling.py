@@ -106,7 +106,7 @@ def test_a_mass_of_copies_is_expanded_by_many_tasks(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_weekly_sequences_need_no_shuffle_once_scales_are_known(spark, small_dir, monkeypatch, capsys):
+def test_weekly_sequences_are_scaled_without_a_shuffle(spark, small_dir, monkeypatch, capsys):
     plans = checkpointed_plans(sequences, monkeypatch, capsys)
     steps = sequences.weekly_sequences(*read_tables(spark, small_dir, "user_logs", "members"))
     assert [len(shuffled_columns(plan)) for plan in plans] == [3]
@@ -144,7 +144,7 @@ def test_a_sample_shuffles_few_whole_rows(spark, small_dir, monkeypatch):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_numbering_shuffles_neither_sorted_payments_nor_raw_text(spark, small_dir, tmp_path, capsys):
+def test_numbering_shuffles_no_sorted_payments_or_raw_text(spark, small_dir, tmp_path, capsys):
     history = payments.payment_history(read_payment_releases(spark, small_dir))
     assert "is_cancel" not in str(shuffled_columns(physical_plan(history, capsys)))
     (tmp_path / "labels.csv").write_text("a,1\n")

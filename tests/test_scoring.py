@@ -7,19 +7,35 @@ from lapsewise.execution import local_frame
 from lapsewise.models import recurrent
 from lapsewise.plans.scoring import jobs
 from tests.awkward import NOT_FEATURES
-from tests.helpers import by_user, defined, frame, records, run_sql, settings, stored
+from tests.helpers import (
+    by_user,
+    defined,
+    frame,
+    log,
+    records,
+    run_sql,
+    settings,
+    stored,
+    write_tables,
+)
 
 
-def lstm_by_the_book(steps: list[list[float]], weights: dict[str, np.ndarray]) -> float:
-    def squash(values):
-        return 1 / (1 + np.exp(-values))
+def squash(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-values))
+
 
+def final_state(steps: list[list[float]], weights: dict[str, np.ndarray]) -> np.ndarray:
     h = c = np.zeros(16)
     for x in steps:
         gates = x @ weights["kernel"] + h @ weights["recurrent_kernel"] + weights["bias"]
         i, f, g, o = gates.reshape(4, 16)
         c = squash(f) * c + squash(i) * np.tanh(g)
         h = squash(o) * np.tanh(c)
+    return h
+
+
+def lstm_by_the_book(steps: list[list[float]], weights: dict[str, np.ndarray]) -> float:
+    h = final_state(steps, weights)
     return squash(h @ weights["output_kernel"] + weights["output_bias"]).item()
 
 
@@ -58,6 +74,25 @@ def test_a_network_with_several_outputs_predicts_the_largest(spark):
     assert by_user(scored, "prediction") == {"a": 2, "b": 1}
 
 
+def test_histories_are_classified_with_a_callers_embedding(spark, matrices, tmp_path):
+    draw = np.random.default_rng(1)
+    weights = {m["tensor_name"]: np.reshape(m["cells"], (m["n_rows"], -1)) for m in matrices}
+    weights |= {"embedding": draw.normal(size=(4, 7)), "output_kernel": draw.normal(size=(16, 3))}
+    data_dir = write_tables(
+        tmp_path,
+        user_logs=[log("a", 20170101 + day, num_unq=n) for day, n in enumerate([-15, 10, 11, 500])],
+        network_weights=[
+            dict(zip(matrices[0], (name, *matrix.shape, matrix.ravel())))
+            for name, matrix in weights.items()
+        ],
+    )
+    (found,) = jobs.classify_histories(spark, data_dir, "network_weights", length=5).collect()
+    state = final_state(weights["embedding"][[0, 0, 1, 2, 3]], weights)
+    odds = np.exp(state @ weights["output_kernel"])
+    assert found.probabilities == pytest.approx(odds / odds.sum())
+    assert found.predicted_class == odds.argmax() + 1
+
+
 def test_unfit_weights_are_refused_before_scoring(spark, matrices):
     def load(rows: list[dict], channels: int = 7):
         return recurrent.load_lstm(frame(spark, "network_weights", rows), channels)

@@ -1,4 +1,4 @@
-"""Results worked out by hand at the edges of each rule. Corrupted lines are made up for the test."""
+"""Results worked out by hand at the edges of each rule. Bad lines are made up for the tests."""
 
 import math
 from datetime import date
@@ -72,7 +72,10 @@ def test_a_value_on_a_whisker_is_no_outlier(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         churn_labels=[label(user, 1) for user in [*values, "at the limit"]],
-        user_logs_v2=[log(user, None, num_unq=n) for user, n in {**values, "at the limit": 100}.items()],
+        user_logs_v2=[
+            *[log(user, None, num_unq=n) for user, n in values.items()],
+            log("at the limit", None, num_unq=100),
+        ],
         payments=[payment(user, 0, 0, actual_amount_paid=n - 1) for user, n in values.items()],
         payments_v2=[
             *[payment(user, 0, 0, actual_amount_paid=1) for user in values],
@@ -95,7 +98,8 @@ def test_old_members_and_long_memberships_count(spark, tmp_path):
         user_logs=[log(user, 20160101) for user in expiries],
         payments=[payment(user, 20150101, expiry) for user, expiry in expiries.items()],
     )
-    assert rows_of(cohorts.age_box_stats_by_city(spark, data_dir), "users", "high_whisker") == {(2, 70)}
+    ages = cohorts.age_box_stats_by_city(spark, data_dir)
+    assert rows_of(ages, "users", "high_whisker") == {(2, 70)}
     curve = cohorts.tenure_density_by_label(spark, data_dir).where("feature = 'membership_days'")
     assert max(row.days for row in curve.collect()) == pytest.approx(1200)
 
@@ -163,7 +167,8 @@ def test_a_renewal_on_day_thirty_splits_the_definitions(spark, tmp_path):
     renewals = {"day 29": 20170302, "day 30": 20170303}
     rows = [payment(user, 20170101, 20170201) for user in [*renewals, "never"]]
     rows += [payment(user, made, 20170401) for user, made in renewals.items()]
-    data_dir = write_tables(tmp_path, payments=rows, churn_labels=[label("never", 1), label("x", 0)])
+    supplied = [label("never", 1), label("no payer", 0)]
+    data_dir = write_tables(tmp_path, payments=rows, churn_labels=supplied)
     assert rows_of(label_agreement(spark, data_dir)) == {
         ("none", "retained", "retained", 1, 25),
         ("none", "retained", "churned", 1, 25),
