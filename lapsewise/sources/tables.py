@@ -7,16 +7,17 @@ What is stored is compared with the declared schema and converted as ``conform``
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from string import Formatter
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapsewise.execution import concurrently
 from lapsewise.sources.conversion import conform
 from lapsewise.sources.files import exists, is_folder
 from lapsewise.sources.schemas import TABLES
@@ -30,14 +31,14 @@ def _catalog_name(data_dir: str, name: str) -> str:
     return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
 
 
-def _stored_schema(spark: SparkSession, path: str, like: str) -> StructType:
-    """The schema of one of the files; the declared one while there is no file to tell."""
+def _stored(reader: DataFrameReader, like: str, *paths: str) -> DataFrame:
+    """Files under the schema of one of them, or the declared one while there is none to tell."""
     try:
-        return spark.read.option("ignoreCorruptFiles", True).parquet(path).schema
+        return reader.parquet(*paths)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return TABLES[like]
+        return reader.schema(TABLES[like]).parquet(*paths)
 
 
 def release_files(spark: SparkSession, data_dir: str, name: str, like: str) -> list[str]:
@@ -56,10 +57,9 @@ def read_release(
     if data_dir.startswith(CATALOG_PREFIX):
         return conform(spark.table(_catalog_name(data_dir, name)), TABLES[like], name)
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.read.schema(_stored_schema(spark, path, like))
     if files is None:
-        return conform(reader.parquet(path), TABLES[like], name)
-    chosen = reader.option("basePath", path).parquet(*[path + file for file in files])
+        return conform(_stored(spark.read, like, path), TABLES[like], name)
+    chosen = _stored(spark.read.option("basePath", path), like, *[path + file for file in files])
     return conform(chosen, TABLES[like], name)
 
 
@@ -75,12 +75,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
 def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several input tables by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return dict(zip(names, read_tables(spark, data_dir, *names)))
 
 
 def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -111,6 +111,13 @@ def query_tables(
     return spark.sql(sql, args=dict(parameters or {}), **tables)
 
 
+def _stream_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """The stored schema. A damaged file from the past must not keep a stream from starting."""
+    if not exists(spark, path):
+        return TABLES[name]
+    return _stored(spark.read.option("ignoreCorruptFiles", True), name, path).schema
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One input table as a stream of the files that arrive in it."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -121,5 +128,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = f"{data_dir}/{name}.parquet"
     # A plain path has to be a folder, so a table that is a single file is named by a pattern.
     source = path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
-    schema = _stored_schema(spark, path, name) if exists(spark, path) else TABLES[name]
-    return conform(reader.schema(schema).parquet(source), TABLES[name], name)
+    reader = reader.schema(_stream_schema(spark, path, name))
+    return conform(reader.parquet(source), TABLES[name], name)
+
+
+def read_arrivals(spark: SparkSession, data_dir: str, name: str, after: int) -> DataFrame:
+    """The rows of a streamed table's files with a ``file_time`` after so many microseconds."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        stored = spark.table(_catalog_name(data_dir, name))
+    else:
+        path = f"{data_dir}/{name}.parquet"
+        stored = spark.read.schema(_stream_schema(spark, path, name)).parquet(path)
+    file_time = F.unix_micros("_metadata.file_modification_time")
+    rows = conform(stored, TABLES[name], name)
+    return rows.where(file_time > after).withColumn("file_time", file_time)

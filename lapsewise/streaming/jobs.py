@@ -15,7 +15,7 @@ from lapsewise.functions.dates import is_real_date
 from lapsewise.functions.payments import is_complete
 from lapsewise.periods import TARGET_MONTH, Month
 from lapsewise.sources.outputs import Output
-from lapsewise.sources.tables import read_tables, stream_table
+from lapsewise.sources.tables import read_arrivals, read_table, stream_table
 from lapsewise.streaming.runner import AppendSink, TotalsSink, UpsertSink, catch_up
 
 FILES_PER_BATCH = 1000
@@ -95,13 +95,12 @@ def stream_at_risk_payments(
     """
     output = Output(spark, output_dir, "stream_at_risk_payments")
     payments = stream_table(spark, data_dir, "payments", files_per_batch)
-    members, history = read_tables(spark, data_dir, "members", "payments")
+    members = read_table(spark, data_dir, "members")
     name = f"at_risk_{target_month}"
-    # Hot accounts are sought only in files newer than the last run's; the others are not opened.
-    file_time = F.unix_micros("_metadata.file_modification_time")
+    # Hot accounts are sought only in files newer than the last run's; the others are not scanned.
     seen_until = output.last_report().get("newest_file_micros", {}).get(name, 0)
-    arrivals = history.where(file_time > seen_until)
-    (newest,) = arrivals.select(F.max(file_time)).first()
+    arrivals = read_arrivals(spark, data_dir, "payments", seen_until)
+    (newest,) = arrivals.select(F.max("file_time")).first()
     at_risk = AppendSink(at_risk_payments(payments, members, target_month, arrivals), output, name)
     catch_up(spark, at_risk)
     output.report(newest_file_micros={name: newest or seen_until})

@@ -88,14 +88,21 @@ def by_user(result: DataFrame, column: str | None = None) -> dict:
     return keyed
 
 
-def run_sql(data_dir: str, sql: str) -> list[Record]:
-    """Run a statement in DuckDB over the input tables in a folder."""
+@contextmanager
+def database(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    """A DuckDB connection with a view of each input table in a folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        yield connection
+
+
+def run_sql(data_dir: str, sql: str) -> list[Record]:
+    """Run a statement in DuckDB over the input tables in a folder."""
+    with database(data_dir) as connection:
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -1,10 +1,11 @@
 """Every job whose result SQL can state must return exactly that result."""
 
+import pyarrow as pa
 import pytest
 
 from lapsewise.jobs import all_jobs
-from lapsewise.plans.definitions import has_definition
-from tests.helpers import assert_same_rows, defined
+from lapsewise.plans.definitions import definition, has_definition
+from tests.helpers import assert_same_rows, database, defined
 
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
@@ -16,7 +17,17 @@ def test_job_matches_its_sql_on_typical_tables(spark, small_dir, name):
     assert_same_rows(JOBS[name](spark, small_dir), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.usefixtures("as_if_large")
+def test_date_histograms_match_their_sql_over_nine_thousand_years(spark, awkward_dir):
+    """That makes millions of bins, so they are compared as Arrow tables."""
+    order = [("series", "ascending"), ("bin_center", "ascending")]
+    found = JOBS["date_histograms"](spark, awkward_dir).toArrow().sort_by(order)
+    with database(awkward_dir) as connection:
+        expected = pa.table(connection.sql(definition("date_histograms")))
+    assert found.equals(expected.cast(found.schema).sort_by(order))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "date_histograms"])
 @pytest.mark.usefixtures("as_if_large")
 def test_job_matches_its_sql_on_awkward_tables(spark, awkward_dir, name):
     expected = defined(awkward_dir, name)

@@ -36,7 +36,7 @@ def test_a_partitioned_folder_is_read_with_its_partition_columns(
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_flagging_new_payments_opens_no_old_file(spark, tmp_path, out):
+def test_flagging_new_payments_scans_no_old_file(spark, tmp_path, out):
     data_dir = write_tables(tmp_path, payments=[payment("old", 20170110, 20170210)], members=[])
     old = tmp_path / "payments.parquet/part-000.parquet"
     os.utime(old, (10**9, 10**9))
