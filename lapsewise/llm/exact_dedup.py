@@ -85,14 +85,15 @@ def _verdicts(rows: DataFrame, index: DigestIndex, instalments: int) -> DataFram
     for part in _instalments(digests, instalments):
         index.add(part)
 
-    groups = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-    groups = checkpoint(index.join(groups, "inner"))
-    matched = salted_join(digests, groups, ["digest"], "inner", groups.drop("keep_id"))
     # A repeated row has the id that stays more than once, and then only its first copy is kept.
-    has_keep_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    firsts = matched.where(has_keep_id).groupBy("digest").agg(F.min("key").alias("key"))
-    kept = firsts.select("key", F.lit(True).alias("kept"))
-    return matched.join(kept, "key", "left").fillna({"kept": False})
+    ids = digests.groupBy("digest", "doc_id").agg(F.min("key").alias("keep_key"))
+    groups = index.join(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
+    stays = (F.col("digest") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    groups = groups.join(ids.withColumnRenamed("digest", "own"), stays, "left")
+    groups = checkpoint(groups.drop("own", "doc_id"))
+    sizes = groups.select("digest", "group_size")
+    matched = salted_join(digests, groups, ["digest"], "inner", sizes)
+    return matched.withColumn("kept", F.col("key").eqNullSafe(F.col("keep_key")))
 
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int = 1) -> DataFrame:
