@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from lapsewise.execution import checkpoint
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """Each linked node's ``least`` root, and whether that ``is_final``: its one and only link."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "node"), "root")
+    own_root = F.when(F.col("end") == 0, F.col("root"))
+    nodes = ends.groupBy("node").agg(
+        F.min(own_root).alias("least"), (F.min("root") == F.max("root")).alias("is_final")
+    )
+    return nodes.where(F.isnotnull("least"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one per node, to its component's least.
 
@@ -13,15 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest of them and every link jumps to its target's smallest neighbour, so paths halve. Nodes
     of high degree only meet in partial aggregates and in joins, which Spark splits when skewed.
     """
-    links = checkpoint(links.select("node", "root").distinct())
     while True:
-        least = checkpoint(links.groupBy("node").agg(F.min("root").alias("least")))
-        looked_up = links.join(least, "node").join(least.toDF("root", "beyond"), "root", "left")
+        links = checkpoint(links)
+        nodes = checkpoint(_smallest_neighbours(links))
+        least = nodes.drop("is_final")
+        if nodes.where(~F.col("is_final")).isEmpty():
+            return least.toDF("node", "root")
         target = F.coalesce("beyond", "root")
         source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("least"))
-        moved = (source != F.col("node")) | (target != F.col("root"))
-        ends = F.greatest(source, target).alias("node"), F.least(source, target).alias("root")
-        stepped = checkpoint(looked_up.groupBy(*ends).agg(F.bool_or(moved).alias("moved")))
-        if stepped.where("moved").count() == 0:
-            return links
-        links = stepped.where(F.col("node") != F.col("root")).drop("moved")
+        links = (
+            links.join(least, "node")
+            .join(least.toDF("root", "beyond"), "root", "left")
+            .where(source != target)
+            .select(F.greatest(source, target).alias("node"), F.least(source, target).alias("root"))
+        )

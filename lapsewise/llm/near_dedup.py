@@ -79,12 +79,11 @@ def _blocks_for(load: Column, block_words: int) -> Column:
 
 def _cell_members(originals: DataFrame, block_words: int) -> DataFrame:
     """``cell``, ``key`` and ``load`` of each member of each cell, and the ``blocks`` it needs."""
-    holders = originals.select("key", F.explode("sketches").alias("sketch"))
+    holders = originals.select("key", "load", F.explode("sketches").alias("sketch"))
     shared = _with_group(holders, "sketch", F.min("key").alias("cell"), least_rows=2)
-    cells = shared.groupBy("key").agg(F.collect_set("cell").alias("cells"))
-    members = cells.join(originals, "key").select(F.explode("cells").alias("cell"), "key", "load")
+    members = checkpoint(shared.drop("sketch").distinct())
     blocks = F.least(_blocks_for(F.sum("load"), block_words), F.ceil(F.count("*") / 2))
-    return _with_group(checkpoint(members), "cell", blocks.alias("blocks"))
+    return _with_group(members, "cell", blocks.alias("blocks"))
 
 
 def _random_block(blocks: Column, deal: int = 0) -> Column:
@@ -110,7 +109,8 @@ def _links(placed: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFra
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
     """Each member of a cell in two of its blocks, so that what the blocks find hangs together."""
-    blocks = [F.xxhash64("cell", _random_block(F.col("blocks"), deal)) for deal in range(2)]
+    count = 2 * F.col("blocks") - 1
+    blocks = [F.xxhash64("cell", _random_block(count, deal)) for deal in range(2)]
     meetings = F.array_distinct(F.array(blocks))
     return members.select("key", F.col("key").alias("root"), meetings.alias("meetings"))
 
@@ -186,35 +186,34 @@ def _roots(
     return mergers.unionByName(moved.select("node", "root"))
 
 
-def _classes(
-    rows: DataFrame, method: OrderMinHash, block_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``key``, ``doc_id`` and ``original``; and the roots of the originals."""
-    sketched = checkpoint(_sketched(rows, method))
-    worded = sketched.select("key", "doc_id", "wording")
-    original = F.min("key").alias("original")
-    copies = checkpoint(_with_group(worded, "wording", original).drop("wording"))
-    firsts = copies.where(F.col("key") == F.col("original"))
-    originals = checkpoint(sketched.join(firsts, "key", "left_semi").drop("doc_id", "wording"))
-    return copies, _roots(rows, originals, method, block_words)
+def _originals(sketched: DataFrame) -> DataFrame:
+    """The first document of each wording, and how many ``copies`` have that wording."""
+    return sketched.groupBy("wording", "load", "sketches").agg(
+        F.min("key").alias("key"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
 
 
 def find_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``class_id``, ``class_size`` and whether it is the one ``kept``.
+    """Per input row: ``doc_id``, ``class_id`` and whether it is the one ``kept`` of its class.
 
     A class holds the documents that chains of near copies connect. Its first document is kept and
     gives the class its id. Words are runs without white space, in lower case, so null, empty and
     blank texts form one class. Of repeated rows one is kept, and rows without an id come last.
     ``block_words`` bounds what a task aligns at once.
     """
-    copies, roots = _classes(keyed(docs), method, block_words)
-    rooted = salted_join(copies, roots.withColumnRenamed("node", "original"), ["original"], "left")
-    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "original")))
-    figures = F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
-    kept = (F.col("key") == F.col("root")).alias("kept")
-    return _with_group(rooted, "root", *figures).select("doc_id", "class_id", "class_size", kept)
+    rows = keyed(docs)
+    sketched = checkpoint(_sketched(rows, method))
+    originals = checkpoint(_originals(sketched))
+    roots = _roots(rows, originals, method, block_words)
+
+    rooted = _with_root(originals.select("key", "wording", "first_id"), roots)
+    classes = _with_group(checkpoint(rooted), "root", F.min("first_id").alias("class_id"))
+    copies = originals.select("wording", "copies")
+    worded = sketched.select("key", "doc_id", "wording")
+    classed = salted_join(worded, classes.drop("key"), ["wording"], "inner", copies)
+    return classed.select("doc_id", "class_id", (F.col("key") == F.col("root")).alias("kept"))
 
 
 def drop_near_duplicates(
@@ -222,6 +221,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns."""
     rows = keyed(docs)
-    copies, roots = _classes(rows, method, block_words)
-    originals = copies.where(F.col("key") == F.col("original"))
+    originals = checkpoint(_originals(_sketched(rows, method)))
+    roots = _roots(rows, originals, method, block_words)
     return original_rows(rows, originals.join(roots, F.col("key") == F.col("node"), "left_anti"))

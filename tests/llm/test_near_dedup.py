@@ -97,9 +97,7 @@ def test_classes_match_brute_force(spark, block_words):
     expected = brute_force(texts)
     found = by_id(find_near_duplicates(documents(spark, texts), block_words=block_words))
     assert [found[number]["class_id"] for number in range(len(texts))] == expected
-    for number, row in found.items():
-        assert row["class_size"] == expected.count(expected[number])
-        assert row["kept"] == (expected[number] == number)
+    assert all(row["kept"] == (expected[number] == number) for number, row in found.items())
 
 
 def test_odd_rows_leave_one_row_per_class_with_its_columns(spark):
