@@ -65,7 +65,9 @@ class DigestIndex:
 
         Adding rows again changes nothing, so a run that stopped can simply be repeated.
         """
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        # Without the checkpoint Spark moves the anti-join ahead of the aggregation, and all copies
+        # of a text would then meet in one task.
+        firsts = checkpoint(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
         self.join(firsts, "left_anti").write.insertInto(self._table)
 
 
