@@ -82,7 +82,7 @@ def _instalments(digests: DataFrame, count: int) -> list[DataFrame]:
     return [digests.where(part) for part in (key <= cuts[0], *between, key > cuts[-1])]
 
 
-def _verdicts(rows: DataFrame, index: DigestIndex, instalments: int) -> DataFrame:
+def _decisions(rows: DataFrame, index: DigestIndex, instalments: int) -> DataFrame:
     digests = checkpoint(rows.select("key", "doc_id", text_digest(F.col("text")).alias("digest")))
     for part in _instalments(digests, instalments):
         index.add(part)
@@ -110,11 +110,11 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int
     A large input can be added in several ``instalments`` of ascending ids, each committed on its
     own and checked against those before it. The result is the same.
     """
-    verdicts = _verdicts(keyed(docs), index, instalments)
-    return verdicts.select("doc_id", "keep_id", "group_size", "kept", "digest")
+    decisions = _decisions(keyed(docs), index, instalments)
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int = 1) -> DataFrame:
     """The documents that ``find_exact_duplicates`` keeps, with all their columns."""
     rows = keyed(docs)
-    return original_rows(rows, _verdicts(rows, index, instalments).where("kept"))
+    return original_rows(rows, _decisions(rows, index, instalments).where("kept"))

@@ -128,8 +128,8 @@ def _estimate_good(weighed: DataFrame, judged: DataFrame) -> int:
 
 
 def _draw(rows: DataFrame, labels: DataFrame, method: Resampling) -> DataFrame:
-    verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
-    judged = checkpoint(rows.join(verdicts, "doc_id").select("key", "is_good"))
+    opinions = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
+    judged = checkpoint(rows.join(opinions, "doc_id").select("key", "is_good"))
     weighed = checkpoint(_log_weights(rows, _fit_log_ratios(rows, judged, method)))
     keep = _estimate_good(weighed, judged) if method.keep is None else method.keep
 

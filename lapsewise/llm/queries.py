@@ -139,5 +139,5 @@ def exact_duplicates(
     Texts are checked against the index in ``index_dir`` and added to it. By default it is new.
     """
     index = DigestIndex(spark, Output(spark, index_dir, "digest_index").folder)
-    verdicts = find_exact_duplicates(read_documents(spark, data_dir), index, instalments)
-    return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    decisions = find_exact_duplicates(read_documents(spark, data_dir), index, instalments)
+    return decisions.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

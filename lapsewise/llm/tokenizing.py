@@ -16,7 +16,7 @@ ENCODING_CHUNK_SIZE = 3 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _PIECES_PER_CALL = 2000
-_PROBE = "It's  a café,\n\n  isn't it?\tYes: 12 345.6   中文 é ́ End.\n x "
+_PROBE = "It's  a café,\n\n  isn't it?\tYes: 12 345.6 \u00a0 中文 e\u0301 \u0301 End.\n x "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

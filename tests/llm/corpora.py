@@ -59,7 +59,7 @@ def odd_rows() -> list[tuple]:
         (5, "b " + prose(50, 4), "a"),
         (6, prose(30_000, 5), "b"),
         (7, "x" * 20_000, "é"),
-        (8, "naïve 中文 😀\x00 é\r\n", "é"),
+        (8, "naïve 中文 😀\x00 e\u0301\r\n", "é"),
         (2**63 - 1, story.replace(" ", "  "), "a"),
         (None, prose(60, 6), "a"),
     ]

@@ -17,7 +17,7 @@ from lapsewise.llm.queries import BYTE_BPE_RANKS
 from lapsewise.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import bag, by_id, documents, odd_documents, odd_rows, prose, table
 
-FRAGMENTS = [*" \n\t\r.,'sA1é中😀\x00\x1c\x85\xa0  　́", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'sA1é中😀\x00\x1c\x85\xa0\u1680\u2003\u3000\u0301", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,7 @@ def test_ids_cut_within_a_character_keep_their_bytes(spark, bpe):
     encoded = encode_documents(documents(spark, ["a😀"]), bpe)
     window = encoded.withColumn("token_ids", F.slice("token_ids", 1, 2))
     (row,) = decode_documents(window, bpe).collect()
-    assert row.text == "a�" and "a😀".encode().startswith(row.decoded)
+    assert row.text == "a\ufffd" and "a😀".encode().startswith(row.decoded)
 
 
 @pytest.mark.parametrize("unknown", [-1, 60_000, None])

@@ -18,7 +18,7 @@ def index(spark, out) -> DigestIndex:
 
 @pytest.mark.parametrize("instalments", [1, 3])
 def test_texts_are_equal_up_to_runs_of_white_space(spark, index, instalments):
-    texts = ["a b", "a\t\n b", " a b", "A b", "a b", None, "", " ", "\r\x0b\x0c", "a\nb"]
+    texts = ["a b", "a\t\n b", " a b", "A b", "a\u00a0b", None, "", " ", "\r\x0b\x0c", "a\nb"]
     found = by_id(find_exact_duplicates(documents(spark, texts), index, instalments))
     assert [found[n]["keep_id"] for n in range(10)] == [0, 0, 2, 3, 4, 5, 5, 7, 7, 0]
     assert [found[n]["group_size"] for n in range(10)] == [3, 3, 1, 1, 1, 2, 2, 2, 2, 3]
@@ -36,20 +36,20 @@ def test_a_later_release_meets_the_stored_index_and_can_be_added_twice(spark, in
     release = table(spark, [(1, "old", "a"), (20, "new", "a"), (21, "new", "a")])
     for _ in range(2):
         reopened = DigestIndex(spark, str(out), buckets=99)
-        verdicts = find_exact_duplicates(release, reopened).select("doc_id", "keep_id", "kept")
-        assert bag(verdicts) == [(1, 10, False), (20, 20, True), (21, 20, False)]
+        decisions = find_exact_duplicates(release, reopened).select("doc_id", "keep_id", "kept")
+        assert bag(decisions) == [(1, 10, False), (20, 20, True), (21, 20, False)]
         assert bag(reopened.entries().select("keep_id")) == [(10,), (11,), (20,)]
 
 
 def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, index, out, capsys):
-    verdicts = find_exact_duplicates(documents(spark, map(str, range(200))), index)
+    decisions = find_exact_duplicates(documents(spark, map(str, range(200))), index)
     files = list((out / "digests").glob("*.parquet"))
     assert len(files) == 4
     for file in files:
         digests = pq.read_table(file)["digest"].to_pylist()
         assert digests == sorted(digests)
 
-    plan = physical_plan(index.join(verdicts.checkpoint(), "left_anti"), capsys)
+    plan = physical_plan(index.join(decisions.checkpoint(), "left_anti"), capsys)
     assert "SortMergeJoin LeftAnti" in plan and "Bucketed: true" in plan
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
