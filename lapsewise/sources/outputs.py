@@ -19,7 +19,8 @@ logger = logging.getLogger(__name__)
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that nothing is computed twice."""
     frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in frame.columns]
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(quoted)
 
 
 class Output:
