@@ -32,7 +32,8 @@ class Mix:
     therefore cannot supply goes to the others by weight.
 
     ``means`` names numeric columns and the mean that each should have over the words of the mix,
-    such as a quality score or a 0/1 flag for a language. A null counts as that mean.
+    such as a quality score or a 0/1 flag for a language. A null, NaN or infinite value counts as
+    that mean.
 
     One row per source is collected and broadcast, so more than ``max_sources`` are refused.
     """
@@ -49,8 +50,12 @@ class Mix:
     def weights_of(self, sources: Sequence[Source]) -> np.ndarray:
         """The weight of each of the sorted sources."""
         if callable(self.weights):
-            return np.array(self.weights(sources), float)
-        return np.array([self.weights.get(source, 0) for source in sources], float)
+            weights = np.array(self.weights(sources), float)
+        else:
+            weights = np.array([self.weights.get(source, 0) for source in sources], float)
+        if len(weights) != len(sources) or not (np.isfinite(weights) & (weights >= 0)).all():
+            raise ValueError("each source needs one finite weight of 0 or more")
+        return weights
 
 
 def word_count(text: Column) -> Column:
@@ -169,11 +174,14 @@ def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
     return queued.withColumn("copies", F.when(fits, F.ceil("rate")).otherwise(F.col("copies")))
 
 
+def _deviation(value: Column, mean: float) -> Column:
+    """How far a value lies from the mean; 0 unless it is finite. Spark ranks NaN above infinity."""
+    deviation = value.cast("double") - mean
+    return F.when(F.abs(deviation) < math.inf, deviation).otherwise(0.0)
+
+
 def _plan(rows: DataFrame, mix: Mix) -> DataFrame:
-    covariates = [
-        F.coalesce(F.col("row")[name].cast("double") - mean, F.lit(0.0))
-        for name, mean in mix.means.items()
-    ]
+    covariates = [_deviation(F.col("row")[name], mean) for name, mean in mix.means.items()]
     sized = rows.select(
         "key",
         "doc_id",

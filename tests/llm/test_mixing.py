@@ -56,6 +56,20 @@ def test_rates_are_tilted_exponentially_to_meet_a_mean(docs):
     assert max(row["rate"] for row in plan.values()) == 2
 
 
+def test_values_that_are_not_finite_count_as_the_mean(docs):
+    scores = F.lit([5.0, None, np.nan, np.inf, -np.inf, 0.0, 8.0])
+    scored = docs.withColumn("score", scores[(F.col("doc_id") % 7).cast("int")])
+    plan = by_id(plan_mix(scored, Mix({"big": 1}, budget=0.3, means={"score": 5.0})))
+    neutral, *unknown, low, high = (plan[n]["rate"] for n in range(7))
+    assert unknown == [neutral] * 4 and low < neutral < high
+
+
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": np.nan}, {"b": np.inf}, lambda _: [1]])
+def test_unusable_weights_are_refused(weights):
+    with pytest.raises(ValueError, match="one finite weight"):
+        Mix(weights).weights_of(["a", "b"])
+
+
 def test_an_unreachable_mean_is_refused(docs):
     mix = Mix(WEIGHTS, means={"doc_id": 10_000.0}, max_steps=5)
     with pytest.raises(ValueError, match="no mix"):
