@@ -67,8 +67,21 @@ class DigestIndex:
         """
         # Without the checkpoint Spark moves the anti-join ahead of the aggregation, and all copies
         # of a text would then meet in one task.
-        firsts = checkpoint(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
-        self.join(firsts, "left_anti").write.insertInto(self._table)
+        self._append(checkpoint(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))))
+
+    def compact_into(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to a new ``folder`` as one sorted file per bucket, and return the copy.
+
+        Each addition leaves a file in every bucket, so an index that is fed often needs this now
+        and then. It is also how an index that has outgrown its ``buckets`` gets more. This one
+        stays as it is, and a copy that stopped can simply be repeated.
+        """
+        compacted = DigestIndex(self._spark, folder, buckets or self._buckets)
+        compacted._append(self.entries())
+        return compacted
+
+    def _append(self, entries: DataFrame) -> None:
+        self.join(entries, "left_anti").write.insertInto(self._table)
 
 
 def _instalments(digests: DataFrame, count: int) -> list[DataFrame]:

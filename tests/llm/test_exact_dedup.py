@@ -54,6 +54,19 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, index, out
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+def test_compacting_leaves_one_sorted_file_per_bucket_and_the_same_entries(spark, index, tmp_path):
+    for end in (100, 200):
+        index.add(spark.range(end).selectExpr("unhex(sha(string(id))) AS digest", "id AS doc_id"))
+    entries = bag(index.entries())
+    assert len(entries) == 200 and len(index.entries().inputFiles()) == 8
+
+    for name, buckets in [("same", None), ("same", None), ("wider", 6)]:
+        assert bag(index.compact_into(str(tmp_path / name), buckets).entries()) == entries
+        stored = map(pq.read_table, (tmp_path / name / "digests").glob("*.parquet"))
+        files = [file["digest"].to_pylist() for file in stored if len(file)]
+        assert len(files) == (buckets or 4) and all(file == sorted(file) for file in files)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_leave_one_row_per_text_with_its_columns(spark, index):
     docs = odd_documents(spark)
