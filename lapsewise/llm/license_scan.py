@@ -45,6 +45,10 @@ class LicenseRules:
     least_score: float = 0.6
     slack: int = 4
 
+    def __post_init__(self) -> None:
+        if self.slack < 1:
+            raise ValueError("slack must be at least one word")
+
 
 def _words_of(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), _SEPARATORS)

@@ -154,6 +154,8 @@ def scan_secrets(
     then in the order of ``detectors``. A null or empty text has none; repeated rows and rows
     without an id are scanned like any other.
     """
+    if reach < 1:
+        raise ValueError("reach must be at least one code point")
 
     def of_detector(attribute: str) -> Column:
         return F.lit([getattr(detector, attribute) for detector in detectors])[F.col("rank")]

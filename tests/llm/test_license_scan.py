@@ -68,3 +68,8 @@ def test_odd_rows_each_get_a_result(spark):
 def test_a_notice_must_hold_its_key_phrases(spark):
     with pytest.raises(ValueError, match="lacks its key phrase"):
         scan_licenses(table(spark, []), LicenseRules([Notice("own", "some terms", ("others",))]))
+
+
+def test_a_slack_of_nothing_is_refused():
+    with pytest.raises(ValueError, match="slack"):
+        LicenseRules(slack=0)

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from lapsewise.llm.secret_scan import DETECTORS, SECRET, scan_secrets
 from tests.llm.corpora import bag, by_id, documents, odd_documents, odd_rows, table
 
@@ -94,3 +96,8 @@ def test_odd_rows_each_get_a_result(spark):
     repeated = table(spark, [(None, ACCESS, None)] * 2)
     assert [len(row.findings) for row in scan_secrets(repeated).collect()] == [1, 1]
     assert scan_secrets(table(spark, [])).count() == 0
+
+
+def test_a_reach_of_nothing_is_refused(spark):
+    with pytest.raises(ValueError, match="reach"):
+        scan_secrets(table(spark, []), reach=0)
