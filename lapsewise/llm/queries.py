@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm.byte_bpe import ByteBpe, encode_documents
 from lapsewise.llm.corpus import read_documents, read_quality_labels
 from lapsewise.llm.exact_dedup import DigestIndex, find_exact_duplicates
+from lapsewise.llm.fingerprints import fingerprint_documents
 from lapsewise.llm.license_scan import scan_licenses
 from lapsewise.llm.mixing import Mix, Source, plan_mix
 from lapsewise.llm.near_dedup import find_near_duplicates
@@ -64,6 +65,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(read_documents(spark, data_dir), read_quality_labels(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and compared without reading the texts again."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import cycle
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from lapsewise.cli import build_parser
 from lapsewise.jobs import jobs_of
 from lapsewise.llm import queries
+from lapsewise.llm.fingerprints import WeightedSampler
 from lapsewise.llm.license_notices import MENTIONS
 from lapsewise.llm.tokenizing import tokenizer_file
 from lapsewise.plans.definitions import definition
@@ -73,6 +75,13 @@ def test_secret_findings(spark, small_dir, texts):
     assert bag(queries.secret_findings(spark, small_dir).drop("spans")) == bag(expected)
 
 
+def test_document_fingerprints(spark, small_dir, texts):
+    sampler = WeightedSampler()
+    assert bag(queries.document_fingerprints(spark, small_dir)) == bag(
+        (doc_id, sampler.signatures(pa.array([text]))[0].tolist()) for doc_id, text in texts.items()
+    )
+
+
 def test_byte_bpe_round_trip(spark, small_dir, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     assert bag(queries.byte_bpe_round_trip(spark, small_dir)) == bag(
