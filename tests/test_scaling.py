@@ -18,7 +18,7 @@ from lapsewise.sources.deliveries import read_folder_lines
 from lapsewise.sources.feeds import LABEL_FEED
 from lapsewise.sources.schemas import PAYMENTS
 from lapsewise.sources.tables import read_payment_releases, read_table, read_tables
-from tests.helpers import checkpointed_plans, physical_plan, settings
+from tests.helpers import checkpointed_plans, frame, log, physical_plan, settings
 
 UNSCALABLE = r"Python|Arrow|Cartesian|NestedLoop|SinglePartition|Broadcast"
 
@@ -74,6 +74,17 @@ def test_date_ranges_reach_the_parquet_reader(spark, small_dir, capsys):
     assert "LessThanOrEqual(log_date,20170131)" in physical_plan(january, capsys)
 
 
+def test_daily_folders_outside_a_date_range_are_never_opened(spark, tmp_path):
+    table = tmp_path / "user_logs.parquet"
+    one_day = frame(spark, "user_logs", [log("a", None)]).drop("log_date")
+    one_day.write.parquet(str(table / "log_date=2017-01-31"))
+    # This file is corrupted on purpose for the test: opening it would fail the job.
+    (table / "log_date=2017-02-01").mkdir()
+    (table / "log_date=2017-02-01" / "part-0.parquet").write_text("not a table")
+    days = [row.log_date.isoformat() for row in logs_in_range(spark, str(tmp_path)).collect()]
+    assert days == ["2017-01-31"]
+
+
 @pytest.mark.parametrize("threshold, is_broadcast", [("1m", True), ("1k", False)])
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed, capsys, threshold, is_broadcast):
     users = spark.range(1000).selectExpr("string(id) AS msno")
