@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
+from lapsewise.operators.joins import salted_join
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    """Each linked node's ``least`` root, and whether that ``is_final``: its one and only link."""
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each linked node's ``degree``, its ``least`` root if it has any, and whether it ``is_final``.
+
+    A final node is either nothing but a root, or has one root and no other link.
+    """
     ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "node"), "root")
-    own_root = F.when(F.col("end") == 0, F.col("root"))
-    nodes = ends.groupBy("node").agg(
-        F.min(own_root).alias("least"), (F.min("root") == F.max("root")).alias("is_final")
+    return ends.groupBy("node").agg(
+        F.count("*").alias("degree"),
+        F.min(F.when(F.col("end") == 0, F.col("root"))).alias("least"),
+        (F.min("root") == F.max("root")).alias("is_final"),
     )
-    return nodes.where(F.isnotnull("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,19 +25,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The least node of a component gets no row. In each step a node's neighbours are linked to the
     smallest of them and every link jumps to its target's smallest neighbour, so paths halve. Nodes
-    of high degree only meet in partial aggregates and in joins, which Spark splits when skewed.
+    of high degree only meet in partial aggregates and in joins that are salted by that degree.
     """
     while True:
         links = checkpoint(links)
-        nodes = checkpoint(_smallest_neighbours(links))
-        least = nodes.drop("is_final")
+        nodes = checkpoint(_neighbourhoods(links))
+        least = nodes.where(F.isnotnull("least")).select("node", "least")
         if nodes.where(~F.col("is_final")).isEmpty():
             return least.toDF("node", "root")
+        degrees = nodes.select("node", "degree")
+        links = salted_join(links, least, ["node"], "inner", degrees)
+        links = salted_join(links, least.toDF("root", "beyond"), ["root"], "left", degrees)
         target = F.coalesce("beyond", "root")
         source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("least"))
-        links = (
-            links.join(least, "node")
-            .join(least.toDF("root", "beyond"), "root", "left")
-            .where(source != target)
-            .select(F.greatest(source, target).alias("node"), F.least(source, target).alias("root"))
+        links = links.where(source != target).select(
+            F.greatest(source, target).alias("node"), F.least(source, target).alias("root")
         )

@@ -182,8 +182,8 @@ def _roots(
     unsettled = checkpoint(crowd.join(_settled(texts, method), "key", "left_anti"))
     tiles = _remaining_tiles(unsettled, block_words)
     mergers = connected_components(_links(tiles, texts.drop("root"), method))
-    moved = _with_root(roots.withColumnRenamed("root", "key"), mergers)
-    return mergers.unionByName(moved.select("node", "root"))
+    moved = salted_join(roots, mergers.toDF("root", "merged"), ["root"], "left")
+    return mergers.union(moved.select("node", F.coalesce("merged", "root")))
 
 
 def _originals(sketched: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lapsewise.execution import local_frame
+from lapsewise.execution import checkpoint, local_frame
+from lapsewise.llm import components as graph
 from lapsewise.llm.components import connected_components
 from lapsewise.llm.near_dedup import BLOCK_WORDS, drop_near_duplicates, find_near_duplicates
 from lapsewise.llm.order_minhash import OrderMinHash, within_edits
@@ -80,6 +82,22 @@ def test_components_of_long_paths_and_stars(spark):
     assert bag(found) == bag(pair for pair in enumerate(expected) if pair[0] != pair[1])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_links_of_a_giant_class_are_spread_over_all_tasks(spark, monkeypatch):
+    largest_tasks = []
+
+    def measured(rows):
+        rows = checkpoint(rows)
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        largest_tasks.append(max(task["count"] for task in tasks))
+        return rows
+
+    monkeypatch.setattr(graph, "checkpoint", measured)
+    links = spark.range(1, 40_001, 1, 8).selectExpr("id AS node", "bigint(id > 1) AS root")
+    assert bag(connected_components(links).groupBy("root").count()) == [(0, 40_000)]
+    assert len(largest_tasks) > 2 and max(largest_tasks) < 12_000
+
+
 @pytest.mark.parametrize("block_words", [BLOCK_WORDS, 4000], ids=["whole cells", "split cells"])
 def test_classes_match_brute_force(spark, block_words):
     story, passage, halves = prose(100, 1), prose(70, 2), (prose(80, 3), prose(80, 4))
