@@ -3,7 +3,8 @@
 Two bag-of-n-grams models over hashed features are fitted, one on target text that is known to be
 good and one on the whole raw corpus. A document's importance weight is the ratio of its likelihoods
 under the two. Adding Gumbel noise to the log weights and taking the top k draws k documents without
-replacement in proportion to their weights. Texts are read twice and never shuffled for scoring.
+replacement in proportion to their weights. Only scores are shuffled: the k-th of them becomes a
+threshold, which each text meets or misses where it is read.
 """
 
 import string
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint
-from lapsewise.llm.batches import Columns, chunks_of, map_batches, map_chunks
-from lapsewise.llm.corpus import keyed, original_rows
+from lapsewise.llm.batches import Columns, chunk_slices, chunks_of, map_batches, ship_package
+from lapsewise.llm.corpus import keyed
 from lapsewise.llm.words import ngram_hashes, scramble, split_words
 from lapsewise.operators.ranking import number_rows
 
@@ -104,14 +105,26 @@ def _fit_log_ratios(rows: DataFrame, judged: DataFrame, method: Resampling) -> n
     return log_ratios
 
 
-def _log_weights(rows: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    def weigh(chunk: pa.RecordBatch) -> Columns:
-        log_weights = np.zeros(len(chunk))
-        for owners, buckets in _features(chunk["text"], len(log_ratios)):
-            log_weights += np.bincount(owners, log_ratios[buckets], len(chunk))
-        return {"key": chunk["key"], "doc_id": chunk["doc_id"], "log_weight": log_weights}
+def _scored(rows: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
+    """Add ``log_weight`` and its noisy ``score``.
 
-    return map_chunks(rows.drop("row"), weigh, "key long, doc_id long, log_weight double")
+    Both depend on a row's text and key alone, to the last bit, so every pass finds the same ones.
+    """
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        log_weights = np.zeros(len(texts))
+        for chunk in chunk_slices(texts):
+            some = texts[chunk]
+            for owners, buckets in _features(some, len(log_ratios)):
+                log_weights[chunk] += np.bincount(owners, log_ratios[buckets], len(some))
+        return pa.array(log_weights)
+
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), "key"), 12)
+    gumbel = -F.log(-F.log((bits + 0.5) / 2.0**52))
+    weighed = rows.withColumn("log_weight", weigh("text"))
+    return weighed.withColumn("score", F.col("log_weight") + gumbel)
 
 
 def _estimate_good(weighed: DataFrame, judged: DataFrame) -> int:
@@ -127,17 +140,15 @@ def _estimate_good(weighed: DataFrame, judged: DataFrame) -> int:
     return round(estimate or 0)
 
 
-def _draw(rows: DataFrame, labels: DataFrame, method: Resampling) -> DataFrame:
+def _draw(rows: DataFrame, labels: DataFrame, method: Resampling) -> tuple[DataFrame, DataFrame]:
+    """The whole rows, scored anew when read, and the ranking of their stored scores."""
     opinions = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
     judged = checkpoint(rows.join(opinions, "doc_id").select("key", "is_good"))
-    weighed = checkpoint(_log_weights(rows, _fit_log_ratios(rows, judged, method)))
-    keep = _estimate_good(weighed, judged) if method.keep is None else method.keep
-
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(method.seed), "key"), 12)
-    gumbel = -F.log(-F.log((bits + 0.5) / 2.0**52))
-    drawn = weighed.withColumn("score", F.col("log_weight") + gumbel)
-    ranked = number_rows(drawn, [], [F.desc("score"), "key"], "rank")
-    return ranked.withColumn("kept", F.col("rank") <= keep)
+    scored = _scored(rows, _fit_log_ratios(rows, judged, method), method.seed)
+    scores = checkpoint(scored.select("key", "doc_id", "log_weight", "score"))
+    keep = _estimate_good(scores, judged) if method.keep is None else method.keep
+    ranked = number_rows(scores, [], [F.desc("score"), "key"], "rank")
+    return scored, ranked.withColumn("kept", F.col("rank") <= keep)
 
 
 def score_quality(
@@ -150,12 +161,17 @@ def score_quality(
     kept. A null or empty text has log weight 0. Repeated rows draw their noise separately, and
     equal scores go to the smaller id.
     """
-    return _draw(keyed(docs), labels, method).drop("key")
+    _, ranking = _draw(keyed(docs), labels, method)
+    return ranking.drop("key")
 
 
 def keep_quality_documents(
     docs: DataFrame, labels: DataFrame, method: Resampling = Resampling()
 ) -> DataFrame:
     """The documents that ``score_quality`` keeps, with all their columns."""
-    rows = keyed(docs)
-    return original_rows(rows, _draw(rows, labels, method).where("kept"))
+    scored, ranking = _draw(keyed(docs), labels, method)
+    last = ranking.where("kept").orderBy(F.desc("rank")).first()
+    if last is None:
+        return docs.limit(0)
+    wins_tie = (F.col("score") == last.score) & (F.col("key") <= last.key)
+    return scored.where((F.col("score") > last.score) | wins_tie).select("row.*")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.execution import local_frame
+from tests.helpers import physical_plan
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "key row size digest kept rank root start count _slice".split()
@@ -70,6 +71,11 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return table(spark, odd_rows()).withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 
 
+def is_shuffled(result: DataFrame, capsys) -> bool:
+    """Whether computing a result moves any rows between tasks, broadcasts apart."""
+    return ") Exchange" in physical_plan(result, capsys)
+
+
 def by_id(result: DataFrame) -> dict[int, dict]:
     """A result with one row per document, by ``doc_id``."""
     rows = result.toArrow().to_pylist()

@@ -6,7 +6,8 @@ import pytest
 
 from lapsewise.execution import local_frame
 from lapsewise.llm.quality import Resampling, keep_quality_documents, score_quality
-from tests.llm.corpora import bag, by_id, documents, odd_documents, prose, table
+from tests.helpers import settings
+from tests.llm.corpora import bag, by_id, documents, is_shuffled, odd_documents, prose, table
 
 CORRUPTIONS = (
     lambda words: [f"{word.upper()}!!" for word in words],
@@ -48,6 +49,22 @@ def test_exactly_the_k_highest_scores_are_kept(spark, texts):
     assert sum(noise) / 600 == pytest.approx(0.577, abs=0.15)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_threshold_keeps_the_drawn_rows_in_any_batches_without_a_shuffle(spark, texts, capsys):
+    docs, labels = documents(spark, texts), labels_of(spark, [(1, 1), (2, 1)])
+    drawn = score_quality(docs, labels, Resampling(keep=123)).where("kept")
+    kept = keep_quality_documents(docs, labels, Resampling(keep=123))
+    assert not is_shuffled(kept, capsys)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert bag(kept.select("doc_id")) == bag(drawn.select("doc_id"))
+
+
+def test_drawing_no_document_leaves_an_empty_table_with_its_columns(spark):
+    docs = documents(spark, ["some words", None])
+    kept = keep_quality_documents(docs, labels_of(spark, []), Resampling(keep=0))
+    assert kept.columns == docs.columns and kept.isEmpty()
+
+
 def test_held_out_labels_of_the_stored_corpus_are_met(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
