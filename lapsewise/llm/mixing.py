@@ -4,7 +4,8 @@ Of all sampling rates that give each source its target number of words, those cl
 in relative entropy are exponential tilts: ``rate = exp(level[source] + slopes . covariates)``, cut
 off at the most copies allowed. Levels and slopes minimise a convex dual. Each Newton step takes
 its gradient and Hessian from one aggregation over the documents' sizes, and the rates are then
-rounded into whole copies.
+rounded into whole copies. The solution is a few numbers per source, from which each document finds
+its copies where it is read, so no text is shuffled.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, collect_bounded, local_frame
-from lapsewise.llm.corpus import WHITE_SPACE, keyed, original_rows
+from lapsewise.llm.corpus import WHITE_SPACE, keyed
 from lapsewise.operators.ranking import running_totals
 
 Source = str | None
@@ -89,7 +90,7 @@ class _Dual:
             mix.max_copies * self._sizes,
         )
 
-    def rates(self, variables: np.ndarray) -> DataFrame:
+    def rates(self, sized: DataFrame, variables: np.ndarray) -> DataFrame:
         """The documents with their ``tilt`` and ``rate``, and the figures of their source."""
         levels, slopes = np.split(variables, [len(self._sources)])
         per_source = local_frame(
@@ -100,7 +101,7 @@ class _Dual:
         terms = [slope * F.col("covariates")[n] for n, slope in enumerate(slopes.tolist())]
         tilt = sum(terms, F.col("level"))
         rate = F.when(F.col("target") > 0, F.least(F.exp(tilt), F.lit(self._mix.max_copies)))
-        return self._sized.join(
+        return sized.join(
             F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name"))
         ).withColumns({"tilt": tilt, "rate": rate.otherwise(0.0)})
 
@@ -111,7 +112,7 @@ class _Dual:
         # Beyond the cap the exponential goes on as a straight line, which has no curvature.
         excess = F.greatest(F.col("tilt") - math.log(self._mix.max_copies), F.lit(0.0))
         curvature = F.when(excess == 0, taken).otherwise(0.0)
-        sums = self.rates(variables).groupBy("source_no").agg(
+        sums = self.rates(self._sized, variables).groupBy("source_no").agg(
             F.sum(taken * (1 + excess)),
             F.array([F.sum(taken * term) for term in terms]),
             F.array([F.array([F.sum(curvature * a * b) for b in terms]) for a in terms]),
@@ -154,24 +155,44 @@ class _Dual:
         raise ValueError(f"no mix with these weights has the means {dict(self._mix.means)}")
 
 
-def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Add ``copies``: the rate rounded up or down so that each source lands next to its target.
+class _Rounding:
+    """Rounds the balanced rates up or down so that each source lands next to its target.
 
     Documents queue for the extra copy in Pareto order (Rosén, 1997), which honours the fraction of
     each rate, and the queue is cut where the words taken come closest to the target.
     """
-    rate = F.round("rate", 9)
-    fraction = rate - F.floor(rate)
-    draw = F.xxhash64(F.lit("mix"), F.lit(seed), "key") / 2.0**64 + 0.5
-    turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
-    queued = running_totals(
-        rated.withColumns({"rate": rate, "copies": F.floor(rate), "turn": turn}),
-        ["source_no"],
-        [F.asc_nulls_last("turn"), "key"],
-        {"offered": "size", "certain": F.col("size") * F.col("copies")},
-    )
-    fits = F.col("certain_total") + F.col("offered_up_to") - F.col("size") / 2 < F.col("target")
-    return queued.withColumn("copies", F.when(fits, F.ceil("rate")).otherwise(F.col("copies")))
+
+    def __init__(self, sizes: DataFrame, mix: Mix) -> None:
+        self._dual, self._seed = _Dual(sizes, mix), mix.seed
+        self._variables = self._dual.minimise()
+        self._cuts = checkpoint(self._last_served(sizes))
+
+    def _queued(self, sized: DataFrame) -> DataFrame:
+        rated = self._dual.rates(sized, self._variables).withColumn("rate", F.round("rate", 9))
+        fraction = F.col("rate") - F.floor("rate")
+        draw = F.xxhash64(F.lit("mix"), F.lit(self._seed), "key") / 2.0**64 + 0.5
+        turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
+        return rated.withColumn("turn", F.coalesce(turn, F.lit(math.inf)))
+
+    def _last_served(self, sizes: DataFrame) -> DataFrame:
+        """At most one row per source: the last place in its queue that gets the extra copy."""
+        size = F.col("size")
+        queue = running_totals(
+            self._queued(sizes).select("source_no", "turn", "key", "size", "rate", "target"),
+            ["source_no"],
+            ["turn", "key"],
+            {"offered": size, "certain": size * F.floor("rate")},
+        )
+        fits = F.col("certain_total") + F.col("offered_up_to") - size / 2 < F.col("target")
+        last = F.max(F.struct("turn", "key")).alias("last_served")
+        return queue.where(fits).groupBy("source_no").agg(last)
+
+    def with_copies(self, sized: DataFrame) -> DataFrame:
+        """The documents with their ``rate`` and ``copies``, and the figures of their source."""
+        queued = self._queued(sized).join(F.broadcast(self._cuts), "source_no", "left")
+        is_served = F.struct("turn", "key") <= F.col("last_served")
+        copies = F.when(is_served, F.ceil("rate")).otherwise(F.floor("rate"))
+        return queued.withColumn("copies", copies)
 
 
 def _deviation(value: Column, mean: float) -> Column:
@@ -180,18 +201,18 @@ def _deviation(value: Column, mean: float) -> Column:
     return F.when(F.abs(deviation) < math.inf, deviation).otherwise(0.0)
 
 
-def _plan(rows: DataFrame, mix: Mix) -> DataFrame:
+def _measure(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """Each input ``row`` with what the mix needs to know of it, and a stored copy of the latter."""
     covariates = [_deviation(F.col("row")[name], mean) for name, mean in mix.means.items()]
-    sized = rows.select(
+    sized = keyed(docs).select(
+        "row",
         "key",
         "doc_id",
         F.col("row")["source"].cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
         F.array(covariates).cast("array<double>").alias("covariates"),
     )
-    dual = _Dual(checkpoint(sized), mix)
-    rated = dual.rates(dual.minimise()).drop("name", "level", "tilt", "covariates")
-    return _round_into_copies(rated, mix.seed)
+    return sized, checkpoint(sized.drop("row"))
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -202,12 +223,13 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     document. Null and empty texts have size 0, a source without words gets no copies, and repeated
     rows count separately. The same rows and seed give the same copies however they are stored.
     """
-    plan = _plan(keyed(docs), mix)
+    _, sizes = _measure(docs, mix)
+    plan = _Rounding(sizes, mix).with_copies(sizes)
     return plan.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: each document with all its columns, as often as ``plan_mix`` says."""
-    rows = keyed(docs)
+    rows, sizes = _measure(docs, mix)
     copies = F.explode(F.array_repeat("key", F.col("copies").cast("int")))
-    return original_rows(rows, _plan(rows, mix).select(copies.alias("key")))
+    return _Rounding(sizes, mix).with_copies(rows).select("row", copies).select("row.*")

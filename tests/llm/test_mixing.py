@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.llm.mixing import Mix, capped_shares, mix_sources, plan_mix
-from tests.llm.corpora import bag, by_id, odd_documents, odd_rows, table
+from tests.llm.corpora import bag, by_id, is_shuffled, odd_documents, odd_rows, table
 
 WEIGHTS = {"big": 1, "mid": 2, "small": 5, None: 1}
 
@@ -56,6 +56,17 @@ def test_rates_are_tilted_exponentially_to_meet_a_mean(docs):
     assert max(row["rate"] for row in plan.values()) == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_documents_are_repeated_as_planned_without_a_shuffle(docs, capsys):
+    scored = docs.withColumn("turn", F.col("doc_id") % 10)
+    mix = Mix(WEIGHTS, budget=0.9, means={"turn": 4.8}, tolerance=1e-3)
+    copies = dict(plan_mix(scored, mix).select("doc_id", "copies").collect())
+    mixed = mix_sources(scored, mix)
+    assert not is_shuffled(mixed, capsys)
+    assert set(copies.values()) == {0, 1, 2}
+    assert bag(mixed) == bag(row for row in bag(scored) for _ in range(copies[row[0]]))
+
+
 def test_values_that_are_not_finite_count_as_the_mean(docs):
     scores = F.lit([5.0, None, np.nan, np.inf, -np.inf, 0.0, 8.0])
     scored = docs.withColumn("score", scores[(F.col("doc_id") % 7).cast("int")])
