@@ -95,20 +95,22 @@ def _instalments(digests: DataFrame, count: int) -> list[DataFrame]:
     return [digests.where(part) for part in (key <= cuts[0], *between, key > cuts[-1])]
 
 
-def _decisions(rows: DataFrame, index: DigestIndex, instalments: int) -> DataFrame:
+def _indexed_digests(rows: DataFrame, index: DigestIndex, instalments: int) -> DataFrame:
+    """Each row's ``digest``, once all of them are in the index."""
     digests = checkpoint(rows.select("key", "doc_id", text_digest(F.col("text")).alias("digest")))
     for part in _instalments(digests, instalments):
         index.add(part)
+    return digests
 
+
+def _groups(digests: DataFrame, index: DigestIndex) -> DataFrame:
+    """Per ``digest``: ``group_size``, ``keep_id`` and, if that row is among these, ``keep_key``."""
     # A repeated row has the id that stays more than once, and then only its first copy is kept.
     ids = digests.groupBy("digest", "doc_id").agg(F.min("key").alias("keep_key"))
     groups = index.join(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
     stays = (F.col("digest") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     groups = groups.join(ids.withColumnRenamed("digest", "own"), stays, "left")
-    groups = checkpoint(groups.drop("own", "doc_id"))
-    sizes = groups.select("digest", "group_size")
-    matched = salted_join(digests, groups, ["digest"], "inner", sizes)
-    return matched.withColumn("kept", F.col("key").eqNullSafe(F.col("keep_key")))
+    return checkpoint(groups.drop("own", "doc_id"))
 
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int = 1) -> DataFrame:
@@ -123,11 +125,16 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int
     A large input can be added in several ``instalments`` of ascending ids, each committed on its
     own and checked against those before it. The result is the same.
     """
-    decisions = _decisions(keyed(docs), index, instalments)
-    return decisions.select("doc_id", "keep_id", "group_size", "kept", "digest")
+    digests = _indexed_digests(keyed(docs), index, instalments)
+    groups = _groups(digests, index)
+    sizes = groups.select("digest", "group_size")
+    matched = salted_join(digests, groups, ["digest"], "inner", sizes)
+    kept = F.col("key").eqNullSafe(F.col("keep_key")).alias("kept")
+    return matched.select("doc_id", "keep_id", "group_size", kept, "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex, instalments: int = 1) -> DataFrame:
     """The documents that ``find_exact_duplicates`` keeps, with all their columns."""
     rows = keyed(docs)
-    return original_rows(rows, _decisions(rows, index, instalments).where("kept"))
+    groups = _groups(_indexed_digests(rows, index, instalments), index)
+    return original_rows(rows, groups.withColumnRenamed("keep_key", "key"))
