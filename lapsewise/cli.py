@@ -38,7 +38,7 @@ _SHARED_OPTIONS = {
     "c": "the inverse strength of the penalty on weights",
     "tol": "the tolerance at which a fit stops",
     "hidden": "the width of each hidden layer",
-    "iterations": "how long a network is trained; by default until its held-out loss stops falling",
+    "iterations": "how long a network is trained; by default until its held-out loss settles",
     "seed": "the same seed gives the same random draws",
 }
 
