@@ -39,7 +39,7 @@ class Logistic:
             standardization=False,
             tol=self.tol,
             maxIter=self.max_iterations,
-        ).fit(training.rows)
+        ).fit(training.gradient_rows())
 
 
 def study_logistic(c: float, penalty: str = "l2") -> Logistic:

@@ -1,10 +1,12 @@
 """The learners: each fit is checked against the objective that it claims to minimise."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from lapsewise.execution import local_frame
 from lapsewise.models.encoding import FeatureSet
@@ -152,3 +154,14 @@ def test_terms_without_an_estimate_leave_the_others_intact(spark):
     assert (fit.converged, fit.collinear, fit.diverging) == (False, ["mirror"], ["rare"])
     assert fit.estimates["x"] == pytest.approx(LOG_ODDS_RATIO, abs=1e-5)
     assert fit.std_errors["x"] == pytest.approx(ITS_STANDARD_ERROR, abs=1e-5)
+
+
+def test_a_logistic_fit_hears_from_no_more_tasks_than_there_are_cores(spark, users, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    small = training_set(users, FEATURES)
+    large = replace(small, rows=small.rows.repartition(8 * cores), size=400_000 * cores)
+    monkeypatch.setattr(
+        LogisticRegression, "fit", lambda _, rows: tasks.append(rows.rdd.getNumPartitions())
+    )
+    Logistic().fit(large)
+    assert tasks == [cores]
