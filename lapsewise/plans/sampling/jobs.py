@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.execution import checkpoint, concurrently
+from lapsewise.execution import checkpoint, concurrently, unsorted_writes
 from lapsewise.operators.joins import join_lookup, restrict_to_users
 from lapsewise.operators.profiling import split_audit, user_presence, verify_split
 from lapsewise.operators.sampling import (
     DEFAULT_SEED,
+    SPLIT_WEIGHTS,
     oversample,
     sample_rows,
     split_exact,
@@ -87,15 +88,16 @@ def split_users_and_facts(
         counts = [F.count_if(F.col(name) > 0).alias(name) for name in names]
         return among.agg(*counts).first().asDict()
 
-    labels, members, _, _, before, after, per_split = concurrently(
-        spark,
-        [
-            *[partial(export, name) for name in names],
-            partial(users_per_table, presence),
-            partial(users_per_table, aligned),
-            split_audit(users, names).collect,
-        ],
-    )
+    with unsorted_writes(spark, folders=len(SPLIT_WEIGHTS)):
+        labels, members, _, _, before, after, per_split = concurrently(
+            spark,
+            [
+                *[partial(export, name) for name in names],
+                partial(users_per_table, presence),
+                partial(users_per_table, aligned),
+                split_audit(users, names).collect,
+            ],
+        )
     verify_split(labels, members)
     output.report(
         users_before_aligning=before,

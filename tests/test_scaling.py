@@ -14,6 +14,8 @@ from lapsewise.operators.tallies import expand_copies
 from lapsewise.periods import LISTENING_DAYS, TARGET_MONTH
 from lapsewise.plans.extracts.jobs import logs_in_range
 from lapsewise.plans.labels.jobs import BACKFILL_MONTHS
+from lapsewise.plans.sampling.jobs import split_users_and_facts
+from lapsewise.sources import outputs
 from lapsewise.sources.deliveries import read_folder_lines
 from lapsewise.sources.feeds import LABEL_FEED
 from lapsewise.sources.schemas import PAYMENTS
@@ -161,3 +163,29 @@ def test_numbering_shuffles_no_sorted_payments_or_raw_text(spark, small_dir, tmp
     (tmp_path / "labels.csv").write_text("a,1\n")
     lines = read_folder_lines(spark, str(tmp_path), LABEL_FEED)
     assert "raw_line" not in str(shuffled_columns(physical_plan(lines, capsys)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "1"])
+def test_a_large_lookup_sorts_no_facts_and_sifts_them_first(spark, skewed, capsys, how, hot_key):
+    facts = skewed.replace("0", hot_key)
+    users = spark.range(0, 30_000, 3).selectExpr("string(id) AS msno")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        joined = join_lookup(facts, users, how=how)
+        plan = physical_plan(joined, capsys)
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert ("BroadcastHashJoin LeftSemi" in plan) is (how in ("inner", "left_semi"))
+        digest = F.count("*"), F.sum(F.hash("msno"))
+        assert joined.agg(*digest).first() == facts.join(users, "msno", how).agg(*digest).first()
+
+
+def test_splits_are_exported_side_by_side_instead_of_sorted(spark, awkward_dir, monkeypatch):
+    setting, write_csv, limits = "spark.sql.maxConcurrentOutputFileWriters", outputs.write_csv, []
+
+    def record(*arguments):
+        limits.append(spark.conf.get(setting))
+        write_csv(*arguments)
+
+    monkeypatch.setattr(outputs, "write_csv", record)
+    split_users_and_facts(spark, awkward_dir)
+    assert (limits, spark.conf.get(setting)) == (["4"] * 4, "0")
