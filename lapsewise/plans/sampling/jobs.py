@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.execution import checkpoint, concurrently, unsorted_writes
-from lapsewise.operators.joins import join_lookup, restrict_to_users
+from lapsewise.operators.joins import join_lookup, restrict_to_users, shared_lookup
 from lapsewise.operators.profiling import split_audit, user_presence, verify_split
 from lapsewise.operators.sampling import (
     DEFAULT_SEED,
@@ -76,12 +76,13 @@ def split_users_and_facts(
     tables = read_named_tables(spark, data_dir, *names)
     presence = checkpoint(user_presence(tables))
     aligned = presence.where((F.col("churn_labels") > 0) & (F.col("members") > 0))
-    users = split_exact(aligned, seed=seed)
+    users = checkpoint(split_exact(aligned, seed=seed))
+    most_rows = presence.select("msno", F.greatest(*names))
+    splits = shared_lookup(users.select("msno", "split"), most_rows)
     output = Output(spark, output_dir, "split_users_and_facts")
 
     def export(name: str) -> DataFrame:
-        splits, row_counts = users.select("msno", "split"), presence.select("msno", name)
-        rows = join_lookup(tables[name], splits, key_counts=row_counts)
+        rows = join_lookup(tables[name], splits)
         return output.csv(rows, name, header=name != "churn_labels", partition_by=["split"])
 
     def users_per_table(among: DataFrame) -> dict[str, int]:
@@ -89,16 +90,16 @@ def split_users_and_facts(
         return among.agg(*counts).first().asDict()
 
     with unsorted_writes(spark, folders=len(SPLIT_WEIGHTS)):
-        labels, members, _, _, before, after, per_split = concurrently(
+        labels, members, _, _, before, per_split = concurrently(
             spark,
             [
                 *[partial(export, name) for name in names],
                 partial(users_per_table, presence),
-                partial(users_per_table, aligned),
                 split_audit(users, names).collect,
             ],
         )
     verify_split(labels, members)
+    after = {name: sum(row.users for row in per_split if row.table_name == name) for name in names}
     output.report(
         users_before_aligning=before,
         users_after_aligning=after,

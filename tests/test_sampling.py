@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators import sampling
 from lapsewise.plans.sampling import jobs
-from tests.helpers import by_user, exported, records, run_sql, stored
+from tests.helpers import (
+    by_user,
+    exported,
+    label,
+    log,
+    member,
+    records,
+    run_sql,
+    stored,
+    write_tables,
+)
 
 
 def labelled(spark, retained: int, churned: int):
@@ -174,6 +184,29 @@ def test_every_row_is_exported_once_under_its_users_split(spark, awkward_dir, ou
         assert figures["users_after_aligning"][name] == len(set(rows) & set(users))
 
 
+def test_null_ids_are_counted_before_aligning_and_exported_nowhere(spark, tmp_path, out, report):
+    data_dir = write_tables(
+        tmp_path,
+        churn_labels=[label("a", 1)],
+        members=[member("a"), member("b")],
+        payments=[],
+        user_logs=[log(None, 20170101), log("a", None), log("a", None)],
+    )
+    users = jobs.split_users_and_facts(spark, data_dir, str(out))
+    assert [tuple(row) for row in users.collect()] == [("a", 1, "test", 2, 0)]
+    assert [row["msno"] for row in exported(out / "user_logs")] == ["a", "a"]
+    after = {"churn_labels": 1, "members": 1, "payments": 0, "user_logs": 1}
+    assert report()["users_after_aligning"] == after
+    assert report()["users_before_aligning"] == after | {"members": 2, "user_logs": 2}
+
+
+def test_a_user_labelled_twice_fails_the_split(spark, tmp_path):
+    labels, members = [label("a", 1), label("a", 0)], [member("a")]
+    folder = write_tables(tmp_path, churn_labels=labels, members=members, payments=[], user_logs=[])
+    with pytest.raises(ValueError, match="1 users are in several splits"):
+        jobs.split_users_and_facts(spark, folder)
+
+
 def test_the_resampled_table_has_one_row_per_copy(spark, awkward_dir, out):
     copies = by_user(jobs.oversample_churners(spark, awkward_dir, str(out), ratio=1.0), "copies")
     assert max(copies.values()) > 1

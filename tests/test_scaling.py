@@ -1,13 +1,15 @@
 """What lets the jobs grow: lean scans, few shuffles, and no task that gets a whole hot key."""
 
 import re
+from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.analysis import listening as trends
 from lapsewise.features import labels, listening, payments, sequences, tables, transactions
-from lapsewise.operators import sampling
+from lapsewise.operators import joins, sampling
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.ranking import number_rows
 from lapsewise.operators.tallies import expand_copies
@@ -189,3 +191,37 @@ def test_splits_are_exported_side_by_side_instead_of_sorted(spark, awkward_dir,
     monkeypatch.setattr(outputs, "write_csv", record)
     split_users_and_facts(spark, awkward_dir)
     assert (limits, spark.conf.get(setting)) == (["4"] * 4, "0")
+
+
+def test_the_splits_are_drawn_and_measured_once_for_all_exports(
+    spark, small_dir, monkeypatch, capsys
+):
+    spies = [Mock(wraps=joins.fits_broadcast), Mock(wraps=joins._salts_by_key_hash)]
+    monkeypatch.setattr(joins, "fits_broadcast", spies[0])
+    monkeypatch.setattr(joins, "_salts_by_key_hash", spies[1])
+    monkeypatch.setattr(outputs, "write_csv", Mock(wraps=outputs.write_csv))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        split_users_and_facts(spark, small_dir)
+    assert [spy.call_count for spy in spies] == [1, 1]
+    plans = [physical_plan(call.args[0], capsys) for call in outputs.write_csv.call_args_list]
+    assert len(plans) == 4
+    for plan in plans:
+        assert "_bits" in plan and "bit_or" not in plan and "split tie" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_shared_lookup_spreads_a_hot_key(spark, skewed):
+    users = spark.range(200_000).selectExpr("string(id) AS msno")
+    shared = joins.shared_lookup(users, joins.rows_per_user(skewed, "row_count"))
+    assert largest_task_share(join_lookup(skewed, shared)) < 0.3
+
+
+@pytest.mark.parametrize("threshold", ["1m", "1k", "-1"])
+def test_a_shared_lookup_joins_null_and_repeated_keys_like_a_plain_join(spark, threshold):
+    facts = spark.range(900).selectExpr("string(nullif(id % 300, 0)) AS msno")
+    users = spark.range(150).selectExpr("string(nullif(id % 100, 0)) AS msno")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        shared = joins.shared_lookup(users, joins.rows_per_user(facts, "row_count"))
+        for how in ("inner", "left_anti"):
+            expected = Counter(facts.join(users, "msno", how).collect())
+            assert Counter(join_lookup(facts, shared, how=how).collect()) == expected
