Shuffle listening histories once instead of twice

Symptom: classify_listening_histories shuffled 35 MB for 4.9 MB of logs at sf0.1.
Evidence: Summing by user and day only took 447,108 rows down to 397,850 but shuffled 20 MB; the same days were then shuffled again by user for 15 MB.
Fix: Shuffle the rows once by user, into the session's number of partitions, and sum each day within the sort that the history needs anyway; only shared accounts, found by a scan of the ids, are still summed beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 488 -> 444 s, shuffle 4.04 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 3.87 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 1752 -> 1401 s, shuffle 25.28 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 23.24 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 456 -> 396 s, shuffle 3.36 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 3.24 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 42 MB.

@@ -1,7 +1,8 @@
 """Per-user listening features.
 
 The logs are by far the largest table. Everything here starts with one scan and one aggregation
-whose partial results have a fixed size, so a shared account is reduced where it is read.
+whose partial results have a fixed size, so a shared account is reduced where it is read. Only
+``recent_history`` scans more often: it sets those accounts apart to shuffle all others just once.
 
 A sum of counters that does not fit 64 bits is null, so junk in one user's logs stops nobody else.
 """
@@ -9,12 +10,14 @@ A sum of counters that does not fit 64 bits is null, so junk in one user's logs
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.execution import shuffle_partitions
 from lapsewise.functions.columns import all_of, named
 from lapsewise.functions.dates import coded_between, is_real_date, period_start
 from lapsewise.functions.numbers import floored, or_zero
+from lapsewise.operators.joins import has_hot_key
 from lapsewise.operators.reshape import dated_rows, latest_values, with_dates
 from lapsewise.periods import date_code
 from lapsewise.sources.schemas import COUNTERS, METRICS
@@ -95,11 +98,34 @@ def weekly_activity(logs: DataFrame) -> DataFrame:
     )
 
 
+def _daily_totals(logs: DataFrame, metric: str) -> DataFrame:
+    """The metric's sum per user and day, partitioned by user and with the newest day first.
+
+    Most users have one row a day, so summing in a shuffle of its own would only move their rows
+    twice. Only shared accounts are summed beforehand, so that no task gets all their rows.
+    """
+    dated = logs.where(is_real_date("log_date"))
+    rows = dated.select("msno", "log_date", or_zero(metric).alias(metric))
+    is_shared, total = has_hot_key(logs), F.try_sum(metric)
+    shared_days = rows.where(is_shared).groupBy("msno", "log_date").agg(total.alias(metric))
+    # One user's rows compress well, so the number of tasks must not follow their shuffled size.
+    tasks = shuffle_partitions(logs.sparkSession)
+    by_user = rows.where(~is_shared).unionByName(shared_days).repartition(tasks, "msno")
+
+    # Unlike an aggregation, these windows need no memory beside the sort that a history takes.
+    newest_first = Window.partitionBy("msno").orderBy(F.desc("log_date"))
+    same_day = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    is_repeat = F.lag("log_date").over(newest_first).eqNullSafe(F.col("log_date"))
+    return (
+        by_user.withColumns({metric: total.over(same_day), "is_repeat": is_repeat})
+        .where("NOT is_repeat")
+        .drop("is_repeat")
+    )
+
+
 def recent_history(logs: DataFrame, metric: str, length: int) -> DataFrame:
     """Per user: ``active_days``, and a ``history`` of the metric on the last ``length`` of them."""
-    days = logs.where(is_real_date("log_date")).groupBy("msno", "log_date")
-    totals = days.agg(F.try_sum(or_zero(metric)).alias(metric))
-    history = latest_values(totals, "log_date", metric, length)
+    history = latest_values(_daily_totals(logs, metric), "log_date", metric, length)
     return history.withColumnRenamed("entries", "active_days")
 
 

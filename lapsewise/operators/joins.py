@@ -114,6 +114,12 @@ def _salts_by_key_hash(key_counts: DataFrame, keys: Sequence[str]) -> dict[int,
     return {key_hash: min(int(rows) // MIN_ROWS_PER_SALT, most) for key_hash, rows in hottest}
 
 
+def has_hot_key(facts: DataFrame, keys: Sequence[str] = ("msno",)) -> Column:
+    """A condition, never null, for the rows of the keys that seem hot. It costs a scan of keys."""
+    hot = _salts_by_key_hash(_estimated_key_counts(facts, keys), keys)
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def shared_lookup(
     lookup: DataFrame, key_counts: DataFrame, keys: Sequence[str] = ("msno",)
 ) -> MeasuredLookup:

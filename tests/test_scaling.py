@@ -114,6 +114,31 @@ def test_a_hot_users_history_is_not_merged_back_into_one_task(spark, skewed):
     assert largest_task_share(history.where("txn_no > 0")) < 0.2
 
 
+def test_listening_histories_are_shuffled_and_sorted_once(spark, small_dir, capsys):
+    logs = read_table(spark, small_dir, "user_logs")
+    plan = physical_plan(listening.recent_history(logs, "num_unq", 10), capsys)
+    assert len(shuffled_columns(plan)) == len(re.findall(r"\(\d+\) Sort\n", plan)) == 1
+
+
+def test_listening_histories_are_not_merged_into_fewer_tasks(spark, small_dir):
+    histories = listening.recent_history(read_table(spark, small_dir, "user_logs"), "num_unq", 10)
+    assert largest_task_share(histories) < 0.2
+
+
+def test_only_a_shared_accounts_days_are_summed_ahead_of_the_shuffle(skewed, monkeypatch):
+    logs = skewed.selectExpr("msno", "20170101 AS log_date", "1L AS num_unq")
+    sizes, union = [], type(logs).unionByName
+
+    def record(ordinary, shared):
+        sizes.extend([ordinary.count(), shared.count()])
+        return union(ordinary, shared)
+
+    monkeypatch.setattr(type(logs), "unionByName", record)
+    histories = listening.recent_history(logs, "num_unq", 2)
+    assert sizes == [100_000, 1]
+    assert histories.where("msno = '0'").collect() == [("0", 1, [0, 100_000])]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_mass_of_copies_is_expanded_by_many_tasks(spark):
     one_row = spark.range(1).selectExpr("id", "200000L AS copies")
